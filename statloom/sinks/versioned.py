@@ -1,0 +1,121 @@
+"""Parquet tables that change in atomic steps.
+
+Spark's overwrite modes remove old files before the new ones are in place, so a run that stops at the
+wrong moment loses a table that it was updating. Here each update goes into a new `edition=...` folder
+and becomes visible through one small record in `_versions`, which says from which edition each
+partition is read. Nothing is ever deleted, and a table has one writer at a time.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from statloom.files import add_record, list_partitions, list_records, read_record
+from statloom.sinks.parquet import read_partitions
+
+MIN_BUCKETS = 4
+MAX_BUCKETS = 16_384
+BYTES_PER_BUCKET = 1 << 30
+
+
+def bucket_count(input_bytes: int) -> int:
+    """A number of buckets that suits a table built from this much input."""
+    return min(max(input_bytes // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+
+
+class VersionedTable:
+    """A partitioned table whose readers always see its last complete version."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition_by: str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema)
+        self.partition_by = partition_by
+
+    def latest(self) -> dict:
+        """The newest version record; version 0 stands for a table that was never written."""
+        versions = list_records(self.spark, f"{self.folder}/_versions")
+        if not versions:
+            return {"version": 0, "editions": {}}
+        return read_record(self.spark, f"{self.folder}/_versions", versions[-1])
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of the current version. A retention job may remove all others."""
+        return [
+            f"{self.folder}/edition={edition}/{self.partition_by}={partition}"
+            for partition, edition in self.latest()["editions"].items()
+            if partitions is None or partition in partitions
+        ]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or only of the given ones."""
+        return self._scan(self.paths(partitions))
+
+    def replace(
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        **properties: int,
+    ) -> None:
+        """Make `rows` the content of `partitions`; one that gets no rows becomes empty.
+
+        `check` sees the written rows before any reader does, and stops the update by raising.
+        """
+        before = self.latest()
+        version = before["version"] + 1
+        edition = f"v{version}-{uuid4().hex[:8]}"
+        draft = f"{self.folder}/edition={edition}"
+        rows.select(*self.schema.names).write.partitionBy(self.partition_by).parquet(draft)
+        written = list_partitions(self.spark, draft, self.partition_by)
+        if check:
+            check(self._scan([draft]))
+        editions = {name: kept for name, kept in before["editions"].items() if name not in partitions}
+        editions.update(dict.fromkeys(written, edition))
+        record = {**properties, "version": version, "editions": editions}
+        add_record(self.spark, f"{self.folder}/_versions", f"{version:010d}", record)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return read_partitions(self.spark, self.folder, paths, self.schema).select(*self.schema.names)
+
+
+class BucketedTable:
+    """A versioned table hashed into buckets by one column; an update rewrites only touched buckets.
+
+    `buckets` counts only when the table is created. Afterwards the stored number is used.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, buckets: int = MIN_BUCKETS):
+        self._table = VersionedTable(spark, folder, f"{schema}, bucket int", "bucket")
+        self._buckets = self._table.latest().get("buckets", buckets)
+        self._key = key
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(self._buckets)).cast("int")
+
+    def companion(self, folder: str, schema: str) -> "BucketedTable":
+        """Another table with the same key and buckets, so that a bucket means the same keys in both."""
+        return BucketedTable(self._table.spark, folder, schema, self._key, self._buckets)
+
+    @property
+    def version(self) -> int:
+        """How many updates the table has had."""
+        return self._table.latest()["version"]
+
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The buckets that the keys of `rows` fall into."""
+        return {str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()}
+
+    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all buckets or only of the given ones."""
+        return self._table.read(buckets).drop("bucket")
+
+    def replace(self, buckets: Collection[str], rows: DataFrame) -> None:
+        """Make `rows` the content of `buckets`. Rebalancing gives a large bucket several writers."""
+        placed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        self._table.replace(buckets, placed, buckets=self._buckets)
+
+    def merge(self, buckets: Collection[str], changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Stack `changes` on the stored rows of the `buckets` they fall into, and store what `combine` makes of both."""
+        self.replace(buckets, combine(self.read(buckets).unionByName(changes, allowMissingColumns=True)))

@@ -1,0 +1,180 @@
+"""Live views of arriving SDMX series records: the newest months, daily volumes, and decoded keys."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from statloom.defaults import CUT_OFF
+from statloom.functions.dates import parse_month, utc_date
+from statloom.functions.numbers import parse_number
+from statloom.functions.series_keys import PERIOD, attribute_text, has_valid_key
+from statloom.operators.codelists import (
+    DELIVERY_CODE,
+    LIST_ORDER,
+    PANEL_DIMENSIONS,
+    code_entries,
+    decode_records,
+    delivery_labels,
+    key_columns,
+)
+from statloom.operators.latest import keep_latest
+from statloom.operators.observations import FETCH_ORDER, OBSERVATION_KEY, SERIES, valid_entries
+from statloom.session import cached
+from statloom.sinks.versioned import MIN_BUCKETS, BucketedTable, bucket_count
+from statloom.sinks.workspace import new_folder
+from statloom.sources.tables import read_table, table_bytes
+from statloom.streaming.runner import LandingStream
+
+_MONTH_SCHEMA = (
+    "dataset_id bigint, region_code string, type_code string, goods_code string, month_start date, value double,"
+    " fetched_at timestamp, record_id bigint, obs_pos int"
+)
+
+_MEASURES = ("bad_keys", "observations", "bad_months", "bad_numbers")
+_DAY_SCHEMA = "dataset_id bigint, fetch_date date"
+_MEASURE_SCHEMA = ", ".join(f"{name} bigint" for name in _MEASURES)
+
+_LABEL_SCHEMA = "delivery_id bigint, concept string, code string, list_id bigint, code_pos int, label string"
+_DECODED_SCHEMA = (
+    "record_id bigint, delivery_id bigint, region_concept string, region_code string, type_indicator_concept string,"
+    " type_indicator_code string, region string, type_indicator string, status string"
+)
+_RECORD_KEYS = [
+    "record_id",
+    "delivery_id",
+    *(f"{name}_{part}" for name in PANEL_DIMENSIONS for part in ("concept", "code")),
+]
+
+
+class LatestObservationStream(LandingStream):
+    """A board of each series' newest month and the one before it.
+
+    Only those two are stored: a month that has dropped off the board can never get back on it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+        super().__init__(spark, folder)
+        self._months = BucketedTable(spark, f"{folder}/board", _MONTH_SCHEMA, "dataset_id", buckets)
+
+    def arrivals(self, landing_dir: str) -> DataFrame:
+        return valid_entries(self.landed(landing_dir, "sdmx_series"))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._months.merge(self._months.buckets_of(batch), batch, _newest_two_months)
+
+    def read(self) -> DataFrame:
+        newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("month_start"))
+        board = self._months.read().select(
+            *OBSERVATION_KEY,
+            "value",
+            "fetched_at",
+            F.lead("month_start").over(newest_first).alias("previous_month"),
+            F.lead("value").over(newest_first).alias("previous_value"),
+            F.row_number().over(newest_first).alias("recency"),
+        )
+        return board.where(F.col("recency") == 1).drop("recency")
+
+
+class ArrivalCountStream(LandingStream):
+    """Volume and quality of records per dataset and UTC day, each record counted once.
+
+    Copies of a record may arrive at any distance but share their day. So the records seen are kept in
+    buckets by day, and a micro-batch reads and recounts only the buckets of the days that it has.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+        super().__init__(spark, folder)
+        seen_schema = f"{_DAY_SCHEMA}, record_id bigint, {_MEASURE_SCHEMA}"
+        self._seen = BucketedTable(spark, f"{folder}/seen", seen_schema, "fetch_date", buckets)
+        self._counts = self._seen.companion(f"{folder}/counts", f"{_DAY_SCHEMA}, records bigint, {_MEASURE_SCHEMA}")
+
+    def arrivals(self, landing_dir: str) -> DataFrame:
+        bad_months = F.filter("obs", lambda obs: parse_month(obs["year_text"], attribute_text(PERIOD)).isNull())
+        bad_numbers = F.filter("obs", lambda obs: parse_number(obs["value_text"]).isNull())
+        return self.landed(landing_dir, "sdmx_series").select(
+            "dataset_id",
+            utc_date("fetched_at").alias("fetch_date"),
+            "record_id",
+            (~has_valid_key()).cast("bigint").alias("bad_keys"),
+            _count(F.col("obs")).alias("observations"),
+            _count(bad_months).alias("bad_months"),
+            _count(bad_numbers).alias("bad_numbers"),
+        )
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            buckets = self._seen.buckets_of(batch)
+            self._seen.merge(buckets, batch, lambda records: records.distinct())
+        per_day = self._seen.read(buckets).groupBy("dataset_id", "fetch_date")
+        counts = per_day.agg(F.count("*").alias("records"), *(F.sum(name).alias(name) for name in _MEASURES))
+        self._counts.replace(buckets, counts)
+
+    def read(self) -> DataFrame:
+        return self._counts.read()
+
+
+class DecodeStream(LandingStream):
+    """Decodes records whose code lists arrive separately, before or after them.
+
+    A record is 'waiting' until both its region and its type are listed. Even then an earlier list may
+    still arrive and take precedence, so records keep their keys and touched buckets are decoded anew.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+        super().__init__(spark, folder)
+        self._labels = BucketedTable(spark, f"{folder}/labels", _LABEL_SCHEMA, "delivery_id", buckets)
+        self._records = self._labels.companion(f"{folder}/records", _DECODED_SCHEMA)
+
+    def arrivals(self, landing_dir: str) -> DataFrame:
+        records = self.landed(landing_dir, "sdmx_series").select("record_id", "delivery_id", *key_columns(PANEL_DIMENSIONS))
+        entries = code_entries(self.landed(landing_dir, "code_lists")).select(*DELIVERY_CODE, *LIST_ORDER, "label")
+        return records.unionByName(entries, allowMissingColumns=True)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        is_record = F.col("record_id").isNotNull()
+        status = F.when(F.col("region_known") & F.col("type_indicator_known"), "decoded").otherwise("waiting")
+        with cached(batch):
+            buckets = self._labels.buckets_of(batch)
+            self._labels.merge(buckets, batch.where(~is_record), delivery_labels)
+            labels = self._labels.read(buckets)
+
+            def decode(records: DataFrame) -> DataFrame:
+                keys = records.select(*_RECORD_KEYS).distinct()
+                return decode_records(keys, labels, PANEL_DIMENSIONS).withColumn("status", status)
+
+            self._records.merge(buckets, batch.where(is_record), decode)
+
+    def read(self) -> DataFrame:
+        return self._records.read().select("record_id", "delivery_id", *PANEL_DIMENSIONS, "status")
+
+
+def stream_latest_observation(spark: SparkSession, input_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """Stream the series archive onto a board of each series' newest month and the one before it."""
+    return _replay(LatestObservationStream, spark, input_dir, cut_off, "sdmx_series")
+
+
+def stream_arrival_windows(spark: SparkSession, input_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """Stream the series archive into daily counts of records, observations and faults per dataset."""
+    return _replay(ArrivalCountStream, spark, input_dir, cut_off, "sdmx_series")
+
+
+def stream_decode_join(spark: SparkSession, input_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """Stream series records and code lists side by side, and give each record its labels or let it wait."""
+    return _replay(DecodeStream, spark, input_dir, cut_off, "sdmx_series", "code_lists")
+
+
+def _replay(stream_type: type, spark: SparkSession, input_dir: str, cut_off: datetime, *tables: str) -> DataFrame:
+    buckets = bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
+    stream = stream_type(spark, new_folder(spark, "series-stream"), buckets)
+    return stream.replay({name: read_table(spark, input_dir, name) for name in tables}, "fetched_at", cut_off)
+
+
+def _count(entries: Column) -> Column:
+    return F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint")
+
+
+def _newest_two_months(entries: DataFrame) -> DataFrame:
+    recency = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("month_start")))
+    return keep_latest(entries, OBSERVATION_KEY, FETCH_ORDER).withColumn("recency", recency).where("recency <= 2")
