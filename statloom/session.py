@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
