@@ -15,17 +15,17 @@ UNIT, PERIOD = 1, 2
 
 def key_code(position: int) -> Column:
     """The code of the record's key entry at `position`."""
-    return F.get("series_key.code", position - 1)
+    return F.get("series_key", position - 1)["code"]
 
 
 def key_concept(position: int) -> Column:
     """The concept of the record's key entry at `position`."""
-    return F.get("series_key.concept", position - 1)
+    return F.get("series_key", position - 1)["concept"]
 
 
 def attribute_text(position: int) -> Column:
     """The text of the record's attribute at `position`."""
-    return F.get("attrs.attr_text", position - 1)
+    return F.get("attrs", position - 1)["attr_text"]
 
 
 def series_codes() -> list[Column]:

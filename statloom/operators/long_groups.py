@@ -27,13 +27,15 @@ _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+_Aggregate = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class ChunkedFunction:
     """A window function in three parts."""
 
-    # The aggregate that sums up a chunk, given each row's position in the order.
-    summary: Callable[[Column], Column]
+    # The aggregate that sums up a chunk, given the aggregates for its first and its last non-null value.
+    summary: Callable[[_Aggregate, _Aggregate], Column]
     # What a chunk takes over, given the summaries and the window over its group's chunks.
     carry: Callable[[Column, WindowSpec], Column]
     # A row's result, given its chunk's carry (null in an uncut group) and the window over the chunk.
@@ -43,7 +45,7 @@ class ChunkedFunction:
 def previous(value: Column) -> ChunkedFunction:
     """The nearest non-null `value` in the earlier rows of the group."""
     return ChunkedFunction(
-        summary=lambda position: F.max_by(value, F.when(value.isNotNull(), position)),
+        summary=lambda first, last: last(value),
         carry=lambda last, chunks: F.last(last, True).over(chunks.rowsBetween(*_BEFORE)),
         result=lambda carried, rows: F.coalesce(F.last(value, True).over(rows.rowsBetween(*_BEFORE)), carried),
     )
@@ -52,7 +54,7 @@ def previous(value: Column) -> ChunkedFunction:
 def following(value: Column) -> ChunkedFunction:
     """The `value`, which must not be null, of the next row of the group."""
     return ChunkedFunction(
-        summary=lambda position: F.min_by(value, position),
+        summary=lambda first, last: first(value),
         carry=lambda first, chunks: F.lead(first).over(chunks),
         result=lambda carried, rows: F.coalesce(F.lead(value).over(rows), carried),
     )
@@ -61,7 +63,7 @@ def following(value: Column) -> ChunkedFunction:
 def running_sum(value: Column) -> ChunkedFunction:
     """The sum of `value`, which must not be null, up to and including this row."""
     return ChunkedFunction(
-        summary=lambda position: F.sum(value),
+        summary=lambda first, last: F.sum(value),
         carry=lambda total, chunks: F.sum(total).over(chunks.rowsBetween(*_BEFORE)),
         result=lambda carried, rows: F.sum(value).over(rows.rowsBetween(*_SO_FAR)) + F.coalesce(carried, F.lit(0)),
     )
@@ -75,7 +77,7 @@ def row_number() -> ChunkedFunction:
 def group_sum(value: Column) -> ChunkedFunction:
     """The sum of `value` over the whole group."""
     return ChunkedFunction(
-        summary=lambda position: F.sum(value),
+        summary=lambda first, last: F.sum(value),
         carry=lambda total, chunks: F.sum(total).over(chunks.rowsBetween(*_WHOLE)),
         result=lambda carried, rows: F.coalesce(carried, F.sum(value).over(rows.rowsBetween(*_WHOLE))),
     )
@@ -96,11 +98,11 @@ class OrderedGroups:
         over_chunks = Window.partitionBy("_long_group", *self.keys).orderBy(direction("_chunk"))
         over_rows = Window.partitionBy(*self.keys, "_chunk").orderBy(*map(direction, self.order))
         chunk_keys = [*self.keys, "_chunk"]
-        position = F.struct(*self.order)
+        ends = (self._greatest, self._least) if self.descending else (self._least, self._greatest)
         carries = (
             self.chunked.where(F.col("_long_group").isNotNull())
             .groupBy("_long_group", *chunk_keys)
-            .agg(*(function.summary(position).alias(name) for name, function in functions.items()))
+            .agg(*(function.summary(*ends).alias(name) for name, function in functions.items()))
             .select(
                 F.struct(*chunk_keys).alias("_carry_to"),
                 *(
@@ -123,6 +125,12 @@ class OrderedGroups:
         """The rows with all added columns."""
         return self.chunked.drop("_long_group", "_chunk")
 
+    def _least(self, value: Column) -> Column:
+        return F.min_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+    def _greatest(self, value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
 
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False

@@ -2,15 +2,25 @@
 
 A change of base multiplies all later values by a constant, so on a log scale it is a step that stays.
 Three things look similar and must not count: ordinary growth, which is measured per series and taken
-out; a wrong value, after which the series returns; and a long gap, over which more may happen.
+out; one or two wrong values, after which the series returns; and a long gap, over which more may happen.
 """
 
+from functools import reduce
+from itertools import product
 from math import log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statloom.operators.observations import LEVELS, OBSERVATION_KEY, SERIES, by_month, current_observations, with_month_no
+from statloom.operators.observations import (
+    LEVELS,
+    OBSERVATION_KEY,
+    SERIES,
+    by_month,
+    current_observations,
+    with_month_no,
+)
 from statloom.sources.tables import read_table
 
 # A step must be at least this large, and this many times the series' usual deviation from its growth.
@@ -18,6 +28,8 @@ MIN_STEP = log(1.1)
 MIN_DEVIATIONS = 8.0
 # A series needs this many moves between positive values for its usual deviation to be known.
 MIN_MOVES = 6
+# So many wrong values in a row are still taken for errors rather than for a base of their own.
+MAX_WRONG_IN_A_ROW = 2
 
 
 def series_rebase_splice(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -27,36 +39,28 @@ def series_rebase_splice(spark: SparkSession, input_dir: str) -> DataFrame:
     what the value was multiplied by. A step needs two values on each side, so one in the last month is
     only recognised when the next month confirms it. Zero and negative values are scaled but not judged.
     """
-    levels = current_observations(read_table(spark, input_dir, "sdmx_series")).where(F.col("type_code").isin(*LEVELS))
-    return splice(levels)
+    observations = current_observations(read_table(spark, input_dir, "sdmx_series"))
+    return splice(observations.where(F.col("type_code").isin(*LEVELS)))
 
 
 def splice(observations: DataFrame) -> DataFrame:
     """Detect and undo changes of base. All windows share one shuffle and one sort by series."""
-    level, month_no, excess, step = F.col("level"), F.col("month_no"), F.col("excess"), F.col("step")
+    level, move, step = F.col("level"), F.col("move"), F.col("step")
     whole_series = Window.partitionBy(*SERIES)
 
     logs = with_month_no(observations).withColumn("level", F.log(F.when(F.col("value") > 0, F.col("value"))))
-    rise, fall = level - _before(level), level - F.expr("lead(level) ignore nulls").over(by_month())
-    # A value that is far from both neighbours, or from its only one, stands alone and is left out.
-    stands_alone = F.least(F.abs(rise), F.abs(fall)) > MIN_STEP
-    steady = logs.withColumn("level", F.when(~stands_alone, level))
+    growth = F.median(move / F.col("months")).over(whole_series)
+    without_growth = _with_moves(logs).withColumn("level", level - growth * F.col("month_no"))
+    moves = _with_moves(without_growth.withColumn("level", F.when(_is_believable(), level)))
 
-    moves = steady.withColumns(
-        {"move": level - _before(level), "months": month_no - _before(F.when(level.isNotNull(), month_no))}
-    )
-    growth = F.median(F.col("move") / F.col("months")).over(whole_series)
-    unexplained = moves.withColumn("excess", F.col("move") - growth * F.col("months"))
-    size = F.abs(excess) / F.sqrt("months")
+    size = F.abs(move) / F.sqrt("months")
     is_step = (
-        (F.abs(excess) > MIN_STEP)
+        (F.abs(move) > MIN_STEP)
         & (size > MIN_DEVIATIONS * F.median(size).over(whole_series))
-        & (F.count(excess).over(whole_series) >= MIN_MOVES)
+        & (F.count(move).over(whole_series) >= MIN_MOVES)
     )
-    steps = unexplained.withColumn("step", F.when(is_step, excess).otherwise(0.0))
-
     later_steps = F.sum(step).over(whole_series) - F.sum(step).over(by_month())
-    linked = steps.select(
+    linked = moves.withColumn("step", F.when(is_step, move).otherwise(0.0)).select(
         *OBSERVATION_KEY,
         "value",
         (step != 0).alias("rebased"),
@@ -66,5 +70,29 @@ def splice(observations: DataFrame) -> DataFrame:
     return linked.withColumn("spliced", F.col("value") * F.col("link_factor"))
 
 
-def _before(column: Column) -> Column:
-    return F.last(column, ignorenulls=True).over(by_month().rowsBetween(Window.unboundedPreceding, -1))
+def _with_moves(rows: DataFrame) -> DataFrame:
+    """Add each `level`'s `move` from the last one before it, and the `months` between the two."""
+    earlier = by_month().rowsBetween(Window.unboundedPreceding, -1)
+    level, month_no = F.col("level"), F.col("month_no")
+    return rows.withColumns(
+        {
+            "move": level - F.last(level, ignorenulls=True).over(earlier),
+            "months": month_no - F.max(F.when(level.isNotNull(), month_no)).over(earlier),
+        }
+    )
+
+
+def _is_believable() -> Column:
+    """Whether a `level` has a neighbour like it, and the series doesn't just pass it by."""
+    level = F.col("level")
+    before, after = (
+        [F.expr(f"{side}(level, {rows + 1}) ignore nulls").over(by_month()) for rows in range(MAX_WRONG_IN_A_ROW)]
+        for side in ("lag", "lead")
+    )
+    supported = reduce(or_, (_alike(level, other) for other in before + after))
+    detours = (_alike(one, two) & ~_alike(level, one) & ~_alike(level, two) for one, two in product(before, after))
+    return supported & ~reduce(or_, detours)
+
+
+def _alike(one: Column, other: Column) -> Column:
+    return (F.abs(one - other) <= MIN_STEP).eqNullSafe(True)
