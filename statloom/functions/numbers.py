@@ -10,6 +10,11 @@ _DIGITS = f"[{GROUPING_BLANKS}]*+[0-9][0-9{GROUPING_BLANKS}]*+"
 _NUMBER = rf"\A[{GROUPING_BLANKS}]*+[+-]?{_DIGITS}(?:[.,]{_DIGITS})?\z"
 
 
+def is_number(text: Column) -> Column:
+    """Whether `parse_number` can read the text; never null."""
+    return text.rlike(_NUMBER).eqNullSafe(True)
+
+
 def parse_number(text: Column, data_type: str = "double") -> Column:
     """Read `1 234,5` as 1234.5. Anything else that a cast would accept (`NaN`, `1e3`, `5.`) is null."""
     plain = F.replace(text, F.lit(","), F.lit("."))

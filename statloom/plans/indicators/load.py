@@ -24,7 +24,6 @@ from statloom.sinks.panel import as_panel, publish_panel
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
 from statloom.sources.csv_files import DATE_TITLE, RATE_TITLE, column_titled
-from statloom.sources.tables import read_documents, read_table
 from statloom.sources.workbook import cell_date, cell_number, read_worksheets
 
 
@@ -124,17 +123,9 @@ def load_sources(
     only_layouts: Collection[str] | None = None,
 ) -> IndicatorLoad:
     """Stage the catalogue's sources, or those of some layouts, and plan their transforms."""
-    layouts = only_layouts or LAYOUTS
-    catalog = read_table(spark, input_dir, "source_catalog")
     staging = StagingArea(spark, f"{output_dir}/staging")
-    manifest = staging.stage(
-        catalog.where(F.col("layout").isin(*only_layouts)) if only_layouts else catalog,
-        read_table(spark, input_dir, "fetched_pages"),
-        read_documents(spark, input_dir, "workbook_files"),
-        layouts,
-        site_url,
-    )
-    parts = [_TRANSFORMS[layout](staging, run_date) for layout in layouts]
+    manifest = staging.stage(input_dir, site_url, only_layouts)
+    parts = [_TRANSFORMS[layout](staging, run_date) for layout in only_layouts or LAYOUTS]
     indicators = manifest.select("source_id", "indicator")
     problems = reduce(DataFrame.unionByName, (part.problems for part in parts))
     return IndicatorLoad(

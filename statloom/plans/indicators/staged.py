@@ -12,7 +12,7 @@ from statloom.operators.matrix import archived_headers, regional_intervals
 from statloom.plans.indicators.csv_series import FILE_READERS
 from statloom.session import cached
 from statloom.sinks.panel import PANEL_COLUMNS, as_panel, publish_panel
-from statloom.sinks.versioned import MIN_BUCKETS, BucketedTable, bucket_count
+from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import read_table, table_bytes
 
@@ -40,7 +40,7 @@ def staged_panel(catalog: DataFrame, files: DataFrame, sheet_rows: DataFrame, ru
 class RefreshedPanel:
     """A stored panel in which a load replaces only the sources that it brings new input for."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         schema = ", ".join(f"{name} {data_type}" for name, data_type in PANEL_COLUMNS.items())
         self._table = BucketedTable(spark, folder, f"{schema}, load_no int", "source_id", buckets)
 
@@ -64,7 +64,7 @@ class RefreshedPanel:
             sheet_rows.where(is_new).select("source_id", F.lit("matrix").alias("layout"))
         )
         with cached(catalog.join(arrivals.distinct(), ["source_id", "layout"], "left_semi")) as touched:
-            buckets = self._table.buckets_of(touched)
+            buckets = self._table.touched_by(touched)
             kept = self._table.read(buckets).join(touched, "source_id", "left_anti")
             rebuilt = staged_panel(touched, new_files, sheet_rows, run_date).withColumn("load_no", F.lit(load_no))
             self._table.replace(buckets, kept.unionByName(rebuilt))

@@ -2,25 +2,26 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import SITE_URL
+from statloom.files import size_in_bytes
 from statloom.operators.latest import keep_latest
-from statloom.session import cached, concurrently
+from statloom.session import cached
+from statloom.sinks.csv import CSV_OPTIONS
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
 from statloom.sources import html
-from statloom.sources.tables import read_documents, read_table
+from statloom.sources.tables import read_table, spread, table_bytes
 
 TABLE_LAYOUTS = ("rate", "quote")
 LAYOUTS = (*TABLE_LAYOUTS, "matrix")
 
 _MANIFEST_SCHEMA = (
-    "source_id bigint, indicator string, layout string, sheet_name string, status string, fetch_id bigint,"
-    " file_url string, workbook_id bigint, table_rows int"
+    "source_id bigint, indicator string, layout string, status string, fetch_id bigint, file_url string,"
+    " workbook_id bigint, table_rows int"
 )
 # Tables rarely have more than three columns. Further cells share one field, joined by tabs, which the
 # text of a cell never contains.
@@ -28,13 +29,24 @@ _CELL_FIELDS = ("cell_1", "cell_2", "cell_3")
 _TABLE_SCHEMA = (
     "source_id bigint, row_no int, cell_1 string, cell_2 string, cell_3 string, more_cells string, layout string"
 )
-_WORKBOOK_SCHEMA = "source_id bigint, sheet_name string, xlsx_bytes binary"
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WORKBOOK_SCHEMA = "source_id bigint, sheet_name string, xlsx_bytes binary, has_bytes boolean"
+
+
+def source_staging_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, site_url: str = SITE_URL
+) -> DataFrame:
+    """Stage every source's newest table or workbook and return the manifest.
+
+    `status` is 'staged', or the first obstacle: 'bad_layout', 'no_page', 'no_table', 'no_link' or
+    'no_file'. Older pages and workbooks are never tried instead, and workbooks aren't opened.
+    """
+    manifest = StagingArea(spark, output_dir or new_folder(spark, "staging")).stage(input_dir, site_url)
+    return manifest.select("source_id", "status", "fetch_id", "file_url", "workbook_id", "table_rows")
 
 
 @dataclass(frozen=True)
 class StagingArea:
-    """A folder with a manifest, the sources' web tables as CSV and their workbooks' bytes.
+    """A folder with the sources' web tables as CSV, their workbooks' bytes and a manifest.
 
     Everything is keyed by `source_id`, so sources with the same staging name can't overwrite each
     other, and the number of files follows the volume of data rather than the number of sources.
@@ -43,30 +55,26 @@ class StagingArea:
     spark: SparkSession
     folder: str
 
-    def stage(
-        self,
-        catalog: DataFrame,
-        pages: DataFrame,
-        workbooks: DataFrame,
-        layouts: Collection[str] = LAYOUTS,
-        site_url: str = SITE_URL,
-    ) -> DataFrame:
-        """Replace what is staged by the newest input of the catalogue's sources; returns the manifest.
-
-        A source whose layout isn't among `layouts` is only listed.
-        """
-        with cached(_newest_pages(catalog, pages, layouts, site_url)) as sources:
-            manifest = write_report(
-                _manifest(sources, workbooks, layouts),
+    def stage(self, input_dir: str, site_url: str = SITE_URL, only_layouts: Collection[str] | None = None) -> DataFrame:
+        """Replace what is staged by the newest input of all sources, or of some layouts; returns the manifest."""
+        layouts = set(only_layouts or LAYOUTS)
+        catalog = read_table(self.spark, input_dir, "source_catalog")
+        if only_layouts:
+            catalog = catalog.where(F.col("layout").isin(*only_layouts))
+        pages = keep_latest(read_table(self.spark, input_dir, "fetched_pages"), ["source_id"], ["fetched_at", "fetch_id"])
+        newest = spread(catalog.join(pages, "source_id", "left"), table_bytes(self.spark, input_dir, "fetched_pages"))
+
+        with cached(_read_pages(newest, site_url)) as sources:
+            if layouts.intersection(TABLE_LAYOUTS):
+                self._write_tables(sources)
+            downloads = _linked_downloads(sources, read_table(self.spark, input_dir, "workbook_files"))
+            staged = overwrite(downloads, f"{self.folder}/workbooks") if "matrix" in layouts else downloads.limit(0)
+            return write_report(
+                _manifest(sources, staged),
                 f"{self.folder}/manifest",
                 sources=F.count("*"),
                 staged=F.count_if(F.col("status") == "staged"),
             )
-            writes = [partial(self._write_workbooks, manifest, workbooks)] if "matrix" in layouts else []
-            if set(layouts) & set(TABLE_LAYOUTS):
-                writes.append(partial(self._write_tables, sources))
-            concurrently(self.spark, *writes)
-        return manifest
 
     def manifest(self) -> DataFrame:
         """One row per source, saying what was staged for it or why nothing was."""
@@ -74,13 +82,15 @@ class StagingArea:
 
     def tables(self, layout: str) -> DataFrame:
         """The staged table rows of one layout, headings included: `source_id`, `row_no` and `cells`."""
-        records = self.spark.read.csv(f"{self.folder}/tables", _TABLE_SCHEMA, **_CSV_OPTIONS)
+        records = self.spark.read.csv(f"{self.folder}/tables", _TABLE_SCHEMA, **CSV_OPTIONS)
         cells = F.concat(F.array(*_CELL_FIELDS), F.coalesce(F.split("more_cells", "\t"), F.array()))
         return records.where(F.col("layout") == layout).select("source_id", "row_no", cells.alias("cells"))
 
     def workbooks(self) -> DataFrame:
         """The staged workbooks: `source_id`, the `sheet_name` to read and the unchanged `xlsx_bytes`."""
-        return self.spark.read.schema(_WORKBOOK_SCHEMA).parquet(f"{self.folder}/workbooks")
+        folder = f"{self.folder}/workbooks"
+        staged = self.spark.read.schema(_WORKBOOK_SCHEMA).parquet(folder).where("has_bytes").drop("has_bytes")
+        return spread(staged, size_in_bytes(self.spark, folder))
 
     def _write_tables(self, sources: DataFrame) -> None:
         rows = sources.select("source_id", "layout", F.posexplode("first_table").alias("index", "cells"))
@@ -93,41 +103,19 @@ class StagingArea:
             F.when(F.size("cells") > width, further).alias("more_cells"),
             "layout",
         )
-        records.write.partitionBy("layout").csv(f"{self.folder}/tables", mode="overwrite", **_CSV_OPTIONS)
-
-    def _write_workbooks(self, manifest: DataFrame, workbooks: DataFrame) -> None:
-        linked = workbooks.join(manifest.where(F.col("status") == "staged"), "workbook_id")
-        overwrite(linked.select("source_id", "sheet_name", "xlsx_bytes"), f"{self.folder}/workbooks")
-
-
-def source_staging_job(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, site_url: str = SITE_URL
-) -> DataFrame:
-    """Stage every source's newest table or workbook and return the manifest.
-
-    `status` is 'staged', or the first obstacle: 'bad_layout', 'no_page', 'no_table', 'no_link' or
-    'no_file'. Older pages and workbooks are never tried instead, and workbooks aren't opened.
-    """
-    manifest = StagingArea(spark, output_dir or new_folder(spark, "staging")).stage(
-        read_table(spark, input_dir, "source_catalog"),
-        read_table(spark, input_dir, "fetched_pages"),
-        read_documents(spark, input_dir, "workbook_files"),
-        site_url=site_url,
-    )
-    return manifest.select("source_id", "status", "fetch_id", "file_url", "workbook_id", "table_rows")
+        records.write.partitionBy("layout").csv(f"{self.folder}/tables", mode="overwrite", **CSV_OPTIONS)
 
 
-def _newest_pages(catalog: DataFrame, pages: DataFrame, layouts: Collection[str], site_url: str) -> DataFrame:
-    """Each source with what its layout needs from its newest page: `first_table` or `file_url`."""
-    layout = F.col("layout")
-    page = F.when(layout.isin(*layouts), F.col("html"))
-    parsed = catalog.join(keep_latest(pages, ["source_id"], ["fetched_at", "fetch_id"]), "source_id", "left").select(
+def _read_pages(sources: DataFrame, site_url: str) -> DataFrame:
+    """Replace each source's `html` by what its layout needs from it: `first_table` or `file_url`."""
+    layout, page = F.col("layout"), F.col("html")
+    parsed = sources.select(
         "source_id",
         F.col("indicator_name").alias("indicator"),
         "layout",
         "sheet_name",
         "fetch_id",
-        F.col("html").isNotNull().alias("has_page"),
+        page.isNotNull().alias("has_page"),
         F.get(html.tables(F.when(layout.isin(*TABLE_LAYOUTS), page)), 0).alias("first_table"),
         html.links(F.when(layout == "matrix", page)).alias("links"),
     )
@@ -135,30 +123,38 @@ def _newest_pages(catalog: DataFrame, pages: DataFrame, layouts: Collection[str]
     return parsed.withColumn("file_url", F.concat(F.lit(site_url), F.get(own_links, 0)["href"])).drop("links")
 
 
-def _manifest(sources: DataFrame, workbooks: DataFrame, layouts: Collection[str]) -> DataFrame:
-    downloads = workbooks.select("file_url", "fetched_at", "workbook_id", F.isnotnull("xlsx_bytes").alias("has_bytes"))
-    newest = keep_latest(downloads, ["file_url"], ["fetched_at", "workbook_id"])
-    is_matrix = F.col("layout") == "matrix"
-    status = (
-        F.when(~F.col("layout").isin(*layouts), "bad_layout")
-        .when(~F.col("has_page"), "no_page")
-        .when(~is_matrix & F.col("table_rows").isNull(), "no_table")
-        .when(is_matrix & F.col("file_url").isNull(), "no_link")
-        .when(is_matrix & ~F.col("has_bytes").eqNullSafe(True), "no_file")
-        .otherwise("staged")
+def _linked_downloads(sources: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The newest download of each source's link. Picking it and joining it share one shuffle of the bytes."""
+    newest = keep_latest(workbooks, ["file_url"], ["fetched_at", "workbook_id"])
+    return newest.join(sources, "file_url").select(
+        "source_id", "sheet_name", "workbook_id", "xlsx_bytes", F.isnotnull("xlsx_bytes").alias("has_bytes")
     )
+
+
+def _manifest(sources: DataFrame, downloads: DataFrame) -> DataFrame:
     return (
         sources.withColumn("table_rows", F.array_size("first_table"))
-        .join(newest, "file_url", "left")
+        .join(downloads, "source_id", "left")
         .select(
             "source_id",
             "indicator",
             "layout",
-            "sheet_name",
-            status.alias("status"),
+            _status().alias("status"),
             "fetch_id",
             "file_url",
             "workbook_id",
             "table_rows",
         )
     )
+
+
+def _status() -> Column:
+    is_matrix = F.col("layout") == "matrix"
+    return (
+        F.when(~F.col("layout").isin(*LAYOUTS), "bad_layout")
+        .when(~F.col("has_page"), "no_page")
+        .when(~is_matrix & F.col("table_rows").isNull(), "no_table")
+        .when(is_matrix & F.col("file_url").isNull(), "no_link")
+        .when(is_matrix & ~F.col("has_bytes").eqNullSafe(True), "no_file")
+        .otherwise("staged")
+    )

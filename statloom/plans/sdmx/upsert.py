@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.dates import utc_date
 from statloom.operators.observations import FETCH_ORDER, OBSERVATION_KEY, valid_entries
-from statloom.sinks.versioned import MIN_BUCKETS, BucketedTable, bucket_count
+from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import read_table, table_bytes
 
@@ -24,13 +24,13 @@ class ObservationTable:
     batches, and merging one twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         self._table = BucketedTable(spark, folder, _SCHEMA, "dataset_id", buckets)
 
     def merge(self, records: DataFrame) -> None:
         """Insert the new months of series records and update the known ones. Nothing is deleted."""
         entries = valid_entries(records, "delivery_id").withColumn("first_fetched_at", F.col("fetched_at"))
-        self._table.merge(self._table.buckets_of(records), entries, _winners)
+        self._table.merge(self._table.touched_by(records), entries, _winners)
 
     def read(self) -> DataFrame:
         """The current observations, each with its delivery and when it was first and last fetched."""
@@ -40,14 +40,14 @@ class ObservationTable:
 def observation_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the archive into an observation table, one UTC quarter of `fetched_at` at a time.
 
-    The first batch is merged once more at the end, as a redelivery would be, and has no effect.
+    The first batch is merged twice, as a redelivery would be, and has no effect the second time.
     """
     records = read_table(spark, input_dir, "sdmx_series")
     buckets = bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
     table = ObservationTable(spark, output_dir or new_folder(spark, "observations"), buckets)
     found = records.select(F.trunc(utc_date("fetched_at"), "quarter")).distinct().collect()
     quarters = sorted(quarter for (quarter,) in found)
-    for quarter in quarters + quarters[:1]:
+    for quarter in quarters[:1] + quarters:
         table.merge(records.where(_fetched_in(quarter)))
     return table.read()
 

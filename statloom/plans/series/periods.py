@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.observations import SERIES, current_observations
+from statloom.sinks.csv import CSV_OPTIONS
 from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import read_table
 
 MONTHS_PER_GRAIN = {"quarter": 3, "year": 12}
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 def period_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each series by calendar quarter and year. `complete` says whether all the period's months are there."""
@@ -46,6 +45,6 @@ def year_month_matrix(spark: SparkSession, input_dir: str, output_dir: str | Non
         .agg(*(F.max(F.when(month == number, F.col("value"))).alias(f"m{number:02d}") for number in range(1, 13)))
     )
     folder = f"{output_dir or new_folder(spark, 'year-month-matrix')}/export"
-    wide.write.csv(folder, mode="overwrite", **_CSV_OPTIONS)
+    wide.write.csv(folder, mode="overwrite", **CSV_OPTIONS)
     # CSV reads an empty code as null, which no code of a valid series is.
-    return spark.read.csv(folder, wide.schema, multiLine=True, lineSep="\n", **_CSV_OPTIONS).fillna("")
+    return spark.read.csv(folder, wide.schema, multiLine=True, lineSep="\n", **CSV_OPTIONS).fillna("")

@@ -9,21 +9,21 @@ partition is read. Nothing is ever deleted, and a table has one writer at a time
 from collections.abc import Callable, Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.files import add_record, list_partitions, list_records, read_record
 from statloom.sinks.parquet import read_partitions
 
-MIN_BUCKETS = 4
-MAX_BUCKETS = 16_384
 BYTES_PER_BUCKET = 1 << 30
+# Bounds the version record and the list of touched buckets.
+MAX_BUCKETS = 16_384
 
 
 def bucket_count(input_bytes: int) -> int:
     """A number of buckets that suits a table built from this much input."""
-    return min(max(input_bytes // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+    return min(input_bytes // BYTES_PER_BUCKET + 1, MAX_BUCKETS)
 
 
 class VersionedTable:
@@ -88,11 +88,10 @@ class BucketedTable:
     `buckets` counts only when the table is created. Afterwards the stored number is used.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, buckets: int = 1):
         self._table = VersionedTable(spark, folder, f"{schema}, bucket int", "bucket")
         self._buckets = self._table.latest().get("buckets", buckets)
         self._key = key
-        self._bucket = F.pmod(F.xxhash64(key), F.lit(self._buckets)).cast("int")
 
     def companion(self, folder: str, schema: str) -> "BucketedTable":
         """Another table with the same key and buckets, so that a bucket means the same keys in both."""
@@ -103,19 +102,30 @@ class BucketedTable:
         """How many updates the table has had."""
         return self._table.latest()["version"]
 
-    def buckets_of(self, rows: DataFrame) -> set[str]:
-        """The buckets that the keys of `rows` fall into."""
-        return {str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()}
+    def touched_by(self, rows: DataFrame) -> set[str]:
+        """The buckets that the keys of `rows` can fall into. `rows` is read only if that may spare some."""
+        if self._buckets == 1 or self.version == 0:
+            return set(map(str, range(self._buckets)))
+        return {str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect()}
 
     def read(self, buckets: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all buckets or only of the given ones."""
         return self._table.read(buckets).drop("bucket")
 
     def replace(self, buckets: Collection[str], rows: DataFrame) -> None:
-        """Make `rows` the content of `buckets`. Rebalancing gives a large bucket several writers."""
-        placed = rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        """Make `rows` the content of `buckets`.
+
+        Rebalancing keeps every task from writing a file into every bucket, and gives a large bucket
+        several writers.
+        """
+        placed = rows.withColumn("bucket", self._bucket())
+        if self._buckets > 1:
+            placed = placed.hint("rebalance", "bucket")
         self._table.replace(buckets, placed, buckets=self._buckets)
 
     def merge(self, buckets: Collection[str], changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Stack `changes` on the stored rows of the `buckets` they fall into, and store what `combine` makes of both."""
+        """Stack `changes` on the stored rows of their `buckets`, and store what `combine` makes of both."""
         self.replace(buckets, combine(self.read(buckets).unionByName(changes, allowMissingColumns=True)))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets)).cast("int")

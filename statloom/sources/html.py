@@ -113,6 +113,8 @@ def _decode_entity(match: re.Match) -> str:
 
 
 def _spans(attribute_text: str) -> tuple[int, int]:
+    if "span" not in attribute_text.lower():
+        return 1, 1
     attributes = _attributes(attribute_text)
     across, down = (_SPAN.fullmatch(attributes.get(name, "")) for name in ("colspan", "rowspan"))
     return min(int(across[1]), MAX_COLSPAN) if across else 1, int(down[1]) if down else 1
@@ -123,16 +125,17 @@ def _lay_out(rows: list[list[_Cell]]) -> _Grid:
     grid: _Grid = []
     from_above: dict[int, tuple[str, int]] = {}
     for row_index, cells in enumerate(rows):
-        slots = {column: text for column, (text, end) in from_above.items() if row_index < end}
-        column = 0
+        slots: list[str | None] = []
         for attributes, texts in cells:
+            while len(slots) in from_above:
+                slots.append(from_above[len(slots)][0])
             text = _WHITE_SPACE.sub(" ", "".join(texts)).strip(" ")
-            across, down = _spans(attributes) if attributes else (1, 1)
-            while column in slots:
-                column += 1
-            for spanned in range(column, column + across):
-                slots[spanned] = text
-                if down > 1:
-                    from_above[spanned] = (text, row_index + down)
-        grid.append([slots.get(column) for column in range(max(slots, default=-1) + 1)])
+            across, down = _spans(attributes)
+            if down > 1:
+                from_above.update(dict.fromkeys(range(len(slots), len(slots) + across), (text, row_index + down)))
+            slots += [text] * across
+        if from_above:
+            slots += [from_above.get(column, (None,))[0] for column in range(len(slots), max(from_above) + 1)]
+            from_above = {column: cell for column, cell in from_above.items() if cell[1] > row_index + 1}
+        grid.append(slots)
     return grid

@@ -53,13 +53,17 @@ def table_bytes(spark: SparkSession, input_dir: str, name: str) -> int:
 
 
 def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table with one whole document per row, so that every core gets some to parse.
+    """Read a table with one whole document per row, so that every core gets some to parse."""
+    return spread(read_table(spark, input_dir, name), table_bytes(spark, input_dir, name))
 
-    Documents compress well and are costly to parse, so a table with less than a row group per core is
-    dealt out by its id column. A larger table is parsed where it is scanned, without a shuffle.
+
+def spread(documents: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal documents out by their first column if they are too few to keep every core busy.
+
+    Spark sizes tasks by compressed bytes, but documents compress well and are costly to parse. With a
+    row group or more per core they are parsed where they are, without a shuffle.
     """
-    documents = read_table(spark, input_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table_bytes(spark, input_dir, name) >= cores * ROW_GROUP_BYTES:
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes >= cores * ROW_GROUP_BYTES:
         return documents
     return documents.repartition(cores, documents.columns[0])

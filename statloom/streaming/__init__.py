@@ -1,13 +1,16 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs that keep a stored result current while files land in the input folder.
 
-Each `LandingStream` can follow a landing folder for good. The functions listed here replay an archived
-table through one, with a stop and a restart at `cut_off`, and return the stored result.
+A job works off the files that it hasn't seen yet and returns the stored result. Its progress is saved
+in `output_dir`, so the next run with the same folder goes on where this one stopped. With `every`, such
+as '5 minutes', it keeps running instead.
 """
 
+from statloom.streaming.arrivals import stream_arrival_windows
+from statloom.streaming.board import stream_latest_observation
+from statloom.streaming.decoding import stream_decode_join
 from statloom.streaming.pages import stream_page_changes
 from statloom.streaming.rates import stream_rate_intervals
 from statloom.streaming.replies import stream_sdmx_panel
-from statloom.streaming.series import stream_arrival_windows, stream_decode_join, stream_latest_observation
 
 __all__ = [
     "stream_arrival_windows",

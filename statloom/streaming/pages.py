@@ -1,32 +1,36 @@
 """Watching fetched pages for changed content, so that only those need reloading."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.defaults import CUT_OFF
 from statloom.functions.text import content_digest
 from statloom.operators.long_groups import ordered_groups, previous, running_sum
-from statloom.session import cached
-from statloom.sinks.versioned import MIN_BUCKETS, BucketedTable, bucket_count
+from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import read_table, table_bytes
-from statloom.streaming.runner import LandingStream
+from statloom.sources.tables import table_bytes
+from statloom.streaming.runner import MergingStream
 
 _FETCH_ORDER = ["fetched_at", "fetch_id"]
 _FETCH_SCHEMA = "source_id bigint, fetched_at timestamp, fetch_id bigint, digest binary"
 _VERSION_SCHEMA = "source_id bigint, version_no int, fetch_id bigint, fetched_at timestamp, fetches bigint"
 
 
-class PageChangeStream(LandingStream):
+def stream_page_changes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Follow the fetched pages, and list the fetches whose content differs from the one before."""
+    buckets = bucket_count(table_bytes(spark, input_dir, "fetched_pages"))
+    return PageChangeStream(spark, output_dir or new_folder(spark, "page-changes"), buckets).run(input_dir, every)
+
+
+class PageChangeStream(MergingStream):
     """Lists each source's versions of its page, with the first fetch of each and the number of fetches.
 
     A page that arrives late may split a version, so a digest of every fetch is kept and the versions of
     the touched buckets are worked out anew. Null and empty pages are ignored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
         self._fetches = BucketedTable(spark, f"{folder}/fetches", _FETCH_SCHEMA, "source_id", buckets)
         self._versions = self._fetches.companion(f"{folder}/versions", _VERSION_SCHEMA)
@@ -35,23 +39,15 @@ class PageChangeStream(LandingStream):
         pages = self.landed(landing_dir, "fetched_pages").where(F.col("html") != "")
         return pages.select("source_id", *_FETCH_ORDER, content_digest(F.col("html")).alias("digest"))
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            buckets = self._fetches.buckets_of(batch)
-            self._fetches.merge(buckets, batch, lambda fetches: fetches.distinct())
+    def update(self, batch: DataFrame) -> None:
+        buckets = self._fetches.touched_by(batch)
+        self._fetches.merge(buckets, batch, lambda fetches: fetches.distinct())
         self._versions.replace(buckets, _page_versions(self._fetches.read(buckets)))
 
     def read(self) -> DataFrame:
         return self._versions.read()
 
 
-def stream_page_changes(spark: SparkSession, input_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """Stream all fetched pages and list the fetches whose content differs from the one before."""
-    buckets = bucket_count(table_bytes(spark, input_dir, "fetched_pages"))
-    stream = PageChangeStream(spark, new_folder(spark, "page-stream"), buckets)
-    return stream.replay({"fetched_pages": read_table(spark, input_dir, "fetched_pages")}, "fetched_at", cut_off)
-
-
 def _page_versions(fetches: DataFrame) -> DataFrame:
     changed = ~F.col("digest").eqNullSafe(F.col("previous_digest"))
     numbered = (

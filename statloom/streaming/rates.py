@@ -1,40 +1,43 @@
 """Keeping validity intervals current while rate rows stream in."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.defaults import CUT_OFF, RUN_DATE
-from statloom.plans.rates.intervals import IntervalTable
-from statloom.sinks.versioned import MIN_BUCKETS, bucket_count
+from statloom.defaults import RUN_DATE
+from statloom.plans.rates.interval_table import IntervalTable
+from statloom.sinks.versioned import bucket_count
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import read_table, table_bytes
-from statloom.streaming.runner import LandingStream
+from statloom.sources.tables import table_bytes
+from statloom.streaming.runner import MergingStream
 
 
-class RateIntervalStream(LandingStream):
+def stream_rate_intervals(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Follow the rate rows into a table of validity intervals, and return it closed at `run_date`."""
+    buckets = bucket_count(table_bytes(spark, input_dir, "rate_rows"))
+    stream = RateIntervalStream(spark, output_dir or new_folder(spark, "rate-stream"), buckets)
+    return stream.run(input_dir, every).withColumn("date_to", F.coalesce("date_to", F.lit(run_date)))
+
+
+class RateIntervalStream(MergingStream):
     """Merges new, late, repeated and corrected rows into an interval table. The last intervals stay open."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
         self._intervals = IntervalTable(spark, f"{folder}/intervals", buckets)
 
     def arrivals(self, landing_dir: str) -> DataFrame:
-        return self.landed(landing_dir, "rate_rows")
+        return self.landed(landing_dir, "rate_rows").drop("units_text")
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def update(self, batch: DataFrame) -> None:
         self._intervals.merge(batch)
 
     def read(self) -> DataFrame:
         return self._intervals.read().drop("change")
-
-
-def stream_rate_intervals(
-    spark: SparkSession, input_dir: str, run_date: date = RUN_DATE, cut_off: datetime = CUT_OFF
-) -> DataFrame:
-    """Stream the rate archive into validity intervals, and close the open ones at `run_date`."""
-    buckets = bucket_count(table_bytes(spark, input_dir, "rate_rows"))
-    stream = RateIntervalStream(spark, new_folder(spark, "rate-stream"), buckets)
-    intervals = stream.replay({"rate_rows": read_table(spark, input_dir, "rate_rows")}, "landed_at", cut_off)
-    return intervals.withColumn("date_to", F.coalesce("date_to", F.lit(run_date)))

@@ -1,42 +1,48 @@
 """Decoding SDMX replies as they land."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from statloom.defaults import CUT_OFF
-from statloom.operators.replies import decode_replies, panel_rows
-from statloom.session import cached
+from statloom.operators.replies import decode_replies, panel_columns
 from statloom.sinks.workspace import new_folder
 from statloom.sources.sdmx_messages import is_readable
-from statloom.sources.tables import read_documents
 from statloom.streaming.runner import LandingStream
 
-_PANEL_SCHEMA = (
-    "message_id bigint, region string, type_indicator string, indicator_value double, date_from date, date_to date"
+_SCHEMA = (
+    "message_id bigint, region string, type_indicator string, indicator_value double, date_from date,"
+    " date_to date, status string, unreadable_text string, outcome string"
 )
 
 
+def stream_sdmx_panel(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Follow the replies, retries included, and append each to the monthly panel exactly once."""
+    return ReplyPanelStream(spark, output_dir or new_folder(spark, "reply-stream")).run(input_dir, every)
+
+
 class ReplyPanelStream(LandingStream):
-    """Appends every readable reply to `panel`, and every other to `quarantine`.
+    """Appends decoded observations to `rows/outcome=panel` and unreadable replies to `rows/outcome=quarantine`.
 
-    Each micro-batch owns one folder in both and overwrites it, so a repeated batch doubles nothing.
+    One file sink writes both, so a reply is parsed once and a micro-batch appears in both or in neither.
     """
 
-    def arrivals(self, landing_dir: str) -> DataFrame:
-        return self.landed(landing_dir, "sdmx_messages").select("message_id", "xml_text")
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_replies(batch)) as replies:
-            panel_rows(replies, "message_id").write.parquet(f"{self.folder}/panel/batch={batch_id}", mode="overwrite")
-            unreadable = replies.where(~is_readable()).select("message_id", "status", "unreadable_text")
-            unreadable.write.parquet(f"{self.folder}/quarantine/batch={batch_id}", mode="overwrite")
+    def writer(self, landing_dir: str) -> DataStreamWriter:
+        replies = decode_replies(self.landed(landing_dir, "sdmx_messages").select("message_id", "xml_text"))
+        entries = replies.select("message_id", "status", "unreadable_text", F.inline_outer("observations"))
+        outcome = F.when(is_readable(), "panel").otherwise("quarantine").alias("outcome")
+        rows = entries.where(F.col("decodable") | ~is_readable()).select(
+            "message_id", *panel_columns(), "status", "unreadable_text", outcome
+        )
+        return rows.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/rows")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_PANEL_SCHEMA).parquet(f"{self.folder}/panel").drop("batch")
+        return self._stored("panel").drop("status", "unreadable_text", "outcome")
 
+    def quarantine(self) -> DataFrame:
+        """The unreadable replies so far, each with its `status` and its whole text."""
+        return self._stored("quarantine").select("message_id", "status", "unreadable_text")
 
-def stream_sdmx_panel(spark: SparkSession, input_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
-    """Stream all replies, retries included, into the monthly panel exactly once."""
-    stream = ReplyPanelStream(spark, new_folder(spark, "reply-stream"))
-    return stream.replay({"sdmx_messages": read_documents(spark, input_dir, "sdmx_messages")}, "fetched_at", cut_off)
+    def _stored(self, outcome: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/rows").where(F.col("outcome") == outcome)

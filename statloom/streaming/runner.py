@@ -1,25 +1,18 @@
-"""Running a stream of landed files into a stored result.
-
-No stream here may drop a late row, so there is no watermark after which state could be forgotten.
-Instead of growing a state store without end, each micro-batch is merged into a stored table. Every
-merge is idempotent, which turns Spark's at-least-once `foreachBatch` into exactly-once results.
-"""
+"""Running a stream of landed files into a stored result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from statloom.session import concurrently
-from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import TABLE_SCHEMAS
 
-# A backlog is worked off in micro-batches of about this size.
-MAX_BATCH_BYTES = 1 << 40
+_SOURCE_OPTIONS = {
+    # A backlog is worked off in micro-batches of about a terabyte.
+    "maxBytesPerTrigger": 1 << 40,
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 class LandingStream(ABC):
@@ -30,42 +23,47 @@ class LandingStream(ABC):
         self.folder = folder
 
     @abstractmethod
-    def arrivals(self, landing_dir: str) -> DataFrame:
-        """The streaming input, reduced to what `update` needs."""
-
-    @abstractmethod
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Work one micro-batch into the stored result. Doing so twice must change nothing."""
+    def writer(self, landing_dir: str) -> DataStreamWriter:
+        """The streaming query, without its trigger and its checkpoint."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
+    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it from its saved progress.
 
-        With an `interval` such as '5 minutes' it keeps running; otherwise it stops once it has caught up.
+        With `every` it looks for new files at that interval; otherwise it stops once it has caught up.
         """
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.arrivals(landing_dir).writeStream.foreachBatch(self.update).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/_progress").start()
-
-    def replay(self, archives: Mapping[str, DataFrame], arrived_at: str, cut_off: datetime) -> DataFrame:
-        """Build a new result from history by landing archived tables again, and return it.
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return self.writer(landing_dir).trigger(**trigger).start(checkpointLocation=f"{self.folder}/_progress")
 
-        The stream stops after the rows that arrived before `cut_off`, and is restarted for the others.
-        """
-        landing_dir = new_folder(self.spark, "landing")
-        for arrived in (F.col(arrived_at) < cut_off, F.col(arrived_at) >= cut_off):
-            landings = (
-                partial(archive.where(arrived).write.parquet, f"{landing_dir}/{name}.parquet", mode="append")
-                for name, archive in archives.items()
-            )
-            concurrently(self.spark, *landings)
-            self.start(landing_dir).awaitTermination()
+    def run(self, landing_dir: str, every: str | None = None) -> DataFrame:
+        """Start the stream, wait until it stops and return the stored result."""
+        self.start(landing_dir, every).awaitTermination()
         return self.read()
 
     def landed(self, landing_dir: str, name: str) -> DataFrame:
-        """Stream the files of one landed table, with its declared schema."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-        return reader.parquet(f"{landing_dir}/{name}.parquet")
+        """Stream one landed table with its declared schema. As a pattern, the path may also be a single file."""
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**_SOURCE_OPTIONS)
+        return reader.parquet(f"{landing_dir}/{name}.{{parquet}}")
+
+
+class MergingStream(LandingStream):
+    """A stream whose micro-batches are merged into stored tables.
+
+    No late row may be dropped, so there is no watermark after which state could be forgotten, and the
+    state is kept in tables rather than in a store that grows without end. Every merge is idempotent,
+    which turns Spark's at-least-once `foreachBatch` into exactly-once results.
+    """
+
+    @abstractmethod
+    def arrivals(self, landing_dir: str) -> DataFrame:
+        """The streaming input, reduced to what `update` needs."""
+
+    @abstractmethod
+    def update(self, batch: DataFrame) -> None:
+        """Work one micro-batch into the stored result. Doing so twice must change nothing."""
+
+    def writer(self, landing_dir: str) -> DataStreamWriter:
+        return self.arrivals(landing_dir).writeStream.foreachBatch(lambda batch, _: self.update(batch))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.files import add_record, read_record
 from statloom.plain_sql import statement
-from statloom.plans.rates.intervals import IntervalTable
+from statloom.plans.rates.interval_table import IntervalTable
 from statloom.plans.sdmx.upsert import ObservationTable
 from statloom.plans.unified import publish_origins, unified_panel_job, unified_table
 from statloom.sinks.versioned import BucketedTable, VersionedTable
@@ -46,7 +46,7 @@ def test_a_failed_publication_leaves_the_earlier_one_whole(spark, tmp_path):
 def test_a_table_keeps_the_buckets_it_was_created_with(spark, tmp_path):
     for buckets, rows in ((8, spark.range(30)), (3, spark.range(28, 32))):
         table = BucketedTable(spark, str(tmp_path), "id bigint", "id", buckets)
-        table.merge(table.buckets_of(rows), rows, lambda stacked: stacked.distinct())
+        table.merge(table.touched_by(rows), rows, lambda stacked: stacked.distinct())
     assert_same_rows(table.read(), spark.range(32))
 
 

@@ -1,16 +1,20 @@
 """Streams must give the same result for any order of arrival, across restarts and repeated batches."""
 
+import os
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from statloom.plain_sql import statement
-from statloom.streaming import stream_sdmx_panel
+from statloom.streaming import stream_page_changes, stream_sdmx_panel
+from statloom.streaming.arrivals import ArrivalCountStream
+from statloom.streaming.board import LatestObservationStream
+from statloom.streaming.decoding import DecodeStream
 from statloom.streaming.pages import PageChangeStream
 from statloom.streaming.rates import RateIntervalStream
 from statloom.streaming.replies import ReplyPanelStream
-from statloom.streaming.series import ArrivalCountStream, DecodeStream, LatestObservationStream
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql
 
@@ -21,31 +25,19 @@ OPEN_INTERVALS = f"""
 """
 
 
-def feed_at_random(spark, stream_type, input_dir, tables, folder):
-    """Land the tables in shuffled waves. The second wave's batch fails once, after its work is stored."""
-
-    class FailingAfterUpdate(stream_type):
-        def update(self, batch, batch_id):
-            super().update(batch, batch_id)
-            raise ConnectionError("lost the cluster")
-
-    landing_dir, result_dir = folder / "landing", str(folder / "result")
-    for wave in range(WAVES):
-        for name in tables:
-            rows = pq.read_table(f"{input_dir}/{name}.parquet")
-            shuffled = Random(0).sample(range(len(rows)), len(rows))
-            (landing_dir / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-            pq.write_table(rows.take(shuffled[wave::WAVES]), landing_dir / f"{name}.parquet" / f"{wave}.parquet")
-        if wave == 1:
-            with pytest.raises(Exception, match="lost the cluster"):
-                FailingAfterUpdate(spark, result_dir).start(str(landing_dir)).awaitTermination()
-        else:
-            stream_type(spark, result_dir).start(str(landing_dir)).awaitTermination()
-    return stream_type(spark, result_dir).read()
+def land_wave(input_dir: str, name: str, landing_dir: Path, wave: int) -> Path:
+    """Land a random share of a table, so that rows arrive in no order of time."""
+    rows = pq.read_table(f"{input_dir}/{name}.parquet")
+    shuffled = Random(0).sample(range(len(rows)), len(rows))
+    path = landing_dir / f"{name}.parquet" / f"{wave}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.take(shuffled[wave::WAVES]), path)
+    return path
 
 
 def all_panel_rows(input_dir: str) -> list[tuple]:
-    return [(row["message_id"], *found) for row in brute_force.replies(input_dir) for found in row["reply"].panel_rows()]
+    replies = brute_force.replies(input_dir)
+    return [(row["message_id"], *found) for row in replies for found in row["reply"].panel_rows()]
 
 
 @pytest.mark.parametrize(
@@ -60,16 +52,47 @@ def all_panel_rows(input_dir: str) -> list[tuple]:
     ids=["intervals", "pages", "board", "arrivals", "decoding"],
 )
 def test_late_rows_and_a_repeated_batch_change_nothing(spark, odd_dir, tmp_path, stream_type, tables, sql):
-    assert_same_rows(feed_at_random(spark, stream_type, odd_dir, tables, tmp_path), run_sql(odd_dir, sql))
+    class FailingAfterUpdate(stream_type):
+        def update(self, batch):
+            super().update(batch)
+            raise ConnectionError("lost the cluster")
+
+    landing_dir, result_dir = tmp_path / "landing", str(tmp_path / "result")
+    for wave in range(WAVES):
+        for name in tables:
+            land_wave(odd_dir, name, landing_dir, wave)
+        if wave == 1:
+            with pytest.raises(Exception, match="lost the cluster"):
+                FailingAfterUpdate(spark, result_dir).run(str(landing_dir))
+        else:
+            result = stream_type(spark, result_dir, buckets=5).run(str(landing_dir))
+    assert_same_rows(result, run_sql(odd_dir, sql))
 
 
 def test_replies_are_appended_or_quarantined_exactly_once(spark, odd_dir, tmp_path):
-    assert_same_rows(feed_at_random(spark, ReplyPanelStream, odd_dir, ["sdmx_messages"], tmp_path), all_panel_rows(odd_dir))
+    stream = ReplyPanelStream(spark, str(tmp_path / "result"))
+    for wave in range(WAVES):
+        land_wave(odd_dir, "sdmx_messages", tmp_path / "landing", wave)
+        stream.run(str(tmp_path / "landing"))
+        if wave == 1:
+            # As if the run had stopped after storing its batch but before saving its progress.
+            (tmp_path / "result" / "_progress" / "commits" / "1").unlink()
+            (tmp_path / "result" / "_progress" / "commits" / ".1.crc").unlink(missing_ok=True)
+    assert_same_rows(stream.read(), all_panel_rows(odd_dir))
+    unreadable = [row for row in brute_force.replies(odd_dir) if row["reply"].status != "ok"]
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "result" / "quarantine")).select("message_id", "unreadable_text"),
-        [(row["message_id"], row["xml_text"]) for row in brute_force.replies(odd_dir) if row["reply"].status != "ok"],
+        stream.quarantine(), [(row["message_id"], row["reply"].status, row["xml_text"]) for row in unreadable]
     )
 
 
-def test_replayed_replies(spark, sample_dir):
+def test_a_table_of_one_file_can_be_streamed(spark, sample_dir):
     assert_same_rows(stream_sdmx_panel(spark, sample_dir), all_panel_rows(sample_dir))
+
+
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_skipped(spark, odd_dir, tmp_path):
+    for wave in range(WAVES):
+        path = land_wave(odd_dir, "fetched_pages", tmp_path / "landing", wave)
+        if wave:
+            os.utime(path, (1_000_000, 1_000_000))
+        result = stream_page_changes(spark, str(tmp_path / "landing"), str(tmp_path / "result"))
+    assert_same_rows(result, run_sql(odd_dir, statement("stream_page_changes")))
