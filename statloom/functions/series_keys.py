@@ -42,9 +42,10 @@ def has_valid_key() -> Column:
     return key_code(REGION).isNotNull() & key_code(TYPE).isNotNull()
 
 
-def first_with_concept(entries: Column | str, *concepts: str) -> Column:
+def first_with_concept(entries: str, *concepts: str) -> Column:
     """The first entry whose concept is one of `concepts`, wherever it stands."""
-    return F.get(F.filter(entries, lambda entry: entry["concept"].isin(*concepts)), 0)
+    places = (F.nullifzero(F.array_position(f"{entries}.concept", concept)) for concept in concepts)
+    return F.try_element_at(entries, F.array_min(F.array(*places)).cast("int"))
 
 
 def code_label(descriptions: Column) -> Column:

@@ -6,13 +6,14 @@ columns or on the order in which Spark delivers the rows.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import parse_date
 from statloom.functions.numbers import parse_number
 from statloom.functions.regions import is_region
 from statloom.operators.intervals import as_intervals
+from statloom.operators.joins import look_up
 from statloom.operators.latest import keep_latest
 from statloom.operators.parsing import computed_once
 
@@ -25,17 +26,18 @@ def unpivot(rows: DataFrame, headers: DataFrame, sheet_key: str, open_end: date
     """One row per data row and date column: `cells` becomes `col_pos`, `date_from`, `date_to` and `cell`.
 
     `headers` has one row per sheet, whose `dates` line up with `cells` and are null where a column has
-    no date. A column is valid until the next one in (date, position) order, the last until `open_end`.
-    The join runs before the rows multiply, and adaptive execution splits a very long sheet.
+    no date; its other columns are passed on. A column is valid until the next one in (date, position)
+    order, the last until `open_end`. The join runs before the rows multiply, and splits a very long sheet.
     """
     columns = F.transform("dates", lambda day, index: F.struct(day.alias("date_from"), (index + 1).alias("col_pos")))
-    dated = computed_once(headers, dated=F.sort_array(F.filter(columns, lambda column: column["date_from"].isNotNull())))
-    date_columns = dated.select(sheet_key, as_intervals(F.col("dated"), open_end).alias("date_columns"))
+    with_date = F.filter(columns, lambda column: column["date_from"].isNotNull())
+    dated = computed_once(headers, dated=F.sort_array(with_date))
+    date_columns = dated.withColumn("date_columns", as_intervals(F.col("dated"), open_end)).drop("dates", "dated")
     return (
-        rows.join(date_columns, sheet_key)
-        .select(*rows.columns, F.inline("date_columns"))
+        look_up(rows, date_columns, [sheet_key], "inner")
+        .select("*", F.inline("date_columns"))
         .withColumn("cell", F.try_element_at("cells", F.col("col_pos")))
-        .drop("cells")
+        .drop("cells", "date_columns")
     )
 
 
@@ -74,3 +76,8 @@ def current_cells(sheet_rows: DataFrame) -> DataFrame:
         .select(*LINE, F.col("date_from").alias("cell_date"), "value", *edition_order)
     )
     return keep_latest(numbers, CELL_KEY, edition_order).select(*CELL_KEY, "value", "sheet_id")
+
+
+def as_lines(cells: DataFrame, cell: Column) -> DataFrame:
+    """One row per source and region, with the list `cells`. It has one entry per calendar day at most."""
+    return cells.repartition(*LINE).groupBy(*LINE).agg(F.collect_list(cell).alias("cells"))

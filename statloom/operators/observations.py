@@ -57,6 +57,11 @@ def current_observations(records: DataFrame) -> DataFrame:
     return keep_latest(valid_entries(records), OBSERVATION_KEY, FETCH_ORDER).select(*OBSERVATION_KEY, "value")
 
 
+def monthly_indices(records: DataFrame) -> DataFrame:
+    """The `current_observations` that are percent of the month before. Other types are dropped at the scan."""
+    return current_observations(records).where(F.col("type_code") == MONTHLY_INDEX)
+
+
 def with_month_no(observations: DataFrame) -> DataFrame:
     """Add `month_no`, the consecutive number of the month, for use with `by_month`."""
     return observations.withColumn("month_no", month_index("month_start"))
@@ -67,8 +72,17 @@ def by_month() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("month_no")
 
 
+def series_together(observations: DataFrame) -> DataFrame:
+    """Bring each series' months into one task, for aggregations within series.
+
+    The months were scattered by `current_observations`, so aggregating before this shuffle would only
+    make the rows wider.
+    """
+    return observations.repartition(*SERIES)
+
+
 def series_histories(observations: DataFrame, min_months: int) -> DataFrame:
     """One row per series with at least `min_months`, whose `history` lists `month_no` and `value` in order."""
     history = F.sort_array(F.collect_list(F.struct("month_no", "value")))
-    series = with_month_no(observations).groupBy(*SERIES).agg(history.alias("history"))
+    series = series_together(with_month_no(observations)).groupBy(*SERIES).agg(history.alias("history"))
     return series.where(F.size("history") >= min_months)

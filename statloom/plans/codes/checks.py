@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.codelists import DATASET_CODE, DELIVERY_CODE, code_entries, current_codes
+from statloom.operators.joins import look_up
 from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_table
 
@@ -17,7 +18,7 @@ def codelist_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     parent = F.col("parent_code")
     return (
-        variants.join(parents.distinct(), ["delivery_id", "concept", "parent_code"], "left")
+        look_up(variants, parents.distinct(), ["delivery_id", "concept", "parent_code"])
         .groupBy(*DELIVERY_CODE)
         .agg(
             F.sum("count").alias("entries"),
@@ -73,8 +74,8 @@ def concept_per_position(spark: SparkSession, input_dir: str) -> DataFrame:
         "record_id", "dataset_id", "delivery_id", F.col("series_key.concept").alias("concepts")
     )
     entries = records.distinct().select("dataset_id", "delivery_id", F.posexplode("concepts").alias("index", "concept"))
-    per_delivery = entries.dropna().groupBy("dataset_id", (F.col("index") + 1).alias("key_pos"), "concept", "delivery_id")
-    counts = materialise(per_delivery.count(), "key-concepts")
+    placed = entries.dropna().withColumn("key_pos", F.col("index") + 1)
+    counts = materialise(placed.groupBy(*position, "concept", "delivery_id").count(), "key-concepts")
     usual = (
         counts.groupBy(*position, "concept")
         .agg(F.sum("count").alias("uses"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statloom.defaults import RUN_DATE
 from statloom.functions.dates import utc_date
 from statloom.functions.text import content_digest, empty_to_null
+from statloom.operators.joins import look_up
 from statloom.plans.indicators.staged import STAGED_TABLES, staged_panel
 from statloom.sources.tables import read_table
 
@@ -19,7 +20,9 @@ def catalog_health(spark: SparkSession, input_dir: str, run_date: date = RUN_DAT
     """
     catalog = read_table(spark, input_dir, "source_catalog")
     name_uses = catalog.groupBy("physical_name").agg((F.count("*") > 1).alias("name_clash"))
-    listed = catalog.join(name_uses, "physical_name").select("source_id", F.lit(True).alias("catalogued"), "name_clash")
+    listed = look_up(catalog, name_uses, ["physical_name"]).select(
+        "source_id", F.lit(True).alias("catalogued"), "name_clash"
+    )
 
     failed = F.col("content").isNull()
     fetched = (

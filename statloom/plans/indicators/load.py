@@ -4,36 +4,20 @@ A run leaves `staging` and `report` in its output folder, and the whole load als
 whose newest input is missing or unusable gives no rows and doesn't stop the others.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import RUN_DATE, SITE_URL
-from statloom.functions.dates import parse_date
-from statloom.functions.numbers import parse_number
-from statloom.functions.regions import is_region
-from statloom.operators.intervals import with_date_to
-from statloom.operators.matrix import HEADER_ROW, unpivot
-from statloom.operators.parsing import computed_once
 from statloom.plans.indicators.staging import LAYOUTS, StagingArea
+from statloom.plans.indicators.transforms import TRANSFORMS
 from statloom.sinks.panel import as_panel, publish_panel
-from statloom.sinks.parquet import overwrite, write_report
+from statloom.sinks.parquet import write_report
 from statloom.sinks.workspace import new_folder
-from statloom.sources.csv_files import DATE_TITLE, RATE_TITLE, column_titled
-from statloom.sources.workbook import cell_date, cell_number, read_worksheets
-
-
-@dataclass(frozen=True)
-class Transformed:
-    """What a layout's transform makes of the staging area."""
-
-    intervals: DataFrame
-    # `source_id` and `problem` of the sources that were staged but turn out to be unusable.
-    problems: DataFrame
 
 
 @dataclass(frozen=True)
@@ -125,11 +109,10 @@ def load_sources(
     """Stage the catalogue's sources, or those of some layouts, and plan their transforms."""
     staging = StagingArea(spark, f"{output_dir}/staging")
     manifest = staging.stage(input_dir, site_url, only_layouts)
-    parts = [_TRANSFORMS[layout](staging, run_date) for layout in only_layouts or LAYOUTS]
-    indicators = manifest.select("source_id", "indicator")
+    parts = [TRANSFORMS[layout](staging, run_date) for layout in only_layouts or LAYOUTS]
     problems = reduce(DataFrame.unionByName, (part.problems for part in parts))
     return IndicatorLoad(
-        panel=as_panel(*(part.intervals.join(indicators, "source_id") for part in parts)),
+        panel=as_panel(*(part.intervals for part in parts)),
         sources=manifest.join(problems, "source_id", "left"),
     )
 
@@ -141,64 +124,3 @@ def _load_layout(
     load = load_sources(spark, input_dir, output_dir, run_date, site_url, [layout])
     load.report(load.panel, f"{output_dir}/report")
     return load.panel
-
-
-def _transform_rates(staging: StagingArea, run_date: date) -> Transformed:
-    """The first row is the header and says which columns hold the date and the rate."""
-    rows = staging.tables("rate")
-    is_header = F.col("row_no") == 1
-    date_at, value_at = (column_titled(F.col("cells"), title) for title in (DATE_TITLE, RATE_TITLE))
-    # A source's rows are those of a single page, and the intervals reuse this partitioning.
-    page = Window.partitionBy("source_id")
-    located = rows.withColumns(
-        {
-            "date_at": F.max(F.when(is_header, date_at)).over(page),
-            "value_at": F.max(F.when(is_header, value_at)).over(page),
-        }
-    )
-    body = located.where(~is_header & F.col("value_at").isNotNull())
-    headless = rows.where(is_header & (date_at.isNull() | value_at.isNull()))
-    return Transformed(
-        _national_intervals(body, F.col("date_at"), F.col("value_at"), run_date),
-        headless.select("source_id", F.lit("missing_column").alias("problem")),
-    )
-
-
-def _transform_quotes(staging: StagingArea, run_date: date) -> Transformed:
-    """The columns are date, units and value. Banners and headings fall away for lack of a date."""
-    rows = staging.tables("quote")
-    no_problems = rows.select("source_id", F.lit("").alias("problem")).limit(0)
-    return Transformed(_national_intervals(rows, F.lit(1), F.lit(3), run_date), no_problems)
-
-
-def _national_intervals(rows: DataFrame, date_at: Column, value_at: Column, run_date: date) -> DataFrame:
-    points = computed_once(
-        rows,
-        date_from=parse_date(F.try_element_at("cells", date_at)),
-        value=parse_number(F.try_element_at("cells", value_at)),
-    )
-    return with_date_to(points.where(F.col("date_from").isNotNull()), ["source_id"], run_date, ["row_no"])
-
-
-def _transform_matrices(staging: StagingArea, run_date: date) -> Transformed:
-    """Dates and numbers may be typed cells or text. Workbooks are unpacked once, into the staging area."""
-    sheets = overwrite(read_worksheets(staging.workbooks(), only_sheet="sheet_name"), f"{staging.folder}/worksheets")
-
-    def from_column_b(typed: Callable, parse: Callable) -> Column:
-        values = F.zip_with("kinds", "texts", lambda kind, text: F.when(kind == "text", parse(text)).otherwise(typed(kind, text)))
-        return F.slice(values, 2, F.size("kinds"))
-
-    headers = sheets.where(F.col("row_no") == HEADER_ROW).select(
-        "source_id", from_column_b(cell_date, parse_date).alias("dates")
-    )
-    label = F.get("texts", 0)
-    regions = sheets.where((F.col("row_no") > HEADER_ROW) & (F.get("kinds", 0) == "text") & is_region(label)).select(
-        "source_id", label.alias("region"), from_column_b(cell_number, parse_number).alias("cells")
-    )
-    return Transformed(
-        unpivot(regions, headers, "source_id", run_date).withColumnRenamed("cell", "value"),
-        sheets.where(F.col("problem").isNotNull()).select("source_id", "problem"),
-    )
-
-
-_TRANSFORMS = {"rate": _transform_rates, "quote": _transform_quotes, "matrix": _transform_matrices}

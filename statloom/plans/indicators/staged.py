@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.defaults import RUN_DATE
 from statloom.operators.intervals import as_intervals
+from statloom.operators.joins import look_up
 from statloom.operators.latest import keep_latest
 from statloom.operators.matrix import archived_headers, regional_intervals
 from statloom.plans.indicators.csv_series import FILE_READERS
@@ -33,7 +34,7 @@ def staged_panel(catalog: DataFrame, files: DataFrame, sheet_rows: DataFrame, ru
     editions = sheet_rows.select("source_id", "landed_at", "sheet_id")
     newest_sheets = keep_latest(editions, ["source_id"], ["landed_at", "sheet_id"]).drop("landed_at")
     wanted = newest_sheets.join(sources.where(F.col("layout") == "matrix").drop("layout"), "source_id")
-    rows = sheet_rows.drop("landed_at").join(wanted, ["source_id", "sheet_id"])
+    rows = look_up(sheet_rows.drop("landed_at"), wanted, ["source_id", "sheet_id"], "inner")
     return as_panel(*national, regional_intervals(rows, archived_headers(sheet_rows), run_date))
 
 

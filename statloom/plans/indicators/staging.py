@@ -61,10 +61,11 @@ class StagingArea:
         catalog = read_table(self.spark, input_dir, "source_catalog")
         if only_layouts:
             catalog = catalog.where(F.col("layout").isin(*only_layouts))
-        pages = keep_latest(read_table(self.spark, input_dir, "fetched_pages"), ["source_id"], ["fetched_at", "fetch_id"])
-        newest = spread(catalog.join(pages, "source_id", "left"), table_bytes(self.spark, input_dir, "fetched_pages"))
+        pages = read_table(self.spark, input_dir, "fetched_pages")
+        newest = catalog.join(keep_latest(pages, ["source_id"], ["fetched_at", "fetch_id"]), "source_id", "left")
+        parsed = _read_pages(spread(newest, table_bytes(self.spark, input_dir, "fetched_pages")), site_url)
 
-        with cached(_read_pages(newest, site_url)) as sources:
+        with cached(parsed) as sources:
             if layouts.intersection(TABLE_LAYOUTS):
                 self._write_tables(sources)
             downloads = _linked_downloads(sources, read_table(self.spark, input_dir, "workbook_files"))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import month_index
+from statloom.operators.joins import look_up
 from statloom.operators.long_groups import group_sum, ordered_groups, previous, row_number
 from statloom.operators.matrix import CELL_KEY, LINE, current_cells
 from statloom.operators.medians import exact_medians
-from statloom.operators.observations import MONTHLY_INDEX, current_observations
+from statloom.operators.observations import monthly_indices
 from statloom.operators.points import base_quote_by_day
 from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_table
@@ -78,15 +79,12 @@ def matrix_real_growth(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(F.col("member_name").alias("region"))
         .agg(F.min("code").alias("region_code"))
     )
-    indices = current_observations(read_table(spark, input_dir, "sdmx_series")).where(
-        (F.col("type_code") == MONTHLY_INDEX) & (F.col("value") > 0)
-    )
-    prices = exact_medians(indices, ["region_code", "month_start"], "value").withColumnRenamed("value", "price_index")
+    indices = monthly_indices(read_table(spark, input_dir, "sdmx_series")).where(F.col("value") > 0)
+    region_month = ["region_code", "month_start"]
+    prices = exact_medians(indices, region_month, "value").withColumnRenamed("value", "price_index")
     real_ratio = 100 * F.col("nominal_ratio") / F.col("price_index")
-    return (
-        growth.join(codes, "region", "left")
-        .join(prices, ["region_code", "month_start"], "left")
-        .select(*CELL_KEY, "nominal_ratio", "region_code", "price_index", real_ratio.alias("real_ratio"))
+    return look_up(look_up(growth, codes, ["region"]), prices, region_month).select(
+        *CELL_KEY, "nominal_ratio", "region_code", "price_index", real_ratio.alias("real_ratio")
     )
 
 

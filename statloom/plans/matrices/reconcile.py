@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numbers import parse_number
 from statloom.functions.regions import is_country, is_rollup
+from statloom.operators.joins import look_up
 from statloom.operators.long_groups import ordered_groups, previous
 from statloom.operators.matrix import archived_headers, data_rows, unpivot
 from statloom.operators.parsing import computed_once
@@ -49,7 +50,7 @@ def matrix_rollup_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumn("owner", F.when(is_country(label), _WHOLE_SHEET).otherwise(row_no))
     )
     summed = F.coalesce("summed", F.lit(0))
-    return stated.join(sums, ["sheet_id", "owner", "col_pos"], "left").select(
+    return look_up(stated, sums, ["sheet_id", "owner", "col_pos"]).select(
         "sheet_id",
         "row_no",
         "col_pos",

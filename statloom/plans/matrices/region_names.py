@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.regions import normalise_name
+from statloom.operators.joins import look_up
 from statloom.operators.latest import keep_earliest
 from statloom.operators.matrix import data_rows
 from statloom.operators.parsing import computed_once
@@ -30,6 +31,6 @@ def region_name_matching(spark: SparkSession, input_dir: str) -> DataFrame:
         .select("row_label", "distance", "member_key", F.col("code").alias("region_code"), "member_name")
     )
     matches = keep_earliest(candidates, ["row_label"], ["distance", "member_key"])
-    return labels.join(matches, "row_label", "left").select(
+    return look_up(labels, matches, ["row_label"]).select(
         "source_id", "row_label", "region_code", "member_name", "distance"
     )

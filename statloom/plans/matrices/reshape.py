@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import RUN_DATE
-from statloom.operators.matrix import CELL_KEY, LINE, archived_headers, current_cells, regional_intervals
+from statloom.operators.joins import look_up
+from statloom.operators.matrix import CELL_KEY, LINE, archived_headers, as_lines, current_cells, regional_intervals
 from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def dense_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     cell = F.struct("cell_date", "value", "sheet_id")
     cells = current_cells(read_table(spark, input_dir, "sheet_rows"))
-    lines = materialise(cells.groupBy(*LINE).agg(F.collect_list(cell).alias("cells")), "matrix-lines")
+    lines = materialise(as_lines(cells, cell), "matrix-lines")
     dates = (
         lines.select("source_id", F.explode("cells.cell_date").alias("cell_date"))
         .distinct()
@@ -38,5 +39,5 @@ def dense_grid(spark: SparkSession, input_dir: str) -> DataFrame:
         F.array_except("dates", "cells.cell_date"),
         lambda day: F.struct(day.alias("cell_date"), F.lit(None).alias("value"), F.lit(None).alias("sheet_id")),
     )
-    grid = lines.join(dates, "source_id").select(*LINE, F.inline(F.concat("cells", blanks)))
+    grid = look_up(lines, dates, ["source_id"], "inner").select(*LINE, F.inline(F.concat("cells", blanks)))
     return grid.select(*CELL_KEY, "value", "sheet_id")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.matrix import LINE, current_cells
+from statloom.operators.matrix import LINE, as_lines, current_cells
 from statloom.operators.parsing import computed_once
 from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_table
@@ -29,7 +29,7 @@ def matrix_two_way_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     cell = F.struct(F.unix_date("cell_date").alias("day"), "value")
     cells = current_cells(read_table(spark, input_dir, "sheet_rows"))
-    lines = materialise(cells.groupBy(*LINE).agg(F.collect_list(cell).alias("cells")), "matrix-lines")
+    lines = materialise(as_lines(cells, cell), "matrix-lines")
 
     dates = F.map_from_arrays("days", F.arrays_zip(F.col("effects").alias("effect"), F.col("components").alias("part")))
     slots = F.map_zip_with(
@@ -39,7 +39,9 @@ def matrix_two_way_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     aligned = computed_once(lines.join(date_effects(lines), "source_id"), slots=F.map_values(slots))
     fitted = computed_once(aligned, fitted=F.filter("slots", lambda slot: slot["value"] > 0))
-    left_over = F.aggregate("fitted", F.lit(0.0), lambda total, slot: total + F.log(slot["value"]) - slot["fit"]["effect"])
+    left_over = F.aggregate(
+        "fitted", F.lit(0.0), lambda total, slot: total + F.log(slot["value"]) - slot["fit"]["effect"]
+    )
     regions = computed_once(
         fitted.where(F.size("fitted") > 0),
         region_effect=left_over / F.size("fitted"),

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.observations import MONTHLY_INDEX, SERIES, current_observations, series_histories
+from statloom.operators.observations import SERIES, monthly_indices, series_histories
 from statloom.operators.parsing import computed_once
 from statloom.plans.models.profiles import with_profile
 from statloom.sinks.parquet import overwrite
@@ -33,7 +33,7 @@ def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: s
     The learned centres, which are the mean profiles of their clusters, are written to `centres`.
     """
     output_dir = output_dir or new_folder(spark, "seasonal-clusters")
-    indices = current_observations(read_table(spark, input_dir, "sdmx_series")).where(F.col("type_code") == MONTHLY_INDEX)
+    indices = monthly_indices(read_table(spark, input_dir, "sdmx_series"))
     described = with_profile(series_histories(indices, 12 * MIN_YEARS), F.col("history"))
     complete = described.where(F.array_min("month_sizes") >= MIN_YEARS).select(*SERIES, "profile")
     clustered, centres = k_means(overwrite(complete, f"{output_dir}/profiles"), CLUSTERS)
@@ -41,8 +41,8 @@ def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: s
     table = pa.table({"cluster": list(centres), "centre": list(centres.values())})
     learned = spark.createDataFrame(table, "cluster int, centre array<double>").coalesce(1)
     stored = overwrite(learned, f"{output_dir}/centres")
-    distance = F.sqrt(_squared_distance(F.col("centre")))
-    return clustered.join(F.broadcast(stored), "cluster").select(*SERIES, "profile", "cluster", distance.alias("distance"))
+    distance = F.sqrt(_squared_distance(F.col("centre"))).alias("distance")
+    return clustered.join(F.broadcast(stored), "cluster").select(*SERIES, "profile", "cluster", distance)
 
 
 def k_means(profiles: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, list[float]]]:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import month_from_index
-from statloom.operators.observations import MONTHLY_INDEX, SERIES, current_observations, series_histories
+from statloom.operators.joins import look_up
+from statloom.operators.observations import SERIES, monthly_indices, series_histories
 from statloom.operators.parsing import computed_once
 from statloom.plans.models.profiles import with_profile
 from statloom.sinks.parquet import overwrite, write_report
@@ -36,7 +37,7 @@ def index_forecast(
     `report` holds the median absolute error of both on the months that have an actual value.
     """
     output_dir = output_dir or new_folder(spark, "index-forecast")
-    indices = current_observations(read_table(spark, input_dir, "sdmx_series")).where(F.col("type_code") == MONTHLY_INDEX)
+    indices = monthly_indices(read_table(spark, input_dir, "sdmx_series"))
     effects = overwrite(_own_effects(indices, forecast_from), f"{output_dir}/effects")
 
     own, years = F.col("own_effect"), F.col("years")
@@ -45,7 +46,7 @@ def index_forecast(
     peers = effects.groupBy(*_PEERS).agg(F.try_divide(weighted, F.sum(years)).alias("peer_effect"))
     effect = (years * own + PEER_WEIGHT * F.col("peer_effect")) / (years + PEER_WEIGHT)
     forecasts = overwrite(
-        effects.join(peers, _PEERS)
+        look_up(effects, peers, _PEERS)
         .fillna(0.0, ["own_effect", "peer_effect"])
         .select(
             *SERIES,

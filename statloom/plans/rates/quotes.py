@@ -45,4 +45,5 @@ def quote_cross_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _quote_prices(rate_rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    return current_prices(with_layout(rate_rows, catalog, "quote")).withColumnRenamed("date_from", "point_date")
+    """The join comes after the step that bounds a source. Spark moves it first if the catalogue is small."""
+    return with_layout(current_prices(rate_rows), catalog, "quote").withColumnRenamed("date_from", "point_date")

@@ -23,7 +23,7 @@ from statloom.sources.tables import read_table
 
 # The concepts under which each part of a record may be sent.
 KEY_CONCEPTS = {"region_code": ("s_AREA", "s_TERR"), "type_code": ("s_KIND",), "goods_code": ("s_GOODS",)}
-ATTRIBUTE_CONCEPTS = {"unit_text": "EI", "period_text": "PERIOD", "note_text": "NOTE"}
+TEXT_CONCEPTS = {"unit_text": "EI", "period_text": "PERIOD", "note_text": "NOTE"}
 
 
 def archive_decode(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,13 +104,10 @@ def observation_quarantine(spark: SparkSession, input_dir: str, output_dir: str
 
 def key_by_concept(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each record's keys and attributes as columns, found by concept whatever their order."""
-    spread = read_table(spark, input_dir, "sdmx_series").select(
-        "record_id",
-        "dataset_id",
-        *(first_with_concept("series_key", *concepts)["code"].alias(name) for name, concepts in KEY_CONCEPTS.items()),
-        *(first_with_concept("attrs", concept)["attr_text"].alias(name) for name, concept in ATTRIBUTE_CONCEPTS.items()),
-    )
-    return spread.distinct().withColumn("month_no", month_number(F.col("period_text")))
+    codes = (first_with_concept("series_key", *concepts)["code"].alias(name) for name, concepts in KEY_CONCEPTS.items())
+    texts = (first_with_concept("attrs", concept)["attr_text"].alias(name) for name, concept in TEXT_CONCEPTS.items())
+    records = read_table(spark, input_dir, "sdmx_series").select("record_id", "dataset_id", *codes, *texts)
+    return records.distinct().withColumn("month_no", month_number(F.col("period_text")))
 
 
 def positional_zip(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from statloom.operators.observations import (
     YEARLY_INDEX,
     by_month,
     current_observations,
+    monthly_indices,
     with_month_no,
 )
 from statloom.sources.tables import read_table
@@ -22,9 +23,7 @@ def chained_index(spark: SparkSession, input_dir: str) -> DataFrame:
     A missing or non-positive month breaks the chain, and the next run starts from a new base.
     """
     value = F.col("value")
-    indices = current_observations(read_table(spark, input_dir, "sdmx_series")).where(
-        (F.col("type_code") == MONTHLY_INDEX) & (value > 0)
-    )
+    indices = monthly_indices(read_table(spark, input_dir, "sdmx_series")).where(value > 0)
     runs = with_month_no(indices).withColumn("run", F.col("month_no") - F.row_number().over(by_month()))
     run_so_far = Window.partitionBy(*SERIES, "run").orderBy("month_no")
     return runs.select(

@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.dates import month_from_index
 from statloom.operators.medians import median_of_sorted
-from statloom.operators.observations import OBSERVATION_KEY, SERIES, current_observations, typed_entries
+from statloom.operators.observations import (
+    OBSERVATION_KEY,
+    SERIES,
+    current_observations,
+    series_histories,
+    typed_entries,
+)
 from statloom.operators.parsing import computed_once
 from statloom.sources.tables import read_table
 
@@ -26,19 +33,16 @@ def series_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     Distance is measured in median absolute deviations (`mad`), which the outliers themselves barely move.
     """
     median = F.col("median_value")
-    series = (
-        current_observations(read_table(spark, input_dir, "sdmx_series"))
-        .groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("month_start", "value")).alias("months"))
-        .where(F.size("months") >= MIN_OUTLIER_MONTHS)
-        .withColumn("values", F.sort_array("months.value"))
-    )
+    observations = current_observations(read_table(spark, input_dir, "sdmx_series"))
+    series = series_histories(observations, MIN_OUTLIER_MONTHS).withColumn("values", F.sort_array("history.value"))
     centred = computed_once(series, median_value=median_of_sorted(F.col("values")))
-    spread = computed_once(centred, deviations=F.sort_array(F.transform("values", lambda value: F.abs(value - median))))
+    deviations = F.sort_array(F.transform("values", lambda value: F.abs(value - median)))
     return (
-        spread.withColumn("mad", median_of_sorted(F.col("deviations")))
-        .select(*SERIES, F.inline("months"), median, "mad")
+        computed_once(centred, deviations=deviations)
+        .withColumn("mad", median_of_sorted(F.col("deviations")))
+        .select(*SERIES, F.inline("history"), median, "mad")
         .where(MAD_TO_Z * F.abs(F.col("value") - median) > OUTLIER_SCORE * F.col("mad"))
+        .select(*SERIES, month_from_index(F.col("month_no")).alias("month_start"), "value", median, "mad")
     )
 
 
@@ -68,11 +72,12 @@ def approx_series_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spread of values over all datasets per type and month, from mergeable quantile sketches."""
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = [estimates[index].alias(name) for index, name in enumerate(QUANTILES)]
     return (
         current_observations(read_table(spark, input_dir, "sdmx_series"))
         .groupBy("type_code", "month_start")
-        .agg(F.count("*").alias("observations"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .agg(F.count("*").alias("observations"), *quantiles)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.observations import SERIES, current_observations
+from statloom.operators.observations import SERIES, current_observations, series_together
 from statloom.sinks.csv import CSV_OPTIONS
 from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import read_table
@@ -20,7 +20,7 @@ def period_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
         for grain, length in MONTHS_PER_GRAIN.items()
     ]
     return (
-        current_observations(read_table(spark, input_dir, "sdmx_series"))
+        series_together(current_observations(read_table(spark, input_dir, "sdmx_series")))
         .select("*", F.inline(F.array(*periods)))
         .groupBy(*SERIES, "grain", "date_from", "length")
         .agg(
@@ -40,7 +40,7 @@ def year_month_matrix(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Export one CSV line per series and year, with the columns `m01` to `m12`, and read the export back."""
     month = F.month("month_start")
     wide = (
-        current_observations(read_table(spark, input_dir, "sdmx_series"))
+        series_together(current_observations(read_table(spark, input_dir, "sdmx_series")))
         .groupBy(*SERIES, F.year("month_start").alias("year_no"))
         .agg(*(F.max(F.when(month == number, F.col("value"))).alias(f"m{number:02d}") for number in range(1, 13)))
     )

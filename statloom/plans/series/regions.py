@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.regions import is_region
+from statloom.operators.joins import look_up
 from statloom.operators.observations import OBSERVATION_KEY, current_observations, series_histories
 from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_table
@@ -35,9 +36,9 @@ def region_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     by_value = Window.partitionBy(*INDICATOR, "month_start").orderBy(F.desc("value"))
     everyone = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    observations = current_observations(read_table(spark, input_dir, "sdmx_series"))
     return (
-        current_observations(read_table(spark, input_dir, "sdmx_series"))
-        .join(regions, "region_code")
+        look_up(observations, regions, ["region_code"], "inner")
         .select(
             *OBSERVATION_KEY,
             "region",
@@ -60,14 +61,15 @@ def region_correlation(spark: SparkSession, input_dir: str, block_size: int = RE
     series = materialise(series_histories(observations, MIN_COMMON_MONTHS), "series-histories")
     sizes = series.groupBy(*INDICATOR).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / block_size).cast("int")
-    copies = series.join(sizes, INDICATOR).select(
+    copies = look_up(series, sizes, INDICATOR, "inner").select(
         *series.columns,
         F.pmod(F.hash("region_code"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
     tiled = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     entries = tiled.groupBy(*INDICATOR, "low", "high").applyInArrow(_correlate_tile, _CORRELATION_SCHEMA)
-    return entries.withColumns({"region_a": F.least("region_a", "region_b"), "region_b": F.greatest("region_a", "region_b")})
+    pair = ("region_a", "region_b")
+    return entries.withColumns({"region_a": F.least(*pair), "region_b": F.greatest(*pair)})
 
 
 def _correlate_tile(tile: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ Both are first reduced to one row per month, 2,400 at most, and then broadcast.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statloom.operators.observations import MONTHLY_INDEX, OBSERVATION_KEY, SERIES, current_observations
+from statloom.operators.observations import OBSERVATION_KEY, SERIES, current_observations, monthly_indices
 from statloom.operators.points import (
     BASE_QUOTE,
     BASE_RATE,
@@ -46,8 +46,8 @@ def quote_pass_through(spark: SparkSession, input_dir: str) -> DataFrame:
         F.col("calendar_date").alias("month_start"), F.log(F.col("price") / month_before).alias("move")
     )
     return (
-        current_observations(read_table(spark, input_dir, "sdmx_series"))
-        .where((F.col("type_code") == MONTHLY_INDEX) & F.col("value").between(*PLAUSIBLE_INDEX))
+        monthly_indices(read_table(spark, input_dir, "sdmx_series"))
+        .where(F.col("value").between(*PLAUSIBLE_INDEX))
         .join(F.broadcast(moves.dropna()), "month_start")
         .groupBy(*SERIES)
         .agg(

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.files import size_in_bytes
 from statloom.operators.long_groups import ordered_groups, previous
 from statloom.operators.parsing import computed_once
 from statloom.sinks.workspace import materialise
 from statloom.sources.sdmx_messages import SERIES_SCHEMA, XML_OPTIONS, as_series_record
+from statloom.sources.tables import spread
 
 _SEPARATOR = "Series>"
 _NAME = r"(?:[^\s<>/:]+:)?Series"
@@ -30,14 +32,15 @@ def read_series_files(spark: SparkSession, folder: str, partition_columns: Seque
     text = spark.read.schema(", ".join(["value string", *partition_columns])).text(folder, lineSep=_SEPARATOR)
     origin = [*text.drop("value").columns, "file_path"]
     pieces = text.select("*", "_metadata.file_path", "_metadata.file_block_start")
-    if not pieces.where(_opens_comment(F.col("value"))).isEmpty():
+    if pieces.where(_opens_comment(F.col("value"))).count():
         pieces = _with_comments_reopened(pieces)
 
     piece = F.concat("value", F.lit(_SEPARATOR))
     visible = F.when(piece.contains("<!--"), F.regexp_replace(piece, r"(?s)<!--.*?(?:-->|\z)", "")).otherwise(piece)
     parts = computed_once(pieces, parts=F.split(visible, _END_TAG))
     # What follows a piece's last end tag is no Series, and neither is a piece without an end tag.
-    bodies = parts.select(*origin, F.explode(F.slice("parts", 1, F.size("parts") - 1)).alias("body"))
+    bodies = parts.select(F.explode(F.slice("parts", 1, F.size("parts") - 1)).alias("body"), *origin)
+    bodies = spread(bodies, size_in_bytes(spark, folder))
     element = F.concat(F.lit("<Series>"), F.regexp_replace("body", _UP_TO_START_TAG, ""), F.lit("</Series>"))
     parsed = computed_once(bodies, parsed=F.from_xml(element, SERIES_SCHEMA, {**XML_OPTIONS, "mode": "FAILFAST"}))
     return parsed.select(*origin, as_series_record(F.col("parsed")).alias("record")).select(*origin, "record.*")
