@@ -4,12 +4,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from statloom.jobs import JOBS
 from statloom.session import build_session
 
 
+def _utc_moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+# How to read each parameter that a job may have, and what it means.
+_OPTIONS = {
+    "output_dir": (str, "where the job stores its tables and reports; by default a new working folder"),
+    "run_date": (date.fromisoformat, "the day on which open intervals end"),
+    "site_url": (str, "the site that the pages' links are relative to"),
+    "cut_off": (_utc_moment, "the moment that divides earlier from later input, in UTC unless it says otherwise"),
+    "forecast_from": (date.fromisoformat, "the first month to forecast; only earlier ones are trained on"),
+    "block_size": (int, "about how many regions a task correlates with as many others"),
+    "every": (str, "keep running, and look for new files at this interval, such as '5 minutes'"),
+    "buckets": (int, "into how many buckets a new result is divided; by default one per gigabyte landed"),
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result or show the first rows."""
     options = vars(_parser().parse_args(arguments))
@@ -26,23 +44,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="statloom", description="Build statistical panels from landed tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    readers = {date: date.fromisoformat, datetime: _utc_moment, int: int}
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
-        command.add_argument("input_dir", help="the folder of landed tables")
+        description = inspect.getdoc(job)
+        summary = description.partition("\n")[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
+        command.add_argument("input_dir", help="the folder that the job reads")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            read, meaning = _OPTIONS[parameter.name]
             default = date.today() if parameter.name == "run_date" else parameter.default
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=readers.get(parameter.annotation, str),
+                type=read,
                 default=default,
-                help=f"default: {default or 'a new working folder'}",
+                help=f"{meaning} (default: {default})" if default else meaning,
             )
         command.add_argument("--save-as", help="a new Parquet folder for the job's result")
     return parser
-
-
-def _utc_moment(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

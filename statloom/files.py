@@ -13,7 +13,14 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly inside a folder; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
@@ -28,12 +35,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def list_partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the `column=value` folders directly inside a folder."""
-    return [name.partition("=")[2] for name in _names(spark, folder) if name.startswith(f"{column}=")]
+    return [name.partition("=")[2] for name in list_names(spark, folder) if name.startswith(f"{column}=")]
 
 
 def list_records(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the records in a folder; none if the folder doesn't exist."""
-    return [name.removesuffix(".json") for name in _names(spark, folder) if name.endswith(".json")]
+    return [name.removesuffix(".json") for name in list_names(spark, folder) if name.endswith(".json")]
 
 
 def read_record(spark: SparkSession, folder: str, name: str) -> dict:
@@ -45,9 +52,15 @@ def read_record(spark: SparkSession, folder: str, name: str) -> dict:
 
 def add_record(spark: SparkSession, folder: str, name: str, record: dict) -> None:
     """Write a small JSON file that appears whole or not at all, and never replaces another."""
-    file_system, location = _locate(spark, f"{folder}/{name}.json")
-    _, draft = _locate(spark, f"{folder}/{name}.{uuid4().hex}.draft")
-    with closing(file_system.create(draft, False)) as stream:
+    draft = f"{folder}/{name}.{uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
         stream.write(json.dumps(record).encode())
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"{folder}/{name}.json was written by another run")
+    rename(spark, draft, f"{folder}/{name}.json")
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which nothing else may have."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} was written by another run")

@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from statloom import streaming
-from statloom.plans import codes, indicators, matrices, models, rates, sdmx, selections, series, unified
+from statloom.plans import codes, indicators, landing, matrices, models, rates, sdmx, selections, series, unified
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(family, name)
-    for family in (unified, indicators, sdmx, selections, codes, rates, matrices, series, models, streaming)
+    for family in (landing, unified, indicators, sdmx, selections, codes, rates, matrices, series, models, streaming)
     for name in family.__all__
 }

@@ -10,7 +10,7 @@ from statloom.cli import main
 from statloom.jobs import JOBS
 from tests.support import settings
 
-TABLE_JOBS = sorted(set(JOBS) - {"scan_dataset_files"})
+TABLE_JOBS = sorted(set(JOBS) - {"land_raw_files", "scan_dataset_files"})
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
