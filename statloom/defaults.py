@@ -1,6 +1,6 @@
 """Default parameters of the jobs. Every job that uses one takes it as an argument."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 # The day on which open validity intervals are closed.
 RUN_DATE = date(2025, 1, 1)
@@ -9,4 +9,4 @@ RUN_DATE = date(2025, 1, 1)
 SITE_URL = "https://bank.example"
 
 # The moment that divides an archive into an earlier and a later load.
-CUT_OFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
+CUT_OFF = datetime(2024, 7, 1, tzinfo=UTC)

@@ -29,13 +29,15 @@ MONTH_NAMES = (
     "декабрь",
 )
 
+MONTHS_PER_GRAIN = {"month": 1, "quarter": 3, "year": 12}
+
 _YEAR = "(?:19|20)[0-9]{2}"
 _SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: Column) -> Column:
     """Read exactly `dd.MM.yyyy`; null for any other text and for days that don't exist."""
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
     return F.when(text.rlike(rf"\A[0-9]{{2}}\.[0-9]{{2}}\.{_YEAR}\z"), iso.try_cast("date"))
 
 

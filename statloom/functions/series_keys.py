@@ -15,17 +15,17 @@ UNIT, PERIOD = 1, 2
 
 def key_code(position: int) -> Column:
     """The code of the record's key entry at `position`."""
-    return F.get("series_key", position - 1)["code"]
+    return F.expr(f"get(series_key, {position - 1}).code")
 
 
 def key_concept(position: int) -> Column:
     """The concept of the record's key entry at `position`."""
-    return F.get("series_key", position - 1)["concept"]
+    return F.expr(f"get(series_key, {position - 1}).concept")
 
 
 def attribute_text(position: int) -> Column:
     """The text of the record's attribute at `position`."""
-    return F.get("attrs", position - 1)["attr_text"]
+    return F.expr(f"get(attrs, {position - 1}).attr_text")
 
 
 def series_codes() -> list[Column]:
@@ -44,8 +44,9 @@ def has_valid_key() -> Column:
 
 def first_with_concept(entries: str, *concepts: str) -> Column:
     """The first entry whose concept is one of `concepts`, wherever it stands."""
-    places = (F.nullifzero(F.array_position(f"{entries}.concept", concept)) for concept in concepts)
-    return F.try_element_at(entries, F.array_min(F.array(*places)).cast("int"))
+    places = [F.array_position(f"{entries}.concept", concept) for concept in concepts]
+    first = F.least(*map(F.nullifzero, places)) if len(places) > 1 else places[0]
+    return F.get(entries, first.cast("int") - 1)
 
 
 def code_label(descriptions: Column) -> Column:

@@ -1,28 +1,24 @@
-"""Picking one row per key."""
+"""Picking one row per key.
 
-from collections.abc import Callable, Sequence
+Spark applies a limit on a row's rank in every task before the shuffle. A key that was sent a billion times
+therefore costs the receiving task one row per sender.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, for each key, the row whose `order` columns are greatest.
 
-    This is an aggregation, not a window: every task reduces its own rows before the shuffle, so a key
-    that was sent a billion times costs the receiving task one row per sender.
-    """
-    return _keep_one(rows, keys, order, F.max)
+def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep, for each key, the row whose `order` columns are greatest."""
+    return _keep_first(rows, keys, [f"{name} DESC" for name in order])
 
 
 def keep_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row whose `order` columns are least."""
-    return _keep_one(rows, keys, order, F.min)
+    return _keep_first(rows, keys, order)
 
 
-def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("picked"))
-    return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
+def _keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")

@@ -16,6 +16,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from statloom.session import shuffle_partitions
+
 # Session setting for the least average number of rows in a chunk.
 CHUNK_ROWS_SETTING = "spark.statloom.chunkRows"
 DEFAULT_CHUNK_ROWS = 20_000
@@ -96,7 +98,7 @@ class OrderedGroups:
         """Add one column per function. Further calls reuse the same shuffle and sort."""
         direction = F.desc if self.descending else F.asc
         over_chunks = Window.partitionBy("_long_group", *self.keys).orderBy(direction("_chunk"))
-        over_rows = Window.partitionBy(*self.keys, "_chunk").orderBy(*map(direction, self.order))
+        over_rows = Window.partitionBy(*self.keys, "_long_group", "_chunk").orderBy(*map(direction, self.order))
         chunk_keys = [*self.keys, "_chunk"]
         ends = (self._greatest, self._least) if self.descending else (self._least, self._greatest)
         carries = (
@@ -137,12 +139,11 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Prepare window functions over the groups of `keys`; without keys all rows form one group.
 
-    The `order` columns must tell the rows of a group apart. Null is the smallest value.
+    The `order` columns must tell the rows of a group apart. Null is the smallest value. `rows` is passed over
+    more than once; if it has no columns but these, the passes share its shuffles instead of repeating its scans.
     """
-    settings = rows.sparkSession.conf
-    chunk_rows = int(settings.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
-    levels = (CHUNKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    position = F.struct(*order)
+    chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    levels = (CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1).bit_length()
     draw = F.xxhash64(*keys, *order)
     # Without keys the group is a computed zero: a literal would turn the hash join into a nested loop.
     group = F.xxhash64(*keys) if keys else draw.bitwiseAND(0)
@@ -151,12 +152,12 @@ def ordered_groups(
         .orderBy(draw)
         .limit(2**levels - 1)
         .groupBy(group.alias("_long_group"))
-        .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.size("_cuts") > 1)
     )
     chunked = rows.join(F.broadcast(cuts), group == F.col("_long_group"), "left").withColumn("_chunk", F.lit(0))
     # A row's chunk is the number of cuts at or before it, found by bisection.
     for step in (2**level for level in reversed(range(levels))):
-        passed = F.get("_cuts", F.col("_chunk") + (step - 1)) <= position
-        chunked = chunked.withColumn("_chunk", F.col("_chunk") + F.when(passed, step).otherwise(0))
+        passed = f"get(_cuts, _chunk + {step - 1}) <= struct({', '.join(order)})"
+        chunked = chunked.withColumn("_chunk", F.expr(f"if({passed}, _chunk + {step}, _chunk)"))
     return OrderedGroups(chunked.drop("_cuts"), keys, order, descending)

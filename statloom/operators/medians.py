@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.long_groups import group_sum, ordered_groups, running_sum
-from statloom.sinks.workspace import materialise
 
 
 def median_of_sorted(values: Column) -> Column:
@@ -21,7 +20,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Spark's own `median` holds a group's distinct values in the memory of one task. Here they are counted
     first, and a running total of the counts finds the values that cover the middle.
     """
-    counts = materialise(rows.groupBy(*keys, value).count(), "value-counts")
+    counts = rows.groupBy(*keys, value).count()
     count, so_far = F.col("count"), F.col("so_far")
     ranked = ordered_groups(counts, keys, [value]).with_columns(so_far=running_sum(count), total=group_sum(count))
     middle = ranked.rows().where(F.col("total").between(2 * (so_far - count), 2 * so_far))

@@ -28,10 +28,10 @@ def obs_entries(records: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With `keep_empty`, a record without entries gives one row whose `obs_pos` is 0.
     """
-    explode = F.posexplode_outer if keep_empty else F.posexplode
+    explode = "posexplode_outer" if keep_empty else "posexplode"
     others = [name for name in records.columns if name != "obs"]
-    entries = records.select(*others, explode("obs").alias("index", "entry"))
-    return entries.select(*others, F.coalesce(F.col("index") + 1, F.lit(0)).alias("obs_pos"), "entry.*")
+    entries = records.selectExpr(*others, f"{explode}(obs) AS (index, entry)")
+    return entries.selectExpr(*others, "coalesce(index + 1, 0) AS obs_pos", "entry.*")
 
 
 def typed_entries(records: DataFrame, *carried: str) -> DataFrame:
@@ -43,7 +43,7 @@ def typed_entries(records: DataFrame, *carried: str) -> DataFrame:
         month_start=parse_month(F.col("year_text"), F.col("period")),
         value=parse_number(F.col("value_text")),
     )
-    valid = typed.where(F.col("month_start").isNotNull() & F.col("value").isNotNull())
+    valid = typed.where("month_start IS NOT NULL AND value IS NOT NULL")
     return valid.select(*OBSERVATION_KEY, "value", "obs_pos", *carried)
 
 

@@ -28,7 +28,7 @@ def valid_rows(rate_rows: DataFrame, *carried: str) -> DataFrame:
     typed = computed_once(
         rate_rows, date_from=parse_date(F.col("date_text")), value=parse_number(F.col("value_text"))
     )
-    valid = typed.where(F.col("date_from").isNotNull() & F.col("value").isNotNull())
+    valid = typed.where("date_from IS NOT NULL AND value IS NOT NULL")
     return valid.select(*POINT_KEY, "value", *LANDING_ORDER, *carried)
 
 

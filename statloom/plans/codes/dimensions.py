@@ -10,7 +10,7 @@ from statloom.operators.observations import current_observations
 from statloom.operators.versions import value_versions
 from statloom.sinks.parquet import overwrite
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_spread, read_table
 
 GOODS_CONCEPT = "s_GOODS"
 
@@ -21,7 +21,7 @@ def code_label_history(spark: SparkSession, input_dir: str, output_dir: str | No
     A delivery that omits a code or its label doesn't end the current version.
     """
     keys = [*DATASET_CODE, "fetched_at"]
-    labelled = code_entries(read_table(spark, input_dir, "code_lists")).where(F.col("label").isNotNull())
+    labelled = code_entries(read_spread(spark, input_dir, "code_lists")).where(F.col("label").isNotNull())
     sightings = keep_earliest(labelled.select(*keys, *LIST_ORDER, "label"), keys, LIST_ORDER)
     history = value_versions(sightings, DATASET_CODE, "fetched_at", "label").drop("previous_value")
     return overwrite(history, f"{output_dir or new_folder(spark, 'label-history')}/labels")
@@ -29,7 +29,7 @@ def code_label_history(spark: SparkSession, input_dir: str, output_dir: str | No
 
 def code_hierarchy_closure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every code with itself and each of its ancestors, by the newest parents, and whether it meets a cycle."""
-    paths = ancestor_paths(current_codes(read_table(spark, input_dir, "code_lists"), "parent_code"))
+    paths = ancestor_paths(current_codes(read_spread(spark, input_dir, "code_lists"), "parent_code"))
     ancestors = paths.select(*DATASET_CODE, "meets_cycle", F.posexplode("path").alias("depth", "ancestor_code"))
     return ancestors.select(*DATASET_CODE, "ancestor_code", "depth", "meets_cycle")
 
@@ -40,7 +40,7 @@ def goods_hierarchy_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     Observations are summarised per goods code first, so only summaries are repeated for the ancestors.
     An unlisted code counts for itself alone.
     """
-    goods_lists = read_table(spark, input_dir, "code_lists").where(F.col("concept") == GOODS_CONCEPT)
+    goods_lists = read_spread(spark, input_dir, "code_lists").where(F.col("concept") == GOODS_CONCEPT)
     paths = ancestor_paths(current_codes(goods_lists, "parent_code"))
     per_goods = (
         current_observations(read_table(spark, input_dir, "sdmx_series"))

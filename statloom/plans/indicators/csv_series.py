@@ -13,7 +13,7 @@ from statloom.operators.points import with_layout
 from statloom.sinks.parquet import write_report
 from statloom.sinks.workspace import materialise, new_folder
 from statloom.sources.csv_files import read_quote_files, read_rate_files
-from statloom.sources.tables import read_documents, read_table
+from statloom.sources.tables import read_spread, read_table
 
 FILE_READERS = {"rate": read_rate_files, "quote": read_quote_files}
 
@@ -73,7 +73,7 @@ def _difference(_: Column, old: Column, new: Column) -> Column:
 
 
 def _parsed_files(spark: SparkSession, input_dir: str, layout: str) -> DataFrame:
-    files = read_documents(spark, input_dir, "staged_csv")
+    files = read_spread(spark, input_dir, "staged_csv")
     return FILE_READERS[layout](with_layout(files, read_table(spark, input_dir, "source_catalog"), layout))
 
 

@@ -7,13 +7,13 @@ from statloom.defaults import SITE_URL
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
 from statloom.sources import html
-from statloom.sources.tables import read_documents
+from statloom.sources.tables import read_spread
 from statloom.sources.workbook import cell_date, cell_number, read_worksheets
 
 
 def html_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every filled slot of every table of every page. Spanning cells repeat, and numbers stay text."""
-    pages = read_documents(spark, input_dir, "fetched_pages")
+    pages = read_spread(spark, input_dir, "fetched_pages")
     return (
         pages.select("fetch_id", F.posexplode(html.tables(F.col("html"))).alias("table", "rows"))
         .select("fetch_id", "table", F.posexplode("rows").alias("row", "slots"))
@@ -25,7 +25,7 @@ def html_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def page_links(spark: SparkSession, input_dir: str, site_url: str = SITE_URL) -> DataFrame:
     """Every link of every page. `chosen` marks the one that a load would follow for its title."""
-    pages = read_documents(spark, input_dir, "fetched_pages")
+    pages = read_spread(spark, input_dir, "fetched_pages")
     href = F.col("link.href")
     return pages.select("fetch_id", F.posexplode(html.links(F.col("html"))).alias("index", "link")).select(
         "fetch_id",
@@ -40,7 +40,7 @@ def page_links(spark: SparkSession, input_dir: str, site_url: str = SITE_URL) ->
 def workbook_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every cell that holds a value, typed. Unreadable workbooks are listed in `report`."""
     output_dir = output_dir or new_folder(spark, "workbook-cells")
-    workbooks = read_documents(spark, input_dir, "workbook_files").select("workbook_id", "xlsx_bytes")
+    workbooks = read_spread(spark, input_dir, "workbook_files").select("workbook_id", "xlsx_bytes")
     rows = overwrite(read_worksheets(workbooks), f"{output_dir}/worksheets")
     unreadable = rows.where(F.col("problem").isNotNull()).select("workbook_id", "problem")
     write_report(unreadable, f"{output_dir}/report", unreadable_workbooks=F.count("*"))

@@ -1,6 +1,6 @@
 """The indicator load from archived CSV files and sheets, whole or one refresh at a time."""
 
-from datetime import date, datetime, timezone
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import read_table, table_bytes
 
 STAGED_TABLES = ("source_catalog", "staged_csv", "sheet_rows")
-REFRESH_FROM = datetime(2024, 10, 1, tzinfo=timezone.utc)
+REFRESH_FROM = datetime(2024, 10, 1, tzinfo=UTC)
 
 
 def staged_panel(catalog: DataFrame, files: DataFrame, sheet_rows: DataFrame, run_date: date) -> DataFrame:

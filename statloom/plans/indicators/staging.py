@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from statloom.defaults import SITE_URL
 from statloom.files import size_in_bytes
 from statloom.operators.latest import keep_latest
-from statloom.session import cached
-from statloom.sinks.csv import CSV_OPTIONS
+from statloom.session import cached, concurrently, shuffle_partitions
+from statloom.sinks.csv import CSV_OPTIONS, overwrite_csv
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
 from statloom.sources import html
-from statloom.sources.tables import read_table, spread, table_bytes
+from statloom.sources.tables import read_table, spread
 
 TABLE_LAYOUTS = ("rate", "quote")
 LAYOUTS = (*TABLE_LAYOUTS, "matrix")
@@ -61,15 +61,19 @@ class StagingArea:
         catalog = read_table(self.spark, input_dir, "source_catalog")
         if only_layouts:
             catalog = catalog.where(F.col("layout").isin(*only_layouts))
-        pages = read_table(self.spark, input_dir, "fetched_pages")
-        newest = catalog.join(keep_latest(pages, ["source_id"], ["fetched_at", "fetch_id"]), "source_id", "left")
-        parsed = _read_pages(spread(newest, table_bytes(self.spark, input_dir, "fetched_pages")), site_url)
+        newest = _with_newest_page(catalog, read_table(self.spark, input_dir, "fetched_pages"))
 
-        with cached(parsed) as sources:
-            if layouts.intersection(TABLE_LAYOUTS):
-                self._write_tables(sources)
+        with cached(_read_pages(newest, site_url)) as sources:
             downloads = _linked_downloads(sources, read_table(self.spark, input_dir, "workbook_files"))
-            staged = overwrite(downloads, f"{self.folder}/workbooks") if "matrix" in layouts else downloads.limit(0)
+
+            def stage_tables() -> None:
+                if layouts.intersection(TABLE_LAYOUTS):
+                    self._write_tables(sources)
+
+            def stage_workbooks() -> DataFrame:
+                return overwrite(downloads, f"{self.folder}/workbooks") if "matrix" in layouts else downloads.limit(0)
+
+            _, staged = concurrently(self.spark, stage_tables, stage_workbooks)
             return write_report(
                 _manifest(sources, staged),
                 f"{self.folder}/manifest",
@@ -104,7 +108,16 @@ class StagingArea:
             F.when(F.size("cells") > width, further).alias("more_cells"),
             "layout",
         )
-        records.write.partitionBy("layout").csv(f"{self.folder}/tables", mode="overwrite", **CSV_OPTIONS)
+        overwrite_csv(records, f"{self.folder}/tables", ["layout"])
+
+
+def _with_newest_page(catalog: DataFrame, pages: DataFrame) -> DataFrame:
+    """Picking the page, joining it and parsing it share one shuffle of the pages.
+
+    The number of partitions is fixed, because Spark would merge them by their size although pages are slow to parse.
+    """
+    sources = catalog.repartition(shuffle_partitions(catalog.sparkSession), "source_id").hint("shuffle_hash")
+    return sources.join(keep_latest(pages, ["source_id"], ["fetched_at", "fetch_id"]), "source_id", "left")
 
 
 def _read_pages(sources: DataFrame, site_url: str) -> DataFrame:

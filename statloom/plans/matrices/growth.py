@@ -10,8 +10,7 @@ from statloom.operators.matrix import CELL_KEY, LINE, current_cells
 from statloom.operators.medians import exact_medians
 from statloom.operators.observations import monthly_indices
 from statloom.operators.points import base_quote_by_day
-from statloom.sinks.workspace import materialise
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_spread, read_table
 
 # Days are numbered with this many places per month, so that the same day of an earlier month is a fixed
 # distance away and the days just before it can't belong to yet another month.
@@ -22,24 +21,20 @@ _MONTH_LENGTH_SPREAD = 3
 def matrix_growth_and_share(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each cell's ratio to one and twelve months before, and its share and rank among its date's cells."""
     value = F.col("value")
-    grown = _with_day_no(current_cells(read_table(spark, input_dir, "sheet_rows"))).select(
-        *CELL_KEY,
-        value,
-        F.try_divide(value, _months_earlier(1)).alias("month_ratio"),
-        F.try_divide(value, _months_earlier(12)).alias("year_ratio"),
-    )
+    cells = current_cells(read_spread(spark, input_dir, "sheet_rows")).drop("sheet_id")
     # Labels are free text, so nothing bounds the cells of one date.
-    by_value = ordered_groups(
-        materialise(grown, "matrix-growth"), ["source_id", "cell_date"], ["value", "region"], descending=True
-    )
+    by_value = ordered_groups(cells, ["source_id", "cell_date"], ["value", "region"], descending=True)
     first_of_tie = F.when(~value.eqNullSafe(F.col("value_above")), F.col("place"))
     ranked = (
         by_value.with_columns(place=row_number(), value_above=previous(value), total=group_sum(value))
         .with_columns(tie_place=previous(first_of_tie))
         .rows()
     )
-    return ranked.select(
-        *grown.columns,
+    return _with_day_no(ranked).select(
+        *CELL_KEY,
+        value,
+        F.try_divide(value, _months_earlier(1)).alias("month_ratio"),
+        F.try_divide(value, _months_earlier(12)).alias("year_ratio"),
         F.try_divide(value, "total").alias("share"),
         F.coalesce(first_of_tie, "tie_place").cast("int").alias("value_rank"),
     )
@@ -48,7 +43,7 @@ def matrix_growth_and_share(spark: SparkSession, input_dir: str) -> DataFrame:
 def matrix_currency_conversion(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each cell in the base currency, at the quote in force on its date; null before there is one."""
     base = base_quote_by_day(read_table(spark, input_dir, "rate_rows"), read_table(spark, input_dir, "source_catalog"))
-    cells = current_cells(read_table(spark, input_dir, "sheet_rows"))
+    cells = current_cells(read_spread(spark, input_dir, "sheet_rows"))
     return cells.join(F.broadcast(base), F.col("cell_date") == F.col("calendar_date"), "left").select(
         *CELL_KEY,
         "value",
@@ -63,8 +58,9 @@ def matrix_real_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     `price_index` is the exact median of the region's month-on-month indices over all datasets. It is null
     if the label isn't an official region name or the region has no index for the month.
     """
+    cells = current_cells(read_table(spark, input_dir, "sheet_rows"))
     growth = (
-        _with_day_no(current_cells(read_table(spark, input_dir, "sheet_rows")).where(F.dayofmonth("cell_date") == 1))
+        _with_day_no(cells.where(F.dayofmonth("cell_date") == 1))
         .withColumn("earlier", _months_earlier(1))
         .where(F.col("earlier") > 0)
         .select(

@@ -9,7 +9,7 @@ from statloom.defaults import RUN_DATE
 from statloom.operators.joins import look_up
 from statloom.operators.matrix import CELL_KEY, LINE, archived_headers, as_lines, current_cells, regional_intervals
 from statloom.sinks.workspace import materialise
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_spread, read_table
 
 
 def matrix_unpivot(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -27,7 +27,7 @@ def dense_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     with its source's one list of dates and filled in place, so the grid itself is never shuffled.
     """
     cell = F.struct("cell_date", "value", "sheet_id")
-    cells = current_cells(read_table(spark, input_dir, "sheet_rows"))
+    cells = current_cells(read_spread(spark, input_dir, "sheet_rows"))
     lines = materialise(as_lines(cells, cell), "matrix-lines")
     dates = (
         lines.select("source_id", F.explode("cells.cell_date").alias("cell_date"))

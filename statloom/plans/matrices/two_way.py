@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from statloom.operators.matrix import LINE, as_lines, current_cells
 from statloom.operators.parsing import computed_once
 from statloom.sinks.workspace import materialise
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_spread
 
 _EQUATION_SCHEMA = "source_id bigint, day int, other_day int, coefficient double, target double"
 _EFFECT_SCHEMA = "source_id bigint, days array<int>, effects array<double>, components array<int>"
@@ -28,7 +28,7 @@ def matrix_two_way_fill(spark: SparkSession, input_dir: str) -> DataFrame:
     Zero and negative cells are neither fitted nor replaced.
     """
     cell = F.struct(F.unix_date("cell_date").alias("day"), "value")
-    cells = current_cells(read_table(spark, input_dir, "sheet_rows"))
+    cells = current_cells(read_spread(spark, input_dir, "sheet_rows"))
     lines = materialise(as_lines(cells, cell), "matrix-lines")
 
     dates = F.map_from_arrays("days", F.arrays_zip(F.col("effects").alias("effect"), F.col("components").alias("part")))

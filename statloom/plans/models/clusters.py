@@ -34,7 +34,7 @@ def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: s
     """
     output_dir = output_dir or new_folder(spark, "seasonal-clusters")
     indices = monthly_indices(read_table(spark, input_dir, "sdmx_series"))
-    described = with_profile(series_histories(indices, 12 * MIN_YEARS), F.col("history"))
+    described = with_profile(series_histories(indices, 12 * MIN_YEARS), "history")
     complete = described.where(F.array_min("month_sizes") >= MIN_YEARS).select(*SERIES, "profile")
     clustered, centres = k_means(overwrite(complete, f"{output_dir}/profiles"), CLUSTERS)
 

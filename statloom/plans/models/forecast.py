@@ -74,7 +74,7 @@ def _own_effects(indices: DataFrame, forecast_from: date) -> DataFrame:
         training=F.filter("history", lambda point: point["month_no"] < first),
         held_out=F.map_from_entries(F.filter("history", lambda point: point["month_no"] >= first)),
     )
-    trained = with_profile(split.where(F.size("training") >= MIN_TRAINING_MONTHS), F.col("training"))
+    trained = with_profile(split.where(F.size("training") >= MIN_TRAINING_MONTHS), "training")
     month_no = F.col("month_no")
     return trained.withColumn("month_no", F.explode(F.lit(list(range(first, first + HORIZON_MONTHS))))).select(
         *SERIES,

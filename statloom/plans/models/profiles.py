@@ -10,27 +10,25 @@ from statloom.operators.parsing import computed_once
 PROFILE_LIMIT = 5.0
 
 
-def with_profile(series: DataFrame, history: Column) -> DataFrame:
-    """Describe each series by a list of its `month_no` and `value` pairs.
+def with_profile(series: DataFrame, history: str) -> DataFrame:
+    """Describe each series by the column `history`, a list of its `month_no` and `value` pairs.
 
     Adds the overall `median`, the `month_sizes` from January to December, and the `profile`: each month's
     median less the overall one, clipped, and null for a month without observations.
     """
-    by_value = F.sort_array(
-        F.transform(history, lambda point: F.struct(point["value"].alias("value"), (point["month_no"] % 12).alias("month")))
-    )
-    per_month = F.transform(
-        F.sequence(F.lit(0), F.lit(11)), lambda month: F.filter("by_value", lambda point: point["month"] == month)["value"]
-    )
+    by_value = F.expr(f"sort_array(transform({history}, point -> struct(point.value, point.month_no % 12 AS month)))")
     grouped = computed_once(
-        computed_once(series, by_value=by_value), median=median_of_sorted(F.col("by_value.value")), per_month=per_month
+        computed_once(series, by_value=by_value),
+        median=median_of_sorted(F.col("by_value.value")),
+        per_month=F.expr("transform(sequence(0, 11), month -> filter(by_value, point -> point.month = month).value)"),
     )
-
-    def deviation(values: Column) -> Column:
-        clipped = F.least(F.greatest(median_of_sorted(values) - F.col("median"), F.lit(-PROFILE_LIMIT)), F.lit(PROFILE_LIMIT))
-        return F.when(F.size(values) > 0, clipped)
-
     described = computed_once(
-        grouped, month_sizes=F.transform("per_month", F.size), profile=F.transform("per_month", deviation)
+        grouped, month_sizes=F.transform("per_month", F.size), profile=F.transform("per_month", _deviation)
     )
     return described.drop("by_value", "per_month")
+
+
+def _deviation(sorted_values: Column) -> Column:
+    difference = median_of_sorted(sorted_values) - F.col("median")
+    clipped = F.least(F.greatest(difference, F.lit(-PROFILE_LIMIT)), F.lit(PROFILE_LIMIT))
+    return F.when(F.size(sorted_values) > 0, clipped)

@@ -10,7 +10,7 @@ from statloom.functions.dates import month_index
 from statloom.operators.intervals import with_date_to
 from statloom.operators.matrix import LINE, current_cells
 from statloom.operators.points import current_points, in_force_by_day, in_force_by_month
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_spread, read_table
 
 
 def rate_daily_fill(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -32,7 +32,7 @@ def panel_snapshot(spark: SparkSession, input_dir: str, run_date: date = RUN_DAT
     national = current_points(read_table(spark, input_dir, "rate_rows")).withColumns(
         {"origin": F.lit("rate"), "region": F.lit("")}
     )
-    regional = current_cells(read_table(spark, input_dir, "sheet_rows")).select(
+    regional = current_cells(read_spread(spark, input_dir, "sheet_rows")).select(
         F.lit("matrix").alias("origin"), *LINE, F.col("cell_date").alias("date_from"), "value"
     )
     line = ["origin", *LINE]

@@ -10,7 +10,7 @@ from statloom.operators.long_groups import ordered_groups, row_number
 from statloom.operators.parsing import computed_once
 from statloom.operators.points import LANDING_ORDER, POINT_KEY, current_points, valid_rows
 from statloom.sinks.parquet import write_report
-from statloom.sinks.workspace import materialise, new_folder
+from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import read_table
 
 
@@ -42,8 +42,8 @@ def rate_row_validation(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def panel_row_ordinal(spark: SparkSession, input_dir: str) -> DataFrame:
     """Number all points from 1 in the panel's order: date and indicator descending, then source."""
-    names = read_table(spark, input_dir, "source_catalog").select("source_id", F.col("indicator_name").alias("indicator"))
+    names = read_table(spark, input_dir, "source_catalog").selectExpr("source_id", "indicator_name AS indicator")
     named = current_points(read_table(spark, input_dir, "rate_rows")).join(names, "source_id", "left")
-    points = materialise(named, "named-points").withColumn("reversed_id", F.bitwise_not("source_id"))
-    in_order = ordered_groups(points, [], ["date_from", "indicator", "reversed_id"], descending=True)
+    points = named.withColumn("reversed_id", F.bitwise_not("source_id"))
+    in_order = ordered_groups(points, [], ["date_from", "indicator", "reversed_id", "value"], descending=True)
     return in_order.with_columns(ordinal=row_number()).rows().select(*POINT_KEY, "indicator", "value", "ordinal")

@@ -4,15 +4,23 @@ The archive repeats records. Each job first narrows them to the columns it needs
 copies with an aggregation, which every task applies to its own rows before the shuffle.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import month_number, parse_month, parse_year
 from statloom.functions.numbers import parse_number
 from statloom.functions.series_keys import GOODS, PERIOD, REGION, TYPE, attribute_text, first_with_concept, key_code
-from statloom.operators.codelists import PANEL_DIMENSIONS, code_entries, decode_records, delivery_labels, key_columns
+from statloom.operators.codelists import (
+    PANEL_DIMENSIONS,
+    code_entries,
+    decode_records,
+    delivery_labels,
+    key_columns,
+    pack_by_key,
+)
 from statloom.operators.long_groups import ordered_groups, row_number, running_sum
 from statloom.operators.observations import obs_entries
 from statloom.operators.parsing import computed_once
@@ -29,26 +37,29 @@ TEXT_CONCEPTS = {"unit_text": "EI", "period_text": "PERIOD", "note_text": "NOTE"
 def archive_decode(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monthly panel of the whole archive, each record decoded with its own delivery's code lists.
 
-    An unknown region or type drops the record, and unknown goods only leave `goods` null. The decoded
-    `records` are stored with the dropped ones marked, and their number is logged.
+    An unknown region or type drops the record, and unknown goods only leave `goods` null. Everything is stored
+    in `decoded` with the dropped records marked, and their number is logged.
     """
     dimensions = {**PANEL_DIMENSIONS, "goods": GOODS}
-    decoded = _decoded_records(spark, input_dir, dimensions)
-    dropped = ~(F.col("region_known") & F.col("type_indicator_known"))
-    records = write_report(
-        decoded.select("record_id", *dimensions, "period", "obs", dropped.alias("dropped")),
-        f"{output_dir or new_folder(spark, 'decoded-archive')}/records",
-        records=F.count("*"),
-        dropped_for_unknown_codes=F.count_if("dropped"),
+    entries = computed_once(
+        obs_entries(_keyed_records(spark, input_dir, dimensions), keep_empty=True),
+        indicator_value=parse_number(F.col("value_text")),
+        date_from=parse_month(F.col("year_text"), F.col("period")),
+    ).drop("period", "year_text", "value_text")
+    packs = pack_by_key(entries, ["obs_pos", "indicator_value", "date_from"])
+    decoded = write_report(
+        decode_records(packs, _labels(spark, input_dir), dimensions).selectExpr(
+            *dimensions, "packed", "NOT (region_known AND type_indicator_known) AS dropped"
+        ),
+        f"{output_dir or new_folder(spark, 'decoded-archive')}/decoded",
+        records_dropped_for_unknown_codes=F.expr("sum(if(dropped, size(array_distinct(packed.record_id)), 0))"),
     )
-    entries = obs_entries(records.where(~F.col("dropped")))
-    return entries.withColumn("date_from", parse_month(F.col("year_text"), F.col("period"))).select(
-        "record_id",
-        "obs_pos",
-        *dimensions,
-        parse_number(F.col("value_text")).alias("indicator_value"),
-        "date_from",
-        F.last_day("date_from").alias("date_to"),
+    return (
+        decoded.where("NOT dropped")
+        .select(*dimensions, F.inline("packed"))
+        .where("obs_pos > 0")
+        .select("record_id", "obs_pos", *dimensions, "indicator_value", "date_from")
+        .withColumn("date_to", F.last_day("date_from"))
     )
 
 
@@ -59,9 +70,11 @@ def observation_quarantine(spark: SparkSession, input_dir: str, output_dir: str
     texts. The job fails if the two don't add up to the entries of the input.
     """
     goods_code = F.coalesce(key_code(GOODS), F.lit("")).alias("goods_code")
-    records = _decoded_records(spark, input_dir, {"region": REGION, "type": TYPE}, "dataset_id", goods_code)
+    dimensions = {"region": REGION, "type": TYPE}
+    packs = pack_by_key(_keyed_records(spark, input_dir, dimensions, "dataset_id", goods_code), ["period", "obs"])
+    records = decode_records(packs, _labels(spark, input_dir), dimensions).select("*", F.inline("packed"))
     entries = computed_once(
-        obs_entries(records, keep_empty=True),
+        obs_entries(records.drop("packed"), keep_empty=True),
         year=parse_year(F.col("year_text")),
         month=month_number(F.col("period")),
         value=parse_number(F.col("value_text")),
@@ -148,12 +161,16 @@ def positional_zip(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _decoded_records(spark: SparkSession, input_dir: str, dimensions: dict[str, int], *carried) -> DataFrame:
-    records = read_table(spark, input_dir, "sdmx_series").select(
+def _keyed_records(
+    spark: SparkSession, input_dir: str, dimensions: Mapping[str, int], *carried: Column | str
+) -> DataFrame:
+    return read_table(spark, input_dir, "sdmx_series").select(
         "record_id", "delivery_id", *key_columns(dimensions), attribute_text(PERIOD).alias("period"), "obs", *carried
     )
-    labels = delivery_labels(code_entries(read_table(spark, input_dir, "code_lists")))
-    return decode_records(records.distinct(), labels, dimensions)
+
+
+def _labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    return delivery_labels(code_entries(read_table(spark, input_dir, "code_lists")))
 
 
 def _entry_count(spark: SparkSession, input_dir: str) -> int:

@@ -1,106 +1,100 @@
 """Backfilling all SDMX replies in monthly batches, in a way that survives a stop at any point."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timedelta, timezone
-from functools import partial
+from datetime import UTC, date, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.files import add_record, list_records
-from statloom.functions.dates import utc_date
-from statloom.plans.sdmx.replies import flatten_series
-from statloom.session import cached
+from statloom.operators.batches import batch_of, batch_starts
+from statloom.operators.replies import flatten_series
 from statloom.sinks.parquet import read_partitions
 from statloom.sinks.workspace import new_folder
 from statloom.sources.sdmx_messages import is_readable, read_messages
 from statloom.sources.tables import read_table
 
-_OBSERVATION_SCHEMA = (
-    "message_id bigint, series_pos int, obs_pos int, region_code string, type_code string, goods_code string,"
-    " unit_text string, period_text string, year_text string, value double, batch_month date"
-)
-_RECEIPT_SCHEMA = "message_id bigint, status string, unreadable_text string, batch_month date, outcome string"
+_RECEIPT_COLUMNS = ("status", "unreadable_text")
+
+
+def sdmx_backfill_resume(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Backfill all replies and return what is stored per month.
+
+    The job rehearses its own recovery: it stops with the first pending batch written but not recorded,
+    and starts again from nothing but the folder. A further start changes nothing.
+    """
+    backfill = Backfill(read_table(spark, input_dir, "sdmx_messages"), output_dir or new_folder(spark, "backfill"))
+    if pending := backfill.pending():
+        backfill.write_batch(pending[0])
+    backfill.run()
+    return backfill.summary()
 
 
 class Backfill:
-    """An observation table that is filled with one batch per UTC month of `fetched_at`.
+    """An observation table that is filled from `messages`, with one batch per UTC month of `fetched_at`.
+
+    A batch overwrites its own partition of `rows`, and counts only once it has a record in `finished`. A batch
+    that was cut short is thus written again whole, and readers never see it. All progress is in the folder.
 
-    A batch overwrites its own partitions of `observations` and `receipts`, and counts only once it has a
-    record in `finished`. A batch that was cut short is thus written again whole, and readers never see it.
+    A batch is a single write, so each reply is parsed once. Its `outcome=loaded` holds the observations, and
+    a row with `obs_pos` 0 for a Series or reply that has none. `outcome=quarantined` holds unreadable texts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, messages: DataFrame, folder: str):
+        self.spark = messages.sparkSession
         self.folder = folder
+        self._messages = messages
+        rows = flatten_series(read_messages(messages, ["series"]), "fetched_at", *_RECEIPT_COLUMNS, keep_empty=True)
+        self._rows = rows.withColumn("outcome", F.when(is_readable(), "loaded").otherwise("quarantined"))
 
-    def pending(self, messages: DataFrame) -> list[date]:
+    def pending(self) -> list[date]:
         """The months that have messages and aren't finished, oldest first."""
-        months = messages.select(F.trunc(utc_date("fetched_at"), "month")).distinct().collect()
-        return sorted({month for (month,) in months} - set(self.finished()))
+        return sorted(set(batch_starts(self._messages, "month")) - set(self.finished()))
 
     def finished(self) -> list[date]:
         """The months that are recorded as finished."""
         return [date.fromisoformat(name) for name in list_records(self.spark, f"{self.folder}/finished")]
 
-    def write_batch(self, messages: DataFrame, month: date) -> date:
-        """Write a month's observations, and a receipt for each message that quarantines unreadable text."""
-        start = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
-        end = (start + timedelta(days=31)).replace(day=1)
-        batch = messages.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
-        outcome = F.when(is_readable(), "loaded").otherwise("quarantined").alias("outcome")
-        with cached(read_messages(batch.select("message_id", "xml_text"), ["series"])) as parsed:
-            flatten_series(parsed).write.parquet(self._partition("observations", month), mode="overwrite")
-            receipts = parsed.select("message_id", "status", "unreadable_text", outcome)
-            receipts.write.parquet(self._partition("receipts", month), mode="overwrite", partitionBy="outcome")
+    def write_batch(self, month: date) -> date:
+        """Write a month's rows without recording it as finished."""
+        batch = batch_of(self._rows, month, "month").drop("fetched_at")
+        batch.write.parquet(self._partition(month), mode="overwrite", partitionBy="outcome")
         return month
 
-    def run(self, messages: DataFrame, overlap: int = 4) -> None:
+    def run(self, overlap: int = 4) -> None:
         """Load the pending months. They start and are recorded oldest first; `overlap` run at a time."""
-        write = inheritable_thread_target(self.spark)(partial(self.write_batch, messages))
+        write = inheritable_thread_target(self.spark)(self.write_batch)
         with ThreadPoolExecutor(overlap) as pool:
-            for month in pool.map(write, self.pending(messages)):
-                record = {"finished_at": datetime.now(timezone.utc).isoformat()}
+            for month in pool.map(write, self.pending()):
+                record = {"finished_at": datetime.now(UTC).isoformat()}
                 add_record(self.spark, f"{self.folder}/finished", month.isoformat(), record)
 
     def observations(self) -> DataFrame:
         """The undecoded observations of the finished batches."""
-        return self._read("observations", _OBSERVATION_SCHEMA)
+        return self._stored().where("outcome = 'loaded' AND obs_pos > 0").drop(*_RECEIPT_COLUMNS, "outcome")
 
-    def receipts(self) -> DataFrame:
-        """One row per message of the finished batches; `outcome` is 'loaded' or 'quarantined'."""
-        return self._read("receipts", _RECEIPT_SCHEMA)
+    def quarantine(self) -> DataFrame:
+        """The unreadable replies of the finished batches, each with its `status` and its whole text."""
+        return self._stored().where("outcome = 'quarantined'").select("message_id", *_RECEIPT_COLUMNS)
 
     def summary(self) -> DataFrame:
         """What is stored for each finished month."""
-        messages = self.receipts().groupBy("batch_month").agg(
-            F.count("*").alias("messages"), F.count_if(~is_readable()).alias("unreadable")
+        is_first_row_of_reply = F.expr("coalesce(series_pos, 1) = 1 AND obs_pos <= 1")
+        return (
+            self._stored()
+            .groupBy("batch_month")
+            .agg(
+                F.count_if(is_first_row_of_reply).alias("messages"),
+                F.count_if(~is_readable()).alias("unreadable"),
+                F.count_if(F.col("obs_pos") > 0).alias("observations"),
+                F.count("value").alias("valid_numbers"),
+            )
         )
-        rows = self.observations().groupBy("batch_month").agg(
-            F.count("*").alias("observations"), F.count("value").alias("valid_numbers")
-        )
-        return messages.join(rows, "batch_month", "left").fillna(0)
-
-    def _partition(self, table: str, month: date) -> str:
-        return f"{self.folder}/{table}/batch_month={month.isoformat()}"
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        paths = [self._partition(table, month) for month in self.finished()]
-        return read_partitions(self.spark, f"{self.folder}/{table}", paths, schema)
 
+    def _partition(self, month: date) -> str:
+        return f"{self.folder}/rows/batch_month={month.isoformat()}"
 
-def sdmx_backfill_resume(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill all replies and return what is stored per month.
-
-    The job rehearses its own recovery: it stops with the first pending batch written but not recorded,
-    and starts again from nothing but the folder. A further start changes nothing.
-    """
-    folder = output_dir or new_folder(spark, "backfill")
-    messages = read_table(spark, input_dir, "sdmx_messages")
-    stopped = Backfill(spark, folder)
-    if pending := stopped.pending(messages):
-        stopped.write_batch(messages, pending[0])
-    restarted = Backfill(spark, folder)
-    restarted.run(messages)
-    return restarted.summary()
+    def _stored(self) -> DataFrame:
+        schema = self._rows.drop("fetched_at").withColumn("batch_month", F.lit(None).cast("date")).schema
+        return read_partitions(self.spark, f"{self.folder}/rows", list(map(self._partition, self.finished())), schema)

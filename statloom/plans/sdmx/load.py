@@ -9,7 +9,7 @@ from statloom.session import cached
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
 from statloom.sources.sdmx_messages import is_readable
-from statloom.sources.tables import read_documents
+from statloom.sources.tables import read_spread
 
 
 def newest_readable(replies: DataFrame, *columns: str) -> DataFrame:
@@ -26,7 +26,7 @@ def sdmx_panel_job(spark: SparkSession, input_dir: str, output_dir: str | None =
     has a row per reply with its status and both counts. Only decoded values are shuffled, never the XML.
     """
     output_dir = output_dir or new_folder(spark, "sdmx-panel")
-    decoded = decode_replies(read_documents(spark, input_dir, "sdmx_messages")).drop("unreadable_text")
+    decoded = decode_replies(read_spread(spark, input_dir, "sdmx_messages")).drop("unreadable_text")
     with cached(decoded) as replies:
         panel = overwrite(panel_rows(newest_readable(replies, "observations"), "selection_id"), f"{output_dir}/panel")
         unknown_months = F.array_size(F.filter("observations.date_from", F.isnull)).alias("unknown_months")

@@ -1,11 +1,9 @@
 """A table of current observations that batches of new and revised records are merged into."""
 
-from datetime import date, datetime, timedelta, timezone
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.dates import utc_date
+from statloom.operators.batches import batch_of, batch_starts
 from statloom.operators.observations import FETCH_ORDER, OBSERVATION_KEY, valid_entries
 from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
@@ -45,20 +43,12 @@ def observation_upsert(spark: SparkSession, input_dir: str, output_dir: str | No
     records = read_table(spark, input_dir, "sdmx_series")
     buckets = bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
     table = ObservationTable(spark, output_dir or new_folder(spark, "observations"), buckets)
-    found = records.select(F.trunc(utc_date("fetched_at"), "quarter")).distinct().collect()
-    quarters = sorted(quarter for (quarter,) in found)
+    quarters = batch_starts(records, "quarter")
     for quarter in quarters[:1] + quarters:
-        table.merge(records.where(_fetched_in(quarter)))
+        table.merge(batch_of(records, quarter, "quarter"))
     return table.read()
 
 
-def _fetched_in(quarter: date) -> Column:
-    """A plain range on `fetched_at`, which lets the scan skip the row groups of other quarters."""
-    start = datetime(quarter.year, quarter.month, 1, tzinfo=timezone.utc)
-    end = (start + timedelta(days=92)).replace(day=1)
-    return (F.col("fetched_at") >= start) & (F.col("fetched_at") < end)
-
-
 def _winners(candidates: DataFrame) -> DataFrame:
     merged = candidates.groupBy(*OBSERVATION_KEY).agg(
         F.max(F.struct(*FETCH_ORDER, "value", "delivery_id")).alias("winner"),

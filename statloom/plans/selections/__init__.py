@@ -1,7 +1,8 @@
 """Saved requests for slices of SDMX datasets."""
 
 from statloom.plans.selections.coverage import selection_coverage
-from statloom.plans.selections.members import selection_members, selection_request_forms
+from statloom.plans.selections.members import selection_members
+from statloom.plans.selections.requests import selection_request_forms, series_gap_selections
 from statloom.plans.selections.slices import sdmx_selection_job, selection_crosstab
 
 __all__ = [
@@ -10,4 +11,5 @@ __all__ = [
     "selection_crosstab",
     "selection_members",
     "selection_request_forms",
+    "series_gap_selections",
 ]

@@ -5,14 +5,14 @@ from math import prod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import parse_number
+from statloom.functions.numbers import is_number
 from statloom.functions.series_keys import PERIOD, REGION, TYPE
 from statloom.operators.parsing import computed_once
 from statloom.plans.sdmx.load import newest_readable
 from statloom.plans.selections.members import ROLES, selected_codes
 from statloom.sources.sdmx_messages import read_messages
 from statloom.sources.selections import read_selections
-from statloom.sources.tables import read_documents, read_table
+from statloom.sources.tables import read_spread, read_table
 
 # Joins the four texts of a cell. XML can't contain it, and texts are made distinct faster than structs.
 _JOINER = "\0"
@@ -28,7 +28,7 @@ def selection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     requests = selected_codes(selections, read_table(spark, input_dir, "dimension_members")).withColumn(
         "requested", prod(F.size(f"{role}_codes").cast("bigint") for role in ROLES)
     )
-    messages = read_messages(read_documents(spark, input_dir, "sdmx_messages"), ["series"])
+    messages = read_messages(read_spread(spark, input_dir, "sdmx_messages"), ["series"])
     cells = F.array_distinct(F.array_compact(F.flatten(F.transform("series", _delivered_cells))))
     replies = newest_readable(messages.withColumn("cells", cells), "cells")
 
@@ -53,7 +53,7 @@ def _delivered_cells(record: Column) -> Column:
     texts = [F.get(codes, REGION - 1), F.get(codes, TYPE - 1), F.get(record["attrs"]["attr_text"], PERIOD - 1)]
     prefix = F.concat(*(F.concat(text, F.lit(_JOINER)) for text in texts))
     return F.transform(
-        record["obs"], lambda obs: F.when(parse_number(obs["value_text"]).isNotNull(), F.concat(prefix, obs["year_text"]))
+        record["obs"], lambda obs: F.when(is_number(obs["value_text"]), F.concat(prefix, obs["year_text"]))
     )
 
 

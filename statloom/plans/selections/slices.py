@@ -25,30 +25,31 @@ SLICE_FOLDERS = 16
 
 
 def matching_entries(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Pair each readable request with the distinct entries of its dataset that it selects.
+    """Pair each readable request with the entries of its dataset that it selects, copies included.
 
     A role restricts if the request has codes in it. Besides the dataset, the join key has a slot hashed
     from the region: that splits a large dataset across tasks, and a request only meets the entries of
-    regions that it may want.
+    regions that it may want. Only selected entries are parsed.
     """
-    entries = obs_entries(
-        records.select(
-            "dataset_id", "record_id", "fetched_at", *series_codes(), attribute_text(PERIOD).alias("period"), "obs"
-        )
-    ).distinct()
-    typed = computed_once(
-        entries,
-        month_start=parse_month(F.col("year_text"), F.col("period")),
-        value=parse_number(F.col("value_text")),
-        slot=_region_slot(F.col("region_code")),
+    keyed = records.select(
+        "dataset_id", "record_id", "fetched_at", *series_codes(), attribute_text(PERIOD).alias("period"), "obs"
     )
+    entries = obs_entries(keyed).withColumn("slot", _region_slot(F.col("region_code")))
     slots = F.when(F.size("region_codes") > 0, F.array_distinct(F.transform("region_codes", _region_slot))).otherwise(
         F.sequence(F.lit(0), F.lit(REGION_SLOTS - 1))
     )
-    pairs = typed.join(requests.where("readable").withColumn("slot", F.explode(slots)), ["dataset_id", "slot"])
-    for role, text in ROLE_TEXTS.items():
-        pairs = pairs.where((F.size(f"{role}_codes") == 0) | F.array_contains(f"{role}_codes", F.col(text)))
-    return pairs
+    selected = (
+        f"(size({role}_codes) = 0 OR array_contains({role}_codes, {text}))" for role, text in ROLE_TEXTS.items()
+    )
+    return (
+        entries.join(requests.where("readable").withColumn("slot", F.explode(slots)), ["dataset_id", "slot"])
+        .where(" AND ".join(selected))
+        .transform(
+            computed_once,
+            month_start=parse_month(F.col("year_text"), F.col("period")),
+            value=parse_number(F.col("value_text")),
+        )
+    )
 
 
 def sdmx_selection_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,6 +63,7 @@ def sdmx_selection_job(spark: SparkSession, input_dir: str, output_dir: str | No
     slices = (
         matching_entries(requests, read_table(spark, input_dir, "sdmx_series"))
         .select("selection_id", "record_id", "obs_pos", "region_code", "type_code", "month_start", "value")
+        .distinct()
         .withColumn("folder", _slice_folder(F.col("selection_id")))
         .hint("rebalance", "folder")
         .sortWithinPartitions("folder", "selection_id")
@@ -98,13 +100,14 @@ def selection_crosstab(spark: SparkSession, input_dir: str) -> DataFrame:
     entries = matching_entries(requests, read_table(spark, input_dir, "sdmx_series")).dropna(
         subset=["region_code", "type_code", "month_start", "value"]
     )
-    texts = F.array(*(ROLE_TEXTS[role] for role in ROLES))
+    texts = ", ".join(ROLE_TEXTS[role] for role in ROLES)
     keys = [
-        F.concat_ws("|", F.transform(f"{axis}_roles", lambda role_no: F.element_at(texts, role_no))).alias(f"{axis}_key")
+        F.expr(f"concat_ws('|', transform({axis}_roles, role_no -> elt(role_no, {texts}))) AS {axis}_key")
         for axis in ("line", "column")
     ]
     return (
         entries.select("selection_id", "goods_code", *keys, "value", *FETCH_ORDER)
+        .distinct()
         .groupBy("selection_id", "goods_code", "line_key", "column_key")
         .agg(F.max_by("value", F.struct(*FETCH_ORDER)).alias("value"), F.count("*").alias("entries"))
     )
@@ -124,7 +127,9 @@ def _axis_roles(selections: DataFrame, members: DataFrame) -> DataFrame:
     A dimension has the role of the smallest member key that starts with its id and an underscore.
     """
     parts = F.split("member_key", "_")
-    prefixes = F.transform(F.slice(parts, 2, F.size(parts)), lambda _, index: F.array_join(F.slice(parts, 1, index + 1), "_"))
+    prefixes = F.transform(
+        F.slice(parts, 2, F.size(parts)), lambda _, index: F.array_join(F.slice(parts, 1, index + 1), "_")
+    )
     role_no = F.array_position(F.lit(list(ROLES)), F.min_by("dim_role", "member_key")).cast("int")
     dimensions = (
         members.select("member_key", "dim_role", F.explode(prefixes).alias("dim_id"))

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.dates import MONTHS_PER_GRAIN
 from statloom.operators.observations import SERIES, current_observations, series_together
-from statloom.sinks.csv import CSV_OPTIONS
+from statloom.sinks.csv import CSV_OPTIONS, overwrite_csv
 from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import read_table
 
-MONTHS_PER_GRAIN = {"quarter": 3, "year": 12}
+ROLLUP_GRAINS = ("quarter", "year")
 
 
 def period_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each series by calendar quarter and year. `complete` says whether all the period's months are there."""
     periods = [
         F.struct(
-            F.lit(grain).alias("grain"), F.trunc("month_start", grain).alias("date_from"), F.lit(length).alias("length")
+            F.lit(grain).alias("grain"),
+            F.trunc("month_start", grain).alias("date_from"),
+            F.lit(MONTHS_PER_GRAIN[grain]).alias("length"),
         )
-        for grain, length in MONTHS_PER_GRAIN.items()
+        for grain in ROLLUP_GRAINS
     ]
     return (
         series_together(current_observations(read_table(spark, input_dir, "sdmx_series")))
@@ -45,6 +48,6 @@ def year_month_matrix(spark: SparkSession, input_dir: str, output_dir: str | Non
         .agg(*(F.max(F.when(month == number, F.col("value"))).alias(f"m{number:02d}") for number in range(1, 13)))
     )
     folder = f"{output_dir or new_folder(spark, 'year-month-matrix')}/export"
-    wide.write.csv(folder, mode="overwrite", **CSV_OPTIONS)
+    overwrite_csv(wide, folder)
     # CSV reads an empty code as null, which no code of a valid series is.
     return spark.read.csv(folder, wide.schema, multiLine=True, lineSep="\n", **CSV_OPTIONS).fillna("")

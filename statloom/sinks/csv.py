@@ -1,4 +1,15 @@
 """CSV as other tools expect it."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from statloom.sinks.parquet import replacing_writer
+
 # A header, inner quotes doubled rather than escaped, and texts kept with their outer blanks.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def overwrite_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a folder of CSV files with `rows`."""
+    replacing_writer(rows, partition_by).csv(folder, **CSV_OPTIONS)

@@ -3,15 +3,21 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 logger = logging.getLogger(__name__)
 
 
+def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that leaves nothing of a folder's earlier content, whatever the session's overwrite mode."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
 def overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet folder with `rows` and return the stored rows."""
-    rows.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    replacing_writer(rows, partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

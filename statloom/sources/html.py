@@ -1,11 +1,11 @@
 """Tables and links of web pages, as Arrow-batched column functions.
 
-Spans and character entities need a sequential look at a page, so this runs in Python. One regular
-expression cuts a page at its tags, which is several times faster than a general HTML parser.
+Spans and character entities need a sequential look at a page, so this runs in Python. Regular expressions
+cut a page at its tags, which is several times faster than a general HTML parser.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from html import unescape
 from html.entities import html5
 
@@ -18,14 +18,18 @@ from pyspark.sql.pandas.types import from_arrow_type
 MAX_COLSPAN = 1000
 
 _FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
-_TAG_BODY = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
-_MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(script|style)(?=[\s/>]){_TAG_BODY}>.*?(?:</\1\s*>|\Z)"
-    rf"|(/?[a-z][^\s/>]*+)({_TAG_BODY})>"
+_TAG_BODY = r"""[^>=]*+(?:=(?:\s*+"[^"]*+"|\s*+'[^']*+')?+[^>=]*+)*+"""
+# What may follow `<` without being an element: a comment, a script, a style or a declaration.
+_HIDDEN = (
+    r"!--.*?(?:-->|\Z)"
+    rf"|script(?=[\s/>]){_TAG_BODY}>.*?(?:</script\s*>|\Z)"
+    rf"|style(?=[\s/>]){_TAG_BODY}>.*?(?:</style\s*>|\Z)"
     r"|[!?][^>]*+>"
-    r"|/?[a-z!?].*)",
-    _FLAGS,
+)
+_UNCLOSED = r"/?[a-z!?].*"
+_MARKUP = re.compile(rf"<(?:{_HIDDEN}|(/?[a-z][^\s/>]*+)({_TAG_BODY})>|{_UNCLOSED})", _FLAGS)
+_UP_TO_ANCHOR = re.compile(
+    rf"(?:[^<]*+<(?!a[\s/>])(?:{_HIDDEN}|/?[a-z]{_TAG_BODY}>|{_UNCLOSED}|))*+[^<]*+(?:<a({_TAG_BODY})>|.*)", _FLAGS
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#x?[0-9a-f]+;?|[a-z0-9]+[;=]?)", _FLAGS)
@@ -36,6 +40,7 @@ _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 _TABLES_TYPE = pa.list_(pa.list_(pa.list_(pa.string())))
 _LINKS_TYPE = pa.list_(pa.struct({"href": pa.string(), "zoom_title": pa.string(), "chosen": pa.bool_()}))
 
+# A cell as it stands in the page: its tag's attribute text, and the pieces of text between its inner tags.
 _Cell = tuple[str, list[str]]
 _Grid = list[list[str | None]]
 
@@ -57,7 +62,9 @@ def parse_tables(page: str) -> list[_Grid]:
     """The grids of one page. End tags of rows and cells may be missing."""
     found: list[list[list[_Cell]]] = []
     table = row = cell_texts = None
-    for name, attributes, text in _tags(page):
+    parts = _MARKUP.split(page)
+    for tag, attributes, text in zip(parts[1::3], parts[2::3], parts[3::3], strict=True):
+        name = tag and tag.lower()
         if name in ("td", "th") and table is not None:
             if row is None:
                 table.append(row := [])
@@ -74,13 +81,13 @@ def parse_tables(page: str) -> list[_Grid]:
             if name == "table":
                 found.append(table := [])
         if cell_texts is not None:
-            cell_texts.append(unescape(text))
+            cell_texts.append(unescape(text) if "&" in text else text)
     return [_lay_out(rows) for rows in found]
 
 
 def parse_links(page: str) -> list[tuple[str, str | None, bool]]:
     """The `a` elements of one page that have an `href`."""
-    anchors = [_attributes(attributes) for name, attributes, _ in _tags(page) if name == "a"]
+    anchors = map(_attributes, filter(None, _UP_TO_ANCHOR.findall(page)))
     found = [(anchor["href"], anchor.get("data-zoom-title")) for anchor in anchors if "href" in anchor]
     last = {title: position for position, (_, title) in enumerate(found) if title is not None}
     return [(href, title, last.get(title) == position) for position, (href, title) in enumerate(found)]
@@ -95,12 +102,6 @@ def _per_page(parse: Callable[[str], list], result_type: pa.DataType) -> Callabl
     return F.arrow_udf(parse_pages, from_arrow_type(result_type))
 
 
-def _tags(page: str) -> Iterator[tuple[str | None, str, str]]:
-    """Each tag's name, attribute text and following text. Comments, scripts and styles have no name."""
-    parts = _MARKUP.split(page)
-    return zip([name and name.lower() for name in parts[2::4]], parts[3::4], parts[4::4])
-
-
 def _attributes(text: str) -> dict[str, str]:
     """Decoded values by lower-case name. The first of a repeated attribute counts."""
     pairs = reversed(_ATTRIBUTE.findall(text))
@@ -113,8 +114,6 @@ def _decode_entity(match: re.Match) -> str:
 
 
 def _spans(attribute_text: str) -> tuple[int, int]:
-    if "span" not in attribute_text.lower():
-        return 1, 1
     attributes = _attributes(attribute_text)
     across, down = (_SPAN.fullmatch(attributes.get(name, "")) for name in ("colspan", "rowspan"))
     return min(int(across[1]), MAX_COLSPAN) if across else 1, int(down[1]) if down else 1
@@ -127,9 +126,14 @@ def _lay_out(rows: list[list[_Cell]]) -> _Grid:
     for row_index, cells in enumerate(rows):
         slots: list[str | None] = []
         for attributes, texts in cells:
-            while len(slots) in from_above:
+            while from_above and len(slots) in from_above:
                 slots.append(from_above[len(slots)][0])
-            text = _WHITE_SPACE.sub(" ", "".join(texts)).strip(" ")
+            text = "".join(texts)
+            if " " in text or not text.isprintable():
+                text = _WHITE_SPACE.sub(" ", text).strip(" ")
+            if not attributes or "span" not in attributes.lower():
+                slots.append(text)
+                continue
             across, down = _spans(attributes)
             if down > 1:
                 from_above.update(dict.fromkeys(range(len(slots), len(slots) + across), (text, row_index + down)))

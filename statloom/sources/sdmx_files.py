@@ -1,8 +1,9 @@
 """SDMX documents in a folder, any of which may be far larger than a worker's memory.
 
-Spark's XML reader gives a whole file to one task. Here files are read as UTF-8 text that is divided at
-every `Series>`, whatever the tag's prefix, so that one file is split across the cluster like any text
-file. Each piece is then parsed with the declared schema, and a broken Series fails the scan.
+Spark's XML reader gives a whole file to one task. Here files are read as UTF-8 text that is divided after
+every `Series>`, whatever the tag's prefix, so that one file is split across the cluster like any text file.
+The pieces are joined again into passages of a few hundred Series, so that a parser isn't started for each of
+them. A passage is parsed with the declared schema, and a broken Series fails the scan.
 """
 
 from collections.abc import Sequence
@@ -10,55 +11,78 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.files import size_in_bytes
 from statloom.operators.long_groups import ordered_groups, previous
 from statloom.operators.parsing import computed_once
 from statloom.sinks.workspace import materialise
-from statloom.sources.sdmx_messages import SERIES_SCHEMA, XML_OPTIONS, as_series_record
-from statloom.sources.tables import spread
+from statloom.sources.sdmx_messages import XML_OPTIONS, as_series_record, series_schema
+
+PIECES_PER_PASSAGE = 512
 
 _SEPARATOR = "Series>"
-_NAME = r"(?:[^\s<>/:]+:)?Series"
-_END_TAG = rf"</{_NAME}\s*>"
-_UP_TO_START_TAG = rf"(?s)\A.*<{_NAME}\s[^>]*>"
+_NAME = r"(?:[^\s<>/:]++:)?+Series"
+_START_TAG = rf"<{_NAME}(?:\s[^>]*+(?<!/))?+>"
+_END_TAG = rf"</{_NAME}\s*+>"
+# A passage starts either inside a Series, or before the start tag of its first one if it has any.
+_BEFORE_FIRST_SERIES = rf"(?s)\A(?:[^<]++|(?!{_START_TAG}|{_END_TAG})<)*+(?:{_START_TAG}|\z)"
+_BETWEEN_SERIES = rf"(?s){_END_TAG}.*?(?:{_START_TAG}|\z)"
 _COMMENT = r"(?s)<!--.*?-->"
+_COMMENT_OR_ITS_START = r"(?s)<!--.*?(?:-->|\z)"
+_PLACE_IN_FILE = ["file_block_start", "passage_no"]
 
 
 def read_series_files(spark: SparkSession, folder: str, partition_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per Series: `series_key`, `attrs` and `obs`, with the `file_path` it was read from.
+    """One row per Series that has observations: `series_key`, `attrs`, `obs` and the `file_path` it is from.
 
     `partition_columns` declares the folder's `name=value` subfolders, each as a name and a type.
     """
-    text = spark.read.schema(", ".join(["value string", *partition_columns])).text(folder, lineSep=_SEPARATOR)
-    origin = [*text.drop("value").columns, "file_path"]
-    pieces = text.select("*", "_metadata.file_path", "_metadata.file_block_start")
+    pieces = spark.read.schema(", ".join(["value string", *partition_columns])).text(folder, lineSep=_SEPARATOR)
+    origin = [*pieces.drop("value").columns, "file_path"]
+    passages = _passages(pieces, origin)
     if pieces.where(_opens_comment(F.col("value"))).count():
-        pieces = _with_comments_reopened(pieces)
+        passages = _with_comments_reopened(passages)
+
+    schema = f"Series array<{series_schema()}>"
+    parsed = F.from_xml(_as_document(F.col("text")), schema, {**XML_OPTIONS, "mode": "FAILFAST"})
+    return (
+        computed_once(passages, parsed=parsed)
+        .select(*origin, F.explode("parsed.Series").alias("series"))
+        .where("series.Obs IS NOT NULL")
+        .select(*origin, as_series_record(F.col("series")).alias("record"))
+        .select(*origin, "record.*")
+    )
+
+
+def _passages(pieces: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """Join consecutive pieces into `text`. A task numbers them as it reads, and a retried one does so alike."""
+    numbered = pieces.selectExpr(
+        "*", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS piece_no"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "value")))["value"]
+    return (
+        numbered.selectExpr("*", f"piece_no DIV {PIECES_PER_PASSAGE} AS passage_no")
+        .groupBy(*reversed(_PLACE_IN_FILE), *origin)
+        .agg(F.concat_ws(_SEPARATOR, in_order, F.lit("")).alias("text"))
+    )
+
 
-    piece = F.concat("value", F.lit(_SEPARATOR))
-    visible = F.when(piece.contains("<!--"), F.regexp_replace(piece, r"(?s)<!--.*?(?:-->|\z)", "")).otherwise(piece)
-    parts = computed_once(pieces, parts=F.split(visible, _END_TAG))
-    # What follows a piece's last end tag is no Series, and neither is a piece without an end tag.
-    bodies = parts.select(F.explode(F.slice("parts", 1, F.size("parts") - 1)).alias("body"), *origin)
-    bodies = spread(bodies, size_in_bytes(spark, folder))
-    element = F.concat(F.lit("<Series>"), F.regexp_replace("body", _UP_TO_START_TAG, ""), F.lit("</Series>"))
-    parsed = computed_once(bodies, parsed=F.from_xml(element, SERIES_SCHEMA, {**XML_OPTIONS, "mode": "FAILFAST"}))
-    return parsed.select(*origin, as_series_record(F.col("parsed")).alias("record")).select(*origin, "record.*")
+def _as_document(passage: Column) -> Column:
+    """Keep only the Series of a passage, and make them the children of one root."""
+    visible = F.when(passage.contains("<!--"), F.regexp_replace(passage, _COMMENT_OR_ITS_START, "")).otherwise(passage)
+    bodies = F.regexp_replace(F.regexp_replace(visible, _BEFORE_FIRST_SERIES, ""), _BETWEEN_SERIES, "</Series><Series>")
+    return F.concat(F.lit("<DataSet><Series>"), bodies, F.lit("</Series></DataSet>"))
 
 
-def _opens_comment(piece: Column) -> Column:
-    return piece.contains("<!--") & F.regexp_replace(piece, _COMMENT, "").contains("<!--")
+def _opens_comment(text: Column) -> Column:
+    return text.contains("<!--") & F.regexp_replace(text, _COMMENT, "").contains("<!--")
 
 
-def _with_comments_reopened(pieces: DataFrame) -> DataFrame:
-    """Put `<!--` in front of the pieces that start inside a comment, as a commented-out Series does.
+def _with_comments_reopened(passages: DataFrame) -> DataFrame:
+    """Put `<!--` in front of the passages that start inside a comment, as those of commented-out Series may.
 
-    The comment may have begun in another task's part of the file, so the pieces are stored with their
-    order and the last comment mark is carried forward.
+    The comment may have begun in another task's part of the file, so the last comment mark is carried forward.
     """
-    piece = F.col("value")
-    numbered = materialise(pieces.withColumn("piece_no", F.monotonically_increasing_id()), "xml-pieces")
-    ends_in_comment = F.when(_opens_comment(piece), True).when(piece.contains("-->"), False)
-    in_order = ordered_groups(numbered, ["file_path"], ["file_block_start", "piece_no"])
+    text = F.col("text")
+    ends_in_comment = F.when(_opens_comment(text), True).when(text.contains("-->"), False)
+    in_order = ordered_groups(materialise(passages, "xml-passages"), ["file_path"], _PLACE_IN_FILE)
     marked = in_order.with_columns(in_comment=previous(ends_in_comment)).rows()
-    return marked.withColumn("value", F.when(F.col("in_comment"), F.concat(F.lit("<!--"), piece)).otherwise(piece))
+    return marked.withColumn("text", F.when(F.col("in_comment"), F.concat(F.lit("<!--"), text)).otherwise(text))

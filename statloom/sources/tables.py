@@ -52,18 +52,16 @@ def table_bytes(spark: SparkSession, input_dir: str, name: str) -> int:
     return size_in_bytes(spark, f"{input_dir}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read a table with one whole document per row, so that every core gets some to parse."""
+def read_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows hold whole documents or long lists, so that every core gets some of them."""
     return spread(read_table(spark, input_dir, name), table_bytes(spark, input_dir, name))
 
 
-def spread(documents: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal documents out by their first column if they are too few to keep every core busy.
+def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Deal costly rows out evenly if their files are too small to keep every core busy.
 
-    Spark sizes tasks by compressed bytes, but documents compress well and are costly to parse. With a
-    row group or more per core they are parsed where they are, without a shuffle.
+    Spark sizes tasks by compressed bytes, but documents and lists compress well and unfold into many rows.
+    With a row group or more per core they are worked on where they are, without a shuffle.
     """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if stored_bytes >= cores * ROW_GROUP_BYTES:
-        return documents
-    return documents.repartition(cores, documents.columns[0])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if stored_bytes >= cores * ROW_GROUP_BYTES else rows.repartition(cores)

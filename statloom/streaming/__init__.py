@@ -3,6 +3,9 @@
 A job works off the files that it hasn't seen yet and returns the stored result. Its progress is saved
 in `output_dir`, so the next run with the same folder goes on where this one stopped. With `every`, such
 as '5 minutes', it keeps running instead.
+
+A micro-batch rewrites only the `buckets` of the result that it touches. Their number is fixed by the first run
+and by default suits what has landed until then, so give it for a stream that starts small.
 """
 
 from statloom.streaming.arrivals import stream_arrival_windows

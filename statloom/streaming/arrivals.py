@@ -17,10 +17,14 @@ _MEASURE_SCHEMA = ", ".join(f"{name} bigint" for name in _MEASURES)
 
 
 def stream_arrival_windows(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Follow the series records into counts of records, observations and faults per dataset and UTC day."""
-    buckets = bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
+    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
     return ArrivalCountStream(spark, output_dir or new_folder(spark, "arrivals"), buckets).run(input_dir, every)
 
 

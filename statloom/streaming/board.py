@@ -17,10 +17,14 @@ _SCHEMA = (
 
 
 def stream_latest_observation(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Follow the series records onto a board of each series' newest month and the one before it."""
-    buckets = bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
+    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
     return LatestObservationStream(spark, output_dir or new_folder(spark, "board"), buckets).run(input_dir, every)
 
 

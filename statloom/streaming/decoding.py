@@ -28,10 +28,14 @@ _RECORD_SCHEMA = ", ".join(
 
 
 def stream_decode_join(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Follow series records and code lists side by side, and give each record its labels or let it wait."""
-    buckets = bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
+    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
     return DecodeStream(spark, output_dir or new_folder(spark, "decoding"), buckets).run(input_dir, every)
 
 

@@ -16,10 +16,14 @@ _VERSION_SCHEMA = "source_id bigint, version_no int, fetch_id bigint, fetched_at
 
 
 def stream_page_changes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Follow the fetched pages, and list the fetches whose content differs from the one before."""
-    buckets = bucket_count(table_bytes(spark, input_dir, "fetched_pages"))
+    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "fetched_pages"))
     return PageChangeStream(spark, output_dir or new_folder(spark, "page-changes"), buckets).run(input_dir, every)
 
 

@@ -18,10 +18,11 @@ def stream_rate_intervals(
     input_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
+    buckets: int | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Follow the rate rows into a table of validity intervals, and return it closed at `run_date`."""
-    buckets = bucket_count(table_bytes(spark, input_dir, "rate_rows"))
+    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "rate_rows"))
     stream = RateIntervalStream(spark, output_dir or new_folder(spark, "rate-stream"), buckets)
     return stream.run(input_dir, every).withColumn("date_to", F.coalesce("date_to", F.lit(run_date)))
 

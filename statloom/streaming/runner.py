@@ -12,6 +12,8 @@ _SOURCE_OPTIONS = {
     "maxBytesPerTrigger": 1 << 40,
     # By default Spark skips a file that is a week older than the newest one it has seen.
     "maxFileAge": "36500d",
+    # A fetcher may land each delivery as a folder of its own.
+    "recursiveFileLookup": True,
 }
 
 

@@ -20,7 +20,7 @@ BLANKS = " \t\n\r\f\v"
 
 
 def number(text: str | None) -> float | None:
-    plain = re.sub("[   ]", "", text or "").replace(",", ".")
+    plain = re.sub("[ \u00a0\u202f]", "", text or "").replace(",", ".")
     return float(plain) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", plain) else None
 
 
@@ -102,7 +102,8 @@ def workbook_cells(content: bytes | None) -> dict[str, dict[tuple[int, int], tup
 
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     custom = elements("xl/styles.xml", "numFmt")
-    date_formats = ["14"] + [entry.getAttribute("numFmtId") for entry in custom if "yy" in entry.getAttribute("formatCode")]
+    date_formats = ["14"]
+    date_formats += [entry.getAttribute("numFmtId") for entry in custom if "yy" in entry.getAttribute("formatCode")]
     styles = [style.getAttribute("numFmtId") for style in elements("xl/styles.xml", "cellXfs")[0].childNodes]
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}

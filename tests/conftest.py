@@ -9,6 +9,12 @@ from statloom.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import land, settings
 
+# These events hold whole query plans, which no test reads.
+UNLOGGED_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+    for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -18,6 +24,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            # The tests run many short queries, which the optimising compiler would never pay back.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -38,7 +38,8 @@ def workbook(sheets: Mapping[str, Mapping[int, Sequence] | str], from_1904: bool
     )
     shared = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     properties = f'<workbookPr date1904="{int(from_1904)}"/>'
-    parts["xl/workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_RELATIONS}">{properties}<sheets>{tabs}</sheets></workbook>'
+    body = f"{properties}<sheets>{tabs}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_RELATIONS}">{body}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{relations}</Relationships>"
     parts["xl/styles.xml"] = f"<styleSheet {_MAIN}>{_STYLES}</styleSheet>"
     parts["xl/sharedStrings.xml"] = f"<sst {_MAIN}>{shared}</sst>"

@@ -18,12 +18,14 @@ MOMENTS = [
     utc(text)
     for text in ("2024-03-31T23:59:59", "2024-06-30T23:59:59.999999", "2024-07-01", "2024-10-01", "2024-12-31T22:00")
 ]
-ODD_NUMBERS = [None, "", "-", "NaN", "1e3", "5.", ",5", "1,2,3", "7\n", "٣", "0", "-0,0", "+5,50", "-1 234,5", " 1 0 "]
+ODD_NUMBERS = [None, "", "-", "NaN", "1e3", "5.", ",5", "1,2,3", "7\n", "٣"]
+ODD_NUMBERS += ["0", "-0,0", "+5,50", "-1 234,5", " 1\u202f0 "]
 ODD_DATES = [None, "", "31.02.2024", "1.1.2024", "01.01.1899", "2024-01-01", "01.01.2024 ", "29.02.2024", "05.03.2025"]
 REGIONS = {"0100": "Первая область", "100": "Зелёный край", "7": "г. Третий", "8": "г. Третья", "03": "СЕВЕРНЫЙ ОКРУГ"}
 LABELS = [
     *REGIONS.values(),
-    *("НАША ФЕДЕРАЦИЯ", "ЮЖНЫЙ ОКРУГ", "ЮЖНЫЙ ОКРУГ ", "Малый округ", "первая обл.", " Зеленый  кр", "г.Треть", "", None),
+    *("НАША ФЕДЕРАЦИЯ", "ЮЖНЫЙ ОКРУГ", "ЮЖНЫЙ ОКРУГ ", "Малый округ"),
+    *("первая обл.", " Зеленый  кр", "г.Треть", "", None),
 ]
 LAYOUTS = dict(enumerate(["rate", "quote", "matrix"] * 7 + ["chart", "Rate"], 1))
 UNCATALOGUED = 99
@@ -98,8 +100,12 @@ class _Generator(Random):
         hidden = self.choice(["", f"<!-- {decoy} -->", f'<SCRIPT>let t = "{decoy}"</script>', "<p title='<!--'>1 < 2"])
         if LAYOUTS.get(source) == "matrix":
             title = _indicator(source).replace("&", "&amp;")
-            links = [f'<a href="/old" data-zoom-title="{title}">', f"<A DATA-ZOOM-TITLE='{title}'\nHREF=/{source % 12}>"]
-            return hidden + "".join(links) + f'<a data-href="/no" data-zoom-title="{title}"><a href><a href="x?a&amp;b=1&c">'
+            links = [
+                f'<a href="/old" data-zoom-title="{title}">',
+                f"<A DATA-ZOOM-TITLE='{title}'\nHREF=/{source % 12}>",
+            ]
+            others = f'<a data-href="/no" data-zoom-title="{title}"><a href><a href="x?a&amp;b=1&c">'
+            return hidden + "".join(links) + others
         starts = ["<td>", "<TD align=right>\n ", "<th><b>"] * 9 + ["<td rowspan=2>", "<td rowspan='0' colspan=x>"]
         rows = (
             "<tr>" + "".join(self.choice(starts) + text + self.choice(["</td>", ""]) for text in row)
@@ -109,11 +115,14 @@ class _Generator(Random):
 
     def fetched_pages(self) -> list[tuple]:
         failures = [None, "", "<p>closed</p>", "<p>closed</p>", "<table></table>"]
-        pages = [(source, self.moment(), self.mostly(self.page(source), failures, 0.3)) for source in self.sources(90, 2)]
+        pages = [
+            (source, self.moment(), self.mostly(self.page(source), failures, 0.3)) for source in self.sources(90, 2)
+        ]
         return self.numbered(pages)
 
     def workbook_files(self) -> list[tuple]:
-        days = [date(2024, 1, 31), "29.02.2024", date(2024, 1, 31), RawCell(' s="2"><v>45300.75</v></c>'), "итог", 45000]
+        custom_date = RawCell(' s="2"><v>45300.75</v></c>')
+        days = [date(2024, 1, 31), "29.02.2024", date(2024, 1, 31), custom_date, "итог", 45000]
         values = [1, 2.5, "3,5", "x", None, True, date(2020, 1, 1), RawCell(' t="e"><v>#N/A</v></c>')]
         files = []
         for path in (0, 3, 3, 3, 6, 6, 9):
@@ -126,8 +135,8 @@ class _Generator(Random):
         files = []
         for source in self.sources(90, 1):
             lines = [",".join(self.csv_field(text) for text in row) for row in self.table(source)]
-            text = self.choice(["", "﻿", "\n"]) + self.choice(["\n", "\r\n", "\n\n"]).join(lines)
-            files.append((source, self.moment(), self.mostly(text, [None, "", "﻿", "#\n" + text], 0.15)))
+            text = self.choice(["", "\ufeff", "\n"]) + self.choice(["\n", "\r\n", "\n\n"]).join(lines)
+            files.append((source, self.moment(), self.mostly(text, [None, "", "\ufeff", "#\n" + text], 0.15)))
         return self.numbered(files)
 
     def csv_field(self, text: str) -> str:
@@ -164,7 +173,8 @@ class _Generator(Random):
             fields = {"lineObjectIds": axes[:3], "columnObjectIds": axes[3:], "selectedFilterIds": filters * 2}
             document = {name: self.mostly(items, [None]) for name, items in fields.items() if self.random() > 0.1}
             text = json.dumps({**document, "id": "0"}, indent=self.choice([None, "\t"]))
-            rows.append((selection, self.randrange(1, 4), self.mostly(text, [None, "", text[:-1], "[]", "{'id': '1'}"], 0.2)))
+            damaged = [None, "", text[:-1], "[]", "{'id': '1'}"]
+            rows.append((selection, self.randrange(1, 4), self.mostly(text, damaged, 0.2)))
         return rows
 
     def record(self, series: tuple, month: int, odds: float) -> tuple:
@@ -180,7 +190,8 @@ class _Generator(Random):
         )
 
     def sdmx_series(self) -> list[tuple]:
-        regular = [(1, (region, "01", "g3")) for region in REGIONS] + [(2, ("7", "01", None)), (2, ("8", "01", ' a,"b\n'))]
+        regular = [(1, (region, "01", "g3")) for region in REGIONS]
+        regular += [(2, ("7", "01", None)), (2, ("8", "01", ' a,"b\n'))]
         others = [(2, (region, kind, "g9")) for region in ("7", "100") for kind in ("02", "10", "1", "5")]
         wanted = [(dataset, series, month, 0.004) for dataset, series in regular + others for month in range(48)]
         wanted += [(self.randrange(1, 4), self.choice(regular)[1], self.randrange(48), 0.3) for _ in range(200)]
@@ -194,9 +205,11 @@ class _Generator(Random):
         concept, codes = self.choice(
             [("s_AREA", list(REGIONS)), ("s_KIND", ["01", "02", "1", "10"]), ("s_GOODS", [f"g{n}" for n in range(8)])]
         )
-        descriptions = [["a"], ["a"], [" a\t", "b"], ["b & <c>"], [" a"], [" "], [None, "c"], [], None]
+        descriptions = [["a"], ["a"], [" a\t", "b"], ["b & <c>"], ["\u00a0a"], [" "], [None, "c"], [], None]
         entries = [
-            self.mostly((self.mostly(code, [None]), self.choice([*codes, None, "gone"]), self.choice(descriptions)), [None])
+            self.mostly(
+                (self.mostly(code, [None]), self.choice([*codes, None, "gone"]), self.choice(descriptions)), [None]
+            )
             for code in self.choices(codes, k=len(codes))
         ]
         return self.mostly(concept, [None, "sXAREA", "s_area", "s\\AREA", ""], 0.15), self.mostly(entries, [None, []])
@@ -211,12 +224,16 @@ class _Generator(Random):
         for _ in range(60):
             prefix = self.choice(["", "ns3:"])
             lists = "".join(code_list_element(*self.code_list(), prefix) for _ in range(self.choice([1, 8, 8])))
-            records = [self.record((self.choice(list(REGIONS)), "01", "g3"), self.randrange(48), 0.15) for _ in range(9)]
+            records = [
+                self.record((self.choice(list(REGIONS)), "01", "g3"), self.randrange(48), 0.15) for _ in range(9)
+            ]
             series = [series_element(*record, prefix) for record in self.choices(records, k=self.choice([0, 1, 9, 9]))]
             text = message(lists, "".join(self.mostly(one, [f"<!-- {one} -->"]) for one in series), prefix)
-            text = self.choice([text, f'<?xml version="1.0"?>\r\n{text}\n', text.encode("ascii", "xmlcharrefreplace").decode()])
+            in_ascii = text.encode("ascii", "xmlcharrefreplace").decode()
+            text = self.choice([text, f'<?xml version="1.0"?>\r\n{text}\n', in_ascii])
             damaged = [None, "", text[:-3], text[: len(text) // 2], text + "x", text + text, "<html><p>busy</p></html>"]
-            messages.append((self.mostly(self.randrange(30), [3], 0.3), 1, self.choice(MOMENTS), self.mostly(text, damaged, 0.25)))
+            selection = self.mostly(self.randrange(30), [3], 0.3)
+            messages.append((selection, 1, self.choice(MOMENTS), self.mostly(text, damaged, 0.25)))
         return self.numbered(messages)
 
     def events(self) -> list[tuple]:

@@ -1,10 +1,12 @@
 """Landing small tables, and comparing results."""
 
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from math import isclose
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +19,7 @@ from statloom.sources.tables import TABLE_SCHEMAS
 
 
 def utc(text: str) -> datetime:
-    return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
 def as_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -77,6 +79,28 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Task(NamedTuple):
+    scanned_rows: int
+    shuffled_rows: int
+
+
+@contextmanager
+def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
+    """A list that is filled, from the session's event log, with the tasks that ran inside the block."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    tasks: list[Task] = []
+    events.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(log.stat().st_size)
+        yield tasks
+        events.waitUntilEmpty()
+        for event in (json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')):
+            if metrics := event.get("Task Metrics"):
+                shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                tasks.append(Task(metrics["Input Metrics"]["Records Read"], shuffled))
+
+
 def _equal(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (left != left and right != right)
@@ -89,5 +113,5 @@ def _sort_key(row: tuple) -> list[str]:
 
 def _sort_text(value) -> str:
     if isinstance(value, datetime) and value.tzinfo:
-        return str(value.astimezone(timezone.utc))
+        return str(value.astimezone(UTC))
     return f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value)

@@ -20,7 +20,8 @@ def wrapped(starts: list[str], content: st.SearchStrategy, ends: list[str]) -> s
 
 INLINE = st.sampled_from(
     [
-        *("a", "Я", " ", "\n\t", "1 < 2", "&amp;", "&nbsp;", "&#1071;", "&#32;", "&lt;td&gt;", "&unknown;", "<br/>", "</b>"),
+        *("a", "Я", " ", "\n\t", "1 < 2"),
+        *("&amp;", "&nbsp;", "&#1071;", "&#32;", "&lt;td&gt;", "&unknown;", "<br/>", "</b>"),
         *("<span title='a > b'>", "<!-- <td>x -->", "<style>td > a {}</style>", "<script>'<tr><a href=x>'</script>"),
         *("<a href=/a>", '<A HREF="b&amp;c" data-zoom-title="t">', "<a data-href='d'>", "<abbr href=e>", "<track>"),
     ]

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, land, tuples, utc
 
 MARCH, NOVEMBER = utc("2024-03-01"), utc("2024-11-01")
 RATE_PAGE = """<table><tr><th>№<th>Пометка<th>Ставка<th>Дата
-    <tr><td>1<td>"a", b<td>11,50<td>15.06.2015<tr><td>2<td><td>1&nbsp;005,5<td>17.09.2013<tr><td>3<td><td>9<td>x</table>"""
+    <tr><td>1<td>"a", b<td>11,50<td>15.06.2015<tr><td>2<td><td>1&nbsp;005,5<td>17.09.2013
+    <tr><td>3<td><td>9<td>x</table>"""
 
 
 def source(source_id: int, layout: str, sheet_name: str | None = None) -> tuple:

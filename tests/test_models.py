@@ -60,7 +60,8 @@ def test_trend_solves_the_penalised_least_squares_problem(spark, input_dir):
         if len(values) >= 24:
             months = range(min(values), max(values) + 1)
             second_differences = np.diff(np.eye(len(months)), 2, axis=0)
-            system = np.diag([float(month in values) for month in months]) + 14_400 * second_differences.T @ second_differences
+            observed = np.diag([float(month in values) for month in months])
+            system = observed + 14_400 * second_differences.T @ second_differences
             trend = np.linalg.solve(system, [values.get(month, 0) for month in months]).tolist()
             expected += [(*key, month_start(month), values.get(month), level) for month, level in zip(months, trend)]
     assert any(row[5] is None for row in expected)
@@ -135,7 +136,8 @@ def test_quantiles_are_values_close_to_their_rank(spark, input_dir):
     for group, (size, *quantiles) in found.items():
         assert size == len(groups[group])
         for share, quantile in zip((0.05, 0.5, 0.95), quantiles):
-            assert quantile in sorted(groups[group])[max(floor((share - 0.01) * size) - 1, 0) : ceil((share + 0.01) * size)]
+            first, last = max(floor((share - 0.01) * size) - 1, 0), ceil((share + 0.01) * size)
+            assert quantile in sorted(groups[group])[first:last]
 
 
 def test_forecasts_beat_the_median_on_held_out_months(spark, sample_dir, tmp_path):
@@ -177,7 +179,8 @@ def test_profiles_and_distances(spark, input_dir, tmp_path):
     assert profiles and sorted(row[:4] for row in rows) == sorted(profiles)
     for *key, profile, cluster, distance in rows:
         assert profile == pytest.approx(profiles[tuple(key)], abs=1e-12)
-        assert centres[cluster] == pytest.approx(np.mean([row[4] for row in rows if row[5] == cluster], axis=0), abs=1e-12)
+        members = [row[4] for row in rows if row[5] == cluster]
+        assert centres[cluster] == pytest.approx(np.mean(members, axis=0), abs=1e-12)
         assert distance == pytest.approx(np.linalg.norm(np.subtract(profile, centres[cluster])), abs=1e-12)
 
 

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from statloom.plans.sdmx import scan_dataset_files
+from statloom.sources.sdmx_files import PIECES_PER_PASSAGE
 from tests.documents import code_list_element, message, series_element
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, recorded_tasks, settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
 
@@ -33,13 +34,22 @@ def test_every_series_is_read_once_however_files_are_split(spark, tmp_path):
     write(tmp_path, 3, message())
     with settings(spark, SMALL_SPLITS):
         scanned = scan_dataset_files(spark, str(tmp_path))
-        assert scanned.rdd.getNumPartitions() > 20
-        assert_same_rows(scanned, [*(row(1, number) for number in range(200)), row(2, 1), row(2, 1), row(2, 2)])
+        with recorded_tasks(spark) as tasks:
+            assert_same_rows(scanned, [*(row(1, number) for number in range(200)), row(2, 1), row(2, 1), row(2, 2)])
+    assert sum(task.scanned_rows > 0 for task in tasks) > 20
+
+
+@pytest.mark.parametrize("heading", ["", "Time Series>"])
+def test_a_passage_may_end_at_a_start_tag_or_at_an_end_tag(spark, tmp_path, heading):
+    numbers = range(2 * PIECES_PER_PASSAGE)
+    write(tmp_path, 1, message(f"<Name>{heading}</Name>", "".join(map(series, numbers))))
+    assert_same_rows(scan_dataset_files(spark, str(tmp_path)), [row(1, number) for number in numbers])
 
 
 def test_commented_out_series_are_skipped_even_across_splits(spark, cluster_like, tmp_path):
     hidden = "".join(series(number) for number in range(100, 140))
-    write(tmp_path, 1, message("", f"{series(1)}<!-- {hidden} -->{series(2)}<!--{series(9)}--><!--{hidden}-->{series(3)}"))
+    body = f"{series(1)}<!-- {hidden} -->{series(2)}<!--{series(9)}--><!--{hidden}-->{series(3)}"
+    write(tmp_path, 1, message("", body))
     write(tmp_path, 2, message("", series(4)))
     with settings(spark, SMALL_SPLITS):
         assert_same_rows(scan_dataset_files(spark, str(tmp_path)), [row(1, 1), row(1, 2), row(1, 3), row(2, 4)])

@@ -16,13 +16,20 @@ from tests.documents import code_list_element, message, series_element
 from tests.support import assert_same_rows, land, landed, tuples, utc
 
 REGIONS = code_list_element("s_AREA", [("0100", None, ["Первый"]), ("100", None, ["Второй"]), ("0100", None, ["x"])])
-TYPES = '<CodeList id="s_KIND"><Code value="1"><Description> a<![CDATA[ & ]]><!-- c -->&#98; </Description></Code></CodeList>'
+TYPES = (
+    '<CodeList id="s_KIND"><Code value="1">'
+    '<Description> a<![CDATA[ & ]]><!-- c -->&#98; </Description></Code></CodeList>'
+)
 
 
 def series(region: str, period: str, *obs: tuple) -> str:
     return series_element([("s_AREA", region), ("s_KIND", "1")], [("EI", "%"), ("PERIOD", period)], obs)
 
 
+def codes_of(key: list[tuple]) -> list[str | None]:
+    return [code for _, code in key[:3]]
+
+
 def blank_to_null(*texts: str | None) -> list[str | None]:
     return [text or None for text in texts]
 
@@ -54,10 +61,13 @@ def test_panel_of_a_known_reply(spark, tmp_path):
 
 def test_status_agrees_with_a_strict_parser_wherever_a_message_is_damaged(spark):
     whole = '<?xml version="1.0"?><!-- a --><GenericData><Header><x/></Header>'
-    whole += f"<CodeLists>{TYPES}</CodeLists><DataSet>{series('1', 'май', ('2020', '1'))}</DataSet></GenericData><?end?>"
+    whole += f"<CodeLists>{TYPES}</CodeLists><DataSet>{series('1', 'май', ('2020', '1'))}</DataSet>"
+    whole += "</GenericData><?end?>"
     body = whole.index("<GenericData")
-    texts = [None, " ", "<GenericData/>", "<GenericData/><a/>", "<a/><GenericData/>", "<a><GenericData/></a>", "﻿" + whole]
-    texts += ["<!DOCTYPE html><html></html>", "<GenericData></GenericData><!-- </GenericData> -->", "<GenericData>x</GenericData>"]
+    texts = [None, " ", "<GenericData/>", "<GenericData/><a/>", "<a/><GenericData/>"]
+    texts += ["<a><GenericData/></a>", "\ufeff" + whole]
+    texts += ["<!DOCTYPE html><html></html>", "<GenericData></GenericData><!-- </GenericData> -->"]
+    texts += ["<GenericData>x</GenericData>"]
     texts += [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole[:at] + junk + whole[at + 1 :] for at, junk in product(range(body, len(whole)), ["", "<", "&", "x"])]
     messages = spark.createDataFrame(list(enumerate(texts)), "message_id bigint, xml_text string")
@@ -69,7 +79,7 @@ def test_status_agrees_with_a_strict_parser_wherever_a_message_is_damaged(spark)
 
 def test_flatten(spark, input_dir):
     expected = [
-        (row["message_id"], series_pos, obs_pos, *blank_to_null(*(code for _, code in key[:3]), *attrs[:2], year), value)
+        (row["message_id"], series_pos, obs_pos, *blank_to_null(*codes_of(key), *attrs[:2], year), value)
         for row in brute_force.replies(input_dir)
         for series_pos, (key, attrs, obs) in enumerate(row["reply"].series, 1)
         for obs_pos, (year, value) in enumerate(obs, 1)
@@ -95,10 +105,13 @@ def test_validation_counts_faults_and_quarantines_unreadable_replies(spark, inpu
             expected.append((row["message_id"], reply.status, *[None] * 5))
             quarantined.append((row["message_id"], reply.status, row["xml_text"]))
             continue
-        entries = [(brute_force.month(year, attrs[1])[0], value) for _, attrs, obs in reply.series for year, value in obs]
+        entries = [
+            (brute_force.month(year, attrs[1])[0], value) for _, attrs, obs in reply.series for year, value in obs
+        ]
         undecodable = sum(reply.labels(key) is None for key, _, _ in reply.series)
         faults = undecodable, *(sum(entry[part] is None for entry in entries) for part in (0, 1))
-        expected.append((row["message_id"], "ok" if reply.series else "no_series", len(reply.series), len(entries), *faults))
+        status = "ok" if reply.series else "no_series"
+        expected.append((row["message_id"], status, len(reply.series), len(entries), *faults))
     assert_same_rows(sdmx.sdmx_message_validation(spark, input_dir, str(tmp_path)), expected)
     assert_same_rows(pq.read_table(tmp_path / "quarantine"), quarantined)
 
@@ -110,9 +123,12 @@ def test_coverage(spark, input_dir):
     for row, document in brute_force.readable_selections(input_dir):
         found = [members[key] for key in document.get("selectedFilterIds") or [] if key in members]
         roles = ("region", "type", "month", "year")
-        requested = set(product(*({member["code"] for member in found if member["dim_role"] == role} for role in roles)))
+        codes = ({member["code"] for member in found if member["dim_role"] == role} for role in roles)
+        requested = set(product(*codes))
         fetched = replies.get(row["selection_id"], {"message_id": None, "reply": brute_force.Reply(None)})
-        entries = [(key[0][1], key[1][1], attrs[1], *entry) for key, attrs, obs in fetched["reply"].series for entry in obs]
+        entries = [
+            (key[0][1], key[1][1], attrs[1], *entry) for key, attrs, obs in fetched["reply"].series for entry in obs
+        ]
         delivered = {entry[:4] for entry in entries if None not in entry}
         if requested:
             sizes = map(len, (requested, requested & delivered, requested - delivered, delivered - requested))
@@ -126,7 +142,8 @@ def backfill_summary(input_dir: str) -> list[tuple]:
     for row in brute_force.replies(input_dir):
         values = [value for _, _, obs in row["reply"].series for _, value in obs]
         counts = months.setdefault(row["fetched_at"].date().replace(day=1), Counter())
-        counts.update(messages=1, unreadable=int(row["reply"].status != "ok"), rows=len(values), nulls=values.count(None))
+        counts.update(messages=1, unreadable=int(row["reply"].status != "ok"))
+        counts.update(rows=len(values), nulls=values.count(None))
     return [
         (month, counts["messages"], counts["unreadable"], counts["rows"], counts["rows"] - counts["nulls"])
         for month, counts in months.items()
@@ -142,19 +159,23 @@ def test_backfill_survives_a_stop_and_a_further_start_changes_nothing(spark, inp
 
 def test_backfill_hides_a_failed_batch_and_keeps_the_finished_ones(spark, odd_dir, tmp_path):
     class FailingInJuly(Backfill):
-        def write_batch(self, messages, month):
-            written = super().write_batch(messages, month)
+        def write_batch(self, month):
+            written = super().write_batch(month)
             if month == date(2024, 7, 1):
                 raise ConnectionError("lost the cluster")
             return written
 
     messages = read_table(spark, odd_dir, "sdmx_messages")
     with pytest.raises(ConnectionError):
-        FailingInJuly(spark, str(tmp_path)).run(messages)
-    backfill = Backfill(spark, str(tmp_path))
+        FailingInJuly(messages, str(tmp_path)).run()
+    backfill = Backfill(messages, str(tmp_path))
     assert_same_rows(backfill.summary(), [row for row in backfill_summary(odd_dir) if row[0] < date(2024, 7, 1)])
     finished_files = set(backfill.observations().inputFiles())
 
-    backfill.run(messages)
+    backfill.run()
     assert finished_files < set(backfill.observations().inputFiles())
     assert_same_rows(backfill.observations().drop("batch_month"), sdmx.sdmx_flatten(spark, odd_dir))
+    unreadable = [row for row in brute_force.replies(odd_dir) if row["reply"].status != "ok"]
+    assert_same_rows(
+        backfill.quarantine(), [(row["message_id"], row["reply"].status, row["xml_text"]) for row in unreadable]
+    )

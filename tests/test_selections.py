@@ -26,7 +26,8 @@ def test_slices_are_retrievable_and_ignored_filters_reported(spark, odd_dir, tmp
 
 
 def test_request_forms_decode_to_their_selections(spark, input_dir):
-    forms = {row[0]: parse_qsl(row[2], keep_blank_values=True) for row in tuples(selection_request_forms(spark, input_dir))}
+    rows = tuples(selection_request_forms(spark, input_dir))
+    forms = {selection_id: parse_qsl(body, keep_blank_values=True) for selection_id, _, body in rows}
     fields = ("lineObjectIds", "columnObjectIds", "selectedFilterIds")
     assert forms == {
         row["selection_id"]: [

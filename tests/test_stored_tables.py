@@ -19,7 +19,9 @@ from tests.support import as_table, assert_same_rows, run_sql, utc
 
 def test_unified_panel_holds_both_loads(spark, input_dir, tmp_path):
     indicators = [("indicator", *row, False) for row in brute_force.indicator_panel(input_dir)]
-    statistics = [("sdmx", key, kind, region, *rest, True) for key, region, kind, *rest in brute_force.sdmx_panel(input_dir)]
+    statistics = [
+        ("sdmx", key, kind, region, *rest, True) for key, region, kind, *rest in brute_force.sdmx_panel(input_dir)
+    ]
     assert_same_rows(unified_panel_job(spark, input_dir, str(tmp_path)), indicators + statistics)
     assert_same_rows(unified_table(spark, str(tmp_path)).read(["sdmx"]), statistics)
 
@@ -74,7 +76,12 @@ def test_a_merge_splits_and_corrects_intervals_and_leaves_other_sources_alone(sp
     table.merge(rows("2024-02-01", (1, "05.01.2020", "4"), (1, "09.01.2020", "5"), (1, "01.01.2020", "bad")))
     assert_same_rows(
         table.read().select("source_id", F.day("date_from"), F.day("date_to"), "value", "change"),
-        [(1, 1, 5, 1.0, "reclosed"), (1, 5, 9, 4.0, "inserted"), (1, 9, None, 5.0, "revalued"), (2, 1, None, 3.0, "unchanged")],
+        [
+            (1, 1, 5, 1.0, "reclosed"),
+            (1, 5, 9, 4.0, "inserted"),
+            (1, 9, None, 5.0, "revalued"),
+            (2, 1, None, 3.0, "unchanged"),
+        ],
     )
 
 
