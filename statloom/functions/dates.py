@@ -41,9 +41,14 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{2}}\.[0-9]{{2}}\.{_YEAR}\z"), iso.try_cast("date"))
 
 
+def is_year(text: Column) -> Column:
+    """Whether the text is a valid year of exactly four digits."""
+    return text.rlike(rf"\A{_YEAR}\z")
+
+
 def parse_year(text: Column) -> Column:
-    """Read a year of exactly four digits, else null."""
-    return F.when(text.rlike(rf"\A{_YEAR}\z"), text.try_cast("int"))
+    """Read a valid year, else null."""
+    return F.when(is_year(text), text.try_cast("int"))
 
 
 def month_number(name: Column) -> Column:

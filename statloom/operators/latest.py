@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from statloom.session import shuffle_partitions
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the row whose `order` columns are greatest."""
@@ -19,6 +21,16 @@ def keep_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _keep_first(rows, keys, order)
 
 
+def with_newest_document(catalog: DataFrame, documents: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add to each source its latest page or file; the columns are null if it has none.
+
+    Picking a document, joining it and parsing it share one shuffle. Its number of partitions is fixed, because
+    Spark would merge them by their size although documents are slow to parse.
+    """
+    sources = catalog.repartition(shuffle_partitions(catalog.sparkSession), "source_id").hint("shuffle_hash")
+    return sources.join(keep_latest(documents, ["source_id"], order), "source_id", "left")
+
+
 def _keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.codelists import DATASET_CODE, DELIVERY_CODE, code_entries, current_codes
+from statloom.operators.id_sets import as_id_sets, set_size, united
 from statloom.operators.joins import look_up
 from statloom.sinks.workspace import materialise
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_spread, read_table
 
 
 def codelist_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,9 +74,10 @@ def concept_per_position(spark: SparkSession, input_dir: str) -> DataFrame:
     records = read_table(spark, input_dir, "sdmx_series").select(
         "record_id", "dataset_id", "delivery_id", F.col("series_key.concept").alias("concepts")
     )
-    entries = records.distinct().select("dataset_id", "delivery_id", F.posexplode("concepts").alias("index", "concept"))
+    entries = united(as_id_sets(records)).select("*", F.posexplode("concepts").alias("index", "concept"))
     placed = entries.dropna().withColumn("key_pos", F.col("index") + 1)
-    counts = materialise(placed.groupBy(*position, "concept", "delivery_id").count(), "key-concepts")
+    per_delivery = placed.groupBy(*position, "concept", "delivery_id").agg(F.sum(set_size()).alias("count"))
+    counts = materialise(per_delivery, "key-concepts")
     usual = (
         counts.groupBy(*position, "concept")
         .agg(F.sum("count").alias("uses"))
@@ -99,13 +101,13 @@ def member_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each dataset's members: how many records use each, whether it is listed, and its current label."""
     records = read_table(spark, input_dir, "sdmx_series").select("record_id", "dataset_id", "series_key")
     used = (
-        records.distinct()
-        .select("dataset_id", F.inline(F.array_distinct("series_key")))
+        united(as_id_sets(records))
+        .select("dataset_id", set_size().alias("records"), F.inline(F.array_distinct("series_key")))
         .dropna()
         .groupBy(*DATASET_CODE)
-        .agg(F.count("*").alias("records"))
+        .agg(F.sum("records").alias("records"))
     )
-    listed = current_codes(read_table(spark, input_dir, "code_lists"), "label").withColumn("listed", F.lit(True))
+    listed = current_codes(read_spread(spark, input_dir, "code_lists"), "label").withColumn("listed", F.lit(True))
     return (
         used.join(listed, DATASET_CODE, "full")
         .fillna({"records": 0, "listed": False})

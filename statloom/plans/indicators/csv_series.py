@@ -6,23 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import RUN_DATE
-from statloom.functions.numbers import per_unit
-from statloom.operators.intervals import as_intervals
+from statloom.functions.numbers import parse_number, per_unit
 from statloom.operators.long_groups import ordered_groups, previous
 from statloom.operators.points import with_layout
 from statloom.sinks.parquet import write_report
 from statloom.sinks.workspace import materialise, new_folder
-from statloom.sources.csv_files import read_quote_files, read_rate_files
+from statloom.sources.csv_files import FILE_READERS, file_intervals
 from statloom.sources.tables import read_spread, read_table
 
-FILE_READERS = {"rate": read_rate_files, "quote": read_quote_files}
-
 
 def rate_csv_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The validity intervals of every staged rate file, each file on its own."""
-    intervals = _file_intervals(spark, input_dir, output_dir, run_date, "rate")
+    intervals = _reported_intervals(spark, input_dir, output_dir, run_date, "rate")
     return intervals.select("file_id", "source_id", "value", "date_from", "date_to")
 
 
@@ -30,7 +27,7 @@ def quote_csv_series(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The validity intervals of every staged quote file, with the value as quoted and per unit."""
-    intervals = _file_intervals(spark, input_dir, output_dir, run_date, "quote")
+    intervals = _reported_intervals(spark, input_dir, output_dir, run_date, "quote")
     unit_value = per_unit(F.col("value"), F.col("units")).alias("unit_value")
     return intervals.select("file_id", "source_id", "value", unit_value, "date_from", "date_to")
 
@@ -45,10 +42,7 @@ def staged_file_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     last_per_date = F.filter(
         "points", lambda point, index: ~point["date_from"].eqNullSafe(F.get("points", index + 1)["date_from"])
     )
-    # The value is wrapped so that an invalid number can be told from an absent date.
-    content = F.map_from_entries(
-        F.transform(last_per_date, lambda point: F.struct(point["date_from"], F.struct(point["value"].alias("value"))))
-    )
+    content = F.map_from_entries(F.transform(last_per_date, _date_and_value))
     filled = rates.unionByName(quotes).where(F.size("points") > 0)
     files = materialise(filled.select("file_id", "source_id", "landed_at", content.alias("new")), "file-contents")
 
@@ -63,6 +57,11 @@ def staged_file_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _date_and_value(point: Column) -> Column:
+    """The value is wrapped so that an invalid number can be told from an absent date."""
+    return F.struct(point["date_from"], F.struct(parse_number(point["value_text"]).alias("value")))
+
+
 def _difference(_: Column, old: Column, new: Column) -> Column:
     change = (
         F.when(old.isNull(), "added")
@@ -77,7 +76,7 @@ def _parsed_files(spark: SparkSession, input_dir: str, layout: str) -> DataFrame
     return FILE_READERS[layout](with_layout(files, read_table(spark, input_dir, "source_catalog"), layout))
 
 
-def _file_intervals(
+def _reported_intervals(
     spark: SparkSession, input_dir: str, output_dir: str | None, run_date: date, layout: str
 ) -> DataFrame:
     """Parse the files once into `files`, which also reports each one's status and skipped records."""
@@ -88,4 +87,4 @@ def _file_intervals(
         unusable_files=F.count_if(F.col("status") != "read"),
         skipped_records=F.sum("skipped_records"),
     )
-    return files.select("file_id", "source_id", F.inline(as_intervals(F.col("points"), run_date)))
+    return file_intervals(files, run_date)

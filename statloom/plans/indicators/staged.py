@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import RUN_DATE
-from statloom.operators.intervals import as_intervals
 from statloom.operators.joins import look_up
-from statloom.operators.latest import keep_latest
+from statloom.operators.latest import keep_latest, with_newest_document
 from statloom.operators.matrix import archived_headers, regional_intervals
-from statloom.plans.indicators.csv_series import FILE_READERS
 from statloom.session import cached
 from statloom.sinks.panel import PANEL_COLUMNS, as_panel, publish_panel
 from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
+from statloom.sources.csv_files import FILE_READERS, file_intervals
 from statloom.sources.tables import read_table, table_bytes
 
 STAGED_TABLES = ("source_catalog", "staged_csv", "sheet_rows")
@@ -24,11 +23,9 @@ REFRESH_FROM = datetime(2024, 10, 1, tzinfo=UTC)
 def staged_panel(catalog: DataFrame, files: DataFrame, sheet_rows: DataFrame, run_date: date) -> DataFrame:
     """The panel rows of each source's newest file or sheet. If that gives none, older ones aren't tried."""
     sources = catalog.select("source_id", F.col("indicator_name").alias("indicator"), "layout")
-    newest_files = keep_latest(files, ["source_id"], ["landed_at", "file_id"]).join(sources, "source_id")
+    newest_files = with_newest_document(sources, files, ["landed_at", "file_id"])
     national = [
-        read_files(newest_files.where(F.col("layout") == layout)).select(
-            "source_id", "indicator", F.inline(as_intervals(F.col("points"), run_date))
-        )
+        file_intervals(read_files(newest_files.where(F.col("layout") == layout)), run_date)
         for layout, read_files in FILE_READERS.items()
     ]
     editions = sheet_rows.select("source_id", "landed_at", "sheet_id")

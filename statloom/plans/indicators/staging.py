@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from statloom.defaults import SITE_URL
 from statloom.files import size_in_bytes
-from statloom.operators.latest import keep_latest
-from statloom.session import cached, concurrently, shuffle_partitions
+from statloom.operators.latest import keep_latest, with_newest_document
+from statloom.session import cached, concurrently
 from statloom.sinks.csv import CSV_OPTIONS, overwrite_csv
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
@@ -61,7 +61,8 @@ class StagingArea:
         catalog = read_table(self.spark, input_dir, "source_catalog")
         if only_layouts:
             catalog = catalog.where(F.col("layout").isin(*only_layouts))
-        newest = _with_newest_page(catalog, read_table(self.spark, input_dir, "fetched_pages"))
+        pages = read_table(self.spark, input_dir, "fetched_pages")
+        newest = with_newest_document(catalog, pages, ["fetched_at", "fetch_id"])
 
         with cached(_read_pages(newest, site_url)) as sources:
             downloads = _linked_downloads(sources, read_table(self.spark, input_dir, "workbook_files"))
@@ -111,15 +112,6 @@ class StagingArea:
         overwrite_csv(records, f"{self.folder}/tables", ["layout"])
 
 
-def _with_newest_page(catalog: DataFrame, pages: DataFrame) -> DataFrame:
-    """Picking the page, joining it and parsing it share one shuffle of the pages.
-
-    The number of partitions is fixed, because Spark would merge them by their size although pages are slow to parse.
-    """
-    sources = catalog.repartition(shuffle_partitions(catalog.sparkSession), "source_id").hint("shuffle_hash")
-    return sources.join(keep_latest(pages, ["source_id"], ["fetched_at", "fetch_id"]), "source_id", "left")
-
-
 def _read_pages(sources: DataFrame, site_url: str) -> DataFrame:
     """Replace each source's `html` by what its layout needs from it: `first_table` or `file_url`."""
     layout, page = F.col("layout"), F.col("html")

@@ -21,6 +21,7 @@ from statloom.operators.codelists import (
     key_columns,
     pack_by_key,
 )
+from statloom.operators.id_sets import as_id_sets, set_size, united
 from statloom.operators.long_groups import ordered_groups, row_number, running_sum
 from statloom.operators.observations import obs_entries
 from statloom.operators.parsing import computed_once
@@ -175,4 +176,4 @@ def _labels(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _entry_count(spark: SparkSession, input_dir: str) -> int:
     sizes = read_table(spark, input_dir, "sdmx_series").select("record_id", F.array_size("obs").alias("entries"))
-    return sizes.distinct().agg(F.sum("entries")).first()[0] or 0
+    return united(as_id_sets(sizes)).agg(F.sum(F.col("entries") * set_size())).first()[0] or 0

@@ -1,18 +1,21 @@
 """Staged CSV files of rate and quote tables, one whole file per row.
 
-A file's records are parsed and put in order inside its row, so reading needs no shuffle and a
+A file's records are split and put in order inside its row, so reading needs no shuffle and a
 record's position never depends on how the input is partitioned. Both readers replace `csv_text` by:
 
 - `status`: 'empty', 'missing_column' or 'read';
-- `points`: the records with a valid date, in (date, position) order;
+- `points`: the records with a valid `date_from`, in (date, position) order, their numbers still text;
 - `skipped_records`: how many other records there were, a rate file's header not counted.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import parse_date
 from statloom.functions.numbers import parse_number
+from statloom.operators.intervals import as_intervals
 from statloom.operators.parsing import computed_once
 
 # Titles of the date and value columns of a rate table.
@@ -21,7 +24,8 @@ RATE_TITLE = "Ставка"
 
 QUOTE_RECORD_SCHEMA = "date_text string, units_text string, value_text string"
 
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# A field without its outer quotes, after the comma before it.
+_FIELD = r',"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)'
 
 
 def column_titled(header: Column, title: str) -> Column:
@@ -36,23 +40,36 @@ def read_rate_files(files: DataFrame) -> DataFrame:
     located = computed_once(
         _with_records(files), date_at=column_titled(header, DATE_TITLE), value_at=column_titled(header, RATE_TITLE)
     )
-    has_columns = F.col("date_at").isNotNull() & F.col("value_at").isNotNull()
-    texts = F.transform(
+    has_columns = F.expr("date_at IS NOT NULL AND value_at IS NOT NULL")
+    points = F.transform(
         F.transform(F.slice("records", 2, F.size("records")), _fields),
-        lambda fields: F.struct(
-            F.when(has_columns, F.try_element_at(fields, F.col("date_at"))).alias("date_text"),
-            F.lit(None).cast("string").alias("units_text"),
-            F.try_element_at(fields, F.col("value_at")).alias("value_text"),
+        lambda fields, position: _point(
+            position,
+            date_text=F.when(has_columns, F.try_element_at(fields, "date_at")),
+            value_text=F.try_element_at(fields, "value_at"),
+            units_text=F.expr("CAST(NULL AS string)"),
         ),
     )
     status = F.when(has_columns, "read").otherwise("missing_column")
-    return _with_points(located, texts, status, header_records=1).drop("date_at", "value_at")
+    return _with_points(located, points, status, header_records=1).drop("date_at", "value_at")
 
 
 def read_quote_files(files: DataFrame) -> DataFrame:
     """Read each file as date, units and value. Banners have no valid date, wherever they stand."""
-    texts = F.transform("records", lambda record: F.from_csv(record, QUOTE_RECORD_SCHEMA, {"escape": '"'}))
-    return _with_points(_with_records(files), texts, F.lit("read"), header_records=0)
+    points = F.transform(
+        F.transform("records", lambda record: F.from_csv(record, QUOTE_RECORD_SCHEMA, {"escape": '"'})),
+        lambda texts, position: _point(position, texts["date_text"], texts["value_text"], texts["units_text"]),
+    )
+    return _with_points(_with_records(files), points, F.lit("read"), header_records=0)
+
+
+FILE_READERS = {"rate": read_rate_files, "quote": read_quote_files}
+
+
+def file_intervals(files: DataFrame, open_end: date) -> DataFrame:
+    """One row per point of the files that a reader returned: `date_from`, `date_to`, `value` and `units`."""
+    points = files.select("*", F.inline(as_intervals(F.col("points"), open_end))).drop("points")
+    return points.withColumns({name: parse_number(F.col(f"{name}_text")) for name in ("value", "units")})
 
 
 def _with_records(files: DataFrame) -> DataFrame:
@@ -63,26 +80,22 @@ def _with_records(files: DataFrame) -> DataFrame:
 
 def _fields(record: Column) -> Column:
     """Split a record of any width, which `from_csv` can't. Inner quotes stay doubled."""
-    return F.transform(
-        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD)),
-        lambda field: F.when(field.startswith('"'), field.substr(F.lit(2), F.length(field) - 2)).otherwise(field),
-    )
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
 
 
-def _with_points(files: DataFrame, texts: Column, status: Column, header_records: int) -> DataFrame:
-    typed = F.transform(
-        texts,
-        lambda record, position: F.struct(
-            parse_date(record["date_text"]).alias("date_from"),
-            position.alias("position"),
-            parse_number(record["value_text"]).alias("value"),
-            parse_number(record["units_text"]).alias("units"),
-        ),
+def _point(position: Column, date_text: Column, value_text: Column, units_text: Column) -> Column:
+    return F.struct(
+        parse_date(date_text).alias("date_from"),
+        position.alias("position"),
+        value_text.alias("value_text"),
+        units_text.alias("units_text"),
     )
-    points = F.sort_array(F.filter(typed, lambda point: point["date_from"].isNotNull()))
-    records = F.size("records")
+
+
+def _with_points(files: DataFrame, points: Column, status: Column, header_records: int) -> DataFrame:
+    dated = F.sort_array(F.filter(points, lambda point: point["date_from"].isNotNull()))
     outcome = {
-        "status": F.when(records == 0, "empty").otherwise(status),
-        "skipped_records": F.greatest(records - header_records, F.lit(0)) - F.size("points"),
+        "status": F.when(F.size("records") == 0, "empty").otherwise(status),
+        "skipped_records": F.expr(f"greatest(size(records) - {header_records}, 0) - size(points)"),
     }
-    return computed_once(files, points=points).withColumns(outcome).drop("records")
+    return computed_once(files, points=dated).withColumns(outcome).drop("records")

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.dates import parse_month, utc_date
+from statloom.functions.dates import is_year, month_number, utc_date
 from statloom.functions.numbers import is_number
 from statloom.functions.series_keys import PERIOD, attribute_text, has_valid_key
+from statloom.operators.id_sets import ID_SET_SCHEMA, as_id_sets, set_size, united
 from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import table_bytes
@@ -31,43 +32,37 @@ def stream_arrival_windows(
 class ArrivalCountStream(MergingStream):
     """Counts each record once, however late its copies arrive.
 
-    Copies of a record share their day. So the records seen are kept in buckets by day, and a micro-batch
-    reads and recounts only the buckets of the days that it has.
+    Copies of a record share their day. So the ids seen are kept in buckets by day, and a micro-batch reads
+    and recounts only the buckets of the days that it has.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
         super().__init__(spark, folder)
-        seen_schema = f"{_DAY_SCHEMA}, record_id bigint, {_MEASURE_SCHEMA}"
+        seen_schema = f"{_DAY_SCHEMA}, {_MEASURE_SCHEMA}, {ID_SET_SCHEMA}"
         self._seen = BucketedTable(spark, f"{folder}/seen", seen_schema, "fetch_date", buckets)
         self._counts = self._seen.companion(f"{folder}/counts", f"{_DAY_SCHEMA}, records bigint, {_MEASURE_SCHEMA}")
 
     def arrivals(self, landing_dir: str) -> DataFrame:
+        entries = _count(F.col("obs"))
+        valid_years = _count(F.filter("obs.year_text", is_year))
+        valid_months = F.when(month_number(attribute_text(PERIOD)).isNotNull(), valid_years).otherwise(0)
         records = self.landed(landing_dir, "sdmx_series").select(
             "dataset_id",
             utc_date("fetched_at").alias("fetch_date"),
             "record_id",
-            has_valid_key().alias("valid_key"),
-            attribute_text(PERIOD).alias("period"),
-            "obs",
-        )
-        bad_months = F.filter("obs", lambda obs: parse_month(obs["year_text"], F.col("period")).isNull())
-        bad_numbers = F.filter("obs", lambda obs: ~is_number(obs["value_text"]))
-        return records.select(
-            "dataset_id",
-            "fetch_date",
-            "record_id",
-            (~F.col("valid_key")).cast("bigint").alias("bad_keys"),
-            _count(F.col("obs")).alias("observations"),
-            _count(bad_months).alias("bad_months"),
-            _count(bad_numbers).alias("bad_numbers"),
+            (~has_valid_key()).cast("bigint").alias("bad_keys"),
+            entries.alias("observations"),
+            (entries - valid_months).alias("bad_months"),
+            (entries - _count(F.filter("obs.value_text", is_number))).alias("bad_numbers"),
         )
+        return as_id_sets(records)
 
     def update(self, batch: DataFrame) -> None:
         buckets = self._seen.touched_by(batch)
-        self._seen.merge(buckets, batch, lambda records: records.distinct())
+        self._seen.merge(buckets, batch, united)
+        totals = (F.sum(F.col(name) * set_size()).alias(name) for name in _MEASURES)
         per_day = self._seen.read(buckets).groupBy("dataset_id", "fetch_date")
-        counts = per_day.agg(F.count("*").alias("records"), *(F.sum(name).alias(name) for name in _MEASURES))
-        self._counts.replace(buckets, counts)
+        self._counts.replace(buckets, per_day.agg(F.sum(set_size()).alias("records"), *totals))
 
     def read(self) -> DataFrame:
         return self._counts.read()

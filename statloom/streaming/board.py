@@ -58,6 +58,5 @@ def _newest_first() -> WindowSpec:
 
 
 def _newest_two_months(entries: DataFrame) -> DataFrame:
-    """Spark applies a limit on a rank in every task before the shuffle, so older months are never sent."""
     months = keep_latest(entries, OBSERVATION_KEY, FETCH_ORDER)
     return months.withColumn("recency", F.row_number().over(_newest_first())).where(F.col("recency") <= 2)

@@ -1,5 +1,7 @@
 """Decoding series records whose code lists arrive separately, before or after them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from statloom.operators.codelists import (
     delivery_labels,
     key_columns,
 )
+from statloom.operators.id_sets import ID_SET_COLUMNS, ID_SET_SCHEMA, as_id_sets, as_records, united
+from statloom.session import cached
 from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
 from statloom.sources.tables import table_bytes
@@ -20,10 +24,7 @@ from statloom.streaming.runner import MergingStream
 _LABEL_SCHEMA = "delivery_id bigint, concept string, code string, list_id bigint, code_pos int, label string"
 _KEY_COLUMNS = [f"{name}_{part}" for name in PANEL_DIMENSIONS for part in ("concept", "code")]
 _RECORD_SCHEMA = ", ".join(
-    [
-        "record_id bigint, delivery_id bigint",
-        *(f"{name} string" for name in (*_KEY_COLUMNS, *PANEL_DIMENSIONS, "status")),
-    ]
+    [ID_SET_SCHEMA, "delivery_id bigint", *(f"{name} string" for name in (*_KEY_COLUMNS, *PANEL_DIMENSIONS, "status"))]
 )
 
 
@@ -43,7 +44,7 @@ class DecodeStream(MergingStream):
     """A record is 'waiting' until both its region and its type are listed, and then 'decoded'.
 
     Even then an earlier list may still arrive and take precedence, so records keep their keys and the
-    touched buckets are decoded anew.
+    touched buckets are decoded anew. Neighbouring records with the same key are stored and decoded as one row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
@@ -54,22 +55,21 @@ class DecodeStream(MergingStream):
     def arrivals(self, landing_dir: str) -> DataFrame:
         records = self.landed(landing_dir, "sdmx_series")
         entries = code_entries(self.landed(landing_dir, "code_lists"))
-        return records.select("record_id", "delivery_id", *key_columns(PANEL_DIMENSIONS)).unionByName(
-            entries.select(*DELIVERY_CODE, *LIST_ORDER, "label"), allowMissingColumns=True
-        )
+        keys = as_id_sets(records.select("record_id", "delivery_id", *key_columns(PANEL_DIMENSIONS)))
+        return keys.unionByName(entries.select(*DELIVERY_CODE, *LIST_ORDER, "label"), allowMissingColumns=True)
 
     def update(self, batch: DataFrame) -> None:
-        is_record = F.col("record_id").isNotNull()
-        buckets = self._labels.touched_by(batch)
-        self._labels.merge(buckets, batch.where(~is_record), delivery_labels)
-        labels = self._labels.read(buckets)
-        self._records.merge(buckets, batch.where(is_record), lambda records: _decoded(records, labels))
+        with cached(united(batch)) as arrived:
+            buckets = self._labels.touched_by(arrived)
+            self._labels.merge(buckets, arrived.where("list_id IS NOT NULL"), delivery_labels)
+            decode = partial(_decoded, self._labels.read(buckets))
+            self._records.merge(buckets, arrived.where("list_id IS NULL"), decode)
 
     def read(self) -> DataFrame:
-        return self._records.read().select("record_id", "delivery_id", *PANEL_DIMENSIONS, "status")
+        return as_records(self._records.read().drop(*_KEY_COLUMNS))
 
 
-def _decoded(records: DataFrame, labels: DataFrame) -> DataFrame:
-    keys = records.select("record_id", "delivery_id", *_KEY_COLUMNS).distinct()
-    status = F.when(F.col("region_known") & F.col("type_indicator_known"), "decoded").otherwise("waiting")
+def _decoded(labels: DataFrame, records: DataFrame) -> DataFrame:
+    keys = united(records.select(*ID_SET_COLUMNS, "delivery_id", *_KEY_COLUMNS))
+    status = F.expr("if(region_known AND type_indicator_known, 'decoded', 'waiting')")
     return decode_records(keys, labels, PANEL_DIMENSIONS).withColumn("status", status)

@@ -4,10 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from statloom.operators.long_groups import CHUNK_ROWS_SETTING
 from statloom.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import land, settings
+from tests.support import CLUSTER_LIKE, land, settings
 
 # These events hold whole query plans, which no test reads.
 UNLOGGED_EVENTS = [
@@ -59,15 +58,7 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def cluster_like(spark: SparkSession) -> Iterator[None]:
-    """Make small tables behave like large ones: shuffled joins, many partitions, groups cut into chunks."""
-    changed = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
-        "spark.sql.session.timeZone": "Pacific/Kiritimati",
-        CHUNK_ROWS_SETTING: "3",
-    }
-    with settings(spark, changed):
+    with settings(spark, CLUSTER_LIKE):
         yield
 
 

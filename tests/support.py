@@ -1,7 +1,8 @@
 """Landing small tables, and comparing results."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from math import isclose
@@ -11,12 +12,23 @@ from typing import NamedTuple
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from statloom.operators.long_groups import CHUNK_ROWS_SETTING
 from statloom.sources.tables import TABLE_SCHEMAS
 
+# Makes small tables behave like large ones: shuffled joins, many partitions, groups cut into chunks.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+    CHUNK_ROWS_SETTING: "3",
+}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -79,6 +91,13 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Run side by side the jobs that the fixture's selected tests `name`. A job's failure stays in its future."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted({test.callspec.params["name"] for test in tests})}
+
+
 class Task(NamedTuple):
     scanned_rows: int
     shuffled_rows: int

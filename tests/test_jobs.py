@@ -8,21 +8,34 @@ import pytest
 
 from statloom.cli import main
 from statloom.jobs import JOBS
-from tests.support import settings
+from tests.support import run_selected_jobs, settings
 
 TABLE_JOBS = sorted(set(JOBS) - {"land_raw_files", "scan_dataset_files"})
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
-def test_plan_has_no_cross_join_or_global_window_and_empty_input_gives_no_rows(spark, empty_dir, capsys, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir, request):
+    """Each job's result on empty tables, and whether it is empty."""
+
+    def run(name: str):
         result = JOBS[name](spark, empty_dir)
+        return result, result.isEmpty()
+
+    with settings(spark, NOTHING_IS_SMALL):
+        return run_selected_jobs(request, run)
+
+
+@pytest.mark.parametrize("name", TABLE_JOBS)
+def test_plan_has_no_cross_join_or_global_window_and_empty_input_gives_no_rows(spark, empty_results, capsys, name):
+    result, is_empty = empty_results[name].result()
+    with settings(spark, NOTHING_IS_SMALL):
         result.explain()
     plan = capsys.readouterr().out
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     # Only partial aggregates, one row per task, may meet in a single partition.
     assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
-    assert result.isEmpty()
+    assert is_empty
 
 
 def test_scans_read_only_the_fields_they_need(spark, sample_dir, capsys):

@@ -7,15 +7,24 @@ import pytest
 import statloom
 from statloom.jobs import JOBS
 from statloom.plain_sql import statement
-from tests.support import assert_same_rows, run_sql
+from tests.support import CLUSTER_LIKE, assert_same_rows, run_selected_jobs, run_sql, settings
 
 STATED_JOBS = sorted({path.stem for path in Path(statloom.__file__).parent.rglob("*.sql")} & set(JOBS))
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def results(spark, request):
+    """The input folder and each job's result: the sample tables as they are, the odd ones as on a cluster."""
+    input_dir = request.getfixturevalue(f"{request.param}_dir")
+    with settings(spark, CLUSTER_LIKE if request.param == "odd" else {}):
+        return input_dir, run_selected_jobs(request, lambda name: JOBS[name](spark, input_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_what_its_sql_states(spark, input_dir, name):
+def test_job_returns_what_its_sql_states(results, name):
+    input_dir, by_job = results
     expected = run_sql(input_dir, statement(name))
-    actual = JOBS[name](spark, input_dir).toArrow()
+    actual = by_job[name].result()
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert [column.id for column in actual.schema.types] == [column.id for column in expected.schema.types]
