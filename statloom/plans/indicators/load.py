@@ -7,7 +7,7 @@ whose newest input is missing or unusable gives no rows and doesn't stop the oth
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from statloom.defaults import RUN_DATE, SITE_URL
 from statloom.plans.indicators.staging import LAYOUTS, StagingArea
 from statloom.plans.indicators.transforms import TRANSFORMS
+from statloom.session import concurrently
 from statloom.sinks.panel import as_panel, publish_panel
 from statloom.sinks.parquet import write_report
 from statloom.sinks.workspace import new_folder
@@ -109,7 +110,7 @@ def load_sources(
     """Stage the catalogue's sources, or those of some layouts, and plan their transforms."""
     staging = StagingArea(spark, f"{output_dir}/staging")
     manifest = staging.stage(input_dir, site_url, only_layouts)
-    parts = [TRANSFORMS[layout](staging, run_date) for layout in only_layouts or LAYOUTS]
+    parts = concurrently(spark, *(partial(TRANSFORMS[layout], staging, run_date) for layout in only_layouts or LAYOUTS))
     problems = reduce(DataFrame.unionByName, (part.problems for part in parts))
     return IndicatorLoad(
         panel=as_panel(*(part.intervals for part in parts)),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.medians import median_of_sorted
+from statloom.functions.lists import median_of_sorted
 from statloom.operators.parsing import computed_once
 
 # No month is taken to differ from its series by more index points than this.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import month_from_index
-from statloom.operators.medians import median_of_sorted
+from statloom.functions.lists import median_of_sorted
 from statloom.operators.observations import (
     OBSERVATION_KEY,
     SERIES,

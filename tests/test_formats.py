@@ -1,4 +1,4 @@
-"""Dates, months, numbers and region labels."""
+"""Dates, months, numbers, region labels and sorted lists."""
 
 from datetime import date
 from random import Random
@@ -6,6 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from statloom.functions.dates import MONTH_NAMES, month_from_index, month_index, parse_date, parse_month, utc_date
+from statloom.functions.lists import index_in_sorted
 from statloom.functions.numbers import parse_number
 from statloom.functions.regions import is_region, normalise_name
 from tests import brute_force
@@ -49,3 +50,12 @@ def test_region_labels(spark):
     expected = {"НАША ФЕДЕРАЦИЯ": False, "ЮЖНЫЙ ОКРУГ": False, "ЮЖНЫЙ ОКРУГ ": True, "Малый округ": True, None: None}
     assert evaluate(spark, is_region, expected) == expected
     assert list(evaluate(spark, normalise_name, [" ЗЕЛЁНАЯ  Обл. (2)"]).values()) == ["зеленая область 2"]
+
+
+def test_bisection_finds_the_first_equal_entry_in_lists_of_every_length(spark):
+    generator = Random(4)
+    lists = [sorted(generator.choices(range(40), k=size)) for size in range(70)]
+    searches = [(values, wanted) for values in [*lists, None] for wanted in [None, *range(-1, 41)]]
+    rows = spark.createDataFrame(searches, "entries array<int>, wanted int")
+    for values, wanted, index in tuples(rows.select("*", index_in_sorted(F.col("entries"), F.col("wanted")))):
+        assert index == (values.index(wanted) if wanted in (values or []) else None)
