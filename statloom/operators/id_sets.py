@@ -12,10 +12,14 @@ ID_SET_COLUMNS = ["first_id", "id_bits"]
 ID_SET_SCHEMA = "first_id bigint, id_bits bigint"
 
 
+def with_id_set(records: DataFrame) -> DataFrame:
+    """Add the set that holds only the row's own `record_id`."""
+    return records.selectExpr("*", "record_id & -64 AS first_id", "shiftleft(1L, int(record_id & 63)) AS id_bits")
+
+
 def as_id_sets(records: DataFrame) -> DataFrame:
     """Replace `record_id` by the set of that one id."""
-    sets = records.selectExpr("*", "record_id & -64 AS first_id", "shiftleft(1L, int(record_id & 63)) AS id_bits")
-    return sets.drop("record_id")
+    return with_id_set(records).drop("record_id")
 
 
 def united(sets: DataFrame) -> DataFrame:
@@ -32,3 +36,9 @@ def as_records(sets: DataFrame) -> DataFrame:
     """One row per `record_id` again."""
     bits = sets.selectExpr("*", "explode(sequence(0, 63)) AS id_bit").where("getbit(id_bits, id_bit) = 1")
     return bits.selectExpr("first_id + id_bit AS record_id", "*").drop(*ID_SET_COLUMNS, "id_bit")
+
+
+def join_sets(records: DataFrame, sets: DataFrame) -> DataFrame:
+    """The records that are in one of the sets, with that set's other columns."""
+    holds_record = F.expr("first_id = (record_id & -64) AND getbit(id_bits, int(record_id & 63)) = 1")
+    return records.join(sets, holds_record).drop(*ID_SET_COLUMNS)

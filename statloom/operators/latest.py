@@ -21,6 +21,11 @@ def keep_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _keep_first(rows, keys, order)
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key, where rows with the same key are copies. Unlike `distinct`, this compares only keys."""
+    return _keep_first(rows, keys, keys[-1:])
+
+
 def with_newest_document(catalog: DataFrame, documents: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add to each source its latest page or file; the columns are null if it has none.
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from statloom.operators.parsing import computed_once
 from statloom.session import shuffle_partitions
 
 # Session setting for the least average number of rows in a chunk.
@@ -142,22 +143,40 @@ def ordered_groups(
     The `order` columns must tell the rows of a group apart. Null is the smallest value. `rows` is passed over
     more than once; if it has no columns but these, the passes share its shuffles instead of repeating its scans.
     """
-    chunk_rows = int(rows.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
     levels = (CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1).bit_length()
     draw = F.xxhash64(*keys, *order)
     # Without keys the group is a computed zero: a literal would turn the hash join into a nested loop.
     group = F.xxhash64(*keys) if keys else draw.bitwiseAND(0)
-    cuts = (
-        rows.where(draw >= 2**63 - 2**64 // chunk_rows)
-        .orderBy(draw)
-        .limit(2**levels - 1)
-        .groupBy(group.alias("_long_group"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
-    )
-    chunked = rows.join(F.broadcast(cuts), group == F.col("_long_group"), "left").withColumn("_chunk", F.lit(0))
-    # A row's chunk is the number of cuts at or before it, found by bisection.
+    drawn = rows.select(draw.alias("draw"), group.alias("_long_group"), F.struct(*order).alias("cut"))
+    cuts = F.broadcast(_cuts(drawn, most=2**levels - 1))
+    chunked = _with_chunk(rows.join(cuts, group == F.col("_long_group"), "left"), order, levels)
+    return OrderedGroups(chunked, keys, order, descending)
+
+
+def _with_chunk(rows: DataFrame, order: Sequence[str], levels: int) -> DataFrame:
+    """Replace `_cuts` by `_chunk`, the number of cuts at or before the row.
+
+    The bisection is unrolled so that it is compiled together with the join, and no row gets a copy of the cuts.
+    """
+    rows = rows.selectExpr("*", f"struct({', '.join(order)}) AS _position", "0 AS _passed")
     for step in (2**level for level in reversed(range(levels))):
-        passed = f"get(_cuts, _chunk + {step - 1}) <= struct({', '.join(order)})"
-        chunked = chunked.withColumn("_chunk", F.expr(f"if({passed}, _chunk + {step}, _chunk)"))
-    return OrderedGroups(chunked.drop("_cuts"), keys, order, descending)
+        further = f"_passed | if(get(_cuts, _passed | {step - 1}) <= _position, {step}, 0)"
+        rows = rows.withColumn("_passed", F.expr(further))
+    # As a plain column, a join key would be traced back through all levels, doubling in size at each.
+    return computed_once(rows, _chunk=F.col("_passed")).drop("_cuts", "_position", "_passed")
+
+
+def _cuts(drawn: DataFrame, most: int) -> DataFrame:
+    """The sorted `_cuts` of each long group, `most` in all.
+
+    Rows with a high enough `draw` compete for that many places, so every row has the same chance.
+    """
+    chunk_rows = int(drawn.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    return (
+        drawn.where(f"draw >= {2**63 - 2**64 // chunk_rows}")
+        .groupBy(F.pmod("draw", most))
+        .agg(F.expr("max(struct(draw, _long_group, cut)) AS winner"))
+        .groupBy("winner._long_group")
+        .agg(F.expr("sort_array(collect_list(winner.cut)) AS _cuts"))
+        .where("size(_cuts) > 1")
+    )

@@ -14,10 +14,11 @@ from statloom.functions.numbers import parse_number
 from statloom.functions.regions import is_region
 from statloom.operators.intervals import as_intervals
 from statloom.operators.joins import look_up
-from statloom.operators.latest import keep_latest
+from statloom.operators.latest import drop_copies, keep_latest
 from statloom.operators.parsing import computed_once
 
 HEADER_ROW = 2
+SHEET_ROW = ["sheet_id", "row_no"]
 LINE = ["source_id", "region"]
 CELL_KEY = [*LINE, "cell_date"]
 
@@ -43,7 +44,7 @@ def unpivot(rows: DataFrame, headers: DataFrame, sheet_key: str, open_end: date
 
 def archived_headers(sheet_rows: DataFrame) -> DataFrame:
     """The `dates` of each archived sheet that still has its header."""
-    headers = sheet_rows.where(F.col("row_no") == HEADER_ROW).select("sheet_id", "cells").distinct()
+    headers = drop_copies(sheet_rows.where(F.col("row_no") == HEADER_ROW), ["sheet_id"])
     return headers.select("sheet_id", F.transform("cells", parse_date).alias("dates"))
 
 
@@ -59,7 +60,7 @@ def region_rows(sheet_rows: DataFrame) -> DataFrame:
 
 def regional_intervals(sheet_rows: DataFrame, headers: DataFrame, open_end: date) -> DataFrame:
     """Unpivot archived rows, each copy once. `value` is null where a cell is blank, invalid or missing."""
-    cells = unpivot(region_rows(sheet_rows).distinct(), headers, "sheet_id", open_end)
+    cells = unpivot(drop_copies(region_rows(sheet_rows), SHEET_ROW), headers, "sheet_id", open_end)
     return cells.withColumn("value", parse_number(F.col("cell"))).drop("cell")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from statloom.operators.codelists import DATASET_CODE, DELIVERY_CODE, code_entries, current_codes
 from statloom.operators.id_sets import as_id_sets, set_size, united
 from statloom.operators.joins import look_up
+from statloom.operators.latest import drop_copies
 from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_spread, read_table
 
@@ -13,7 +14,7 @@ from statloom.sources.tables import read_spread, read_table
 def codelist_integrity(spark: SparkSession, input_dir: str) -> DataFrame:
     """The codes that would double, blank or orphan rows when their delivery's lists are used for decoding."""
     lists = read_table(spark, input_dir, "code_lists").select("list_id", "delivery_id", "concept", "codes")
-    variants = code_entries(lists.distinct()).groupBy(*DELIVERY_CODE, "parent_code", "label").count()
+    variants = code_entries(drop_copies(lists, ["list_id"])).groupBy(*DELIVERY_CODE, "parent_code", "label").count()
     parents = code_entries(lists).select(
         "delivery_id", "concept", F.col("code").alias("parent_code"), F.lit(True).alias("parent_listed")
     )

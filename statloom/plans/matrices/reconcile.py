@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from statloom.functions.numbers import parse_number
 from statloom.functions.regions import is_country, is_rollup
 from statloom.operators.joins import look_up
+from statloom.operators.latest import drop_copies
 from statloom.operators.long_groups import ordered_groups, previous
-from statloom.operators.matrix import archived_headers, data_rows, unpivot
+from statloom.operators.matrix import SHEET_ROW, archived_headers, data_rows, unpivot
 from statloom.operators.parsing import computed_once
 from statloom.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def matrix_rollup_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     sheet_rows = read_table(spark, input_dir, "sheet_rows")
     headers = archived_headers(sheet_rows)
-    rows = data_rows(sheet_rows).select("sheet_id", "row_no", "row_label", "cells").distinct()
+    rows = drop_copies(data_rows(sheet_rows).select(*SHEET_ROW, "row_label", "cells"), SHEET_ROW)
     label, row_no = F.col("row_label"), F.col("row_no")
 
     def amounts(some_rows: DataFrame) -> DataFrame:

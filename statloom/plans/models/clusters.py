@@ -7,7 +7,7 @@ in Spark over all profiles, with exact sums. The same input thus always gives th
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.operators.observations import SERIES, monthly_indices, series_histories
@@ -20,11 +20,12 @@ from statloom.sources.tables import read_table
 CLUSTERS = 4
 MIN_YEARS = 3
 
-SEEDING_PROFILES = 4_096
+# The start is chosen on this many hash classes of profiles, and on as many profiles from each class.
+SEEDING_CLASSES = 64
 SEEDING_TRIES = 24
 MAX_ITERATIONS = 50
-# Iteration stops once no centre moves by more index points than this in any month.
-TOLERANCE = 1e-3
+# Iteration stops once no centre's squared move exceeds this share of a profile's mean squared distance.
+TOLERANCE = 1e-4
 
 
 def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,8 +48,8 @@ def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: s
 
 def k_means(profiles: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, list[float]]]:
     """Add a `cluster` to rows with a `profile` of twelve numbers; also returns each cluster's mean."""
-    drawn = profiles.orderBy(F.xxhash64(*profiles.columns)).limit(SEEDING_PROFILES).select("profile").collect()
-    centres = _best_start(np.array([row.profile for row in drawn]), clusters) if drawn else np.zeros((1, 12))
+    sample = _seeding_sample(profiles)
+    centres = _best_start(sample, clusters)
     mean = F.array(*(F.avg(F.get("profile", month).cast("decimal(16, 14)")) for month in range(12)))
     for _ in range(MAX_ITERATIONS):
         known = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
@@ -57,12 +58,25 @@ def k_means(profiles: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, li
         clustered = scored.select(*profiles.columns, nearest.alias("cluster"))
         means = dict(clustered.groupBy("cluster").agg(mean.cast("array<double>")).collect())
         moved = np.array([means.get(cluster, centre) for cluster, centre in enumerate(centres)])
-        if np.abs(moved - centres).max() <= TOLERANCE:
+        if _has_settled(centres, moved, _scores(sample, centres)):
             break
         centres = moved
     return clustered, means
 
 
+def _seeding_sample(profiles: DataFrame) -> np.ndarray:
+    """At most 4,096 profiles chosen by hash, or a flat one if there are none."""
+    draw = F.xxhash64(*profiles.columns)
+    rank = F.row_number().over(Window.partitionBy(F.pmod(draw, SEEDING_CLASSES)).orderBy(draw))
+    drawn = profiles.select("profile", rank.alias("rank")).where(F.col("rank") <= SEEDING_CLASSES).collect()
+    return np.array(sorted(row.profile for row in drawn) or [[0.0] * 12])
+
+
+def _has_settled(centres: np.ndarray, moved: np.ndarray, scores: np.ndarray) -> bool:
+    allowed = TOLERANCE * scores.min(axis=1).mean() + np.finfo(float).eps
+    return moved.shape == centres.shape and np.square(moved - centres).sum(axis=1).max() <= allowed
+
+
 def _squared_distance(centre: Column) -> Column:
     differences = F.zip_with("profile", centre, lambda own, central: own - central)
     return F.aggregate(differences, F.lit(0.0), lambda total, difference: total + difference * difference)
@@ -88,9 +102,10 @@ def _spread_out(sample: np.ndarray, clusters: int, generator: np.random.Generato
 
 def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(MAX_ITERATIONS):
-        nearest = _scores(sample, centres).argmin(axis=1)
+        scores = _scores(sample, centres)
+        nearest = scores.argmin(axis=1)
         moved = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-        if moved.shape == centres.shape and np.abs(moved - centres).max() <= TOLERANCE:
+        if _has_settled(centres, moved, scores):
             return moved
         centres = moved
     return centres

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.dates import parse_date
 from statloom.functions.numbers import parse_number
-from statloom.operators.latest import keep_latest
+from statloom.operators.latest import drop_copies, keep_latest
 from statloom.operators.long_groups import ordered_groups, row_number
 from statloom.operators.parsing import computed_once
 from statloom.operators.points import LANDING_ORDER, POINT_KEY, current_points, valid_rows
@@ -34,7 +34,7 @@ def rate_row_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     winners = keep_latest(valid_rows(rate_rows).drop("value"), POINT_KEY, LANDING_ORDER)
     current = winners.select("row_id", F.lit("current").alias("won"))
     return (
-        rows.distinct()
+        drop_copies(rows, ["row_id"])
         .join(current, "row_id", "left")
         .select(*rows.columns, F.coalesce(fault, "won", F.lit("superseded")).alias("status"))
     )

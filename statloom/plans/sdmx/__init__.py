@@ -1,9 +1,10 @@
 """The load of SDMX statistics from replies, files and the series archive."""
 
-from statloom.plans.sdmx.archive import archive_decode, key_by_concept, observation_quarantine, positional_zip
+from statloom.plans.sdmx.archive import archive_decode, key_by_concept, observation_quarantine
 from statloom.plans.sdmx.backfill import sdmx_backfill_resume
 from statloom.plans.sdmx.files import scan_dataset_files
 from statloom.plans.sdmx.load import sdmx_panel_job
+from statloom.plans.sdmx.positions import positional_zip
 from statloom.plans.sdmx.replies import sdmx_codelists, sdmx_flatten, sdmx_message_validation
 from statloom.plans.sdmx.upsert import observation_upsert
 

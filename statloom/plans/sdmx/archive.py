@@ -1,7 +1,7 @@
 """Decoding and checking the archive of SDMX series records.
 
-The archive repeats records. Each job first narrows them to the columns it needs and then drops the
-copies with an aggregation, which every task applies to its own rows before the shuffle.
+A document sends a series' months one after another under the same key. Keys are therefore decoded once per
+set of neighbouring records, and only the result is joined back to the records' observations.
 """
 
 from collections.abc import Mapping
@@ -13,53 +13,56 @@ from pyspark.sql import functions as F
 from statloom.functions.dates import month_number, parse_month, parse_year
 from statloom.functions.numbers import parse_number
 from statloom.functions.series_keys import GOODS, PERIOD, REGION, TYPE, attribute_text, first_with_concept, key_code
-from statloom.operators.codelists import (
-    PANEL_DIMENSIONS,
-    code_entries,
-    decode_records,
-    delivery_labels,
-    key_columns,
-    pack_by_key,
-)
-from statloom.operators.id_sets import as_id_sets, set_size, united
-from statloom.operators.long_groups import ordered_groups, row_number, running_sum
+from statloom.operators.codelists import PANEL_DIMENSIONS, code_entries, decode_records, delivery_labels, key_columns
+from statloom.operators.id_sets import as_id_sets, join_sets, set_size, united
+from statloom.operators.latest import drop_copies
 from statloom.operators.observations import obs_entries
 from statloom.operators.parsing import computed_once
 from statloom.session import concurrently
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_spread, read_table
 
 # The concepts under which each part of a record may be sent.
 KEY_CONCEPTS = {"region_code": ("s_AREA", "s_TERR"), "type_code": ("s_KIND",), "goods_code": ("s_GOODS",)}
 TEXT_CONCEPTS = {"unit_text": "EI", "period_text": "PERIOD", "note_text": "NOTE"}
 
+# Why an entry is refused. The first reason that applies counts.
+REFUSALS = {
+    "no_obs": "obs_pos = 0",
+    "bad_key": "region_code IS NULL OR type_code IS NULL",
+    "unknown_region": "NOT region_known",
+    "unknown_type": "NOT type_known",
+    "bad_year": "year IS NULL",
+    "bad_month": "month IS NULL",
+    "bad_number": "value IS NULL",
+}
+
 
 def archive_decode(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The monthly panel of the whole archive, each record decoded with its own delivery's code lists.
 
-    An unknown region or type drops the record, and unknown goods only leave `goods` null. Everything is stored
-    in `decoded` with the dropped records marked, and their number is logged.
+    An unknown region or type drops the record, and unknown goods only leave `goods` null. The decoded `keys`
+    are stored with the dropped ones marked, and the number of dropped records is logged.
     """
+    records, code_lists = read_table(spark, input_dir, "sdmx_series"), read_spread(spark, input_dir, "code_lists")
     dimensions = {**PANEL_DIMENSIONS, "goods": GOODS}
-    entries = computed_once(
-        obs_entries(_keyed_records(spark, input_dir, dimensions), keep_empty=True),
-        indicator_value=parse_number(F.col("value_text")),
-        date_from=parse_month(F.col("year_text"), F.col("period")),
-    ).drop("period", "year_text", "value_text")
-    packs = pack_by_key(entries, ["obs_pos", "indicator_value", "date_from"])
-    decoded = write_report(
-        decode_records(packs, _labels(spark, input_dir), dimensions).selectExpr(
-            *dimensions, "packed", "NOT (region_known AND type_indicator_known) AS dropped"
-        ),
-        f"{output_dir or new_folder(spark, 'decoded-archive')}/decoded",
-        records_dropped_for_unknown_codes=F.expr("sum(if(dropped, size(array_distinct(packed.record_id)), 0))"),
+    dropped = F.expr("NOT (region_known AND type_indicator_known)")
+    keys = write_report(
+        _decoded_keys(records, code_lists, dimensions).withColumn("dropped", dropped),
+        f"{output_dir or new_folder(spark, 'decoded-archive')}/keys",
+        records=F.sum(set_size()),
+        dropped_for_unknown_codes=F.sum(F.when(dropped, set_size())),
     )
     return (
-        decoded.where("NOT dropped")
-        .select(*dimensions, F.inline("packed"))
-        .where("obs_pos > 0")
-        .select("record_id", "obs_pos", *dimensions, "indicator_value", "date_from")
+        obs_entries(join_sets(_contents(records), keys.where("NOT dropped")))
+        .select(
+            "record_id",
+            "obs_pos",
+            *dimensions,
+            parse_number(F.col("value_text")).alias("indicator_value"),
+            parse_month(F.col("year_text"), F.col("period")).alias("date_from"),
+        )
         .withColumn("date_to", F.last_day("date_from"))
     )
 
@@ -70,50 +73,19 @@ def observation_quarantine(spark: SparkSession, input_dir: str, output_dir: str
     One pass writes `entries/outcome=accepted` with typed values and `entries/outcome=refused` with raw
     texts. The job fails if the two don't add up to the entries of the input.
     """
+    records, code_lists = read_table(spark, input_dir, "sdmx_series"), read_spread(spark, input_dir, "code_lists")
     goods_code = F.coalesce(key_code(GOODS), F.lit("")).alias("goods_code")
-    dimensions = {"region": REGION, "type": TYPE}
-    packs = pack_by_key(_keyed_records(spark, input_dir, dimensions, "dataset_id", goods_code), ["period", "obs"])
-    records = decode_records(packs, _labels(spark, input_dir), dimensions).select("*", F.inline("packed"))
-    entries = computed_once(
-        obs_entries(records.drop("packed"), keep_empty=True),
-        year=parse_year(F.col("year_text")),
-        month=month_number(F.col("period")),
-        value=parse_number(F.col("value_text")),
-    )
-    reason = (
-        F.when(F.col("obs_pos") == 0, "no_obs")
-        .when(F.col("region_code").isNull() | F.col("type_code").isNull(), "bad_key")
-        .when(~F.col("region_known"), "unknown_region")
-        .when(~F.col("type_known"), "unknown_type")
-        .when(F.col("year").isNull(), "bad_year")
-        .when(F.col("month").isNull(), "bad_month")
-        .when(F.col("value").isNull(), "bad_number")
-    )
-    accepted = F.col("reason").isNull()
-    judged = entries.withColumn("reason", reason).select(
-        "record_id",
-        "obs_pos",
-        "delivery_id",
-        "dataset_id",
-        "region_code",
-        "type_code",
-        "goods_code",
-        F.when(accepted, F.make_date("year", "month", F.lit(1))).alias("month_start"),
-        F.when(accepted, F.col("value")).alias("value"),
-        "reason",
-        *(F.when(~accepted, F.col(raw)).alias(raw) for raw in ("period", "year_text", "value_text")),
-        F.when(accepted, "accepted").otherwise("refused").alias("outcome"),
-    )
+    keys = _decoded_keys(records, code_lists, {"region": REGION, "type": TYPE}, "dataset_id", goods_code)
+    judged = _judged(obs_entries(join_sets(_contents(records), keys), keep_empty=True))
+
     folder = f"{output_dir or new_folder(spark, 'observation-quarantine')}/entries"
     stored, expected = concurrently(
-        spark, partial(overwrite, judged, folder, ["outcome"]), partial(_entry_count, spark, input_dir)
+        spark, partial(overwrite, judged, folder, ["outcome"]), partial(_entry_count, records)
     )
-    written = stored.where(F.col("obs_pos") > 0).count()
+    written = stored.where("obs_pos > 0").count()
     if written != expected:
         raise ValueError(f"{folder} holds {written} entries, but the input has {expected}")
-    return stored.where(F.col("outcome") == "refused").select(
-        "record_id", "obs_pos", "delivery_id", "reason", "value_text"
-    )
+    return stored.where("outcome = 'refused'").select("record_id", "obs_pos", "delivery_id", "reason", "value_text")
 
 
 def key_by_concept(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -121,59 +93,47 @@ def key_by_concept(spark: SparkSession, input_dir: str) -> DataFrame:
     codes = (first_with_concept("series_key", *concepts)["code"].alias(name) for name, concepts in KEY_CONCEPTS.items())
     texts = (first_with_concept("attrs", concept)["attr_text"].alias(name) for name, concept in TEXT_CONCEPTS.items())
     records = read_table(spark, input_dir, "sdmx_series").select("record_id", "dataset_id", *codes, *texts)
-    return records.distinct().withColumn("month_no", month_number(F.col("period_text")))
-
+    return drop_copies(records, ["record_id"]).withColumn("month_no", month_number(F.col("period_text")))
 
-def positional_zip(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Pair a delivery's nth record with its nth observation, and show where that goes wrong.
 
-    This is how a loader pairs them if it numbers both lists separately. One record with no or several
-    observations shifts all later pairs, and those rows have `aligned` false.
-    """
-    records = read_table(spark, input_dir, "sdmx_series").select(
-        "delivery_id",
-        "record_id",
-        key_code(REGION).alias("region_code"),
-        attribute_text(PERIOD).alias("period_text"),
-        F.coalesce("obs", F.array()).alias("obs"),
-    )
-    numbered = ordered_groups(records.distinct(), ["delivery_id"], ["record_id"]).with_columns(
-        record_no=row_number(), entries_so_far=running_sum(F.size("obs"))
-    )
-    # Slot 0 stands for the record and the other slots for its entries, so one pass numbers both lists.
-    slot = F.col("slot")
-    items = numbered.rows().select("*", F.explode(F.sequence(F.lit(0), F.size("obs"))).alias("slot"))
-    ordinal = F.when(slot == 0, F.col("record_no")).otherwise(F.col("entries_so_far") - F.size("obs") + slot)
-    key = F.struct(F.col("record_id").alias("key_record_id"), "region_code", "period_text")
-    entry = F.struct(F.col("record_id").alias("obs_record_id"), F.get("obs", slot - 1).alias("texts"))
-    pairs = (
-        items.select(
-            "delivery_id",
-            ordinal.alias("ordinal"),
-            F.when(slot == 0, key).alias("key"),
-            F.when(slot > 0, entry).alias("entry"),
-        )
-        .groupBy("delivery_id", "ordinal")
-        .agg(F.max("key").alias("key"), F.max("entry").alias("entry"))
-    )
-    aligned = F.col("key.key_record_id") == F.col("entry.obs_record_id")
-    return pairs.where(aligned.isNotNull()).select(
-        "delivery_id", "ordinal", "key.*", "entry.obs_record_id", "entry.texts.*", aligned.alias("aligned")
-    )
+def _decoded_keys(
+    records: DataFrame, code_lists: DataFrame, dimensions: Mapping[str, int], *carried: Column | str
+) -> DataFrame:
+    """The records' keys with their labels, as sets of ids."""
+    keys = united(as_id_sets(records.select("record_id", "delivery_id", *key_columns(dimensions), *carried)))
+    return decode_records(keys, delivery_labels(code_entries(code_lists)), dimensions)
 
 
-def _keyed_records(
-    spark: SparkSession, input_dir: str, dimensions: Mapping[str, int], *carried: Column | str
-) -> DataFrame:
-    return read_table(spark, input_dir, "sdmx_series").select(
-        "record_id", "delivery_id", *key_columns(dimensions), attribute_text(PERIOD).alias("period"), "obs", *carried
-    )
+def _contents(records: DataFrame) -> DataFrame:
+    return drop_copies(records.select("record_id", attribute_text(PERIOD).alias("period"), "obs"), ["record_id"])
 
 
-def _labels(spark: SparkSession, input_dir: str) -> DataFrame:
-    return delivery_labels(code_entries(read_table(spark, input_dir, "code_lists")))
+def _judged(entries: DataFrame) -> DataFrame:
+    """Give each entry its `outcome`, and either its typed values or its `reason` and raw texts."""
+    typed = computed_once(
+        entries,
+        year=parse_year(F.col("year_text")),
+        month=month_number(F.col("period")),
+        value=parse_number(F.col("value_text")),
+    )
+    reason = F.coalesce(*(F.when(F.expr(condition), name) for name, condition in REFUSALS.items()))
+    accepted = F.col("reason").isNull()
+    return typed.withColumn("reason", reason).select(
+        "record_id",
+        "obs_pos",
+        "delivery_id",
+        "dataset_id",
+        "region_code",
+        "type_code",
+        "goods_code",
+        F.when(accepted, F.make_date("year", "month", F.lit(1))).alias("month_start"),
+        F.when(accepted, F.col("value")).alias("value"),
+        "reason",
+        *(F.when(~accepted, F.col(raw)).alias(raw) for raw in ("period", "year_text", "value_text")),
+        F.when(accepted, "accepted").otherwise("refused").alias("outcome"),
+    )
 
 
-def _entry_count(spark: SparkSession, input_dir: str) -> int:
-    sizes = read_table(spark, input_dir, "sdmx_series").select("record_id", F.array_size("obs").alias("entries"))
-    return united(as_id_sets(sizes)).agg(F.sum(F.col("entries") * set_size())).first()[0] or 0
+def _entry_count(records: DataFrame) -> int:
+    sizes = united(as_id_sets(records.select("record_id", F.array_size("obs").alias("entries"))))
+    return sizes.agg(F.sum(F.col("entries").cast("bigint") * set_size())).first()[0] or 0

@@ -1,9 +1,8 @@
-"""Dropping copies of records with sets of ids and with packs."""
+"""Dropping copies of records with sets of ids."""
 
 from pyspark.sql import functions as F
 
-from statloom.operators.codelists import pack_by_key
-from statloom.operators.id_sets import as_id_sets, as_records, set_size, united
+from statloom.operators.id_sets import as_id_sets, as_records, join_sets, set_size, united
 from tests.support import assert_same_rows
 
 IDS = [-(2**63), *range(-130, 700), 2**40, 2**63 - 1]
@@ -22,5 +21,6 @@ def test_sets_hold_each_record_once_in_few_rows(spark):
     assert rows < len(RECORDS) / 20
 
 
-def test_packs_hold_each_record_once(spark):
-    assert_same_rows(pack_by_key(with_copies(spark), []).select(F.inline("packed"), "code"), RECORDS)
+def test_every_record_finds_its_own_set(spark):
+    records = with_copies(spark)
+    assert_same_rows(join_sets(records.drop("code"), united(as_id_sets(records))), records)

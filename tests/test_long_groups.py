@@ -1,5 +1,6 @@
 """Window functions over groups that are cut into chunks."""
 
+import time
 from random import Random
 from statistics import median
 
@@ -59,6 +60,13 @@ def test_a_hot_group_is_cut_and_short_ones_are_not(spark):
     assert cut_keys == [0]
 
 
+def test_planning_stays_fast_with_the_partitions_of_a_large_cluster(spark, skewed_rows):
+    started = time.monotonic()
+    with settings(spark, {"spark.sql.shuffle.partitions": "100000"}):
+        ordered_groups(skewed_rows, ["name"], ["major", "minor"]).with_columns(place=row_number()).rows().explain()
+    assert time.monotonic() - started < 30
+
+
 def test_exact_medians(spark, cluster_like):
     generator = Random(5)
     groups = {size: [float(generator.randrange(size)) for _ in range(size)] for size in (*range(1, 12), 400, 401)}
