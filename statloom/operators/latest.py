@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from statloom.session import shuffle_partitions
+from statloom.operators.parsing import spread
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,11 +29,10 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_newest_document(catalog: DataFrame, documents: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add to each source its latest page or file; the columns are null if it has none.
 
-    Picking a document, joining it and parsing it share one shuffle. Its number of partitions is fixed, because
-    Spark would merge them by their size although documents are slow to parse.
+    Picking a document and joining it share one shuffle, and documents are never broadcast.
     """
-    sources = catalog.repartition(shuffle_partitions(catalog.sparkSession), "source_id").hint("shuffle_hash")
-    return sources.join(keep_latest(documents, ["source_id"], order), "source_id", "left")
+    newest = keep_latest(documents, ["source_id"], order)
+    return spread(catalog.join(newest.hint("merge"), "source_id", "left"), read_from=documents)
 
 
 def _keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,8 +1,15 @@
-"""Adding costly columns without paying for them twice."""
+"""Costly work on single rows: doing it only once, and on all cores."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.session import estimated_bytes, shuffle_partitions
+
+# The usual size of a Parquet row group, which is the least that a scan can give to one task.
+ROW_GROUP_BYTES = 128 << 20
+# So many bytes of compressed documents take a task some seconds to parse.
+BYTES_PER_TASK = 4 << 20
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add `columns` so that each is evaluated exactly once per row.
@@ -12,3 +19,16 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     filters on all other columns still reach the scan.
     """
     return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
+def spread(rows: DataFrame, read_from: DataFrame | None = None) -> DataFrame:
+    """Deal costly rows out evenly if they, or the table they were `read_from`, are too small to keep all cores busy.
+
+    Spark sizes tasks by compressed bytes, but documents and lists compress well and unfold into many rows.
+    With a row group or more per core they are worked on where they are, without a shuffle.
+    """
+    stored_bytes = estimated_bytes(rows if read_from is None else read_from)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if stored_bytes >= cores * ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(max(cores, min(stored_bytes // BYTES_PER_TASK, shuffle_partitions(rows.sparkSession))))

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import SITE_URL
-from statloom.files import size_in_bytes
 from statloom.operators.latest import keep_latest, with_newest_document
+from statloom.operators.parsing import spread
 from statloom.session import cached, concurrently
 from statloom.sinks.csv import CSV_OPTIONS, overwrite_csv
 from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
 from statloom.sources import html
-from statloom.sources.tables import read_table, spread
+from statloom.sources.tables import read_table
 
 TABLE_LAYOUTS = ("rate", "quote")
 LAYOUTS = (*TABLE_LAYOUTS, "matrix")
@@ -94,9 +94,8 @@ class StagingArea:
 
     def workbooks(self) -> DataFrame:
         """The staged workbooks: `source_id`, the `sheet_name` to read and the unchanged `xlsx_bytes`."""
-        folder = f"{self.folder}/workbooks"
-        staged = self.spark.read.schema(_WORKBOOK_SCHEMA).parquet(folder).where("has_bytes").drop("has_bytes")
-        return spread(staged, size_in_bytes(self.spark, folder))
+        staged = self.spark.read.schema(_WORKBOOK_SCHEMA).parquet(f"{self.folder}/workbooks")
+        return spread(staged).where("has_bytes").drop("has_bytes")
 
     def _write_tables(self, sources: DataFrame) -> None:
         rows = sources.select("source_id", "layout", F.posexplode("first_table").alias("index", "cells"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.files import size_in_bytes
+from statloom.operators.parsing import spread
 
 TABLE_SCHEMAS = {
     "source_catalog": (
@@ -38,9 +39,6 @@ TABLE_SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
-# The usual size of a Parquet row group, which is the least that a scan can give to one task.
-ROW_GROUP_BYTES = 128 << 20
-
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema, which saves the pass that would infer one."""
@@ -54,14 +52,4 @@ def table_bytes(spark: SparkSession, input_dir: str, name: str) -> int:
 
 def read_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table whose rows hold whole documents or long lists, so that every core gets some of them."""
-    return spread(read_table(spark, input_dir, name), table_bytes(spark, input_dir, name))
-
-
-def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Deal costly rows out evenly if their files are too small to keep every core busy.
-
-    Spark sizes tasks by compressed bytes, but documents and lists compress well and unfold into many rows.
-    With a row group or more per core they are worked on where they are, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if stored_bytes >= cores * ROW_GROUP_BYTES else rows.repartition(cores)
+    return spread(read_table(spark, input_dir, name))
