@@ -8,20 +8,21 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for a path, and its object for the path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly inside a folder; none if the folder doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -29,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
@@ -45,7 +46,7 @@ def list_records(spark: SparkSession, folder: str) -> list[str]:
 
 def read_record(spark: SparkSession, folder: str, name: str) -> dict:
     """Read a record written by `add_record`."""
-    file_system, location = _locate(spark, f"{folder}/{name}.json")
+    file_system, location = locate(spark, f"{folder}/{name}.json")
     with closing(file_system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
 
@@ -53,7 +54,7 @@ def read_record(spark: SparkSession, folder: str, name: str) -> dict:
 def add_record(spark: SparkSession, folder: str, name: str, record: dict) -> None:
     """Write a small JSON file that appears whole or not at all, and never replaces another."""
     draft = f"{folder}/{name}.{uuid4().hex}.draft"
-    file_system, location = _locate(spark, draft)
+    file_system, location = locate(spark, draft)
     with closing(file_system.create(location, False)) as stream:
         stream.write(json.dumps(record).encode())
     rename(spark, draft, f"{folder}/{name}.json")
@@ -61,6 +62,6 @@ def add_record(spark: SparkSession, folder: str, name: str, record: dict) -> Non
 
 def rename(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which nothing else may have."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another run")

@@ -1,23 +1,65 @@
-"""Working folders in the shared location that the cluster names in `spark.checkpoint.dir`."""
+"""Folders in the shared location that the cluster names in `spark.checkpoint.dir`.
+
+Only folders that this module has named itself, in this process, are ever removed.
+"""
 
 import atexit
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
+from functools import cache
+from itertools import count
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.files import locate
 from statloom.sinks.parquet import overwrite
 
+# Writes rows to a new table and returns the stored rows.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that no other run uses and that every executor can reach."""
+    """A path that no other run uses and that every executor can reach. What is written there stays."""
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex[:12]}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that is removed when this process ends, since a lazy result may read it until then."""
+    folder, remove = _removable_folder(spark, purpose)
+    atexit.register(remove)
+    return folder
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of `rows` with a table in the shared folder, which outlives any executor."""
-    return overwrite(rows, new_folder(rows.sparkSession, purpose))
+    """Cut the lineage of `rows` with a table in a working folder, which outlives any executor."""
+    return overwrite(rows, working_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Like `materialise`, for tables that are only read inside the block and are removed when it ends."""
+    folder, remove = _removable_folder(spark, purpose)
+    numbers = count()
+    try:
+        yield lambda rows: overwrite(rows, f"{folder}/{next(numbers)}")
+    finally:
+        remove()
+
+
+def _removable_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
+    folder = new_folder(spark, purpose)
+    file_system, location = locate(spark, folder)
+
+    def remove() -> None:
+        # A folder that is left behind, say because the JVM has gone first, must not fail a finished job.
+        with suppress(Py4JError, ConnectionError):
+            file_system.delete(location, True)
+
+    return folder, remove
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,7 +69,11 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="statloom-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return _root_of_local_runs()
+
+
+@cache
+def _root_of_local_runs() -> str:
+    folder = tempfile.mkdtemp(prefix="statloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
