@@ -6,35 +6,22 @@ cut a page at its tags, which is several times faster than a general HTML parser
 
 import re
 from collections.abc import Callable
-from html import unescape
-from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from statloom.sources.markup import FLAGS, HIDDEN, MARKUP, TAG_BODY, UNCLOSED, decode_text, parse_attributes
+
 # The widest cell that the HTML standard allows.
 MAX_COLSPAN = 1000
 
-_FLAGS = re.ASCII | re.IGNORECASE | re.DOTALL
-_TAG_BODY = r"""[^>=]*+(?:=(?:\s*+"[^"]*+"|\s*+'[^']*+')?+[^>=]*+)*+"""
-# What may follow `<` without being an element: a comment, a script, a style or a declaration.
-_HIDDEN = (
-    r"!--.*?(?:-->|\Z)"
-    rf"|script(?=[\s/>]){_TAG_BODY}>.*?(?:</script\s*>|\Z)"
-    rf"|style(?=[\s/>]){_TAG_BODY}>.*?(?:</style\s*>|\Z)"
-    r"|[!?][^>]*+>"
-)
-_UNCLOSED = r"/?[a-z!?].*"
-_MARKUP = re.compile(rf"<(?:{_HIDDEN}|(/?[a-z][^\s/>]*+)({_TAG_BODY})>|{_UNCLOSED})", _FLAGS)
 _UP_TO_ANCHOR = re.compile(
-    rf"(?:[^<]*+<(?!a[\s/>])(?:{_HIDDEN}|/?[a-z]{_TAG_BODY}>|{_UNCLOSED}|))*+[^<]*+(?:<a({_TAG_BODY})>|.*)", _FLAGS
+    rf"(?:[^<]*+<(?!a[\s/>])(?:{HIDDEN}|/?[a-z]{TAG_BODY}>|{UNCLOSED}|))*+[^<]*+(?:<a({TAG_BODY})>|.*)", FLAGS
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
-_ENTITY = re.compile(r"&(#x?[0-9a-f]+;?|[a-z0-9]+[;=]?)", _FLAGS)
-_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,17})\s*", _FLAGS)
-_WHITE_SPACE = re.compile(r"\s+", _FLAGS)
+_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,17})\s*", FLAGS)
+_WHITE_SPACE = re.compile(r"\s+", FLAGS)
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 
 _TABLES_TYPE = pa.list_(pa.list_(pa.list_(pa.string())))
@@ -62,7 +49,7 @@ def parse_tables(page: str) -> list[_Grid]:
     """The grids of one page. End tags of rows and cells may be missing."""
     found: list[list[list[_Cell]]] = []
     table = row = cell_texts = None
-    parts = _MARKUP.split(page)
+    parts = MARKUP.split(page)
     for tag, attributes, text in zip(parts[1::3], parts[2::3], parts[3::3], strict=True):
         name = tag and tag.lower()
         if name in ("td", "th") and table is not None:
@@ -81,13 +68,13 @@ def parse_tables(page: str) -> list[_Grid]:
             if name == "table":
                 found.append(table := [])
         if cell_texts is not None:
-            cell_texts.append(unescape(text) if "&" in text else text)
+            cell_texts.append(decode_text(text))
     return [_lay_out(rows) for rows in found]
 
 
 def parse_links(page: str) -> list[tuple[str, str | None, bool]]:
     """The `a` elements of one page that have an `href`."""
-    anchors = map(_attributes, filter(None, _UP_TO_ANCHOR.findall(page)))
+    anchors = map(parse_attributes, filter(None, _UP_TO_ANCHOR.findall(page)))
     found = [(anchor["href"], anchor.get("data-zoom-title")) for anchor in anchors if "href" in anchor]
     last = {title: position for position, (_, title) in enumerate(found) if title is not None}
     return [(href, title, last.get(title) == position) for position, (href, title) in enumerate(found)]
@@ -102,19 +89,8 @@ def _per_page(parse: Callable[[str], list], result_type: pa.DataType) -> Callabl
     return F.arrow_udf(parse_pages, from_arrow_type(result_type))
 
 
-def _attributes(text: str) -> dict[str, str]:
-    """Decoded values by lower-case name. The first of a repeated attribute counts."""
-    pairs = reversed(_ATTRIBUTE.findall(text))
-    return {name.lower(): _ENTITY.sub(_decode_entity, "".join(value)) for name, *value in pairs}
-
-
-def _decode_entity(match: re.Match) -> str:
-    """In an attribute only whole entities are decoded, so the query string `?a=1&copy=2` survives."""
-    return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
-
-
 def _spans(attribute_text: str) -> tuple[int, int]:
-    attributes = _attributes(attribute_text)
+    attributes = parse_attributes(attribute_text)
     across, down = (_SPAN.fullmatch(attributes.get(name, "")) for name in ("colspan", "rowspan"))
     return min(int(across[1]), MAX_COLSPAN) if across else 1, int(down[1]) if down else 1
 
