@@ -1,0 +1,48 @@
+"""Connected components by alternating large-star and small-star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum per node and
+a join, so the neighbours of a node are never gathered in one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statloom.operators.joins import look_up
+from statloom.sinks.workspace import Store
+
+
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
+    """For links between the ids in two columns: `node` and the smallest id that it reaches, its `component`.
+
+    The smallest node of a component has no row.
+    """
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
+    edges = edges.where(F.col("node") != F.col("component"))
+    while True:
+        edges = store(_small_star(_large_star(edges)))
+        if _are_stars(edges):
+            return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hang the larger neighbours of every node on its smallest neighbour."""
+    moved = look_up(edges, _lowest(edges).withColumnRenamed("node", "component"), ["component"])
+    return moved.select("node", F.coalesce("lowest", "component").alias("component"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang every node and its smaller neighbours on the smallest of them."""
+    node = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
+    moved = look_up(edges, _lowest(edges), ["node"], "inner")
+    return moved.select(node.alias("node"), F.col("lowest").alias("component")).distinct()
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("component").alias("lowest"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one component, with each component counting as its own."""
+    claims = edges.select(F.explode(F.array("node", "component")).alias("node"), "component")
+    disputed = claims.groupBy("node").agg((F.min("component") != F.max("component")).alias("disputed"))
+    return disputed.where("disputed").count() == 0
