@@ -18,13 +18,13 @@ def _utc_moment(text: str) -> datetime:
 # How to read each parameter that a job may have, and what it means.
 _OPTIONS = {
     "output_dir": (str, "where the job stores its tables and reports; by default a new working folder"),
+    "csv_dir": (str, "the folder with one folder of CSV files per source; by default `csv` in the input folder"),
     "run_date": (date.fromisoformat, "the day on which open intervals end"),
     "site_url": (str, "the site that the pages' links are relative to"),
     "cut_off": (_utc_moment, "the moment that divides earlier from later input, in UTC unless it says otherwise"),
     "forecast_from": (date.fromisoformat, "the first month to forecast; only earlier ones are trained on"),
     "block_size": (int, "about how many regions a task correlates with as many others"),
     "every": (str, "keep running, and look for new files at this interval, such as '5 minutes'"),
-    "buckets": (int, "into how many buckets a new result is divided; by default one per gigabyte landed"),
 }
 
 

@@ -20,6 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of that name."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly inside a folder; none if the folder doesn't exist."""
     file_system, location = locate(spark, folder)
@@ -34,11 +40,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def list_partitions(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the `column=value` folders directly inside a folder."""
-    return [name.partition("=")[2] for name in list_names(spark, folder) if name.startswith(f"{column}=")]
-
-
 def list_records(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the records in a folder; none if the folder doesn't exist."""
     return [name.removesuffix(".json") for name in list_names(spark, folder) if name.endswith(".json")]
@@ -63,5 +64,6 @@ def add_record(spark: SparkSession, folder: str, name: str, record: dict) -> Non
 def rename(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final name, which nothing else may have."""
     file_system, location = locate(spark, path)
+    file_system.mkdirs(location.getParent())
     if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another run")

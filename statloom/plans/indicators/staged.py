@@ -10,11 +10,11 @@ from statloom.operators.joins import look_up
 from statloom.operators.latest import keep_latest, with_newest_document
 from statloom.operators.matrix import archived_headers, regional_intervals
 from statloom.session import cached
+from statloom.sinks.merged import MergedTable
 from statloom.sinks.panel import PANEL_COLUMNS, as_panel, publish_panel
-from statloom.sinks.versioned import BucketedTable, bucket_count
 from statloom.sinks.workspace import new_folder
 from statloom.sources.csv_files import FILE_READERS, file_intervals
-from statloom.sources.tables import read_table, table_bytes
+from statloom.sources.tables import read_table
 
 STAGED_TABLES = ("source_catalog", "staged_csv", "sheet_rows")
 REFRESH_FROM = datetime(2024, 10, 1, tzinfo=UTC)
@@ -36,11 +36,14 @@ def staged_panel(catalog: DataFrame, files: DataFrame, sheet_rows: DataFrame, ru
 
 
 class RefreshedPanel:
-    """A stored panel in which a load replaces only the sources that it brings new input for."""
+    """A stored panel in which a load replaces only the sources that it brings new input for.
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+    A load also stores one row without a `load_no` for each of its sources, so that one without rows is emptied.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
         schema = ", ".join(f"{name} {data_type}" for name, data_type in PANEL_COLUMNS.items())
-        self._table = BucketedTable(spark, folder, f"{schema}, load_no int", "source_id", buckets)
+        self._table = MergedTable(spark, folder, f"{schema}, load_no int, written int", _newest_loads)
 
     def refresh(
         self,
@@ -62,14 +65,18 @@ class RefreshedPanel:
             sheet_rows.where(is_new).select("source_id", F.lit("matrix").alias("layout"))
         )
         with cached(catalog.join(arrivals.distinct(), ["source_id", "layout"], "left_semi")) as touched:
-            buckets = self._table.touched_by(touched)
-            kept = self._table.read(buckets).join(touched, "source_id", "left_anti")
             rebuilt = staged_panel(touched, new_files, sheet_rows, run_date).withColumn("load_no", F.lit(load_no))
-            self._table.replace(buckets, kept.unionByName(rebuilt))
+            marked = rebuilt.unionByName(touched.select("source_id"), allowMissingColumns=True)
+            self._table.merge(marked.withColumn("written", F.lit(self._table.version + 1)))
 
     def read(self) -> DataFrame:
         """The panel's rows, each with the `load_no` that produced it."""
-        return self._table.read()
+        return self._table.read().where(F.col("load_no").isNotNull()).drop("written")
+
+
+def _newest_loads(rows: DataFrame) -> DataFrame:
+    marks = rows.where(F.col("load_no").isNull()).groupBy("source_id").agg(F.max("written").alias("written"))
+    return look_up(rows, marks, ["source_id", "written"], "left_semi")
 
 
 def staged_panel_job(
@@ -89,8 +96,7 @@ def panel_partition_refresh(
 ) -> DataFrame:
     """Publish what landed before `cut_off` as load 1, then refresh it with the rest as load 2."""
     catalog, files, sheet_rows = (read_table(spark, input_dir, name) for name in STAGED_TABLES)
-    buckets = bucket_count(sum(table_bytes(spark, input_dir, name) for name in STAGED_TABLES))
-    panel = RefreshedPanel(spark, output_dir or new_folder(spark, "refreshed-panel"), buckets)
+    panel = RefreshedPanel(spark, output_dir or new_folder(spark, "refreshed-panel"))
     earlier = F.col("landed_at") < cut_off
     panel.refresh(catalog, files.where(earlier), sheet_rows.where(earlier), 1, run_date)
     panel.refresh(catalog, files, sheet_rows, 2, run_date, since=cut_off)

@@ -2,19 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import CUT_OFF
 from statloom.operators.intervals import with_date_to
 from statloom.operators.points import LANDING_ORDER, POINT_KEY, valid_rows
-from statloom.sinks.versioned import BucketedTable, bucket_count
+from statloom.sinks.merged import KeyedTable
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import read_table, table_bytes
+from statloom.sources.tables import read_table
 
 _SCHEMA = (
-    "source_id bigint, date_from date, date_to date, value double, landed_at timestamp, row_id bigint,"
-    " change string, merge_no int"
+    "source_id bigint, date_from date, date_to date, value double, landed_at timestamp, row_id bigint, change string"
 )
 
 
@@ -26,8 +25,7 @@ def rate_interval_merge(
     `change` is 'inserted', 'revalued', 'reclosed' (only its end moved) or 'unchanged'.
     """
     rate_rows = read_table(spark, input_dir, "rate_rows")
-    buckets = bucket_count(table_bytes(spark, input_dir, "rate_rows"))
-    table = IntervalTable(spark, output_dir or new_folder(spark, "rate-intervals"), buckets)
+    table = IntervalTable(spark, output_dir or new_folder(spark, "rate-intervals"))
     table.merge(rate_rows.where(F.col("landed_at") < cut_off))
     table.merge(rate_rows.where(F.col("landed_at") >= cut_off))
     return table.read().drop("row_id")
@@ -39,27 +37,28 @@ class IntervalTable:
     Rows keep the columns that decided their win, so the intervals don't depend on the order of arrival.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        self._table = BucketedTable(spark, folder, _SCHEMA, "source_id", buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, folder, _SCHEMA, POINT_KEY)
 
     def merge(self, rate_rows: DataFrame) -> None:
-        """Merge raw rows, closing and splitting the intervals they fall into. Invalid rows change nothing."""
-        merge_no = F.lit(self._table.version + 1)
-        self._table.merge(
-            self._table.touched_by(rate_rows),
-            valid_rows(rate_rows),
-            lambda candidates: _merged_intervals(candidates).withColumn("merge_no", merge_no),
-        )
+        """Merge raw rows, closing and splitting the intervals they fall into. Only changed intervals are written."""
+        stored = self._table.read(rate_rows.select("source_id"))
+        merged = _merged_intervals(stored.unionByName(valid_rows(rate_rows), allowMissingColumns=True))
+        self._table.merge(merged.where(~_state().eqNullSafe(F.col("before"))))
 
     def read(self) -> DataFrame:
         """The intervals, the last of each source open. `change` is what the latest merge did to each."""
-        rewritten = F.col("merge_no") == self._table.version
+        rewritten = F.col("written") == self._table.version
         change = F.when(rewritten, F.col("change")).otherwise("unchanged")
         return self._table.read().select(*POINT_KEY, "date_to", "value", "row_id", change.alias("change"))
 
 
+def _state() -> Column:
+    return F.struct("value", "date_to", *LANDING_ORDER)
+
+
 def _merged_intervals(candidates: DataFrame) -> DataFrame:
-    stored = F.when(F.col("merge_no").isNotNull(), F.struct("value", "date_to"))
+    stored = F.when(F.col("written").isNotNull(), _state())
     points = (
         candidates.groupBy(*POINT_KEY)
         .agg(F.max(F.struct(*LANDING_ORDER, "value")).alias("winner"), F.max(stored).alias("before"))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from statloom.operators.batches import batch_of, batch_starts
 from statloom.operators.observations import FETCH_ORDER, OBSERVATION_KEY, valid_entries
-from statloom.sinks.versioned import BucketedTable, bucket_count
+from statloom.sinks.merged import MergedTable
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import read_table, table_bytes
+from statloom.sources.tables import read_table
 
 _SCHEMA = (
     "dataset_id bigint, region_code string, type_code string, goods_code string, month_start date, value double,"
@@ -16,19 +16,19 @@ _SCHEMA = (
 
 
 class ObservationTable:
-    """One row per series and month, bucketed by dataset so that a delivery touches a single bucket.
+    """One row per series and month. A batch writes only its own observations.
 
     Rows keep the columns that decided their win. The table therefore doesn't depend on the order of the
     batches, and merging one twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
-        self._table = BucketedTable(spark, folder, _SCHEMA, "dataset_id", buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, _SCHEMA, _winners)
 
     def merge(self, records: DataFrame) -> None:
         """Insert the new months of series records and update the known ones. Nothing is deleted."""
         entries = valid_entries(records, "delivery_id").withColumn("first_fetched_at", F.col("fetched_at"))
-        self._table.merge(self._table.touched_by(records), entries, _winners)
+        self._table.merge(entries)
 
     def read(self) -> DataFrame:
         """The current observations, each with its delivery and when it was first and last fetched."""
@@ -41,8 +41,7 @@ def observation_upsert(spark: SparkSession, input_dir: str, output_dir: str | No
     The first batch is merged twice, as a redelivery would be, and has no effect the second time.
     """
     records = read_table(spark, input_dir, "sdmx_series")
-    buckets = bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
-    table = ObservationTable(spark, output_dir or new_folder(spark, "observations"), buckets)
+    table = ObservationTable(spark, output_dir or new_folder(spark, "observations"))
     quarters = batch_starts(records, "quarter")
     for quarter in quarters[:1] + quarters:
         table.merge(batch_of(records, quarter, "quarter"))

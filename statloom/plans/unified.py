@@ -10,7 +10,7 @@ from statloom.defaults import RUN_DATE, SITE_URL
 from statloom.plans.indicators import indicator_panel_job
 from statloom.plans.sdmx import sdmx_panel_job
 from statloom.session import concurrently
-from statloom.sinks.versioned import VersionedTable
+from statloom.sinks.publication import Publication
 from statloom.sinks.workspace import new_folder
 
 __all__ = ["unified_panel_job"]
@@ -48,14 +48,14 @@ def unified_panel_job(
     return table.read()
 
 
-def unified_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+def unified_table(spark: SparkSession, output_dir: str) -> Publication:
     """The table that `unified_panel_job` publishes in `output_dir`, for its readers."""
-    return VersionedTable(spark, f"{output_dir}/panel", UNIFIED_SCHEMA, "origin")
+    return Publication(spark, f"{output_dir}/panel", UNIFIED_SCHEMA, "origin")
 
 
-def publish_origins(table: VersionedTable, parts: dict[str, DataFrame]) -> None:
-    """Replace the origins in `parts`. Readers keep the earlier publication until this one has passed its checks."""
-    rows = table.read([])
+def publish_origins(table: Publication, parts: dict[str, DataFrame]) -> None:
+    """Publish `parts` by their origin. Readers keep the earlier publication until this one has passed its checks."""
+    rows = table.spark.createDataFrame([], table.schema).limit(0)
     for origin, part in parts.items():
         labelled = part.withColumn("origin", F.lit(origin))
         if sorted(labelled.dtypes) != sorted(rows.dtypes):
@@ -67,7 +67,7 @@ def publish_origins(table: VersionedTable, parts: dict[str, DataFrame]) -> None:
         if found != expected:
             raise ValueError(f"wrote {found} rows, but the loads gave {expected}")
 
-    table.replace(parts, rows, check_counts)
+    table.replace(rows, check_counts)
 
 
 def _rows_per_origin(rows: DataFrame) -> dict[str, int]:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.files import size_in_bytes
 from statloom.operators.parsing import spread
 
 TABLE_SCHEMAS = {
@@ -36,6 +35,7 @@ TABLE_SCHEMAS = {
         "list_id bigint, delivery_id bigint, dataset_id bigint, fetched_at timestamp, concept string,"
         " codes array<struct<code string, parent_code string, descriptions array<string>>>"
     ),
+    "raw_downloads": "download_id bigint, file_path string, modified_at timestamp, content binary",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
@@ -45,11 +45,6 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{input_dir}/{name}.parquet")
 
 
-def table_bytes(spark: SparkSession, input_dir: str, name: str) -> int:
-    """The stored size of a landed table."""
-    return size_in_bytes(spark, f"{input_dir}/{name}.parquet")
-
-
 def read_spread(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read a table whose rows hold whole documents or long lists, so that every core gets some of them."""
     return spread(read_table(spark, input_dir, name))

@@ -7,40 +7,36 @@ from statloom.functions.dates import is_year, month_number, utc_date
 from statloom.functions.numbers import is_number
 from statloom.functions.series_keys import PERIOD, attribute_text, has_valid_key
 from statloom.operators.id_sets import ID_SET_SCHEMA, as_id_sets, set_size, united
-from statloom.sinks.versioned import BucketedTable, bucket_count
+from statloom.session import cached
+from statloom.sinks.merged import KeyedTable, MergedTable
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import table_bytes
 from statloom.streaming.runner import MergingStream
 
 _MEASURES = ("bad_keys", "observations", "bad_months", "bad_numbers")
+_DAY = ["dataset_id", "fetch_date"]
 _DAY_SCHEMA = "dataset_id bigint, fetch_date date"
 _MEASURE_SCHEMA = ", ".join(f"{name} bigint" for name in _MEASURES)
 
 
 def stream_arrival_windows(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    buckets: int | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the series records into counts of records, observations and faults per dataset and UTC day."""
-    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
-    return ArrivalCountStream(spark, output_dir or new_folder(spark, "arrivals"), buckets).run(input_dir, every)
+    return ArrivalCountStream(spark, output_dir or new_folder(spark, "arrivals")).run(input_dir, every)
 
 
 class ArrivalCountStream(MergingStream):
     """Counts each record once, however late its copies arrive.
 
-    Copies of a record share their day. So the ids seen are kept in buckets by day, and a micro-batch reads
-    and recounts only the buckets of the days that it has.
+    Copies of a record share their day. So the ids seen are kept, and a micro-batch recounts only the datasets
+    and days that it has.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         seen_schema = f"{_DAY_SCHEMA}, {_MEASURE_SCHEMA}, {ID_SET_SCHEMA}"
-        self._seen = BucketedTable(spark, f"{folder}/seen", seen_schema, "fetch_date", buckets)
-        self._counts = self._seen.companion(f"{folder}/counts", f"{_DAY_SCHEMA}, records bigint, {_MEASURE_SCHEMA}")
+        self._seen = MergedTable(spark, f"{folder}/seen", seen_schema, united)
+        self._counts = KeyedTable(spark, f"{folder}/counts", f"{_DAY_SCHEMA}, records bigint, {_MEASURE_SCHEMA}", _DAY)
 
     def arrivals(self, landing_dir: str) -> DataFrame:
         entries = _count(F.col("obs"))
@@ -58,14 +54,14 @@ class ArrivalCountStream(MergingStream):
         return as_id_sets(records)
 
     def update(self, batch: DataFrame) -> None:
-        buckets = self._seen.touched_by(batch)
-        self._seen.merge(buckets, batch, united)
-        totals = (F.sum(F.col(name) * set_size()).alias(name) for name in _MEASURES)
-        per_day = self._seen.read(buckets).groupBy("dataset_id", "fetch_date")
-        self._counts.replace(buckets, per_day.agg(F.sum(set_size()).alias("records"), *totals))
+        with cached(united(batch)) as arrived:
+            self._seen.merge(arrived)
+            days = arrived.select(*_DAY)
+            totals = (F.sum(F.col(name) * set_size()).alias(name) for name in _MEASURES)
+            self._counts.merge(self._seen.read(days).groupBy(*_DAY).agg(F.sum(set_size()).alias("records"), *totals))
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().drop("written")
 
 
 def _count(entries: Column) -> Column:

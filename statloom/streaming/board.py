@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from statloom.operators.latest import keep_latest
 from statloom.operators.observations import FETCH_ORDER, OBSERVATION_KEY, SERIES, valid_entries
-from statloom.sinks.versioned import BucketedTable, bucket_count
+from statloom.sinks.merged import MergedTable
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import table_bytes
 from statloom.streaming.runner import MergingStream
 
 _SCHEMA = (
@@ -17,29 +16,24 @@ _SCHEMA = (
 
 
 def stream_latest_observation(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    buckets: int | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the series records onto a board of each series' newest month and the one before it."""
-    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
-    return LatestObservationStream(spark, output_dir or new_folder(spark, "board"), buckets).run(input_dir, every)
+    return LatestObservationStream(spark, output_dir or new_folder(spark, "board")).run(input_dir, every)
 
 
 class LatestObservationStream(MergingStream):
     """Stores only two months per series: one that has dropped off the board can never get back on it."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._months = BucketedTable(spark, f"{folder}/board", _SCHEMA, "dataset_id", buckets)
+        self._months = MergedTable(spark, f"{folder}/board", _SCHEMA, _newest_two_months)
 
     def arrivals(self, landing_dir: str) -> DataFrame:
         return valid_entries(self.landed(landing_dir, "sdmx_series"))
 
     def update(self, batch: DataFrame) -> None:
-        self._months.merge(self._months.touched_by(batch), batch, _newest_two_months)
+        self._months.merge(batch)
 
     def read(self) -> DataFrame:
         board = self._months.read().select(

@@ -1,7 +1,5 @@
 """Decoding series records whose code lists arrive separately, before or after them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +14,8 @@ from statloom.operators.codelists import (
 )
 from statloom.operators.id_sets import ID_SET_COLUMNS, ID_SET_SCHEMA, as_id_sets, as_records, united
 from statloom.session import cached
-from statloom.sinks.versioned import BucketedTable, bucket_count
+from statloom.sinks.merged import KeyedTable, MergedTable
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import table_bytes
 from statloom.streaming.runner import MergingStream
 
 _LABEL_SCHEMA = "delivery_id bigint, concept string, code string, list_id bigint, code_pos int, label string"
@@ -29,28 +26,24 @@ _RECORD_SCHEMA = ", ".join(
 
 
 def stream_decode_join(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    buckets: int | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow series records and code lists side by side, and give each record its labels or let it wait."""
-    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "sdmx_series"))
-    return DecodeStream(spark, output_dir or new_folder(spark, "decoding"), buckets).run(input_dir, every)
+    return DecodeStream(spark, output_dir or new_folder(spark, "decoding")).run(input_dir, every)
 
 
 class DecodeStream(MergingStream):
     """A record is 'waiting' until both its region and its type are listed, and then 'decoded'.
 
     Even then an earlier list may still arrive and take precedence, so records keep their keys and the
-    touched buckets are decoded anew. Neighbouring records with the same key are stored and decoded as one row.
+    touched deliveries are decoded anew. Neighbouring records with the same key are stored as one row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._labels = BucketedTable(spark, f"{folder}/labels", _LABEL_SCHEMA, "delivery_id", buckets)
-        self._records = self._labels.companion(f"{folder}/records", _RECORD_SCHEMA)
+        self._labels = MergedTable(spark, f"{folder}/labels", _LABEL_SCHEMA, delivery_labels)
+        keys = ["first_id", "delivery_id", *_KEY_COLUMNS]
+        self._records = KeyedTable(spark, f"{folder}/records", _RECORD_SCHEMA, keys)
 
     def arrivals(self, landing_dir: str) -> DataFrame:
         records = self.landed(landing_dir, "sdmx_series")
@@ -60,13 +53,13 @@ class DecodeStream(MergingStream):
 
     def update(self, batch: DataFrame) -> None:
         with cached(united(batch)) as arrived:
-            buckets = self._labels.touched_by(arrived)
-            self._labels.merge(buckets, arrived.where("list_id IS NOT NULL"), delivery_labels)
-            decode = partial(_decoded, self._labels.read(buckets))
-            self._records.merge(buckets, arrived.where("list_id IS NULL"), decode)
+            self._labels.merge(arrived.where("list_id IS NOT NULL"))
+            deliveries = arrived.select("delivery_id")
+            records = arrived.where("list_id IS NULL").unionByName(self._records.read(deliveries), True)
+            self._records.merge_changes(_decoded(self._labels.read(deliveries), records), deliveries)
 
     def read(self) -> DataFrame:
-        return as_records(self._records.read().drop(*_KEY_COLUMNS))
+        return as_records(self._records.read().drop(*_KEY_COLUMNS, "written"))
 
 
 def _decoded(labels: DataFrame, records: DataFrame) -> DataFrame:

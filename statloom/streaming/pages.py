@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from statloom.functions.text import content_digest
 from statloom.operators.long_groups import ordered_groups, previous, running_sum
-from statloom.sinks.versioned import BucketedTable, bucket_count
+from statloom.session import cached
+from statloom.sinks.merged import KeyedTable, MergedTable
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import table_bytes
 from statloom.streaming.runner import MergingStream
 
 _FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -16,40 +16,36 @@ _VERSION_SCHEMA = "source_id bigint, version_no int, fetch_id bigint, fetched_at
 
 
 def stream_page_changes(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    every: str | None = None,
-    buckets: int | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Follow the fetched pages, and list the fetches whose content differs from the one before."""
-    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "fetched_pages"))
-    return PageChangeStream(spark, output_dir or new_folder(spark, "page-changes"), buckets).run(input_dir, every)
+    return PageChangeStream(spark, output_dir or new_folder(spark, "page-changes")).run(input_dir, every)
 
 
 class PageChangeStream(MergingStream):
     """Lists each source's versions of its page, with the first fetch of each and the number of fetches.
 
     A page that arrives late may split a version, so a digest of every fetch is kept and the versions of
-    the touched buckets are worked out anew. Null and empty pages are ignored.
+    the touched sources are worked out anew. Null and empty pages are ignored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._fetches = BucketedTable(spark, f"{folder}/fetches", _FETCH_SCHEMA, "source_id", buckets)
-        self._versions = self._fetches.companion(f"{folder}/versions", _VERSION_SCHEMA)
+        self._fetches = MergedTable(spark, f"{folder}/fetches", _FETCH_SCHEMA, lambda fetches: fetches.distinct())
+        self._versions = KeyedTable(spark, f"{folder}/versions", _VERSION_SCHEMA, ["source_id", "version_no"])
 
     def arrivals(self, landing_dir: str) -> DataFrame:
         pages = self.landed(landing_dir, "fetched_pages").where(F.col("html") != "")
         return pages.select("source_id", *_FETCH_ORDER, content_digest(F.col("html")).alias("digest"))
 
     def update(self, batch: DataFrame) -> None:
-        buckets = self._fetches.touched_by(batch)
-        self._fetches.merge(buckets, batch, lambda fetches: fetches.distinct())
-        self._versions.replace(buckets, _page_versions(self._fetches.read(buckets)))
+        with cached(batch) as fetches:
+            self._fetches.merge(fetches)
+            sources = fetches.select("source_id")
+            self._versions.merge_changes(_page_versions(self._fetches.read(sources)), sources)
 
     def read(self) -> DataFrame:
-        return self._versions.read()
+        return self._versions.read().drop("written")
 
 
 def _page_versions(fetches: DataFrame) -> DataFrame:

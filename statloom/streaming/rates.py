@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.defaults import RUN_DATE
 from statloom.plans.rates.interval_table import IntervalTable
-from statloom.sinks.versioned import bucket_count
 from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import table_bytes
 from statloom.streaming.runner import MergingStream
 
 
@@ -18,21 +16,19 @@ def stream_rate_intervals(
     input_dir: str,
     output_dir: str | None = None,
     every: str | None = None,
-    buckets: int | None = None,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Follow the rate rows into a table of validity intervals, and return it closed at `run_date`."""
-    buckets = buckets or bucket_count(table_bytes(spark, input_dir, "rate_rows"))
-    stream = RateIntervalStream(spark, output_dir or new_folder(spark, "rate-stream"), buckets)
+    stream = RateIntervalStream(spark, output_dir or new_folder(spark, "rate-stream"))
     return stream.run(input_dir, every).withColumn("date_to", F.coalesce("date_to", F.lit(run_date)))
 
 
 class RateIntervalStream(MergingStream):
     """Merges new, late, repeated and corrected rows into an interval table. The last intervals stay open."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._intervals = IntervalTable(spark, f"{folder}/intervals", buckets)
+        self._intervals = IntervalTable(spark, f"{folder}/intervals")
 
     def arrivals(self, landing_dir: str) -> DataFrame:
         return self.landed(landing_dir, "rate_rows").drop("units_text")

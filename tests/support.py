@@ -1,6 +1,7 @@
 """Landing small tables, and comparing results."""
 
 import json
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -47,6 +48,16 @@ def land(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def save(folder: Path, files: dict[str, str | bytes]) -> str:
+    """Write the files, each one fetched a minute after the one before."""
+    for minute, (name, content) in enumerate(files.items()):
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+        os.utime(path, (minute * 60, minute * 60))
+    return str(folder)
+
+
 def landed(input_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{input_dir}/{name}.parquet").to_pylist()
 
@@ -101,6 +112,8 @@ def run_selected_jobs(request: pytest.FixtureRequest, run: Callable[[str], objec
 class Task(NamedTuple):
     scanned_rows: int
     shuffled_rows: int
+    written_rows: int
+    shuffled_bytes: int
 
 
 @contextmanager
@@ -116,8 +129,14 @@ def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
         events.waitUntilEmpty()
         for event in (json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')):
             if metrics := event.get("Task Metrics"):
-                shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
-                tasks.append(Task(metrics["Input Metrics"]["Records Read"], shuffled))
+                tasks.append(
+                    Task(
+                        metrics["Input Metrics"]["Records Read"],
+                        metrics["Shuffle Read Metrics"]["Total Records Read"],
+                        metrics["Output Metrics"]["Records Written"],
+                        metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"],
+                    )
+                )
 
 
 def _equal(left, right, tolerance: float) -> bool:

@@ -1,5 +1,6 @@
 """Tables that are published or updated in steps, and the folders that jobs work in."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,11 +11,13 @@ from statloom.plain_sql import statement
 from statloom.plans.rates.interval_table import IntervalTable
 from statloom.plans.sdmx.upsert import ObservationTable
 from statloom.plans.unified import publish_origins, unified_panel_job, unified_table
-from statloom.sinks.versioned import BucketedTable, VersionedTable
-from statloom.sinks.workspace import new_folder
+from statloom.sinks import publication
+from statloom.sinks.merged import SEGMENTS_PER_COMPACTION, KeyedTable
+from statloom.sinks.publication import Publication
+from statloom.sinks.workspace import new_folder, scratch
 from statloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import as_table, assert_same_rows, run_sql, utc
+from tests.support import as_table, assert_same_rows, recorded_tasks, run_sql, utc
 
 
 def test_unified_panel_holds_both_loads(spark, input_dir, tmp_path):
@@ -23,12 +26,13 @@ def test_unified_panel_holds_both_loads(spark, input_dir, tmp_path):
         ("sdmx", key, kind, region, *rest, True) for key, region, kind, *rest in brute_force.sdmx_panel(input_dir)
     ]
     assert_same_rows(unified_panel_job(spark, input_dir, str(tmp_path)), indicators + statistics)
-    assert_same_rows(unified_table(spark, str(tmp_path)).read(["sdmx"]), statistics)
+    assert_same_rows(unified_table(spark, str(tmp_path)).read().where("origin = 'sdmx'"), statistics)
 
 
-def test_a_failed_publication_leaves_the_earlier_one_whole(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), "origin string, id bigint", "origin")
-    publish_origins(table, {"a": spark.range(2), "b": spark.range(1)})
+def test_a_plain_read_gives_one_whole_publication_after_good_and_failed_runs(spark, tmp_path):
+    table = Publication(spark, str(tmp_path / "panel"), "origin string, id bigint", "origin")
+    for _ in range(2):
+        publish_origins(table, {"a": spark.range(2), "b": spark.range(1)})
 
     def refuse(written):
         raise ValueError(f"{written.count()} rows are too many")
@@ -36,20 +40,46 @@ def test_a_failed_publication_leaves_the_earlier_one_whole(spark, tmp_path):
     with pytest.raises(ValueError, match="columns"):
         publish_origins(table, {"a": spark.range(3).select(F.col("id").cast("string"))})
     with pytest.raises(ValueError, match="3 rows are too many"):
-        table.replace(["a"], spark.range(3).withColumn("origin", F.lit("a")), refuse)
+        table.replace(spark.range(3).withColumn("origin", F.lit("a")), refuse)
     with pytest.raises(Exception, match="midway"):
         publish_origins(table, {"a": spark.range(99).selectExpr("if(id < 98, id, raise_error('midway')) AS id")})
-    assert_same_rows(table.read(), [("a", 0), ("a", 1), ("b", 0)])
+    assert_same_rows(spark.read.parquet(table.folder), [(0, "a"), (1, "a"), (0, "b")])
 
     publish_origins(table, {"a": spark.range(5, 6), "b": spark.range(0)})
-    assert_same_rows(table.read(), [("a", 5)])
+    assert_same_rows(spark.read.parquet(table.folder), [(5, "a")])
 
 
-def test_a_table_keeps_the_buckets_it_was_created_with(spark, tmp_path):
-    for buckets, rows in ((8, spark.range(30)), (3, spark.range(28, 32))):
-        table = BucketedTable(spark, str(tmp_path), "id bigint", "id", buckets)
-        table.merge(table.touched_by(rows), rows, lambda stacked: stacked.distinct())
-    assert_same_rows(table.read(), spark.range(32))
+def test_a_run_that_stops_between_its_renames_loses_nothing(spark, tmp_path, monkeypatch):
+    table = Publication(spark, str(tmp_path / "panel"), "origin string, id bigint", "origin")
+    publish_origins(table, {"a": spark.range(1)})
+    rename = publication.rename
+
+    def rename_once(*arguments):
+        rename(*arguments)
+        raise ConnectionError("lost the cluster")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(publication, "rename", rename_once)
+        publish_origins(table, {"b": spark.range(1)})
+    assert_same_rows(table.read(), [("a", 0)])
+    publish_origins(table, {"b": spark.range(1)})
+    assert_same_rows(table.read(), [("b", 0)])
+
+
+def test_a_table_that_starts_small_and_grows_writes_what_its_batches_bring(spark, tmp_path):
+    def merge(first: int, end: int, value: int) -> None:
+        table.merge(spark.range(first, end, numPartitions=1).withColumn("value", F.lit(value)))
+
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"])
+    merge(0, 1, -1)
+    merge(0, 50_000, 0)
+    with recorded_tasks(spark) as tasks:
+        for value in range(1, 2 * SEGMENTS_PER_COMPACTION):
+            merge(value, value + 10, value)
+    assert sum(task.written_rows for task in tasks) < 300
+    assert len(table.paths()) <= SEGMENTS_PER_COMPACTION
+    assert table.read().count() == 50_000
+    assert_same_rows(table.read().where("value != 0").drop("written"), [(key, min(key, 15)) for key in range(1, 25)])
 
 
 def test_a_record_is_never_replaced(spark, tmp_path):
@@ -71,9 +101,11 @@ def test_a_merge_splits_and_corrects_intervals_and_leaves_other_sources_alone(sp
         table = as_table("rate_rows", [(0, key, utc(landed_at), day, None, text) for key, day, text in points])
         return spark.createDataFrame(table)
 
-    table = IntervalTable(spark, str(tmp_path), buckets=64)
+    table = IntervalTable(spark, str(tmp_path))
     table.merge(rows("2024-01-01", (1, "01.01.2020", "1"), (1, "09.01.2020", "2"), (2, "01.01.2020", "3")))
-    table.merge(rows("2024-02-01", (1, "05.01.2020", "4"), (1, "09.01.2020", "5"), (1, "01.01.2020", "bad")))
+    with recorded_tasks(spark) as tasks:
+        table.merge(rows("2024-02-01", (1, "05.01.2020", "4"), (1, "09.01.2020", "5"), (1, "01.01.2020", "bad")))
+    assert sum(task.written_rows for task in tasks) == 3
     assert_same_rows(
         table.read().select("source_id", F.day("date_from"), F.day("date_to"), "value", "change"),
         [
@@ -90,6 +122,14 @@ def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "x") != new_folder(spark, "x")
 
 
+def test_scratch_tables_go_when_their_block_ends_and_nothing_else_does(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch(spark, "x") as store:
+        assert store(spark.range(3)).count() == 3
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

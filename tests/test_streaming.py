@@ -65,7 +65,7 @@ def test_late_rows_and_a_repeated_batch_change_nothing(spark, odd_dir, tmp_path,
             with pytest.raises(Exception, match="lost the cluster"):
                 FailingAfterUpdate(spark, result_dir).run(str(landing_dir))
         else:
-            result = stream_type(spark, result_dir, buckets=5).run(str(landing_dir))
+            result = stream_type(spark, result_dir).run(str(landing_dir))
     assert_same_rows(result, run_sql(odd_dir, sql))
 
 
