@@ -1,13 +1,16 @@
 """Groups of price index series with a similar yearly pattern, found with k-means.
 
-K-means depends on where it starts, and MLlib's start depends on how the rows are partitioned. Here the
-start is the best of several tries on a fixed-size sample chosen by hash, and Lloyd's iterations then run
-in Spark over all profiles, with exact sums. The same input thus always gives the same grouping.
+K-means depends on where it starts, and MLlib's start depends on how the rows are partitioned. Here several
+tries run side by side, each seeded by k-means++ with hashes in place of random numbers, and all sums are exact.
+Every step covers all profiles, only centres reach the caller, and the same input always gives the same grouping.
 """
 
-import numpy as np
+import json
+from decimal import Decimal
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.observations import SERIES, monthly_indices, series_histories
@@ -20,12 +23,23 @@ from statloom.sources.tables import read_table
 CLUSTERS = 4
 MIN_YEARS = 3
 
-# The start is chosen on this many hash classes of profiles, and on as many profiles from each class.
-SEEDING_CLASSES = 64
-SEEDING_TRIES = 24
-MAX_ITERATIONS = 50
-# Iteration stops once no centre's squared move exceeds this share of a profile's mean squared distance.
-TOLERANCE = 1e-4
+TRIES = 12
+# All tries go on while a step lowers their sum of squares by the first share, and then the best by the second.
+ROUGH_GAIN = Decimal("0.01")
+FINE_GAIN = Decimal("0.001")
+
+_Centres = list[list[float]]
+
+
+class _Fit(NamedTuple):
+    """Some centres, the sum of squared distances to the nearest, and the mean profile of each that is used."""
+
+    centres: _Centres
+    squares: Decimal
+    means: dict[int, list[float]]
+
+    def moved(self) -> _Centres:
+        return [self.means.get(cluster, centre) for cluster, centre in enumerate(self.centres)]
 
 
 def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,64 +62,65 @@ def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: s
 
 def k_means(profiles: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, list[float]]]:
     """Add a `cluster` to rows with a `profile` of twelve numbers; also returns each cluster's mean."""
-    sample = _seeding_sample(profiles)
-    centres = _best_start(sample, clusters)
-    mean = F.array(*(F.avg(F.get("profile", month).cast("decimal(16, 14)")) for month in range(12)))
-    for _ in range(MAX_ITERATIONS):
-        known = F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
-        scored = computed_once(profiles, scores=F.transform(known, _squared_distance))
-        nearest = F.array_position("scores", F.array_min("scores")).cast("int") - 1
-        clustered = scored.select(*profiles.columns, nearest.alias("cluster"))
-        means = dict(clustered.groupBy("cluster").agg(mean.cast("array<double>")).collect())
-        moved = np.array([means.get(cluster, centre) for cluster, centre in enumerate(centres)])
-        if _has_settled(centres, moved, _scores(sample, centres)):
-            break
-        centres = moved
-    return clustered, means
+    starts = _spread_out(profiles, clusters)
+    if not starts[0]:
+        return profiles.withColumn("cluster", F.lit(0)), {}
+    fits = _settled(profiles, _fits(profiles, starts), ROUGH_GAIN)
+    (best,) = _settled(profiles, [min(fits, key=lambda fit: fit.squares)], FINE_GAIN)
+    return _assigned(profiles, [best.centres]).select(*profiles.columns, "cluster"), best.means
 
 
-def _seeding_sample(profiles: DataFrame) -> np.ndarray:
-    """At most 4,096 profiles chosen by hash, or a flat one if there are none."""
-    draw = F.xxhash64(*profiles.columns)
-    rank = F.row_number().over(Window.partitionBy(F.pmod(draw, SEEDING_CLASSES)).orderBy(draw))
-    drawn = profiles.select("profile", rank.alias("rank")).where(F.col("rank") <= SEEDING_CLASSES).collect()
-    return np.array(sorted(row.profile for row in drawn) or [[0.0] * 12])
+def _spread_out(profiles: DataFrame, clusters: int) -> list[_Centres]:
+    """Draw each try's next centre in proportion to the squared distance from its earlier ones, while any is left.
 
-
-def _has_settled(centres: np.ndarray, moved: np.ndarray, scores: np.ndarray) -> bool:
-    allowed = TOLERANCE * scores.min(axis=1).mean() + np.finfo(float).eps
-    return moved.shape == centres.shape and np.square(moved - centres).sum(axis=1).max() <= allowed
+    Of exponential variates with those rates, the smallest is such a draw.
+    """
+    tries: list[_Centres] = [[] for _ in range(TRIES)]
+    for number in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*profiles.columns, "try_no", F.lit(number)), 11) + 1) / 2.0**53
+        rate = F.coalesce("square", F.lit(1.0))
+        draw = F.struct(-F.log(uniform) / rate, "profile")
+        drawn = _assigned(profiles, tries).where(rate > 0).groupBy("try_no").agg(F.min(draw)["profile"])
+        for try_no, profile in drawn.collect():
+            tries[try_no].append(profile)
+    return tries
+
+
+def _settled(profiles: DataFrame, fits: list[_Fit], least_gain: Decimal) -> list[_Fit]:
+    """Lloyd's iterations. They end because every further one needs the sum of squares to have shrunk by a share."""
+    settled: list[_Fit] = []
+    while fits:
+        steps = list(zip(fits, _fits(profiles, [fit.moved() for fit in fits]), strict=True))
+        fits = []
+        for before, after in steps:
+            (fits if after.squares < (1 - least_gain) * before.squares else settled).append(after)
+    return settled
+
+
+def _fits(profiles: DataFrame, tries: list[_Centres]) -> list[_Fit]:
+    mean = F.array(*(F.avg(F.get("profile", month).cast("decimal(16, 14)")) for month in range(12)))
+    groups = (
+        _assigned(profiles, tries)
+        .groupBy("try_no", "cluster")
+        .agg(mean.cast("array<double>").alias("mean"), F.sum(F.col("square").cast("decimal(18, 14)")).alias("squares"))
+        .collect()
+    )
+    by_try = [[group for group in groups if group.try_no == try_no] for try_no in range(len(tries))]
+    return [
+        _Fit(centres, sum(group.squares for group in own), {group.cluster: group.mean for group in own})
+        for centres, own in zip(tries, by_try, strict=True)
+    ]
+
+
+def _assigned(profiles: DataFrame, tries: list[_Centres]) -> DataFrame:
+    """Each profile once per `try_no`, with its nearest centre as `cluster` and the squared distance as `square`."""
+    known = F.from_json(F.lit(json.dumps(tries)), "array<array<array<double>>>")
+    paired = profiles.select("*", F.posexplode(known).alias("try_no", "centres"))
+    scored = computed_once(paired, squares=F.transform("centres", _squared_distance))
+    square = F.array_min("squares")
+    return scored.withColumns({"square": square, "cluster": F.array_position("squares", square).cast("int") - 1})
 
 
 def _squared_distance(centre: Column) -> Column:
     differences = F.zip_with("profile", centre, lambda own, central: own - central)
     return F.aggregate(differences, F.lit(0.0), lambda total, difference: total + difference * difference)
-
-
-def _best_start(sample: np.ndarray, clusters: int) -> np.ndarray:
-    generator = np.random.default_rng(0)
-    tries = [_settle(sample, _spread_out(sample, clusters, generator)) for _ in range(SEEDING_TRIES)]
-    return min(tries, key=lambda centres: _scores(sample, centres).min(axis=1).sum())
-
-
-def _scores(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.square(sample[:, None] - centres).sum(axis=2)
-
-
-def _spread_out(sample: np.ndarray, clusters: int, generator: np.random.Generator) -> np.ndarray:
-    """K-means++ seeding; gives fewer centres if there are fewer distinct profiles."""
-    centres = sample[[generator.integers(len(sample))]]
-    while len(centres) < clusters and (weights := _scores(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, generator.choice(sample, p=weights / weights.sum())])
-    return centres
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        scores = _scores(sample, centres)
-        nearest = scores.argmin(axis=1)
-        moved = np.array([sample[nearest == cluster].mean(axis=0) for cluster in np.unique(nearest)])
-        if _has_settled(centres, moved, scores):
-            return moved
-        centres = moved
-    return centres

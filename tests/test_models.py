@@ -13,6 +13,7 @@ import pytest
 from statloom.functions.dates import MONTH_NAMES
 from statloom.plain_sql import statement
 from statloom.plans import matrices, models, series
+from statloom.plans.models.clusters import k_means
 from tests.support import assert_same_rows, land, run_sql, tuples, utc
 
 FIRST_YEAR = 2020
@@ -192,6 +193,25 @@ def test_clusters_recover_the_seasons_under_any_partitioning(spark, tmp_path, re
     assert sorted(tuples(models.seasonal_profile_clusters(spark, input_dir))) == first
 
 
+@pytest.mark.parametrize("noise", [0, 0.002])
+def test_a_few_distinct_profiles_among_very_many_flat_ones_get_their_own_clusters(spark, noise):
+    level = f"if(id < 6, array(-5, 3, 5)[int(id % 3)], {noise} * (id % 5))"
+    profiles = spark.range(200_000).selectExpr("id", f"array_repeat(double({level}), 12) AS profile")
+    _, centres = k_means(profiles, 4)
+    assert sorted(centre[0] for centre in centres.values()) == pytest.approx([-5, 2 * noise, 3, 5], abs=1e-4)
+
+
+def test_clusters_come_close_to_the_best_of_all_groupings(spark):
+    points = np.random.default_rng(1).uniform(-5, 5, (8, 12))
+
+    def squares(clusters: np.ndarray) -> float:
+        return sum(points[clusters == one].var(axis=0).sum() * np.sum(clusters == one) for one in set(clusters))
+
+    clustered, _ = k_means(spark.createDataFrame(enumerate(points.tolist()), "id int, profile array<double>"), 4)
+    found = np.array([row.cluster for row in sorted(clustered.collect())])
+    assert 0.8 * squares(found) <= min(squares(np.array([0, *others])) for others in np.ndindex(*[4] * 7))
+
+
 def test_splicing_undoes_changes_of_base_and_nothing_else(spark, tmp_path):
     truth = 500 * np.exp(np.cumsum(np.random.default_rng(2).normal(0.01, 0.004, 60)))
     months = np.arange(60)
