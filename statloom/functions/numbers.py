@@ -15,12 +15,17 @@ def is_number(text: Column) -> Column:
     return text.rlike(_NUMBER).eqNullSafe(True)
 
 
-def parse_number(text: Column, data_type: str = "double") -> Column:
+def parse_number(text: Column) -> Column:
     """Read `1 234,5` as 1234.5. Anything else that a cast would accept (`NaN`, `1e3`, `5.`) is null."""
+    return plain_number(text).try_cast("double")
+
+
+def plain_number(text: Column) -> Column:
+    """A valid number's text with a decimal point and without blanks; null for any other."""
     plain = F.replace(text, F.lit(","), F.lit("."))
     for blank in GROUPING_BLANKS:
         plain = F.replace(plain, F.lit(blank))
-    return F.when(text.rlike(_NUMBER), plain.try_cast(data_type))
+    return F.when(text.rlike(_NUMBER), plain)
 
 
 def per_unit(value: Column, units: Column) -> Column:

@@ -1,22 +1,21 @@
 """Checking the roll-up rows that a load drops against the regions that it keeps."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import parse_number
+from statloom.functions.exact_sums import amount_at, as_double, negated, places, sign, terms
+from statloom.functions.numbers import is_number, parse_number, plain_number
 from statloom.functions.regions import is_country, is_rollup
 from statloom.operators.joins import look_up
 from statloom.operators.latest import drop_copies
 from statloom.operators.long_groups import ordered_groups, previous
-from statloom.operators.matrix import SHEET_ROW, archived_headers, data_rows, unpivot
+from statloom.operators.matrix import HEADER_ROW, SHEET_ROW, archived_headers, data_rows, unpivot
 from statloom.operators.parsing import computed_once
+from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_table
 
-TOLERANCE = Decimal("0.05")
+TOLERANCE = "0.05"
 
-_EXACT = "decimal(38, 15)"
 # Stands for the whole sheet where other owners are the row numbers of districts.
 _WHOLE_SHEET = 0
 
@@ -25,40 +24,50 @@ def matrix_rollup_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each number that a country or district row states with the sum of the regions it owns.
 
     The country owns all regions of its sheet, and a district those below it up to the next roll-up row.
-    Sums are exact decimals, so `agrees` doesn't depend on the order in which they are added.
+    Sums are exact for numbers of any length, so `agrees` doesn't depend on rounding or on the order of adding.
     """
-    sheet_rows = read_table(spark, input_dir, "sheet_rows")
-    headers = archived_headers(sheet_rows)
-    rows = drop_copies(data_rows(sheet_rows).select(*SHEET_ROW, "row_label", "cells"), SHEET_ROW)
-    label, row_no = F.col("row_label"), F.col("row_no")
-
-    def amounts(some_rows: DataFrame) -> DataFrame:
-        return computed_once(unpivot(some_rows, headers, "sheet_id"), amount=parse_number(F.col("cell"), _EXACT))
-
-    in_order = ordered_groups(rows, ["sheet_id"], ["row_no"])
-    regions = in_order.with_columns(heading=previous(F.when(is_rollup(label), row_no))).rows().where(~is_rollup(label))
-    sums = (
-        amounts(regions)
-        .groupBy("sheet_id", "heading", "col_pos")
-        .agg(F.try_sum("amount").alias("amount"), F.count_if(F.col("amount").isNull()).alias("missing"))
-        .withColumn("owner", F.explode(F.array_compact(F.array(F.lit(_WHOLE_SHEET), "heading"))))
-        .groupBy("sheet_id", "owner", "col_pos")
-        .agg(F.try_sum("amount").alias("summed"), F.sum("missing").alias("missing_cells"))
-    )
+    label = F.col("row_label")
+    archived = read_table(spark, input_dir, "sheet_rows").where(F.col("row_no") >= HEADER_ROW)
+    sheet_rows = materialise(drop_copies(archived.select(*SHEET_ROW, "row_label", "cells"), SHEET_ROW), "sheet-rows")
+    headers, rows = archived_headers(sheet_rows), data_rows(sheet_rows)
     stated = (
-        amounts(rows.where(is_rollup(label)))
-        .where(F.col("amount").isNotNull())
-        .withColumn("owner", F.when(is_country(label), _WHOLE_SHEET).otherwise(row_no))
+        unpivot(rows.where(is_rollup(label)), headers, "sheet_id")
+        .where(is_number(F.col("cell")))
+        .withColumn("owner", F.when(is_country(label), _WHOLE_SHEET).otherwise(F.col("row_no")))
     )
-    summed = F.coalesce("summed", F.lit(0))
-    return look_up(stated, sums, ["sheet_id", "owner", "col_pos"]).select(
+    summed = F.coalesce("terms", F.array())
+    paired = look_up(stated, _owned_sums(rows, headers), ["sheet_id", "owner", "col_pos"])
+    compared = computed_once(paired, excess=F.concat(terms(F.col("cell")), negated(summed)))
+    tolerance = terms(F.lit(TOLERANCE))
+    agrees = (sign(F.concat("excess", tolerance)) > 0) & (sign(F.concat("excess", negated(tolerance))) < 0)
+    return compared.select(
         "sheet_id",
         "row_no",
         "col_pos",
         "row_label",
         F.col("date_from").alias("cell_date"),
-        F.col("amount").cast("double").alias("stated"),
-        summed.cast("double").alias("summed"),
+        parse_number(F.col("cell")).alias("stated"),
+        as_double(summed).alias("summed"),
         F.coalesce("missing_cells", F.lit(0)).alias("missing_cells"),
-        (F.abs(F.col("amount") - summed) < TOLERANCE).alias("agrees"),
+        agrees.alias("agrees"),
+    )
+
+
+def _owned_sums(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per sheet, `owner` and column: the `terms` of its regions' sum, and their `missing_cells`."""
+    label = F.col("row_label")
+    in_order = ordered_groups(rows, ["sheet_id"], ["row_no"])
+    headed = in_order.with_columns(heading=previous(F.when(is_rollup(label), F.col("row_no")))).rows()
+    cells = unpivot(headed.where(~is_rollup(label)), headers, "sheet_id")
+    number = F.col("number")
+    return (
+        computed_once(cells, number=plain_number(F.col("cell")))
+        .withColumn("place", F.explode_outer(places(number)))
+        .groupBy("sheet_id", "heading", "col_pos", "place")
+        .agg(F.sum(amount_at(number, F.col("place"))).alias("amount"), F.count_if(number.isNull()).alias("missing"))
+        .withColumn("owner", F.explode(F.array_compact(F.array(F.lit(_WHOLE_SHEET), "heading"))))
+        .groupBy("sheet_id", "owner", "col_pos", "place")
+        .agg(F.sum("amount").alias("amount"), F.sum("missing").alias("missing"))
+        .groupBy("sheet_id", "owner", "col_pos")
+        .agg(F.collect_list(F.struct("place", "amount")).alias("terms"), F.sum("missing").alias("missing_cells"))
     )
