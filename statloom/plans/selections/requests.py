@@ -22,7 +22,8 @@ def series_gap_selections(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per dataset and year with gaps, the narrowest selection that asks for all its missing months again.
 
     `json_text` can be saved as a new selection, and `missing_months` counts the months of series that it should
-    bring. A month can only be asked for if its region, type, month name and year are all dimension members.
+    bring. The other gaps are the `unrequestable_months`, whose region, type, month name or year is no dimension
+    member. If there are only such, `json_text` is null, as a selection without filters would ask for everything.
     """
     month = F.explode(each_month(F.col("date_from"), F.col("date_to"))).alias("month_start")
     missing = series_gaps(spark, input_dir).select("dataset_id", "region_code", "type_code", month)
@@ -36,12 +37,15 @@ def series_gap_selections(spark: SparkSession, input_dir: str) -> DataFrame:
     members = read_table(spark, input_dir, "dimension_members")
     for role, code in codes.items():
         keys = members.where(F.col("dim_role") == role).groupBy("code").agg(F.min("member_key").alias(f"{role}_key"))
-        cells = look_up(cells.withColumn("code", code), keys, ["code"], "inner")
+        cells = look_up(cells.withColumn("code", code), keys, ["code"])
 
-    filters = F.sort_array(F.concat(*(F.collect_set(f"{role}_key") for role in codes)))
+    requestable = F.least(*(F.isnotnull(f"{role}_key") for role in codes))
+    filters = F.sort_array(F.concat(*(F.collect_set(F.when(requestable, F.col(f"{role}_key"))) for role in codes)))
     document = F.struct(F.col("dataset_id").cast("string").alias("id"), filters.alias(LIST_FIELDS["filters"]))
     return cells.groupBy("dataset_id", F.year("month_start").alias("year_no")).agg(
-        F.sum("count").alias("missing_months"), F.to_json(document).alias("json_text")
+        F.sum(F.when(requestable, F.col("count")).otherwise(0)).alias("missing_months"),
+        F.sum(F.when(requestable, 0).otherwise(F.col("count"))).alias("unrequestable_months"),
+        F.when(F.bool_or(requestable), F.to_json(document)).alias("json_text"),
     )
 
 

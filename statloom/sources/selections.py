@@ -1,6 +1,6 @@
 """Saved selections: JSON requests for a slice of a dataset."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.parsing import computed_once
@@ -8,7 +8,8 @@ from statloom.operators.parsing import computed_once
 # The lists of a selection document, by the name of the column that each becomes.
 LIST_FIELDS = {"line_ids": "lineObjectIds", "column_ids": "columnObjectIds", "filters": "selectedFilterIds"}
 
-_SCHEMA = ", ".join(["id string", *(f"{field} array<string>" for field in LIST_FIELDS.values()), "unparsed string"])
+# Entries are read as variants, since Spark would read any JSON value as a string.
+_SCHEMA = ", ".join([*(f"{field} array<variant>" for field in LIST_FIELDS.values()), "unparsed string"])
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,13 +20,23 @@ _STRICT_JSON = {
 def read_selections(selections: DataFrame) -> DataFrame:
     """Replace `json_text` by `readable` and the lists `line_ids`, `column_ids` and `filters`.
 
-    A list is empty if it is missing or null, or if the text isn't a whole JSON object.
+    A text is readable if it is one JSON object and nothing else, and its lists hold only strings and nulls. A list
+    is empty if it is missing or null, or if the text isn't readable.
     """
     text = F.col("json_text")
     parsed = computed_once(selections, parsed=F.from_json(text, _SCHEMA, _STRICT_JSON))
-    readable = text.isNotNull() & text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & F.col("parsed.unparsed").isNull()
+    entries = {name: F.coalesce(F.col("parsed")[field], F.array()) for name, field in LIST_FIELDS.items()}
+    only_strings = F.forall(F.concat(*entries.values()), lambda one: F.schema_of_variant(one).isin("STRING", "VOID"))
+    readable = _is_one_object(text) & F.col("parsed.unparsed").isNull() & only_strings
+    judged = computed_once(parsed, readable=readable.eqNullSafe(True))
     lists = [
-        F.coalesce(F.when(readable, F.col("parsed")[field]), F.array()).alias(name)
-        for name, field in LIST_FIELDS.items()
+        F.when(F.col("readable"), values.cast("array<string>")).otherwise(F.array()).alias(name)
+        for name, values in entries.items()
     ]
-    return parsed.select(*selections.drop("json_text").columns, readable.alias("readable"), *lists)
+    return judged.select(*selections.drop("json_text").columns, "readable", *lists)
+
+
+def _is_one_object(text: Column) -> Column:
+    """The parser stops after the first value. Inside a list it must go on, and find only what was added."""
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
+    return text.rlike(r"\A\s*\{") & (alone == 1) & (followed == 2)

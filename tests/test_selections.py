@@ -5,8 +5,10 @@ from urllib.parse import parse_qsl
 
 import pyarrow.parquet as pq
 
-from statloom.plans.selections import sdmx_selection_job, selection_request_forms
+from statloom.plans.selections import sdmx_selection_job, selection_request_forms, series_gap_selections
 from statloom.plans.selections.slices import read_slice
+from statloom.plans.series import series_gaps
+from statloom.sources.selections import read_selections
 from tests import brute_force
 from tests.support import assert_same_rows, landed, tuples
 
@@ -36,3 +38,23 @@ def test_request_forms_decode_to_their_selections(spark, input_dir):
         ]
         for row, document in brute_force.readable_selections(input_dir)
     }
+
+
+def test_only_one_object_with_lists_of_strings_is_readable(spark):
+    readable = {
+        " {}\n": [],
+        '{"id": 7, "other": [1], "lineObjectIds": null}': [],
+        '{"selectedFilterIds": ["1_\\u0032", null, "null"]}': ["1_2", None, "null"],
+    }
+    unreadable = [None, "", "null", "[{}]", "{}}", '{} {"x": 1}', "{},{}", "{}] [{}", "{},", "{'id': '1'}"]
+    unreadable += [f'{{"selectedFilterIds": {value}}}' for value in ("[1]", '["1_2", {}]', "[true]", "[[]]", '"1_2"')]
+    texts = spark.createDataFrame([(text,) for text in [*readable, *unreadable]], "json_text string")
+    expected = [(True, filters) for filters in readable.values()] + [(False, [])] * len(unreadable)
+    assert tuples(read_selections(texts).select("readable", "filters")) == expected
+
+
+def test_every_missing_month_is_requested_or_counted_as_unrequestable(spark, input_dir):
+    gaps = series_gaps(spark, input_dir).selectExpr("sum(floor(months_between(date_to, date_from)) + 1)").first()[0]
+    requests = series_gap_selections(spark, input_dir).collect()
+    assert sum(row.missing_months + row.unrequestable_months for row in requests) == gaps
+    assert all((row.json_text is None) == (row.missing_months == 0) for row in requests)
