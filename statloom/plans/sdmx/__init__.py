@@ -2,7 +2,7 @@
 
 from statloom.plans.sdmx.archive import archive_decode, key_by_concept, observation_quarantine
 from statloom.plans.sdmx.backfill import sdmx_backfill_resume
-from statloom.plans.sdmx.files import scan_dataset_files
+from statloom.plans.sdmx.files import scan_dataset_files, sdmx_file_panel_job
 from statloom.plans.sdmx.load import sdmx_panel_job
 from statloom.plans.sdmx.positions import positional_zip
 from statloom.plans.sdmx.replies import sdmx_codelists, sdmx_flatten, sdmx_message_validation
@@ -17,6 +17,7 @@ __all__ = [
     "scan_dataset_files",
     "sdmx_backfill_resume",
     "sdmx_codelists",
+    "sdmx_file_panel_job",
     "sdmx_flatten",
     "sdmx_message_validation",
     "sdmx_panel_job",

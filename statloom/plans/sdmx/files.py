@@ -1,12 +1,73 @@
-"""Observations straight from a folder of SDMX documents."""
+"""Observations and the labelled panel straight from a folder of SDMX documents, however large each is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from statloom.functions.dates import parse_month
+from statloom.functions.numbers import parse_number
+from statloom.functions.series_keys import PERIOD, attribute_text
+from statloom.operators.codelists import PANEL_DIMENSIONS, code_entries, decode_records, delivery_labels, key_columns
 from statloom.operators.observations import OBSERVATION_KEY, typed_entries
-from statloom.sources.sdmx_files import read_series_files
+from statloom.operators.replies import panel_columns
+from statloom.sinks.parquet import overwrite, write_report
+from statloom.sinks.workspace import new_folder, scratch
+from statloom.sources.folders import number_in
+from statloom.sources.sdmx_files import SdmxFiles, read_sdmx_files
+
+
+def sdmx_file_panel_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode every XML file in `input_dir` with its own code lists, and publish the observations as `panel`.
+
+    `message_id` is the number that a file is named by, or else a hash of its path. An unknown region or type code
+    drops a series, and an unknown month leaves the dates null. `report` has a row per file with both counts and its
+    status; an unreadable file gives no rows, wherever it is damaged.
+    """
+    output_dir = output_dir or new_folder(spark, "sdmx-file-panel")
+    files = read_sdmx_files(spark, input_dir)
+    message_id = F.coalesce(number_in(F.col("file_path"), r"/{id}(\.[^/.]*)?$"), F.xxhash64("file_path"))
+    with scratch(spark, "decoded-files") as store:
+        series = store(_decoded(files))
+        rows = series.where("decodable").select("file_path", *PANEL_DIMENSIONS, F.inline("observations"))
+        panel = overwrite(rows.select(message_id.alias("message_id"), *panel_columns()), f"{output_dir}/panel")
+        losses = series.groupBy("file_path").agg(
+            F.count_if(~F.col("decodable")).alias("undecodable_series"),
+            F.sum(F.size(F.filter("observations.date_from", F.isnull))).alias("unknown_months"),
+        )
+        write_report(
+            files.statuses().join(losses, "file_path", "left").fillna(0),
+            f"{output_dir}/report",
+            unreadable_files=F.count_if(F.col("status") != "ok"),
+            series_with_unknown_codes=F.sum("undecodable_series"),
+            unknown_months=F.sum("unknown_months"),
+        )
+    return panel
 
 
 def scan_dataset_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The valid observations of the XML files in `input_dir/dataset_id=<id>/`, however large each is."""
-    records = read_series_files(spark, input_dir, partition_columns=["dataset_id bigint"])
+    """The valid observations of the XML files in `input_dir/dataset_id=<id>/`. An unreadable file stops the scan."""
+    files = read_sdmx_files(spark, input_dir)
+    if broken := files.statuses().where(F.col("status") != "ok").first():
+        raise ValueError(f"{broken.file_path} can't be read: {broken.status}")
+    records = files.series().withColumn("dataset_id", number_in(F.col("file_path"), "/dataset_id={id}/"))
     return typed_entries(records).select(*OBSERVATION_KEY, "value")
+
+
+def _decoded(files: SdmxFiles) -> DataFrame:
+    """Each series with its labels and typed `observations`. A file is decoded like a delivery of the archive."""
+    labels = delivery_labels(code_entries(files.code_lists().withColumnRenamed("file_path", "delivery_id")))
+    observations = F.transform(
+        "obs",
+        lambda obs: F.struct(
+            parse_number(obs["value_text"]).alias("indicator_value"),
+            parse_month(obs["year_text"], attribute_text(PERIOD)).alias("date_from"),
+        ),
+    )
+    records = files.series().select(
+        F.col("file_path").alias("delivery_id"), *key_columns(PANEL_DIMENSIONS), observations.alias("observations")
+    )
+    return decode_records(records, labels, PANEL_DIMENSIONS).select(
+        F.col("delivery_id").alias("file_path"),
+        *PANEL_DIMENSIONS,
+        "observations",
+        (F.col("region_known") & F.col("type_indicator_known")).alias("decodable"),
+    )

@@ -1,88 +1,169 @@
 """SDMX documents in a folder, any of which may be far larger than a worker's memory.
 
-Spark's XML reader gives a whole file to one task. Here files are read as UTF-8 text that is divided after
-every `Series>`, whatever the tag's prefix, so that one file is split across the cluster like any text file.
-The pieces are joined again into passages of a few hundred Series, so that a parser isn't started for each of
-them. A passage is parsed with the declared schema, and a broken Series fails the scan.
+Spark's XML reader gives a whole file to one task. Here files are split like any UTF-8 text, and read once. Each task
+parses the runs of whole Series and Codes in its part, and leaves a placeholder for each run in the little text that
+remains. Only these frames are shuffled, and each file's is parsed as one message. That checks that the file is
+well-formed, mends the elements that a split went through, and shows where each placeholder stands.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count, groupby
+from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from statloom.operators.long_groups import ordered_groups, previous
-from statloom.operators.parsing import computed_once
+from statloom.operators.joins import look_up
 from statloom.sinks.workspace import materialise
-from statloom.sources.sdmx_messages import XML_OPTIONS, as_series_record, series_schema
-
-PIECES_PER_PASSAGE = 512
-
-_SEPARATOR = "Series>"
-_NAME = r"(?:[^\s<>/:]++:)?+Series"
-_START_TAG = rf"<{_NAME}(?:\s[^>]*+(?<!/))?+>"
-_END_TAG = rf"</{_NAME}\s*+>"
-# A passage starts either inside a Series, or before the start tag of its first one if it has any.
-_BEFORE_FIRST_SERIES = rf"(?s)\A(?:[^<]++|(?!{_START_TAG}|{_END_TAG})<)*+(?:{_START_TAG}|\z)"
-_BETWEEN_SERIES = rf"(?s){_END_TAG}.*?(?:{_START_TAG}|\z)"
-_COMMENT = r"(?s)<!--.*?-->"
-_COMMENT_OR_ITS_START = r"(?s)<!--.*?(?:-->|\z)"
-_PLACE_IN_FILE = ["file_block_start", "passage_no"]
-
-
-def read_series_files(spark: SparkSession, folder: str, partition_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per Series that has observations: `series_key`, `attrs`, `obs` and the `file_path` it is from.
-
-    `partition_columns` declares the folder's `name=value` subfolders, each as a name and a type.
-    """
-    pieces = spark.read.schema(", ".join(["value string", *partition_columns])).text(folder, lineSep=_SEPARATOR)
-    origin = [*pieces.drop("value").columns, "file_path"]
-    passages = _passages(pieces, origin)
-    if pieces.where(_opens_comment(F.col("value"))).count():
-        passages = _with_comments_reopened(passages)
-
-    schema = f"Series array<{series_schema()}>"
-    parsed = F.from_xml(_as_document(F.col("text")), schema, {**XML_OPTIONS, "mode": "FAILFAST"})
-    return (
-        computed_once(passages, parsed=parsed)
-        .select(*origin, F.explode("parsed.Series").alias("series"))
-        .where("series.Obs IS NOT NULL")
-        .select(*origin, as_series_record(F.col("series")).alias("record"))
-        .select(*origin, "record.*")
-    )
-
-
-def _passages(pieces: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """Join consecutive pieces into `text`. A task numbers them as it reads, and a retried one does so alike."""
-    numbered = pieces.selectExpr(
-        "*", "_metadata.file_path", "_metadata.file_block_start", "monotonically_increasing_id() AS piece_no"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "value")))["value"]
-    return (
-        numbered.selectExpr("*", f"piece_no DIV {PIECES_PER_PASSAGE} AS passage_no")
-        .groupBy(*reversed(_PLACE_IN_FILE), *origin)
-        .agg(F.concat_ws(_SEPARATOR, in_order, F.lit("")).alias("text"))
+from statloom.sources.folders import listed_files
+from statloom.sources.sdmx_messages import is_readable, read_messages
+from statloom.sources.xml_passages import cut_passages
+
+STRETCH_BYTES = 8 << 20
+# A file with more text than this outside its Series and Codes is reported as 'oversized_frame'.
+MAX_FRAME_BYTES = 256 << 20
+
+_PART_SCHEMA = pa.schema(
+    {
+        "file_path": pa.string(),
+        "position": pa.string(),
+        "frame": pa.binary(),
+        "element": pa.string(),
+        "passage": pa.binary(),
+    }
+)
+_PART = ["file_path", "position"]
+_ENVELOPES = {
+    "Series": ("<GenericData><DataSet>", "</DataSet></GenericData>"),
+    "Code": ("<GenericData><CodeLists><CodeList>", "</CodeList></CodeLists></GenericData>"),
+}
+
+
+@dataclass(frozen=True)
+class SdmxFiles:
+    """A folder that `read_sdmx_files` has read. Only readable files give series and codes."""
+
+    _listed: DataFrame
+    _parts: DataFrame
+    _frames: DataFrame
+    # The concept or parent that marks a placeholder. It is random, so no document has it.
+    _mark: str
+
+    def statuses(self) -> DataFrame:
+        """Each `file_path` with its `status`, as `read_messages` gives it."""
+        found = self._listed.join(self._frames.select("file_path", "status"), "file_path", "left")
+        return found.fillna({"status": "missing"})
+
+    def series(self) -> DataFrame:
+        """One row per Series: `file_path`, `series_key`, `attrs` and `obs`."""
+        framed = self._frames.select("file_path", F.inline("series"))
+        first_entry = F.get("series_key", 0)
+        is_placeholder = first_entry["concept"].eqNullSafe(self._mark)
+        placed = framed.where(is_placeholder).select("file_path", first_entry["code"].alias("position"))
+        passages = self._parts.where(F.col("element") == "Series")
+        # Few passages are void, so Spark can mostly broadcast their list and leave the others where they are.
+        void = materialise(passages.select(*_PART).join(placed, _PART, "left_anti"), "void-passages")
+        live = passages.join(void, _PART, "left_anti").select("file_path", F.inline("series"))
+        return live.unionByName(framed.where(~is_placeholder))
+
+    def code_lists(self) -> DataFrame:
+        """The lists in pieces: `file_path`, `concept`, some `codes`, and a `list_id` that rises in document order."""
+        lists = self._frames.select("file_path", F.posexplode("code_lists").alias("list_no", "list"))
+        entries = lists.select(
+            "file_path", "list_no", "list.concept", F.posexplode("list.codes").alias("entry_no", "entry")
+        ).withColumn("position", F.when(F.col("entry.parent_code") == self._mark, F.col("entry.code")))
+        passages = self._parts.where(F.col("element") == "Code").select(*_PART, "code_lists")
+        return look_up(entries, passages, _PART).select(
+            "file_path",
+            "concept",
+            F.coalesce(F.get("code_lists", 0)["codes"], F.array("entry")).alias("codes"),
+            (F.shiftleft(F.col("list_no").cast("bigint"), 32) + F.col("entry_no")).alias("list_id"),
+        )
+
+
+def read_sdmx_files(spark: SparkSession, folder: str) -> SdmxFiles:
+    """Read every file in and below `folder`. A file that isn't well-formed GenericData doesn't stop the others."""
+    mark = uuid4().hex
+    # Markup begins with `<` and never contains one, so no split goes through a tag.
+    pieces = spark.read.text(folder, lineSep="<", recursiveFileLookup=True)
+    located = pieces.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+    cut = located.mapInArrow(_cut_splits, from_arrow_schema(_PART_SCHEMA))
+    is_series = F.col("element") == "Series"
+    start, end = (F.when(is_series, series).otherwise(code) for series, code in zip(*_ENVELOPES.values(), strict=True))
+    enveloped = cut.select(
+        *_PART,
+        "frame",
+        "element",
+        F.concat(start, _as_xml("passage"), end).alias("xml_text"),
+        F.contains("passage", F.lit(b"--")).alias("has_dashes"),
     )
+    parsed = read_messages(enveloped).withColumn("frame", F.concat(_as_xml("frame"), _placeholder(mark)))
+    parts = materialise(parsed.select(*_PART, "frame", "element", "series", "code_lists"), "xml-passages")
+    return SdmxFiles(listed_files(pieces), parts, materialise(_read_frames(parts), "xml-frames"), mark)
 
 
-def _as_document(passage: Column) -> Column:
-    """Keep only the Series of a passage, and make them the children of one root."""
-    visible = F.when(passage.contains("<!--"), F.regexp_replace(passage, _COMMENT_OR_ITS_START, "")).otherwise(passage)
-    bodies = F.regexp_replace(F.regexp_replace(visible, _BEFORE_FIRST_SERIES, ""), _BETWEEN_SERIES, "</Series><Series>")
-    return F.concat(F.lit("<DataSet><Series>"), bodies, F.lit("</Series></DataSet>"))
-
+def _as_xml(column: str) -> Column:
+    """Bytes as text. Those that aren't UTF-8 become a character that XML allows nowhere."""
+    return F.coalesce(F.try_validate_utf8(F.col(column).cast("string")), F.lit("\0"))
 
-def _opens_comment(text: Column) -> Column:
-    return text.contains("<!--") & F.regexp_replace(text, _COMMENT, "").contains("<!--")
 
+def _placeholder(mark: str) -> Column:
+    """What stands for a passage in the frame. It is malformed just where the passage would be, as markup or comment."""
+    dashes = F.when(F.col("has_dashes"), "--").otherwise("")
+    series = f'<Series><SeriesKey><Value concept="{mark}" value="%s" has="%s"/></SeriesKey></Series>'
+    code = f'<Code parentCode="{mark}" value="%s" has="%s"/>'
+    return (
+        F.when(F.col("element").isNull(), "")
+        .when(~is_readable(), F.concat(dashes, F.lit("<>")))
+        .otherwise(F.printf(F.when(F.col("element") == "Series", series).otherwise(code), "position", dashes))
+    )
 
-def _with_comments_reopened(passages: DataFrame) -> DataFrame:
-    """Put `<!--` in front of the passages that start inside a comment, as those of commented-out Series may.
 
-    The comment may have begun in another task's part of the file, so the last comment mark is carried forward.
-    """
-    text = F.col("text")
-    ends_in_comment = F.when(_opens_comment(text), True).when(text.contains("-->"), False)
-    in_order = ordered_groups(materialise(passages, "xml-passages"), ["file_path"], _PLACE_IN_FILE)
-    marked = in_order.with_columns(in_comment=previous(ends_in_comment)).rows()
-    return marked.withColumn("text", F.when(F.col("in_comment"), F.concat(F.lit("<!--"), text)).otherwise(text))
+def _read_frames(parts: DataFrame) -> DataFrame:
+    sizes = parts.groupBy("file_path").agg((F.sum(F.octet_length("frame")) <= MAX_FRAME_BYTES).alias("fits"))
+    piece = F.when(F.col("fits"), F.struct("position", "frame"))
+    frames = (
+        look_up(parts.select(*_PART, "frame"), sizes, ["file_path"], "inner")
+        .groupBy("file_path", "fits")
+        .agg(F.concat_ws("", F.sort_array(F.collect_list(piece))["frame"]).alias("xml_text"))
+    )
+    status = F.when(F.col("fits"), F.col("status")).otherwise("oversized_frame")
+    return read_messages(frames).select("file_path", status.alias("status"), "series", "code_lists")
+
+
+def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of each split with the frame before them. Their `position` sorts in the order of the file."""
+    for (path, split_start), texts in groupby(_texts(batches), key=lambda text: text[:2]):
+        positions = (f"{split_start:016x}{number:08x}" for number in count())
+        # Every piece had a `<` before it, except the first of a file.
+        skipped = int(split_start == 0)
+        for stretch in _stretches(text for *_, text in texts):
+            parts = [(path, next(positions), *part) for part in cut_passages(stretch[skipped:])]
+            yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PART_SCHEMA)))
+            skipped = 0
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """Join again the consecutive pieces of a batch that are from the same split of the same file."""
+    for batch in batches:
+        paths, starts, pieces = batch.columns
+        changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        firsts = np.append(0, np.flatnonzero(changes) + 1)
+        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(pieces)), pieces), b"<")
+        for first, text in zip(firsts, joined, strict=True):
+            yield paths[first].as_py(), starts[first].as_py(), b"<" + text.as_py()
+
+
+def _stretches(texts: Iterator[bytes]) -> Iterator[bytes]:
+    stretch = bytearray()
+    for text in texts:
+        stretch += text
+        if len(stretch) >= STRETCH_BYTES:
+            yield bytes(stretch)
+            stretch.clear()
+    yield bytes(stretch)

@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from statloom.plans.sdmx import scan_dataset_files
-from statloom.sources.sdmx_files import PIECES_PER_PASSAGE
+from statloom.plans.sdmx import scan_dataset_files, sdmx_file_panel_job
+from statloom.sources.xml_passages import PASSAGE_BYTES
+from tests.brute_force import Reply
 from tests.documents import code_list_element, message, series_element
-from tests.support import assert_same_rows, recorded_tasks, settings
+from tests.support import assert_same_rows, landed, recorded_tasks, save, settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
 
@@ -40,10 +42,13 @@ def test_every_series_is_read_once_however_files_are_split(spark, tmp_path):
 
 
 @pytest.mark.parametrize("heading", ["", "Time Series>"])
-def test_a_passage_may_end_at_a_start_tag_or_at_an_end_tag(spark, tmp_path, heading):
-    numbers = range(2 * PIECES_PER_PASSAGE)
-    write(tmp_path, 1, message(f"<Name>{heading}</Name>", "".join(map(series, numbers))))
-    assert_same_rows(scan_dataset_files(spark, str(tmp_path)), [row(1, number) for number in numbers])
+def test_a_long_file_is_read_once_and_its_text_is_not_shuffled(spark, tmp_path, heading):
+    numbers = range(4 * PASSAGE_BYTES // len(series(1)))
+    write(tmp_path, 1, text := message(f"<Name>{heading}</Name>", "".join(map(series, numbers))))
+    with recorded_tasks(spark) as tasks:
+        assert_same_rows(scan_dataset_files(spark, str(tmp_path)), [row(1, number) for number in numbers])
+    assert sum(task.scanned_rows for task in tasks) < 1.01 * text.count("<")
+    assert sum(task.shuffled_bytes for task in tasks) < 10_000
 
 
 def test_commented_out_series_are_skipped_even_across_splits(spark, cluster_like, tmp_path):
@@ -57,5 +62,43 @@ def test_commented_out_series_are_skipped_even_across_splits(spark, cluster_like
 
 def test_a_broken_series_fails_the_scan_instead_of_vanishing(spark, tmp_path):
     write(tmp_path, 1, message("", series(1).replace("</Obs>", "", 1)))
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(ValueError, match="reply.xml can't be read: malformed"):
         scan_dataset_files(spark, str(tmp_path)).collect()
+
+
+def assert_loaded_as_by_a_strict_parser(spark, tmp_path, texts: dict[int, str], split_bytes: int) -> None:
+    folder = save(tmp_path / "my files", {f"{key}.xml": text for key, text in texts.items()})
+    replies = {key: Reply(text) for key, text in texts.items()}
+    with settings(spark, SMALL_SPLITS | {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        panel = sdmx_file_panel_job(spark, folder, str(tmp_path))
+    assert_same_rows(panel, [(key, *found) for key, reply in replies.items() for found in reply.panel_rows()])
+    report = pq.read_table(tmp_path / "report").to_pylist()
+    statuses = {int(row["file_path"].rpartition("/")[2].removesuffix(".xml")): row["status"] for row in report}
+    assert statuses == {key: reply.status for key, reply in replies.items()}
+
+
+def test_files_give_the_same_labelled_panel_as_replies(spark, odd_dir, tmp_path):
+    texts = {row["message_id"]: row["xml_text"] or "" for row in landed(odd_dir, "sdmx_messages")}
+    assert_loaded_as_by_a_strict_parser(spark, tmp_path, texts, 5000)
+
+
+def test_markup_in_cdata_and_comments_is_none_wherever_a_split_falls(spark, tmp_path):
+    one = series_element([("s_AREA", "1"), ("s_KIND", "2")], [("EI", "%"), ("PERIOD", "май")], [("2020", "1")])
+
+    def document(label: str, body: str) -> str:
+        codes = f"<Code value='1'><Description>{label}</Description></Code><Code value='1'/>"
+        return message(f"<CodeList id='s_AREA'>{codes}</CodeList>{code_list_element('s_KIND', [('2', None, [])])}", body)
+
+    # Some of these are damaged on purpose for the test.
+    broken = one.replace("</Obs>", "")
+    texts = [
+        document("<![CDATA[<!-- </Series></Code>]]>", one * 4),
+        document(f"<![CDATA[{one * 4}<!--{broken}]]>", one),
+        "\ufeff" + document("a", f"{one}<!--<![CDATA[{one * 3}{broken}{one * 5}-->{one}<?skip {one * 4}?>"),
+        document("a", f"<!--{one * 4}{one.replace('2020', '--')}{one * 4}-->"),
+        document("a", one * 3 + broken + one),
+        document("a", f"<Group>{one}</Group>{one}"),
+        document("a", one * 2)[:-2],
+        f"<Error>{one}</Error>",
+    ]
+    assert_loaded_as_by_a_strict_parser(spark, tmp_path, dict(enumerate(texts)), 700)
