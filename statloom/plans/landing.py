@@ -1,99 +1,139 @@
-"""Turning a folder of downloaded files into the tables that the loads read.
+"""Turning a fetcher's download folder into the tables that the loads read.
 
-A fetcher saves what it downloads like this, and may leave out any of the five parts:
+A fetcher saves what it downloads under these paths, where NAME is any name and HREF a percent-encoded link:
 
-    catalog/*.json                                          a list of sources
-    pages/source_id=<id>/*                                  one file per fetch
-    workbooks/<the link's path on the site>
-    selections/dataset_id=<id>/selection_id=<id>/*          the newest file counts
-    replies/dataset_id=<id>/selection_id=<id>/*             one file per reply
+    pages/SOURCE_ID/NAME.html
+    workbooks/HREF/NAME.xlsx
+    selections/DATASET_ID/SELECTION_ID/NAME.json        the newest file of a selection counts
+    replies/DATASET_ID/SELECTION_ID/NAME.xml
 
-A file's modification time is when it was fetched, and its id is a hash of its place in the folder.
+A file's modification time is when it was fetched.
 """
 
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.defaults import SITE_URL
-from statloom.files import list_names, qualified
+from statloom.files import exists
 from statloom.operators.latest import keep_latest
+from statloom.operators.parsing import computed_once
 from statloom.session import concurrently
-from statloom.sinks.parquet import overwrite
-from statloom.sinks.workspace import new_folder
-from statloom.sources.tables import TABLE_SCHEMAS
+from statloom.sinks.parquet import overwrite, write_report
+from statloom.sinks.workspace import new_folder, working_folder
+from statloom.sources.folders import read_files
+from statloom.sources.tables import TABLE_SCHEMAS, read_table
 
 __all__ = ["land_raw_files"]
 
-_TEXT = "make_valid_utf8(CAST(content AS string))"
+_ID = "([0-9]{1,18})"
+_HREF = "((?:[A-Za-z0-9._~-]++|%[0-9A-Fa-f]{2})++)"
 
 
-def land_raw_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, site_url: str = SITE_URL
-) -> DataFrame:
-    """Pack downloaded pages, workbooks, selections and replies into landed tables, and count each table's rows.
-
-    `output_dir` can then be the `input_dir` of both loads. Texts are read as UTF-8, and nothing is parsed yet.
-    """
-    output_dir = output_dir or new_folder(spark, "landed")
-    parts = {
-        "source_catalog": ("catalog", _catalog),
-        "fetched_pages": ("pages", _pages),
-        "workbook_files": ("workbooks", partial(_workbooks, site_url=site_url)),
-        "selections": ("selections", _selections),
-        "sdmx_messages": ("replies", _replies),
-    }
-    present = list_names(spark, input_dir)
-
-    def land(table: str) -> DataFrame:
-        part, read = parts[table]
-        schema = StructType.fromDDL(TABLE_SCHEMAS[table])
-        rows = read(spark, f"{input_dir}/{part}") if part in present else spark.createDataFrame([], schema)
-        return overwrite(rows.to(schema), f"{output_dir}/{table}.parquet").select(F.lit(table).alias("table_name"))
-
-    landed = reduce(DataFrame.unionByName, concurrently(spark, *(partial(land, table) for table in parts)))
-    return landed.groupBy("table_name").agg(F.count("*").alias("landed_rows"))
-
+class _Kind(NamedTuple):
+    """A kind of file: its paths, its table, and what that calls the file's id and content."""
 
-def _catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.json(folder, TABLE_SCHEMAS["source_catalog"], multiLine=True, mode="FAILFAST")
+    pattern: str
+    table: str
+    id_column: str
+    content_column: str
 
 
-def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return _files(spark, folder, "source_id").selectExpr("*", "file_id AS fetch_id", f"{_TEXT} AS html")
+_KINDS = {
+    "page": _Kind(rf"\Apages/{_ID}/[^/]+\.html\z", "fetched_pages", "fetch_id", "html"),
+    "workbook": _Kind(rf"\Aworkbooks/{_HREF}/[^/]+\.xlsx\z", "workbook_files", "workbook_id", "xlsx_bytes"),
+    "selection": _Kind(rf"\Aselections/{_ID}/{_ID}/[^/]+\.json\z", "selections", "selection_id", "json_text"),
+    "reply": _Kind(rf"\Areplies/{_ID}/{_ID}/[^/]+\.xml\z", "sdmx_messages", "message_id", "xml_text"),
+}
+_ACCOUNT = ["download_id", "kind", "status", "source_id", "dataset_id", "selection_id", "file_url"]
 
 
-def _workbooks(spark: SparkSession, folder: str, site_url: str) -> DataFrame:
-    files = _files(spark, folder).selectExpr("*", "file_id AS workbook_id", "content AS xlsx_bytes")
-    return files.withColumn("file_url", F.concat(F.lit(site_url), "place"))
-
-
-def _selections(spark: SparkSession, folder: str) -> DataFrame:
-    files = _files(spark, folder, "dataset_id", "selection_id")
-    return keep_latest(files, ["selection_id"], ["fetched_at", "place"]).selectExpr("*", f"{_TEXT} AS json_text")
+def land_raw_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, site_url: str = SITE_URL
+) -> DataFrame:
+    """Pack downloaded pages, workbooks, selections and replies into landed tables, and account for every file.
 
+    `input_dir` is the download folder itself, or holds its files as the table `raw_downloads`. With a catalogue
+    added, `output_dir` is then the input of both loads. Texts lose a leading byte order mark, and nothing is parsed.
 
-def _replies(spark: SparkSession, folder: str) -> DataFrame:
-    files = _files(spark, folder, "dataset_id", "selection_id")
-    return files.selectExpr("*", "file_id AS message_id", f"{_TEXT} AS xml_text")
+    `status` is 'unknown_path', 'bad_encoding' (a text that isn't UTF-8), 'superseded' or 'landed'. Files of the
+    first two go to `quarantine`. `fetched_at` and `content_sha256` are taken from the stored rows.
+    """
+    output_dir = output_dir or new_folder(spark, "landed")
+    judged = _judged(_downloads(spark, input_dir), site_url)
+    # The downloads are read once, and every table then reads only its own share of them.
+    files = overwrite(judged, working_folder(spark, "sorted-downloads"), ["status", "kind"])
+    usable = F.col("status") == "landed"
+    saved = files.where(usable & (F.col("kind") == "selection"))
+    newest = keep_latest(saved, ["selection_id"], ["modified_at", "download_id"])
+
+    def land(name: str, kind: _Kind) -> DataFrame:
+        own = newest if name == "selection" else files.where(usable & (F.col("kind") == name))
+        stored = overwrite(_as_table(own, kind), f"{output_dir}/{kind.table}.parquet")
+        digest = F.sha2(kind.content_column, 256).alias("content_sha256")
+        if name == "selection":
+            return stored.join(own.select("selection_id", "download_id"), "selection_id").select("download_id", digest)
+        return stored.select(F.col(kind.id_column).alias("download_id"), "fetched_at", digest)
+
+    refused = files.where(~usable).select("download_id", "file_path", "status", "content")
+    _, *receipts = concurrently(
+        spark,
+        partial(write_report, refused, f"{output_dir}/quarantine", refused_files=F.count("*")),
+        *(partial(land, *kind) for kind in _KINDS.items()),
+    )
+    landed = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), receipts)
+    status = F.when(usable & F.col("content_sha256").isNull(), "superseded").otherwise(F.col("status"))
+    account = files.select(*_ACCOUNT).join(landed, "download_id", "left").withColumn("status", status)
+    return account.select(*_ACCOUNT, "fetched_at", "content_sha256")
+
+
+def _downloads(spark: SparkSession, input_dir: str) -> DataFrame:
+    if exists(spark, f"{input_dir}/raw_downloads.parquet"):
+        return read_table(spark, input_dir, "raw_downloads")
+    return read_files(spark, input_dir).withColumn("download_id", F.xxhash64("file_path"))
+
+
+def _judged(downloads: DataFrame, site_url: str) -> DataFrame:
+    """Add what each file's path says, and its `status` as far as the file alone decides it."""
+    path, kind = F.col("file_path"), F.col("kind")
+
+    def part(name: str, group: int) -> Column:
+        return F.nullif(F.regexp_extract(path, _KINDS[name].pattern, group), F.lit(""))
+
+    linked = computed_once(downloads, file_url=F.concat(F.lit(site_url), _decoded(part("workbook", 1))))
+    known = {name: path.rlike(of_kind.pattern) for name, of_kind in _KINDS.items()}
+    known["workbook"] = F.col("file_url").isNotNull()
+    named = computed_once(
+        linked,
+        kind=F.coalesce(*(F.when(matches, name) for name, matches in known.items())),
+        source_id=part("page", 1).cast("bigint"),
+        dataset_id=F.coalesce(part("selection", 1), part("reply", 1)).cast("bigint"),
+        selection_id=F.coalesce(part("selection", 2), part("reply", 2)).cast("bigint"),
+    )
+    is_garbled = (kind != "workbook") & ~F.is_valid_utf8(F.col("content").cast("string"))
+    status = F.when(kind.isNull(), "unknown_path").when(is_garbled, "bad_encoding").otherwise("landed")
+    return named.withColumn("status", status)
 
 
-def _files(spark: SparkSession, folder: str, *id_folders: str) -> DataFrame:
-    """Each file's `content`, `fetched_at`, `place` below `folder`, `file_id`, and the ids that its folders name."""
-    place = F.substr("path", F.lit(len(qualified(spark, folder)) + 1))
-    ids = [
-        F.coalesce(
-            F.regexp_extract(place, f"/{name}=([0-9]+)/", 1).try_cast("bigint"),
-            F.raise_error(F.concat("path", F.lit(f" is in no {name}=<id> folder"))),
-        ).alias(name)
-        for name in id_folders
-    ]
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        "content",
-        F.col("modificationTime").alias("fetched_at"),
-        place.alias("place"),
-        F.xxhash64(place).alias("file_id"),
-        *ids,
+def _decoded(href: Column) -> Column:
+    """A percent-encoded text, or null if its bytes aren't UTF-8, which `url_decode` would paper over."""
+    digits = F.transform(
+        F.regexp_extract_all(href, F.lit("%..|[^%]+"), 0),
+        lambda run: F.when(run.startswith("%"), F.substr(run, F.lit(2))).otherwise(F.hex(run)),
     )
+    return F.try_validate_utf8(F.unhex(F.array_join(digits, "")).cast("string"))
+
+
+def _as_table(files: DataFrame, kind: _Kind) -> DataFrame:
+    schema = StructType.fromDDL(TABLE_SCHEMAS[kind.table])
+    content = F.col("content")
+    if schema[kind.content_column].dataType.typeName() == "string":
+        has_mark = F.startswith(content, F.lit("﻿".encode()))
+        content = F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content).cast("string")
+    renamed = {kind.content_column: content, "fetched_at": F.col("modified_at")}
+    if kind.id_column not in files.columns:
+        renamed[kind.id_column] = F.col("download_id")
+    return files.withColumns(renamed).select(*schema.names)
