@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from statloom.operators.parsing import spread
+from statloom.sinks.workspace import materialise
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,10 +30,14 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_newest_document(catalog: DataFrame, documents: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add to each source its latest page or file; the columns are null if it has none.
 
-    Picking a document and joining it share one shuffle, and documents are never broadcast.
+    The last of `order` is the documents' id. Winners are picked from the narrow columns and stored, so that Spark
+    knows their size. Unless they are very many it then broadcasts them, and the other documents are never moved.
     """
-    newest = keep_latest(documents, ["source_id"], order)
-    return spread(catalog.join(newest.hint("merge"), "source_id", "left"), read_from=documents)
+    document_id = order[-1]
+    newest = keep_latest(documents.select("source_id", *order), ["source_id"], order).select("source_id", document_id)
+    sources = materialise(catalog.join(newest, "source_id", "left"), "newest-documents")
+    found = spread(documents.drop("source_id").join(sources, document_id), read_from=documents)
+    return found.unionByName(sources.where(f"{document_id} IS NULL"), allowMissingColumns=True)
 
 
 def _keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

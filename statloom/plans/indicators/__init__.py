@@ -1,6 +1,7 @@
 """The load of bank indicators from web tables, workbooks and staged files."""
 
 from statloom.plans.indicators.audits import catalog_health, panel_interval_audit
+from statloom.plans.indicators.csv_folders import csv_folder_panel_job
 from statloom.plans.indicators.csv_series import quote_csv_series, rate_csv_series, staged_file_diff
 from statloom.plans.indicators.documents import html_table_cells, page_links, workbook_cells
 from statloom.plans.indicators.load import (
@@ -15,6 +16,7 @@ from statloom.plans.indicators.staging import source_staging_job
 
 __all__ = [
     "catalog_health",
+    "csv_folder_panel_job",
     "html_table_cells",
     "indicator_load_report",
     "indicator_panel_job",

@@ -13,14 +13,7 @@ from statloom.sources.workbook import cell_date, cell_number, read_worksheets
 
 def html_table_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every filled slot of every table of every page. Spanning cells repeat, and numbers stay text."""
-    pages = read_spread(spark, input_dir, "fetched_pages")
-    return (
-        pages.select("fetch_id", F.posexplode(html.tables(F.col("html"))).alias("table", "rows"))
-        .select("fetch_id", "table", F.posexplode("rows").alias("row", "slots"))
-        .select("fetch_id", "table", "row", F.posexplode("slots").alias("col", "cell_text"))
-        .where(F.col("cell_text").isNotNull())
-        .select("fetch_id", *((F.col(axis) + 1).alias(f"{axis}_no") for axis in ("table", "row", "col")), "cell_text")
-    )
+    return html.table_slots(read_spread(spark, input_dir, "fetched_pages"), "fetch_id")
 
 
 def page_links(spark: SparkSession, input_dir: str, site_url: str = SITE_URL) -> DataFrame:

@@ -1,7 +1,7 @@
 """The indicator load: catalogue, landed pages and workbooks in, a panel of validity intervals out.
 
-A run leaves `staging` and `report` in its output folder, and the whole load also `panel`. A source
-whose newest input is missing or unusable gives no rows and doesn't stop the others.
+A run leaves `staging` and `report` in its output folder, with `panel` for the whole load or `intervals` for
+one layout. A source whose newest input is missing or unusable gives no rows and doesn't stop the others.
 """
 
 from collections.abc import Collection
@@ -17,7 +17,7 @@ from statloom.plans.indicators.staging import LAYOUTS, StagingArea
 from statloom.plans.indicators.transforms import TRANSFORMS
 from statloom.session import concurrently
 from statloom.sinks.panel import as_panel, publish_panel
-from statloom.sinks.parquet import write_report
+from statloom.sinks.parquet import overwrite, write_report
 from statloom.sinks.workspace import new_folder
 
 
@@ -29,13 +29,16 @@ class IndicatorLoad:
     sources: DataFrame
 
     def report(self, panel: DataFrame, folder: str) -> DataFrame:
-        """Store, per source, why it is unusable or how many rows it gave and how many were skipped."""
+        """Store, per source, why it is unusable or how many rows it gave and how many were skipped.
+
+        A table skips its rows without a date. A sheet skips those without a region, and all if it has no dates.
+        """
         counts = panel.groupBy("source_id").agg(F.count("*").alias("panel_rows"))
         status = F.when(F.col("status") != "staged", F.col("status")).otherwise(
             F.coalesce("problem", F.when(F.col("panel_rows") > 0, "loaded").otherwise("no_rows"))
         )
         header_rows = (F.col("layout") == "rate").cast("int")
-        skipped = F.greatest(F.col("table_rows") - header_rows - F.col("panel_rows"), F.lit(0))
+        skipped = F.greatest(F.col("table_rows") - header_rows - F.col("panel_rows"), "dropped_rows", F.lit(0))
         report = (
             self.sources.join(counts, "source_id", "left")
             .fillna({"panel_rows": 0})
@@ -111,10 +114,10 @@ def load_sources(
     staging = StagingArea(spark, f"{output_dir}/staging")
     manifest = staging.stage(input_dir, site_url, only_layouts)
     parts = concurrently(spark, *(partial(TRANSFORMS[layout], staging, run_date) for layout in only_layouts or LAYOUTS))
-    problems = reduce(DataFrame.unionByName, (part.problems for part in parts))
+    findings = reduce(DataFrame.unionByName, (part.findings for part in parts))
     return IndicatorLoad(
         panel=as_panel(*(part.intervals for part in parts)),
-        sources=manifest.join(problems, "source_id", "left"),
+        sources=manifest.join(findings, "source_id", "left"),
     )
 
 
@@ -123,5 +126,6 @@ def _load_layout(
 ) -> DataFrame:
     output_dir = output_dir or new_folder(spark, f"{layout}-load")
     load = load_sources(spark, input_dir, output_dir, run_date, site_url, [layout])
-    load.report(load.panel, f"{output_dir}/report")
-    return load.panel
+    panel = overwrite(load.panel, f"{output_dir}/intervals")
+    load.report(panel, f"{output_dir}/report")
+    return panel

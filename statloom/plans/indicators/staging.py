@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.defaults import SITE_URL
+from statloom.operators.joins import look_up
 from statloom.operators.latest import keep_latest, with_newest_document
 from statloom.operators.parsing import spread
 from statloom.session import cached, concurrently
@@ -121,7 +122,7 @@ def _read_pages(sources: DataFrame, site_url: str) -> DataFrame:
         "sheet_name",
         "fetch_id",
         page.isNotNull().alias("has_page"),
-        F.get(html.tables(F.when(layout.isin(*TABLE_LAYOUTS), page)), 0).alias("first_table"),
+        html.first_table(F.when(layout.isin(*TABLE_LAYOUTS), page)).alias("first_table"),
         html.links(F.when(layout == "matrix", page)).alias("links"),
     )
     own_links = F.filter("links", lambda link: link["chosen"] & (link["zoom_title"] == F.col("indicator")))
@@ -129,9 +130,11 @@ def _read_pages(sources: DataFrame, site_url: str) -> DataFrame:
 
 
 def _linked_downloads(sources: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """The newest download of each source's link. Picking it and joining it share one shuffle of the bytes."""
-    newest = keep_latest(workbooks, ["file_url"], ["fetched_at", "workbook_id"])
-    return newest.join(sources, "file_url").select(
+    """The newest download of each source's link. It is picked without its bytes, which are then joined by its id."""
+    order = ["fetched_at", "workbook_id"]
+    newest = keep_latest(workbooks.select("file_url", *order), ["file_url"], order)
+    linked = look_up(sources.select("source_id", "sheet_name", "file_url"), newest, ["file_url"], "inner")
+    return workbooks.join(linked, "workbook_id").select(
         "source_id", "sheet_name", "workbook_id", "xlsx_bytes", F.isnotnull("xlsx_bytes").alias("has_bytes")
     )
 

@@ -24,8 +24,8 @@ class Transformed:
     """What a layout's transform makes of the staging area."""
 
     intervals: DataFrame
-    # `source_id` and `problem` of the sources that were staged but turn out to be unusable.
-    problems: DataFrame
+    # By `source_id`: the `problem` that makes a staged source unusable, and a sheet's `dropped_rows`.
+    findings: DataFrame
 
 
 def transform_rates(staging: StagingArea, run_date: date) -> Transformed:
@@ -45,7 +45,7 @@ def transform_rates(staging: StagingArea, run_date: date) -> Transformed:
     headless = rows.where(is_header & (date_at.isNull() | value_at.isNull()))
     return Transformed(
         _national_intervals(body, F.col("date_at"), F.col("value_at"), run_date).join(_names(staging), "source_id"),
-        headless.select("source_id", F.lit("missing_column").alias("problem")),
+        headless.select("source_id", *_finding("missing_column")),
     )
 
 
@@ -54,7 +54,7 @@ def transform_quotes(staging: StagingArea, run_date: date) -> Transformed:
     rows = staging.tables("quote")
     return Transformed(
         _national_intervals(rows, F.lit(1), F.lit(3), run_date).join(_names(staging), "source_id"),
-        rows.select("source_id", F.lit("").alias("problem")).limit(0),
+        rows.select("source_id", *_finding("")).limit(0),
     )
 
 
@@ -65,19 +65,26 @@ def transform_matrices(staging: StagingArea, run_date: date) -> Transformed:
         "source_id", _from_column_b(cell_date, parse_date).alias("dates")
     )
     label = F.get("texts", 0)
-    regions = sheets.where((F.col("row_no") > HEADER_ROW) & (F.get("kinds", 0) == "text") & is_region(label)).select(
+    is_data, names_region = F.col("row_no") > HEADER_ROW, F.get("kinds", 0).eqNullSafe("text") & is_region(label)
+    regions = sheets.where(is_data & names_region).select(
         "source_id", label.alias("region"), _from_column_b(cell_number, parse_number).alias("cells")
     )
     cells = unpivot(regions, headers.join(_names(staging), "source_id"), "source_id", run_date)
-    return Transformed(
-        cells.withColumnRenamed("cell", "value"),
-        sheets.where(F.col("problem").isNotNull()).select("source_id", "problem"),
+    is_dated_header = (F.col("row_no") == HEADER_ROW) & F.exists(_from_column_b(cell_date, parse_date), F.isnotnull)
+    loaded_rows = F.when(F.bool_or(is_dated_header), F.count_if(is_data & names_region)).otherwise(0)
+    findings = sheets.groupBy("source_id").agg(
+        F.max("problem").alias("problem"), (F.count_if(is_data) - loaded_rows).alias("dropped_rows")
     )
+    return Transformed(cells.withColumnRenamed("cell", "value"), findings)
 
 
 TRANSFORMS = {"rate": transform_rates, "quote": transform_quotes, "matrix": transform_matrices}
 
 
+def _finding(problem: str) -> list[Column]:
+    return [F.lit(problem).alias("problem"), F.lit(None).cast("bigint").alias("dropped_rows")]
+
+
 def _names(staging: StagingArea) -> DataFrame:
     return staging.manifest().select("source_id", "indicator")
 

@@ -5,39 +5,61 @@ cut a page at its tags, which is several times faster than a general HTML parser
 """
 
 import re
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from statloom.sources.markup import FLAGS, HIDDEN, MARKUP, TAG_BODY, UNCLOSED, decode_text, parse_attributes
 
-# The widest cell that the HTML standard allows.
-MAX_COLSPAN = 1000
+# Columns are numbered with 32-bit integers.
+_LAST_COLUMN = 2**31 - 1
+_SLOTS_AT_A_TIME = 4096
 
 _UP_TO_ANCHOR = re.compile(
     rf"(?:[^<]*+<(?!a[\s/>])(?:{HIDDEN}|/?[a-z]{TAG_BODY}>|{UNCLOSED}|))*+[^<]*+(?:<a({TAG_BODY})>|.*)", FLAGS
 )
-_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,17})\s*", FLAGS)
+_SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,10})[0-9]*\s*", FLAGS)
 _WHITE_SPACE = re.compile(r"\s+", FLAGS)
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 
-_TABLES_TYPE = pa.list_(pa.list_(pa.list_(pa.string())))
+_GRID_TYPE = pa.list_(pa.list_(pa.string()))
+_TABLES_TYPE = pa.list_(pa.list_(pa.struct({"texts": pa.list_(pa.string()), "ends": pa.list_(pa.int32())})))
 _LINKS_TYPE = pa.list_(pa.struct({"href": pa.string(), "zoom_title": pa.string(), "chosen": pa.bool_()}))
 
 # A cell as it stands in the page: its tag's attribute text, and the pieces of text between its inner tags.
 _Cell = tuple[str, list[str]]
-_Grid = list[list[str | None]]
+# A row as runs of slots: the text of each, None for a hole, and the last column of each unless all are one wide.
+_Row = tuple[list[str | None], list[int] | None]
 
 
-def tables(html: Column) -> Column:
-    """A page's tables: for each its rows, and for each row the texts of its slots.
+def table_slots(pages: DataFrame, page_key: str) -> DataFrame:
+    """One row per filled slot of the tables in `html`: `table_no`, `row_no`, `col_no` and `cell_text`.
 
-    A cell repeats its text in every slot that it spans, and a slot that no cell fills is null.
+    A cell repeats its text in every slot that it spans. Spark does the repeating, so a span may have any width.
     """
-    return _per_page(parse_tables, _TABLES_TYPE)(html)
+    tables = _per_page(parse_tables, _TABLES_TYPE)(F.col("html"))
+    first = F.coalesce(F.get("ends", F.col("run") - 1), "run").cast("bigint") + 1
+    last = F.coalesce(F.get("ends", "run"), F.col("run") + 1).cast("bigint")
+    place = [page_key, "table", "row"]
+    return (
+        pages.select(page_key, F.posexplode(tables).alias("table", "rows"))
+        .select(page_key, "table", F.posexplode("rows").alias("row", "runs"))
+        .select(*place, "runs.ends", F.posexplode("runs.texts").alias("run", "cell_text"))
+        .where(F.col("cell_text").isNotNull() & (first <= last))
+        .withColumn("start", F.explode_outer(F.sequence(first, last, F.lit(_SLOTS_AT_A_TIME))))
+        .withColumn("col", F.explode_outer(F.sequence("start", F.least(F.col("start") + _SLOTS_AT_A_TIME - 1, last))))
+        .selectExpr(page_key, "table + 1 AS table_no", "row + 1 AS row_no", "int(col) AS col_no", "cell_text")
+    )
+
+
+def first_table(html: Column) -> Column:
+    """The rows of a page's first table, as `parse_first_table` gives them; null if it has none."""
+    return _per_page(parse_first_table, _GRID_TYPE)(html)
 
 
 def links(html: Column) -> Column:
@@ -45,8 +67,38 @@ def links(html: Column) -> Column:
     return _per_page(parse_links, _LINKS_TYPE)(html)
 
 
-def parse_tables(page: str) -> list[_Grid]:
-    """The grids of one page. End tags of rows and cells may be missing."""
+def parse_tables(page: str) -> list[list[_Row]]:
+    """The rows of each table of one page."""
+    return [list(_lay_out(rows)) for rows in _cells_by_table(page)]
+
+
+def parse_first_table(page: str) -> list[list[str | None]] | None:
+    """For each row of the first table the texts of its slots, None for one that no cell fills.
+
+    Beyond the third, a column in which no cell begins repeats the one before it, and is left out.
+    """
+    found = _cells_by_table(page)
+    if not found:
+        return None
+    rows = list(_lay_out(found[0]))
+    plain_width = max((len(texts) for texts, ends in rows if not ends), default=0)
+    columns = sorted({*range(max(plain_width, 3)), *chain.from_iterable(ends or () for _, ends in rows)})
+    return [
+        [texts[bisect_right(ends, column)] for column in columns[: bisect_left(columns, ends[-1])]] if ends else texts
+        for texts, ends in rows
+    ]
+
+
+def parse_links(page: str) -> list[tuple[str, str | None, bool]]:
+    """The `a` elements of one page that have an `href`."""
+    anchors = map(parse_attributes, filter(None, _UP_TO_ANCHOR.findall(page)))
+    found = [(anchor["href"], anchor.get("data-zoom-title")) for anchor in anchors if "href" in anchor]
+    last = {title: position for position, (_, title) in enumerate(found) if title is not None}
+    return [(href, title, last.get(title) == position) for position, (href, title) in enumerate(found)]
+
+
+def _cells_by_table(page: str) -> list[list[list[_Cell]]]:
+    """End tags of rows and cells may be missing."""
     found: list[list[list[_Cell]]] = []
     table = row = cell_texts = None
     parts = MARKUP.split(page)
@@ -69,18 +121,10 @@ def parse_tables(page: str) -> list[_Grid]:
                 found.append(table := [])
         if cell_texts is not None:
             cell_texts.append(decode_text(text))
-    return [_lay_out(rows) for rows in found]
-
-
-def parse_links(page: str) -> list[tuple[str, str | None, bool]]:
-    """The `a` elements of one page that have an `href`."""
-    anchors = map(parse_attributes, filter(None, _UP_TO_ANCHOR.findall(page)))
-    found = [(anchor["href"], anchor.get("data-zoom-title")) for anchor in anchors if "href" in anchor]
-    last = {title: position for position, (_, title) in enumerate(found) if title is not None}
-    return [(href, title, last.get(title) == position) for position, (href, title) in enumerate(found)]
+    return found
 
 
-def _per_page(parse: Callable[[str], list], result_type: pa.DataType) -> Callable[[Column], Column]:
+def _per_page(parse: Callable[[str], list | None], result_type: pa.DataType) -> Callable[[Column], Column]:
     def parse_pages(pages: pa.Array) -> pa.Array:
         # Each page's Python objects are released before the next page is read.
         parsed = [pa.array([parse(page.as_py() or "")], result_type) for page in pages]
@@ -92,30 +136,39 @@ def _per_page(parse: Callable[[str], list], result_type: pa.DataType) -> Callabl
 def _spans(attribute_text: str) -> tuple[int, int]:
     attributes = parse_attributes(attribute_text)
     across, down = (_SPAN.fullmatch(attributes.get(name, "")) for name in ("colspan", "rowspan"))
-    return min(int(across[1]), MAX_COLSPAN) if across else 1, int(down[1]) if down else 1
+    return int(across[1]) if across else 1, int(down[1]) if down else 1
+
+
+def _text(pieces: list[str]) -> str:
+    text = "".join(pieces)
+    return _WHITE_SPACE.sub(" ", text).strip(" ") if " " in text or not text.isprintable() else text
 
 
-def _lay_out(rows: list[list[_Cell]]) -> _Grid:
+def _lay_out(rows: list[list[_Cell]]) -> Iterator[_Row]:
     """Put each cell into the first slot of its row that no cell from above reaches into."""
-    grid: _Grid = []
-    from_above: dict[int, tuple[str, int]] = {}
+    # The first column and the one after the last, the row after the last, and the text.
+    from_above: list[tuple[int, int, int, str]] = []
     for row_index, cells in enumerate(rows):
-        slots: list[str | None] = []
-        for attributes, texts in cells:
-            while from_above and len(slots) in from_above:
-                slots.append(from_above[len(slots)][0])
-            text = "".join(texts)
-            if " " in text or not text.isprintable():
-                text = _WHITE_SPACE.sub(" ", text).strip(" ")
-            if not attributes or "span" not in attributes.lower():
-                slots.append(text)
-                continue
+        if not from_above and not any(attributes and "span" in attributes.lower() for attributes, _ in cells):
+            yield [_text(pieces) for _, pieces in cells], None
+            continue
+        placed, column = [], 0
+        for attributes, pieces in cells:
+            while from_above and from_above[-1][0] <= column:
+                placed.append(from_above.pop())
+                column = max(column, placed[-1][1])
             across, down = _spans(attributes)
-            if down > 1:
-                from_above.update(dict.fromkeys(range(len(slots), len(slots) + across), (text, row_index + down)))
-            slots += [text] * across
-        if from_above:
-            slots += [from_above.get(column, (None,))[0] for column in range(len(slots), max(from_above) + 1)]
-            from_above = {column: cell for column, cell in from_above.items() if cell[1] > row_index + 1}
-        grid.append(slots)
-    return grid
+            placed.append((column, column := min(column + across, _LAST_COLUMN), row_index + down, _text(pieces)))
+        placed += reversed(from_above)
+        from_above = [cell for cell in reversed(placed) if cell[2] > row_index + 1]
+        yield _as_runs(placed)
+
+
+def _as_runs(placed: list[tuple[int, int, int, str]]) -> _Row:
+    texts, ends = [], [0]
+    for start, end, _, text in placed:
+        for run_text, run_end in ((None, start), (text, end)):
+            if run_end > ends[-1]:
+                texts.append(run_text)
+                ends.append(run_end)
+    return texts, ends[1:]

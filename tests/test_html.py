@@ -5,9 +5,9 @@ from hypothesis import strategies as st
 
 from statloom.defaults import SITE_URL
 from statloom.plans.indicators import html_table_cells, page_links
-from statloom.sources.html import parse_links, parse_tables
+from statloom.sources.html import parse_first_table, parse_links, parse_tables
 from tests.brute_force import Page
-from tests.support import assert_same_rows, landed
+from tests.support import assert_same_rows, land, landed, utc
 
 
 def joined(pieces: st.SearchStrategy, most: int) -> st.SearchStrategy:
@@ -18,6 +18,10 @@ def wrapped(starts: list[str], content: st.SearchStrategy, ends: list[str]) -> s
     return st.tuples(st.sampled_from(starts), content, st.sampled_from(ends)).map("".join)
 
 
+def slots(texts: list, ends: list[int] | None) -> list:
+    return [text for text, start, end in zip(texts, [0, *ends], ends) for _ in range(start, end)] if ends else texts
+
+
 INLINE = st.sampled_from(
     [
         *("a", "Я", " ", "\n\t", "1 < 2"),
@@ -34,7 +38,7 @@ PAGE = joined(INLINE | wrapped(["<table>", "<TABLE border=1><tbody>"], joined(RO
 @given(PAGE)
 def test_pages_are_read_as_the_standard_parser_reads_them(page):
     grids = [
-        [{column: text for column, text in enumerate(slots, 1) if text is not None} for slots in grid]
+        [{column: text for column, text in enumerate(slots(*row), 1) if text is not None} for row in grid]
         for grid in parse_tables(page)
     ]
     assert grids == Page(page).grids
@@ -43,7 +47,21 @@ def test_pages_are_read_as_the_standard_parser_reads_them(page):
 
 def test_spans_repeat_their_text_and_may_leave_holes():
     page = "<table><tr><td>a<td>b<td rowspan=5 colspan=2>c<tr><td>d<tr><td colspan=2><td>e</table>"
-    assert parse_tables(page) == [[["a", "b", "c", "c"], ["d", None, "c", "c"], ["", "", "c", "c", "e"]]]
+    grid = [["a", "b", "c", "c"], ["d", None, "c", "c"], ["", "", "c", "c", "e"]]
+    assert [[slots(*row) for row in table] for table in parse_tables(page)] == [grid]
+
+
+def test_a_span_may_have_any_width(spark, tmp_path):
+    page = "<table><tr><td colspan=1500>a<td colspan=9000 rowspan=2>b<tr><td>c</table>"
+    cells = html_table_cells(spark, land(tmp_path, fetched_pages=[(1, 1, utc("2024-01-01"), page)]))
+    expected = [(1, column, "a") for column in range(1, 1501)] + [(2, 1, "c")]
+    expected += [(row, column, "b") for row in (1, 2) for column in range(1501, 10_501)]
+    assert_same_rows(cells.select("row_no", "col_no", "cell_text"), expected)
+
+
+def test_a_staged_table_keeps_its_columns_in_line_under_huge_spans():
+    page = f"<table><tr><td colspan=2000000000>a<td>b<tr><td>c<td colspan=1999999999>d<td>e<tr><td colspan={'9' * 30}>f"
+    assert [row[:4] for row in parse_first_table(page)] == [list("aaab"), list("cdde"), list("ffff")]
 
 
 def test_query_strings_survive_as_in_a_browser():

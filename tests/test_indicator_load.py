@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from statloom.plans.indicators.staging import StagingArea
 from statloom.sources.tables import read_table
 from tests import brute_force
 from tests.documents import workbook
-from tests.support import assert_same_rows, land, tuples, utc
+from tests.support import assert_same_rows, land, recorded_tasks, save, tuples, utc
 
 MARCH, NOVEMBER = utc("2024-03-01"), utc("2024-11-01")
 RATE_PAGE = """<table><tr><th>№<th>Пометка<th>Ставка<th>Дата
@@ -129,11 +130,64 @@ def test_report_says_why_each_source_is_unusable(spark, tmp_path):
             (8, "no_file", 0, 0),
             (9, "unreadable", 0, 0),
             (10, "no_sheet", 0, 0),
-            (11, "loaded", 1, 0),
+            (11, "loaded", 1, 1),
         ],
     )
 
 
+def test_a_page_with_an_endless_character_reference_stops_no_source(spark, tmp_path):
+    # Damaged on purpose for the test.
+    damaged = f"<a href='&#{'7' * 5000};'><table><tr><td>&#{'7' * 5000};</table>"
+    pages = [(1, 1, MARCH, damaged), (2, 2, MARCH, damaged), (3, 3, MARCH, RATE_PAGE)]
+    catalog = [source(1, "rate"), source(2, "matrix"), source(3, "rate")]
+    panel = indicators.indicator_panel_job(spark, land(tmp_path, source_catalog=catalog, fetched_pages=pages))
+    assert [row.source_id for row in panel.collect()] == [3, 3]
+
+
+def test_a_load_of_one_layout_shuffles_no_other_pages(spark, tmp_path):
+    large = Random(0).randbytes(500_000).hex()
+    pages = [(1, 1, MARCH, large), (2, 1, NOVEMBER, RATE_PAGE), (3, 2, MARCH, large)]
+    input_dir = land(tmp_path, source_catalog=[source(1, "rate"), source(2, "quote")], fetched_pages=pages)
+    with recorded_tasks(spark) as tasks:
+        assert indicators.rate_page_job(spark, input_dir).count() == 2
+    assert sum(task.shuffled_bytes for task in tasks) < 50_000
+
+
+def test_quote_files_count_their_banners_as_skipped(spark, tmp_path):
+    files = [(1, 1, MARCH, 'Валюта\nс 01.01.2020\nДата,Единиц,Курс\n01.01.2020,10,"25,5"\n31.02.2020,1,1')]
+    input_dir = land(tmp_path / "input", source_catalog=[source(1, "quote")], staged_csv=files)
+    series = indicators.quote_csv_series(spark, input_dir, str(tmp_path / "output"))
+    assert_same_rows(series, [(1, 1, 25.5, 2.55, date(2020, 1, 1), RUN_DATE)])
+    assert pq.read_table(tmp_path / "output" / "files")["skipped_records"].to_pylist() == [4]
+
+
+def test_a_folder_of_csv_files_is_one_series(spark, tmp_path):
+    catalog = [source(1, "rate"), source(2, "quote"), source(3, "rate"), source(4, "matrix")]
+    files = {
+        "1/10.csv": "Ставка,Дата\n3,02.01.2020\n4,01.01.2020\n5,never",
+        "1/9.csv": "\ufeffДата,Ставка\r\n02.01.2020,1\r\n02.01.2020,2\r\n",
+        "1/11.csv": "",
+        "2/latest copy.csv": "banner\n05.01.2020,10,x",
+        "4/1.csv": "01.01.2020,1,1",
+    }
+    folders = land(tmp_path / "input", source_catalog=catalog), save(tmp_path / "csv", files), str(tmp_path / "output")
+    first, second, fifth = (date(2020, 1, day) for day in (1, 2, 5))
+    for _ in range(2):
+        assert_same_rows(
+            indicators.csv_folder_panel_job(spark, *folders).drop("indicator", "region"),
+            [
+                (1, 10, 4.0, first, second),
+                (1, 9, 1.0, second, second),
+                (1, 9, 2.0, second, second),
+                (1, 10, 3.0, second, RUN_DATE),
+                (2, None, None, fifth, RUN_DATE),
+            ],
+        )
+    report = pq.read_table(tmp_path / "output" / "files", columns=["file_id", "status", "skipped_records"])
+    assert_same_rows(report, [(9, "read", 0), (10, "read", 1), (11, "empty", 0), (None, "read", 1)])
+    assert pq.read_table(tmp_path / "output" / "missing_folders")["source_id"].to_pylist() == [3]
+
+
 def test_csv_jobs_report_unusable_files_and_skipped_records(spark, tmp_path):
     texts = [None, "Дата,Цена\n01.01.2020,1", 'Ставка,Дата\n"1,5",01.01.2020\nСтавка,Дата\n2,x']
     files = [(key, 1, MARCH, text) for key, text in enumerate(texts)]
@@ -149,12 +203,13 @@ def test_refresh_replaces_touched_sources_only_and_can_be_repeated(spark, tmp_pa
     files += [(4, 1, NOVEMBER, "Дата,Ставка\n01.01.2021,9"), (5, 2, NOVEMBER, "")]
     input_dir = land(tmp_path / "input", source_catalog=[source(key, "rate") for key in (1, 2, 3)], staged_csv=files)
     catalog, staged, sheets = (read_table(spark, input_dir, name) for name in STAGED_TABLES)
-    panel = RefreshedPanel(spark, str(tmp_path / "panel"), buckets=64)
+    panel = RefreshedPanel(spark, str(tmp_path / "panel"))
     panel.refresh(catalog, staged.where("file_id <= 3"), sheets, 1, RUN_DATE)
     first_files = set(panel.read().inputFiles())
 
     for _ in range(2):
         panel.refresh(catalog, staged, sheets, 2, RUN_DATE, since=NOVEMBER)
         assert_same_rows(panel.read().select("source_id", "value", "load_no"), [(1, 9.0, 2), (3, 3.0, 1)])
-    assert len(first_files & set(panel.read().inputFiles())) == 1
+    later_files = set(panel.read().inputFiles()) - first_files
+    assert {row.source_id for row in spark.read.parquet(*later_files).collect()} == {1, 2}
     assert all(Path(file.removeprefix("file://")).exists() for file in first_files)
