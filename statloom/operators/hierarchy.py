@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.operators.codelists import DATASET_CODE
 from statloom.sinks.parquet import overwrite_with_totals
-from statloom.sinks.workspace import new_folder
+from statloom.sinks.workspace import working_folder
 
 # How many codes of a tree a task holds at a time, and how many walks it returns at a time.
 CODES_PER_PIECE = 100_000
@@ -39,7 +39,7 @@ def ancestor_paths(codes: DataFrame, codes_per_piece: int = CODES_PER_PIECE) ->
     an unfinished walk append the whole walk of the code it has reached, so a path that crosses n pieces
     takes about log2(n) joins. A step writes only the walks that it extended, which also cuts the lineage.
     """
-    folder = new_folder(codes.sparkSession, "ancestors")
+    folder = working_folder(codes.sparkSession, "ancestors")
     next_code = F.col("next_code")
     extended = (
         codes.select(*DATASET_CODE, "parent_code")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.long_groups import following, ordered_groups, previous, row_number
+from statloom.sinks.workspace import materialise
 
 
 def value_versions(sightings: DataFrame, keys: Sequence[str], seen_at: str, value: str) -> DataFrame:
@@ -15,8 +16,9 @@ def value_versions(sightings: DataFrame, keys: Sequence[str], seen_at: str, valu
     `previous_value`, `valid_from` and the exclusive `valid_to`, which is null for the current version.
     A value that returns starts a new version.
     """
+    stored = materialise(sightings.select(*keys, seen_at, value), "sightings")
     starts = (
-        ordered_groups(sightings.select(*keys, seen_at, value), keys, [seen_at])
+        ordered_groups(stored, keys, [seen_at])
         .with_columns(previous_value=previous(F.col(value)))
         .where(~F.col(value).eqNullSafe(F.col("previous_value")))
         .with_columns(version_no=row_number(), valid_to=following(F.col(seen_at)))

@@ -8,9 +8,9 @@ from statloom.functions.numbers import parse_number
 from statloom.operators.latest import drop_copies, keep_latest
 from statloom.operators.long_groups import ordered_groups, row_number
 from statloom.operators.parsing import computed_once
-from statloom.operators.points import LANDING_ORDER, POINT_KEY, current_points, valid_rows
+from statloom.operators.points import LANDING_ORDER, POINT_KEY, current_points
 from statloom.sinks.parquet import write_report
-from statloom.sinks.workspace import new_folder
+from statloom.sinks.workspace import materialise, new_folder
 from statloom.sources.tables import read_table
 
 
@@ -21,23 +21,23 @@ def rate_row_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     rate_rows = read_table(spark, input_dir, "rate_rows")
     parsed = computed_once(
-        rate_rows, point_date=parse_date(F.col("date_text")), value=parse_number(F.col("value_text"))
+        drop_copies(rate_rows, ["row_id"]),
+        point_date=parse_date(F.col("date_text")),
+        units=parse_number(F.col("units_text")),
+        value=parse_number(F.col("value_text")),
     )
     fault = F.when(F.col("point_date").isNull(), "bad_date").when(F.col("value").isNull(), "bad_number")
+    rows = materialise(parsed.withColumn("status", fault), "parsed-rate-rows")
     write_report(
-        parsed.select(*rate_rows.columns, fault.alias("status")).dropna(subset="status").distinct(),
+        rows.where("status IS NOT NULL").select(*rate_rows.columns, "status"),
         f"{output_dir or new_folder(spark, 'rate-validation')}/quarantine",
         rejected_rows=F.count("*"),
     )
-    rows = parsed.select("row_id", "source_id", "point_date", parse_number(F.col("units_text")).alias("units"), "value")
     # Winners are joined back by their unique row id, not by the source and date that many rows may share.
-    winners = keep_latest(valid_rows(rate_rows).drop("value"), POINT_KEY, LANDING_ORDER)
+    winners = keep_latest(rows.where("status IS NULL"), ["source_id", "point_date"], LANDING_ORDER)
     current = winners.select("row_id", F.lit("current").alias("won"))
-    return (
-        drop_copies(rows, ["row_id"])
-        .join(current, "row_id", "left")
-        .select(*rows.columns, F.coalesce(fault, "won", F.lit("superseded")).alias("status"))
-    )
+    status = F.coalesce("status", "won", F.lit("superseded")).alias("status")
+    return rows.join(current, "row_id", "left").select("row_id", "source_id", "point_date", "units", "value", status)
 
 
 def panel_row_ordinal(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """The SDMX load: XML replies in, a decoded monthly panel by region and indicator type out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.latest import keep_latest
+from statloom.operators.parsing import spread
 from statloom.operators.replies import decode_replies, panel_rows
-from statloom.session import cached
+from statloom.session import concurrently
 from statloom.sinks.parquet import overwrite, write_report
-from statloom.sinks.workspace import new_folder
-from statloom.sources.sdmx_messages import is_readable
-from statloom.sources.tables import read_spread
+from statloom.sinks.workspace import new_folder, scratch
+from statloom.sources.sdmx_messages import is_readable, read_messages
+from statloom.sources.tables import read_table
 
 
 def newest_readable(replies: DataFrame, *columns: str) -> DataFrame:
@@ -23,18 +26,24 @@ def sdmx_panel_job(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Publish the observations of each selection's newest readable reply as `panel`.
 
     An unknown region or type code drops the observation; an unknown month leaves its dates null. `report`
-    has a row per reply with its status and both counts. Only decoded values are shuffled, never the XML.
+    has a row per reply with its status, and both counts for the published ones. A first pass only checks the
+    replies, so that none is decoded in vain.
     """
     output_dir = output_dir or new_folder(spark, "sdmx-panel")
-    decoded = decode_replies(read_spread(spark, input_dir, "sdmx_messages")).drop("unreadable_text")
-    with cached(decoded) as replies:
-        panel = overwrite(panel_rows(newest_readable(replies, "observations"), "selection_id"), f"{output_dir}/panel")
+    messages = read_table(spark, input_dir, "sdmx_messages")
+    with scratch(spark, "newest-replies") as store:
+        statuses = store(read_messages(spread(messages), parts=()).drop("unreadable_text"))
+        winners = messages.join(store(newest_readable(statuses).select("message_id")), "message_id", "left_semi")
+        replies = store(decode_replies(spread(winners, read_from=messages)).drop("unreadable_text"))
         unknown_months = F.array_size(F.filter("observations.date_from", F.isnull)).alias("unknown_months")
-        write_report(
-            replies.select("message_id", "selection_id", "status", "undecodable_series", unknown_months),
+        losses = replies.select("message_id", "undecodable_series", unknown_months)
+        report = partial(
+            write_report,
+            statuses.select("message_id", "selection_id", "status").join(losses, "message_id", "left"),
             f"{output_dir}/report",
             unreadable_messages=F.count_if(~is_readable()),
             series_with_unknown_codes=F.sum("undecodable_series"),
             unknown_months=F.sum("unknown_months"),
         )
-    return panel
+        publish = partial(overwrite, panel_rows(replies, "selection_id"), f"{output_dir}/panel")
+        return concurrently(spark, publish, report)[0]

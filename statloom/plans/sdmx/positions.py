@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from statloom.functions.series_keys import PERIOD, REGION, attribute_text, key_code
 from statloom.operators.id_sets import as_id_sets, set_size, united, with_id_set
 from statloom.operators.joins import look_up
-from statloom.operators.latest import drop_copies
 from statloom.operators.long_groups import ordered_groups, running_sum
-from statloom.operators.observations import obs_entries
 from statloom.sinks.workspace import materialise
 from statloom.sources.tables import read_table
 
@@ -22,20 +20,25 @@ def positional_zip(spark: SparkSession, input_dir: str) -> DataFrame:
     This is how a loader pairs them if it numbers both lists separately. One record with no or several
     observations shifts all later pairs, and those rows have `aligned` false.
     """
-    records = with_earlier_counts(read_table(spark, input_dir, "sdmx_series"))
-    keys = records.select(
+    narrow = read_table(spark, input_dir, "sdmx_series").select(
         "delivery_id",
-        (F.col("earlier_records") + 1).alias("ordinal"),
-        F.col("record_id").alias("key_record_id"),
+        "record_id",
         key_code(REGION).alias("region_code"),
         attribute_text(PERIOD).alias("period_text"),
+        "obs",
     )
-    entries = obs_entries(records).selectExpr(
-        "delivery_id", "earlier_entries + obs_pos AS ordinal", "record_id AS obs_record_id", "year_text", "value_text"
+    key = "struct(record_id AS key_record_id, region_code, period_text)"
+    entry = "struct(record_id AS obs_record_id, one.year_text, one.value_text)"
+    both_lists = with_earlier_counts(narrow).selectExpr(
+        "delivery_id",
+        f"inline(array(struct(earlier_records + 1 AS ordinal, {key} AS key, NULL AS entry))"
+        " || transform(coalesce(obs, array()),"
+        f" (one, index) -> struct(earlier_entries + index + 1 AS ordinal, NULL AS key, {entry} AS entry)))",
     )
     # Copies of a record share their place. Dropping them and pairing the lists take one shuffle together.
-    pairs = drop_copies(keys, _PLACE).join(drop_copies(entries, _PLACE).hint("merge"), _PLACE)
-    return pairs.withColumn("aligned", F.col("key_record_id") == F.col("obs_record_id"))
+    pairs = both_lists.groupBy(*_PLACE).agg(*(F.any_value(side, True).alias(side) for side in ("key", "entry")))
+    aligned = F.col("key.key_record_id") == F.col("entry.obs_record_id")
+    return pairs.dropna().select(*_PLACE, "key.*", "entry.*", aligned.alias("aligned"))
 
 
 def with_earlier_counts(records: DataFrame) -> DataFrame:
