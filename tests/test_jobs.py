@@ -1,40 +1,53 @@
 """What holds for all jobs: they accept empty input, their plans scale, and the command line runs them."""
 
 import re
+from collections import defaultdict
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from statloom.cli import main
 from statloom.jobs import JOBS
 from tests.support import run_selected_jobs, settings
 
-TABLE_JOBS = sorted(set(JOBS) - {"land_raw_files", "scan_dataset_files"})
+TABLE_JOBS = sorted(set(JOBS) - {"scan_dataset_files", "sdmx_file_panel_job"})
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def empty_results(spark, empty_dir, request):
-    """Each job's result on empty tables, and whether it is empty."""
+    """Whether each job's result on empty tables is empty, and the plans of that result and of all that it writes."""
+    written = defaultdict(list)
+    create_writer = DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        # Streams write from threads of Spark's own, whose plans are gathered under None.
+        written[spark.sparkContext.getLocalProperty("tested.job")].append(plan_of(rows))
+        create_writer(writer, rows)
 
     def run(name: str):
+        spark.sparkContext.setLocalProperty("tested.job", name)
         result = JOBS[name](spark, empty_dir)
-        return result, result.isEmpty()
+        return result.isEmpty(), [plan_of(result), *written[name], *written[None]]
 
-    with settings(spark, NOTHING_IS_SMALL):
+    with settings(spark, NOTHING_IS_SMALL), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", recording)
         return run_selected_jobs(request, run)
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_plan_has_no_cross_join_or_global_window_and_empty_input_gives_no_rows(spark, empty_results, capsys, name):
-    result, is_empty = empty_results[name].result()
-    with settings(spark, NOTHING_IS_SMALL):
-        result.explain()
-    plan = capsys.readouterr().out
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    # Only partial aggregates, one row per task, may meet in a single partition.
-    assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
+def test_no_plan_has_a_cross_join_or_global_window_and_empty_input_gives_no_rows(empty_results, name):
+    is_empty, plans = empty_results[name].result()
+    for plan in plans:
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        # Only partial aggregates, one row per task, may meet in a single partition.
+        assert not re.search(r"Exchange SinglePartition.*\n(?!.*partial_)", plan)
     assert is_empty
 
 
