@@ -61,10 +61,9 @@ class _Reading:
     def _weigh(self, element: Element, slot: Slot | None, pairs: Alignment) -> None:
         constant = _constant_texts(slot) if slot else {}
         varying = [block for block in element.blocks if not constant or text_key(block.text) not in constant]
-        if slot and varying:
-            own_weight = max(slot.plain_chars - sum(constant.values()), 1) / slot.pages
-        else:
-            own_weight = sum(block.plain_chars for block in varying)
+        own_weight = sum(block.plain_chars for block in varying)
+        if slot and own_weight:
+            own_weight = max(slot.plain_chars - sum(constant.values()), own_weight) / slot.pages
         matched = {place: (slot.children[theirs], below) for place, theirs, below in pairs}
         for place, child in enumerate(element.children):
             self._weigh(child, *matched.get(place, (None, [])))

@@ -27,8 +27,9 @@ _LAYOUT = frozenset(
 )
 _BLOCKS = _PROSE | _LAYOUT
 # The open elements that a start tag closes, besides a paragraph.
-_CLOSES = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
-_CLOSES["tr"] = ("td", "th", "tr")
+_IN_ROW = _BLOCKS - {"table", "tbody", "tfoot", "thead", "tr"}
+_CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+_CLOSES_IN_TABLE = _CLOSES | {"td": _IN_ROW, "th": _IN_ROW, "tr": _IN_ROW | {"tr"}}
 
 # Elements, ARIA roles, and words in classes and ids, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -109,7 +110,7 @@ class _TreeBuilder:
         self.root = Element("body", "body")
         self.language: str | None = None
         self._stack = [_Open("", self.root, 0, False, False, 0)]
-        self._open_tags: Counter[str] = Counter(a=0)
+        self._open_tags: Counter[str] = Counter(a=0, table=0)
         self._pieces: list[str] = []
         self._link_chars = 0
         self._blocks = 0
@@ -133,8 +134,9 @@ class _TreeBuilder:
             self.end_block()
         elif tag in _BLOCKS:
             self.end_block()
-            while self._stack[block := self._stack[-1].block].tag in ("p", *_CLOSES.get(tag, ())):
-                self._close_from(block)
+            closed = (_CLOSES_IN_TABLE if self._open_tags["table"] else _CLOSES).get(tag, ())
+            while (innermost := self._stack[self._stack[-1].block].tag) == "p" or innermost in closed:
+                self._close_from(self._stack[-1].block)
             self._push(tag, attribute_text)
         elif tag not in _VOID and tag not in ("head", "body") and not (tag in _UNSEEN and attribute_text[-1:] == "/"):
             self._push(tag, attribute_text)
