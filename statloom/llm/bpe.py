@@ -5,20 +5,18 @@ of them is joined on the map side, by broadcast. All other words go through a sh
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statloom.llm.frames import boxed, text_of, unboxed
-from statloom.llm.tokenizer import WordEncoder, share_tokenizer, token_ids
-from statloom.operators.parsing import computed_once
+from statloom.llm.frames import boxed, per_row, text_of, unboxed, with_fields
+from statloom.llm.tokenizer import WordEncoder, share_tokenizer, unpacked
 from statloom.sinks.workspace import materialise, scratch
 
 FREQUENT_WORDS = 1 << 19
@@ -31,10 +29,10 @@ _RARE = 0
 
 
 def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
-    """Replace each whole `text` by its `tokens`, as the tokenizer gives them without special tokens added.
+    """Replace each whole `text` by its `ids`, without special tokens added, and by the same packed as `tokens`.
 
-    Null and empty texts have no tokens. Repeated rows all stay, and a `doc_id` may be null or shared. Other columns
-    pass through, except an earlier `tokens`. Results don't depend on `frequent_words`, the most that are broadcast.
+    Null and empty texts have no ids. Repeated rows all stay, and a `doc_id` may be null or shared. Other columns
+    pass through, except those of these names. Results don't depend on `frequent_words`, the most that are broadcast.
     """
     spark = documents.sparkSession
     words = F.split(F.replace(text_of("text"), F.lit("\n"), F.lit(" ")), " ").alias("words")
@@ -57,12 +55,13 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_wor
     def numbered(words: pa.Array) -> pa.Array:
         return _number_words(words, frequent_texts.value)
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("ids array<int>, tokens binary")
     def assembled(numbers: pa.Array, rare_tokens: pa.Array) -> pa.Array:
-        return _assemble(numbers, rare_tokens, frequent_tokens.value)
+        tokens = _assemble(numbers, rare_tokens, frequent_tokens.value)
+        return pa.StructArray.from_arrays([unpacked(tokens), tokens], ["ids", "tokens"])
 
     joined = rows.select("row", *_DOCUMENT, numbered("words").alias("numbers")).join(rare, _DOCUMENT, "left")
-    return unboxed(computed_once(joined, tokens=assembled("numbers", "rare_tokens")), "tokens")
+    return with_fields(joined, assembled("numbers", "rare_tokens"))
 
 
 def word_table(occurrences: DataFrame, definition: Broadcast) -> DataFrame:
@@ -78,23 +77,33 @@ def word_table(occurrences: DataFrame, definition: Broadcast) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Replace each row's `tokens` by their `text`, as the tokenizer decodes them with special tokens kept.
+    """Replace each row's `ids` by their `text`, as the tokenizer decodes them with special tokens kept.
+
+    The ids are joined with the `piece_table` on the map side. The vocabulary bounds that table and its ids are
+    dense, so it is broadcast as one array and probed inside each row; no text is unfolded into rows or shuffled.
 
-    The ids are joined with the broadcast vocabulary. Nothing is shuffled, so a row's pieces stay together and in
-    order. Null and empty tokens give the empty text, and unknown ids are skipped. Repeated rows all stay. Other
+    Null and empty lists give the empty text, and null and unknown ids are skipped. Repeated rows all stay. Other
     columns pass through, except an earlier `text`.
     """
-    spark = encoded.sparkSession
-    definition = share_tokenizer(spark, tokenizer_path)
-    vocabulary = Tokenizer.from_str(definition.value).get_vocab(with_added_tokens=True)
-    ids = pa.array(vocabulary.values(), pa.int32())
-    pieces = spark.createDataFrame(pa.table({"id": ids, "piece": list(vocabulary)}))
+    tokenizer = Tokenizer.from_str(share_tokenizer(encoded.sparkSession, tokenizer_path).value)
+    by_id = F.sort_array(F.collect_list(F.struct("id", "piece")))["piece"]
+    vocabulary = piece_table(encoded.sparkSession, tokenizer).agg(by_id).scalar()
+    rows = boxed(encoded, "ids", vocabulary.alias("vocabulary"), without=["ids"])
+    pieces = F.transform("ids", lambda token_id: F.get("vocabulary", token_id))
+    return unboxed(rows, _glued(pieces, tokenizer).alias("text"))
+
+
+def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
+    """Every `id` up to the tokenizer's largest, with its `piece`; null for one that is unused."""
+    ids = range(max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1)
+    return spark.createDataFrame(pa.table({"id": ids, "piece": list(map(tokenizer.id_to_token, ids))}))
 
-    rows = boxed(encoded.withColumn("text", F.lit("")), token_ids("tokens").alias("ids"), without=["tokens"])
-    placed = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    once_per_text = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    joined = placed.join(F.broadcast(pieces), "id", "left").select(once_per_text, F.col("piece").alias("text"))
-    return unboxed(joined.mapInArrow(partial(_glue, definition), joined.schema), "text")
+
+def _glued(pieces: Column, tokenizer: Tokenizer) -> Column:
+    """A tokenizer without a decoder puts blanks between the pieces."""
+    if decoder := tokenizer.decoder:
+        return per_row(lambda known: decoder.decode(known or []), "string")(F.array_compact(pieces))
+    return F.concat_ws(" ", pieces)
 
 
 def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
@@ -130,26 +139,3 @@ def _assemble(compressed: pa.Array, rare_tokens: pa.ListArray, frequent_tokens:
     per_word = pa.concat_arrays([frequent_tokens, rare_tokens.flatten()]).take(places)
     offsets = np.cumsum([0, *(plane.shape[1] for plane in planes)]).astype(np.int32)
     return pc.binary_join(pa.ListArray.from_arrays(offsets, per_word), b"")
-
-
-def _glue(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a stream of pieces into texts. A text begins where `row` is set, and may go on in later batches."""
-    decoder = Tokenizer.from_str(definition.value).decoder
-
-    def texts(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows, pieces = pa.concat_batches(parts).columns
-        begins, known = (column.is_valid().to_numpy(zero_copy_only=False) for column in (rows, pieces))
-        offsets = np.append((np.cumsum(known) - known)[begins], known.sum()).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, pieces.drop_null())
-        decoded = pa.array(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
-        return pa.record_batch({"row": rows.drop_null(), "text": decoded})
-
-    unfinished: list[pa.RecordBatch] = []
-    for batch in batches:
-        begins = np.flatnonzero(batch["row"].is_valid().to_numpy(zero_copy_only=False))
-        if len(begins) and (unfinished or begins[-1]):
-            yield texts([*unfinished, batch[: begins[-1]]])
-            unfinished, batch = [], batch[begins[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield texts(unfinished)

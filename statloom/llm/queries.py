@@ -81,8 +81,12 @@ def page_articles(spark: SparkSession, input_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Per document: its number of tokens, a digest of their ids, and a digest of the text that they decode to."""
     encoded = bpe.encode(_texts(spark, input_dir), tokenizer_path)
-    measured = encoded.withColumns({"n_tokens": token_count("tokens"), "ids_sha256": F.sha2("tokens", 256)})
-    return bpe.decode(measured, tokenizer_path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.decode(encoded, tokenizer_path).select(
+        "doc_id",
+        token_count("tokens").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

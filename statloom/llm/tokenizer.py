@@ -38,9 +38,11 @@ def token_count(tokens: Column | str) -> Column:
     return F.floor(F.octet_length(tokens) / TOKEN_BYTES)
 
 
-def token_ids(tokens: Column | str) -> Column:
-    """A `tokens` value as an array of ids. Null counts as empty."""
-    return F.arrow_udf(_unpack, "array<int>")(F.coalesce(tokens, F.lit(b"")))
+def unpacked(tokens: pa.Array) -> pa.ListArray:
+    """Some `tokens` values as lists of ids."""
+    values = tokens.to_pylist()
+    offsets = np.cumsum([0, *map(len, values)]) // TOKEN_BYTES
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(values), "<i4"))
 
 
 def as_tokens(ids: list[int]) -> bytes:
@@ -95,9 +97,3 @@ def _lowers_and_splits_at_punctuation(tokenizer: Tokenizer) -> bool:
     punctuation = _PUNCTUATION.decode()
     parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"AbiZ{punctuation}"))
     return [part for part, _ in parts] == ["abiz", punctuation]
-
-
-def _unpack(tokens: pa.Array) -> pa.Array:
-    values = tokens.to_pylist()
-    offsets = np.cumsum([0, *map(len, values)]) // TOKEN_BYTES
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(values), "<i4"))
