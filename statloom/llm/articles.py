@@ -6,6 +6,7 @@ markup itself calls furniture.
 """
 
 from collections import defaultdict
+from itertools import dropwhile, takewhile
 
 from statloom.llm.dom import Block, Element, joined, parse_page
 from statloom.llm.templates import Alignment, Slot, align, text_key
@@ -15,8 +16,11 @@ RECURRING_SHARE = 0.6
 NEARLY_ALL = 0.9
 # Among varying text, a line is only constant if it stands on nearly all of at least so many pages.
 PAGES_FOR_CONSTANT_LINE = 8
-# An element with this share of varying text directly inside it is the article, rather than a frame around it.
-OWN_TEXT_SHARE = 0.25
+# With this share of the varying text, an element's own text or its headed part is taken for the article.
+FAIR_SHARE = 0.25
+
+_NAMELESS_FRAMES = ("div", "table", "td", "tr")
+_FRAMES = (*_NAMELESS_FRAMES, "center", "form", "section")
 
 
 def main_text(html: str, template: Slot | None) -> str:
@@ -44,19 +48,18 @@ class _Reading:
         self._weigh(page, template, align(page, template)[1] if template else [])
 
     def article(self) -> list[Block]:
-        """Follow the weight downwards, taking along a headline that stands beside the way."""
-        element, headline = self._page, []
-        while len(parts := self._heaviest_parts(element)) == 1 and parts[0] is not element:
-            earlier = element.children[: element.children.index(parts[0])]
-            headline = self._headline(earlier) or headline
-            element = parts[0]
-        if parts != [element]:
-            headline = self._headline(element.children[: element.children.index(parts[0])]) or headline
+        """Follow the weight downwards, taking along a headline beside the way and what stands between the two."""
+        element, opening = self._page, []
+        while (parts := self._heaviest_parts(element)) != [element]:
+            opening = self._opening(element.children[: element.children.index(parts[0])]) or opening
+            if len(parts) > 1:
+                break
+            (element,) = parts
         body = [block for part in parts for block in self._content(part)]
         own_headline = self._headline(parts, constant_too=True)
         if set(body) <= set(own_headline) and self._has_constant_text(parts):
             return []
-        return body if own_headline else headline + body
+        return body if own_headline else opening + body
 
     def _weigh(self, element: Element, slot: Slot | None, pairs: Alignment) -> None:
         constant = _constant_texts(slot) if slot else {}
@@ -77,19 +80,31 @@ class _Reading:
         """The child, or the children of one kind, that hold the article; the element itself if none does."""
         if element.tag == "article" or not element.children:
             return [element]
-        marked = [child for child in element.children if child in self._leads_to_main]
+        is_headed = any(child.tag == "h1" and self._varying[child] for child in element.children)
         kinds = defaultdict(list)
-        for child in marked or element.children:
-            # Nameless frames may have any role each, while named ones and single paragraphs repeat as one kind.
-            is_frame = child.label in ("div", "table", "td", "tr") and (child.children or len(child.blocks) > 1)
-            kinds[child if is_frame else child.label].append(child)
-        parts = max(kinds.values(), key=self._total)
-        if marked:
-            return parts
-        is_running_text = parts[0].tag not in ("center", "div", "form", "section", "table", "td", "tr")
-        has_own_text = self._own_weight[element] >= OWN_TEXT_SHARE * self._weight[element]
-        stands_out = self._total(parts) > self._weight[element] / 2 or self._headline(parts)
-        return parts if stands_out and not (is_running_text or has_own_text) else [element]
+        for child in element.children:
+            # Nameless frames may have any role each, while named ones and pieces of running text are of one kind.
+            is_frame = child.children or (len(child.blocks) > 1 and not is_headed)
+            kinds[child if is_frame and child.label in _NAMELESS_FRAMES else child.label].append(child)
+        by_weight = sorted(kinds.values(), key=self._total, reverse=True)
+        # A part with the headline and a fair amount of text beats a heavier one, which may be the comments.
+        fair = takewhile(lambda parts: self._total(parts) >= FAIR_SHARE * self._total(by_weight[0]), by_weight)
+        headed = next((parts for parts in fair if parts[0].tag in _FRAMES and self._is_headed_text(parts)), None)
+        marked = next((parts for parts in by_weight if not self._leads_to_main.isdisjoint(parts)), None)
+        if marked and not (headed and self._total(headed) > self._total(marked)):
+            return [part for part in marked if part in self._leads_to_main]
+        if self._own_weight[element] >= FAIR_SHARE * self._weight[element]:
+            return [element]
+        stands_out = by_weight[0][0].tag in _FRAMES and self._total(by_weight[0]) > self._weight[element] / 2
+        return headed or (by_weight[0] if stands_out else [element])
+
+    def _is_headed_text(self, parts: list[Element]) -> bool:
+        blocks = [block for part in parts for block in self._content(part) if block.plain_chars]
+        return len(blocks) > 2 and bool(self._headline(parts))
+
+    def _opening(self, siblings: list[Element]) -> list[Block]:
+        from_heading = list(dropwhile(lambda sibling: sibling.tag != "h1" or not self._varying[sibling], siblings))
+        return [block for sibling in from_heading for block in self._content(sibling)] or self._headline(siblings)
 
     def _total(self, elements: list[Element]) -> float:
         return sum(self._weight[element] for element in elements)
@@ -134,7 +149,7 @@ def _drop_furniture(element: Element, page_chars: int) -> None:
 
 
 def _wraps_page(element: Element, page_chars: int) -> bool:
-    """Whether something like `<form>` or `<div class="with-sidebar">` stands around the article, not beside it."""
+    """Whether something like `<form>` or `<div class="sidebar-left">` stands around the article, not beside it."""
     tags = {inner.tag for inner in element.descendants()}
     return "main" in tags or ("h1" in tags and ("article" in tags or _plain_chars(element) > page_chars / 2))
 

@@ -39,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
     " copyright footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
     " promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# As in `with-sidebar`, which names what stands beside an element and not the element itself.
+_ABOUT_NEIGHBOUR = re.compile(r"(?i)\b(?:and|has|no|with|without)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAMING_ATTRIBUTE = re.compile(r"(?i)\b(?:class|hidden|id|role|style)\b")
 _NOT_DISPLAYED = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
@@ -88,7 +90,7 @@ def parse_page(html: str) -> tuple[Element, str | None]:
     """The page's tree and the language that it declares. Tags may be unclosed, stray or nested to any depth."""
     builder = _TreeBuilder()
     parts = MARKUP.split(html)
-    builder.add_text(parts[0].lstrip("﻿"))
+    builder.add_text(parts[0].lstrip("\ufeff"))
     for tag, attributes, text in zip(parts[1::3], parts[2::3], parts[3::3], strict=True):
         if tag and tag[0] == "/":
             builder.close(tag[1:].lower())
@@ -177,7 +179,8 @@ class _TreeBuilder:
 
 def _element(tag: str, attributes: dict[str, str], in_article: bool) -> Element:
     names = f"{attributes.get('id', '')} {attributes.get('class', '')}"
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names))) | (_FURNITURE_TAGS & {tag})
+    words = _NAME_WORD.findall(_ABOUT_NEIGHBOUR.sub("", names))
+    marks = _FURNITURE_WORDS.intersection(map(str.lower, words)) | (_FURNITURE_TAGS & {tag})
     role = attributes.get("role", "").lower()
     # An article's own header holds its headline.
     furniture = bool(marks - {"header"} if in_article else marks) or role in _FURNITURE_ROLES

@@ -18,7 +18,6 @@ from tests.llm.support import assert_columns_survive, pages, prose, with_clashin
 from tests.support import assert_same_rows, landed, settings
 
 LEGAL = prose(9999, 400)
-# Each layout has the places {title}, {paragraphs}, {lines}, {links}, {teaser} and {remark}.
 LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1></header><nav>{links}</nav><main><article><header><h1>{title}</h1></header>{paragraphs}"
@@ -34,8 +33,13 @@ LAYOUTS = {
         f"<div><h1>Site</h1>{{links}}</div><div><h1>{{title}}</h1><div>{{lines}}</div></div><div><p>{LEGAL}</div>"
     ),
     "table": "<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td><p>{teaser}<p>{remark}</table>",
+    "long_comments": "<div class=a><h1>{title}</h1>{paragraphs}</div><div class=b>" + "<div><p>{remark}</div>" * 7,
+    "lead_and_pieces": (
+        "<div><h1>{title}</h1><div class=c>{lead}</div><div>{rest}</div><div class=ad>{teaser}</div><div>{last}</div>"
+        "</div><div><article>{teaser}</article></div>"
+    ),
     "wrapped": (
-        "<form><div class='page with-sidebar'><div id=post-{number}><h1>{title}</h1>{paragraphs}</div>"
+        "<form><div class='page sidebar-left'><div id=post-{number} class=has-comments><h1>{title}</h1>{paragraphs}</div>"
         "<div class=sidebar>{teaser}</div></div></form>"
     ),
 }
@@ -45,12 +49,15 @@ def site(layout: str, count: int) -> list[tuple[str, str]]:
     """The html and the article of each page."""
     found = []
     for number in range(count):
-        title, *lines = (prose(100 * number + line, 30 if line else 5) for line in range(3 + number % 5))
+        title, *lines = (prose(100 * number + line, 30 if line else 5) for line in range(4 + number % 5))
         html = LAYOUTS[layout].format(
             number=number,
             title=title,
             paragraphs="".join(f"<p>{line}" for line in lines),
             lines="".join(f"<div>{line}</div>" for line in lines),
+            lead=lines[0],
+            rest="".join(f"<p>{line}" for line in lines[1:-1]),
+            last=lines[-1],
             links="".join(f"<li><a href='/{word}'>{word}</a>" for word in prose(-number, 40).split()),
             teaser=prose(5000 + number, 12),
             remark=prose(6000 + number, 25),
