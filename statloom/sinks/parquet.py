@@ -15,9 +15,9 @@ def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataF
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a Parquet folder with `rows` and return the stored rows."""
-    replacing_writer(rows, partition_by).parquet(folder)
+def overwrite(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Replace a Parquet folder with `rows`, written with the writer's `options`, and return the stored rows."""
+    replacing_writer(rows, partition_by).options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

@@ -36,7 +36,7 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of `rows` with a table in a working folder, which outlives any executor."""
-    return overwrite(rows, working_folder(rows.sparkSession, purpose))
+    return _stored(rows, working_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -45,11 +45,15 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Store]:
     folder, remove = _removable_folder(spark, purpose)
     numbers = count()
     try:
-        yield lambda rows: overwrite(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: _stored(rows, f"{folder}/{next(numbers)}")
     finally:
         remove()
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    return overwrite(rows, folder, compression="zstd")
+
+
 def _removable_folder(spark: SparkSession, purpose: str) -> tuple[str, Callable[[], None]]:
     folder = new_folder(spark, purpose)
     file_system, location = locate(spark, folder)
