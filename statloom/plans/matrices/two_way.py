@@ -1,25 +1,26 @@
 """Estimating blank cells as the size of their region times the general level of their date.
 
 Per source this is a least-squares fit of log(cell) = region effect + date effect. A region's best effect
-is the mean of what the date effects leave over, so regions can be eliminated: each adds its part to a
-system of equations over the dates alone. Spark sums those parts, which means that the one task that
-solves a source sees dates x dates numbers, however many regions the source has.
+is the mean of what the date effects leave over, so regions can be eliminated, which leaves a system of equations
+over the dates. That system is never built. Conjugate gradients solve it for all sources at once, each step
+being one pass over the cells, and a source keeps only a few numbers per date.
 """
 
-from collections.abc import Iterator
+from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.lists import index_in_sorted
+from statloom.operators.components import connected_components
 from statloom.operators.matrix import LINE, as_lines, current_cells
 from statloom.operators.parsing import computed_once
-from statloom.sinks.workspace import materialise
+from statloom.session import concurrently
+from statloom.sinks.workspace import Store, materialise, scratch
 from statloom.sources.tables import read_spread
 
-_EQUATION_SCHEMA = "source_id bigint, day int, other_day int, coefficient double, target double"
-_EFFECT_SCHEMA = "source_id bigint, days array<int>, effects array<double>, components array<int>"
+# A source is solved once the mean residuals of its dates, in logarithms, have this root mean square.
+TOLERANCE = 1e-12
 
 
 def matrix_two_way_fill(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,64 +61,86 @@ def matrix_two_way_fill(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def date_effects(lines: DataFrame) -> DataFrame:
     """Per source its `days`, their `effects`, and the connected `components` that they belong to."""
-    positive = lines.select("source_id", F.filter("cells", lambda cell: cell["value"] > 0).alias("cells"))
-    # The parts are additive, so it doesn't matter where rebalancing splits a large source.
-    return (
-        positive.hint("rebalance", "source_id")
-        .sortWithinPartitions("source_id")
-        .mapInArrow(_partial_equations, _EQUATION_SCHEMA)
-        .groupBy("source_id", "day", "other_day")
-        .agg(F.sum("coefficient").alias("coefficient"), F.sum("target").alias("target"))
-        .groupBy("source_id")
-        .applyInArrow(_solve, _EFFECT_SCHEMA)
+    cells = F.filter("cells", lambda cell: cell["value"] > 0)
+    positive = computed_once(lines, positive=cells).select("source_id", "positive").where(F.size("positive") > 0)
+    with scratch(lines.sparkSession, "date-effects") as store:
+        parts = (partial(solve, positive, store) for solve in (_effects, _components))
+        effects, components = concurrently(lines.sparkSession, *parts)
+        date = F.struct("day", "effect", F.coalesce("component", "day").alias("component"))
+        dates = effects.join(components, ["source_id", "day"], "left").groupBy("source_id").agg(F.collect_list(date))
+        listed = dates.toDF("source_id", "dates").select("source_id", "dates.day", "dates.effect", "dates.component")
+        return materialise(listed.toDF("source_id", "days", "effects", "components"), "date-effects")
+
+
+def _components(lines: DataFrame, store: Store) -> DataFrame:
+    """The first date that each other date of a source is connected with."""
+    firsts = computed_once(lines, first=F.array_min("positive.day"))
+    dated = firsts.select("source_id", "first", F.explode("positive.day").alias("day"))
+    nodes = (F.struct("source_id", F.col(end).alias("day")).alias(end) for end in ("first", "day"))
+    found = connected_components(store(dated.distinct()).select(*nodes), store)
+    return found.select("node.*", F.col("component.day").alias("component"))
+
+
+def _effects(lines: DataFrame, store: Store) -> DataFrame:
+    """The `effect` of each source's `day`, by conjugate gradients preconditioned with the dates' cell counts."""
+    logs = F.transform("positive.value", lambda value: F.log(value))
+    per_date = (
+        computed_once(lines, mean=_total(logs) / F.size("positive"))
+        .select("source_id", "mean", F.inline("positive"))
+        .groupBy("source_id", "day")
+        .agg(F.count("*").alias("counts"), F.sum(F.log("value") - F.col("mean")).alias("residual"))
+    )
+    start = _as_lists(per_date).withColumns({"effect": F.transform("day", lambda _: F.lit(0.0)), "heading": _means()})
+    state, solved = store(start.withColumn("error", _dot("residual", _means()))), []
+    places = F.transform("positive.day", lambda day: index_in_sorted(F.col("day"), day))
+    placed = store(lines.join(state, "source_id").select("source_id", places.alias("places")))
+    is_solved = F.col("error") <= TOLERANCE**2 * _total(F.col("counts"))
+    while True:
+        solved.append(state.where(is_solved).select("source_id", F.inline(F.arrays_zip("day", "effect"))))
+        if (state := state.where(~is_solved)).isEmpty():
+            return reduce(DataFrame.unionByName, solved)
+        state = store(_step(state, placed))
+
+
+def _step(state: DataFrame, lines: DataFrame) -> DataFrame:
+    """Move the effects along `heading` as far as that lowers the error, and pick the next heading."""
+    mean = _total(F.transform("places", lambda place: F.get("heading", place))) / F.size("places")
+    absorbed = (
+        computed_once(lines.join(state.select("source_id", "heading"), "source_id"), mean=mean)
+        .select("source_id", F.explode("places").alias("place"), "mean")
+        .groupBy("source_id", "place")
+        .agg(F.sum("mean").alias("absorbed"))
+    )
+    # What the move does to a date's residuals: all of it, less what the regions' own effects absorb.
+    change = _plus(F.zip_with("counts", "heading", lambda count, part: count * part), F.lit(-1), "absorbed")
+    moved = computed_once(state.join(_as_lists(absorbed), "source_id"), change=change)
+    length = F.col("length")
+    moved = computed_once(moved, length=F.col("error") / _dot("heading", "change")).withColumns(
+        {"effect": _plus("effect", length, "heading"), "residual": _plus("residual", -length, "change")}
     )
+    moved = computed_once(moved, remaining=_dot("residual", _means()))
+    heading = _plus(_means(), F.col("remaining") / F.col("error"), "heading")
+    return moved.withColumns({"heading": heading, "error": F.col("remaining")}).select(*state.columns)
 
 
-def _partial_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The non-zero coefficients that each batch's regions add; targets stand on the diagonal."""
-    for batch in batches:
-        parts = []
-        for source_id, start, count in zip(*np.unique(batch["source_id"], return_index=True, return_counts=True)):
-            lines = batch["cells"].slice(start, count)
-            cells = lines.flatten()
-            days, columns = np.unique(cells.field("day"), return_inverse=True)
-            sizes = lines.value_lengths().to_numpy()
-            rows = np.repeat(np.arange(count), sizes)
-            present = np.zeros((count, len(days)))
-            present[rows, columns] = 1
-            shared = present.T @ (present / np.maximum(sizes, 1)[:, None])
-            logs = np.log(cells.field("value").to_numpy())
-            centred = logs - np.bincount(rows, logs, count)[rows] / sizes[rows]
-            coefficients = np.diag(present.sum(axis=0)) - shared
-            targets = np.diag(np.bincount(columns, centred, len(days)).astype(float))
-            linked = np.nonzero(shared)
-            owner = np.full(len(linked[0]), source_id)
-            parts.append((owner, days[linked[0]], days[linked[1]], coefficients[linked], targets[linked]))
-        if parts:
-            names = ["source_id", "day", "other_day", "coefficient", "target"]
-            yield pa.record_batch([np.concatenate(column) for column in zip(*parts)], names=names)
-
-
-def _solve(equations: pa.Table) -> pa.Table:
-    days, rows = np.unique(equations["day"], return_inverse=True)
-    matrix = np.zeros((len(days), len(days)))
-    matrix[rows, np.searchsorted(days, equations["other_day"])] = equations["coefficient"]
-    components = _components(matrix != 0)
-    # Within a component effects are fixed only up to a constant; this pins its first date's to zero.
-    first = np.unique(components)
-    matrix[first, first] += 1
-    effects = np.linalg.solve(matrix, np.bincount(rows, equations["target"]))
-    return pa.table(
-        {"source_id": equations["source_id"][:1], "days": [days], "effects": [effects], "components": [components]}
-    )
+def _as_lists(per_date: DataFrame) -> DataFrame:
+    """One row per source, with each other column as a list in the order of the first. The calendar bounds them."""
+    names = per_date.drop("source_id").columns
+    listed = per_date.groupBy("source_id").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("dates"))
+    return listed.select("source_id", *(f"dates.{name}" for name in names))
+
+
+def _means() -> Column:
+    return F.zip_with("residual", "counts", lambda residual, count: residual / count)
+
+
+def _plus(values: Column | str, factor: Column, others: Column | str) -> Column:
+    return F.zip_with(values, others, lambda value, other: value + factor * other)
+
+
+def _dot(values: Column | str, others: Column | str) -> Column:
+    return _total(F.zip_with(values, others, lambda value, other: value * other))
 
 
-def _components(linked: np.ndarray) -> np.ndarray:
-    """For each node of a graph, the first node that it is connected with."""
-    components = np.full(len(linked), -1, dtype=np.int32)
-    for first in range(len(linked)):
-        frontier = [first] if components[first] < 0 else []
-        while len(frontier):
-            components[frontier] = first
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (components < 0))
-    return components
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
