@@ -1,51 +1,29 @@
 """Ancestors of codes in classification trees of any size and depth, which may contain cycles."""
 
-from collections.abc import Iterator, Mapping
-from functools import partial, reduce
-from itertools import groupby, islice
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.operators.codelists import DATASET_CODE
 from statloom.sinks.parquet import overwrite_with_totals
 from statloom.sinks.workspace import working_folder
 
-# How many codes of a tree a task holds at a time, and how many walks it returns at a time.
-CODES_PER_PIECE = 100_000
-_WALKS_PER_BATCH = 2_000
-
 _TREE = ["dataset_id", "concept"]
-# `next_code` is where an unfinished walk goes on, and null in a finished one.
-_WALK_SCHEMA = pa.schema(
-    {
-        "dataset_id": pa.int64(),
-        "concept": pa.string(),
-        "code": pa.string(),
-        "path": pa.list_(pa.string()),
-        "next_code": pa.string(),
-        "meets_cycle": pa.bool_(),
-    }
-)
 
 
-def ancestor_paths(codes: DataFrame, codes_per_piece: int = CODES_PER_PIECE) -> DataFrame:
+def ancestor_paths(codes: DataFrame) -> DataFrame:
     """For each code with its `parent_code`: the `path` from itself upwards, and `meets_cycle`.
 
-    A walk stops before a parent that is null, isn't listed or was already visited. Tasks first walk as far
-    as they can inside pieces of trees, which settles all trees of ordinary size. After that, each step lets
-    an unfinished walk append the whole walk of the code it has reached, so a path that crosses n pieces
-    takes about log2(n) joins. A step writes only the walks that it extended, which also cuts the lineage.
+    A walk stops before a parent that is null, isn't listed or was already visited. In each step, an unfinished walk
+    appends the whole walk of the code that it has reached, so a path of n codes takes about log2(n) joins. A step
+    writes only the walks that it extended, which also cuts the lineage.
     """
     folder = working_folder(codes.sparkSession, "ancestors")
+    # Where an unfinished walk goes on; null in a finished one.
     next_code = F.col("next_code")
-    extended = (
-        codes.select(*DATASET_CODE, "parent_code")
-        .hint("rebalance", *_TREE)
-        .sortWithinPartitions(*_TREE)
-        .mapInArrow(partial(_walk_pieces, codes_per_piece), from_arrow_schema(_WALK_SCHEMA))
+    extended = codes.selectExpr(
+        *DATASET_CODE, "array(code) AS path", "parent_code AS next_code", "false AS meets_cycle"
     )
     finished: list[DataFrame] = []
     while True:
@@ -59,27 +37,6 @@ def ancestor_paths(codes: DataFrame, codes_per_piece: int = CODES_PER_PIECE) ->
         extended = _extend(unfinished, walks.unionByName(unfinished))
 
 
-def _walk_pieces(codes_per_piece: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def walks() -> Iterator[tuple]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for tree, members in groupby(rows, key=lambda row: row[: len(_TREE)]):
-            while parents := {code: parent for *_, code, parent in islice(members, codes_per_piece)}:
-                yield from ((*tree, code, *_walk(code, parents)) for code in parents)
-
-    remaining = walks()
-    while some := list(islice(remaining, _WALKS_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_WALK_SCHEMA)))
-
-
-def _walk(code: str | None, parents: Mapping[str, str | None]) -> tuple[list[str], str | None, bool]:
-    visited: dict[str, None] = {}
-    while code in parents and code not in visited:
-        visited[code] = None
-        code = parents[code]
-    meets_cycle = code in visited
-    return list(visited), None if meets_cycle else code, meets_cycle
-
-
 def _extend(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
     onward = walks.select(
         *_TREE, F.col("code").alias("next_code"), F.struct("path", "next_code", "meets_cycle").alias("onward")

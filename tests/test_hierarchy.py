@@ -1,10 +1,8 @@
-"""Walks through classification trees, whole and cut into pieces."""
+"""Walks through classification trees."""
 
 from random import Random
 
-import pytest
-
-from statloom.operators.hierarchy import CODES_PER_PIECE, ancestor_paths
+from statloom.operators.hierarchy import ancestor_paths
 from tests.support import assert_same_rows
 
 
@@ -27,9 +25,8 @@ def walk(code: str, parents: dict[str, str | None]) -> tuple[list[str], bool]:
     return path, False
 
 
-@pytest.mark.parametrize("codes_per_piece", [1, 6, CODES_PER_PIECE])
-def test_paths_do_not_depend_on_how_trees_are_cut(spark, codes_per_piece):
+def test_paths_are_those_of_a_plain_walk(spark):
     rows = [(1, concept, *link) for concept, parents in trees().items() for link in parents.items()]
     codes = spark.createDataFrame(rows, "dataset_id bigint, concept string, code string, parent_code string")
     expected = [(1, concept, code, *walk(code, trees()[concept])) for _, concept, code, _ in rows]
-    assert_same_rows(ancestor_paths(codes, codes_per_piece), expected)
+    assert_same_rows(ancestor_paths(codes), expected)
