@@ -143,18 +143,31 @@ def ordered_groups(
     The `order` columns must tell the rows of a group apart. Null is the smallest value. `rows` is passed over
     more than once; if it has no columns but these, the passes share its shuffles instead of repeating its scans.
     """
+    return OrderedGroups(_chunked(rows, keys, order).drop("_cuts"), keys, order, descending)
+
+
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add as `name` what the first `order` column holds in the next row of the group.
+
+    The row after a chunk is the next cut itself, so this needs no summaries and one pass less than `following`.
+    """
+    in_chunk = F.lead(order[0]).over(Window.partitionBy(*keys, "_long_group", "_chunk").orderBy(*order))
+    chunked = _chunked(rows, keys, order).withColumn("_after_chunk", F.get("_cuts", "_chunk")[order[0]])
+    return chunked.select(*rows.columns, F.coalesce(in_chunk, "_after_chunk").alias(name))
+
+
+def _chunked(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     levels = (CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1).bit_length()
     draw = F.xxhash64(*keys, *order)
     # Without keys the group is a computed zero: a literal would turn the hash join into a nested loop.
     group = F.xxhash64(*keys) if keys else draw.bitwiseAND(0)
     drawn = rows.select(draw.alias("draw"), group.alias("_long_group"), F.struct(*order).alias("cut"))
     cuts = F.broadcast(_cuts(drawn, most=2**levels - 1))
-    chunked = _with_chunk(rows.join(cuts, group == F.col("_long_group"), "left"), order, levels)
-    return OrderedGroups(chunked, keys, order, descending)
+    return _with_chunk(rows.join(cuts, group == F.col("_long_group"), "left"), order, levels)
 
 
 def _with_chunk(rows: DataFrame, order: Sequence[str], levels: int) -> DataFrame:
-    """Replace `_cuts` by `_chunk`, the number of cuts at or before the row.
+    """Add `_chunk`, the number of `_cuts` at or before the row.
 
     The bisection is unrolled so that it is compiled together with the join, and no row gets a copy of the cuts.
     """
@@ -163,7 +176,7 @@ def _with_chunk(rows: DataFrame, order: Sequence[str], levels: int) -> DataFrame
         further = f"_passed | if(get(_cuts, _passed | {step - 1}) <= _position, {step}, 0)"
         rows = rows.withColumn("_passed", F.expr(further))
     # As a plain column, a join key would be traced back through all levels, doubling in size at each.
-    return computed_once(rows, _chunk=F.col("_passed")).drop("_cuts", "_position", "_passed")
+    return computed_once(rows, _chunk=F.col("_passed")).drop("_position", "_passed")
 
 
 def _cuts(drawn: DataFrame, most: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from statloom.defaults import RUN_DATE
 from statloom.files import exists
 from statloom.functions.numbers import parse_number
-from statloom.operators.long_groups import following, ordered_groups
+from statloom.operators.long_groups import with_next
 from statloom.sinks.panel import publish_panel
 from statloom.sinks.parquet import write_report
 from statloom.sinks.workspace import new_folder, scratch
@@ -46,8 +46,7 @@ def csv_folder_panel_job(
     write_report(sources.join(files, "source_id", "left_anti"), f"{output_dir}/missing_folders", sources=F.count("*"))
 
     points = files.select("source_id", "indicator", "file_id", "name_hash", F.inline("points"))
-    in_order = ordered_groups(points, ["source_id"], ["date_from", "file_id", "name_hash", "position"])
-    intervals = in_order.with_columns(next_date=following(F.col("date_from"))).rows()
+    intervals = with_next(points, ["source_id"], ["date_from", "file_id", "name_hash", "position"], "next_date")
     panel = intervals.select(
         "source_id",
         "file_id",

@@ -131,7 +131,7 @@ def _as_table(files: DataFrame, kind: _Kind) -> DataFrame:
     schema = StructType.fromDDL(TABLE_SCHEMAS[kind.table])
     content = F.col("content")
     if schema[kind.content_column].dataType.typeName() == "string":
-        has_mark = F.startswith(content, F.lit("﻿".encode()))
+        has_mark = F.startswith(content, F.lit("\ufeff".encode()))
         content = F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content).cast("string")
     renamed = {kind.content_column: content, "fetched_at": F.col("modified_at")}
     if kind.id_column not in files.columns:

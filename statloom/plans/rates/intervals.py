@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.defaults import RUN_DATE
 from statloom.operators.intervals import with_date_to
-from statloom.operators.long_groups import following, ordered_groups
+from statloom.operators.long_groups import with_next
 from statloom.operators.points import POINT_KEY, current_points
 from statloom.sources.tables import read_table
 
@@ -39,6 +39,5 @@ def single_series_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
     events = read_table(spark, input_dir, "events").select(
         "ts", "event_id", "value", F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index"
     )
-    in_order = ordered_groups(events.where(F.col("ts").isNotNull()), [], events.columns)
-    intervals = in_order.with_columns(valid_to=following(F.col("ts"))).rows()
+    intervals = with_next(events.where(F.col("ts").isNotNull()), [], events.columns, "valid_to")
     return intervals.select("event_id", "value", F.col("ts").alias("valid_from"), "valid_to")
