@@ -5,16 +5,16 @@ tries run side by side, each seeded by k-means++ with hashes in place of random
 Every step covers all profiles, only centres reach the caller, and the same input always gives the same grouping.
 """
 
-import json
-from decimal import Decimal
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.observations import SERIES, monthly_indices, series_histories
-from statloom.operators.parsing import computed_once
 from statloom.plans.models.profiles import with_profile
 from statloom.sinks.parquet import overwrite
 from statloom.sinks.workspace import new_folder
@@ -25,8 +25,12 @@ MIN_YEARS = 3
 
 TRIES = 12
 # All tries go on while a step lowers their sum of squares by the first share, and then the best by the second.
-ROUGH_GAIN = Decimal("0.01")
-FINE_GAIN = Decimal("0.001")
+ROUGH_GAIN = 0.01
+FINE_GAIN = 0.001
+
+# Sums are taken in whole multiples of this, over so many rows at a time that they fit into 64 bits.
+_UNIT = 2.0**-38
+_ROWS_AT_A_TIME = 8192
 
 _Centres = list[list[float]]
 
@@ -35,7 +39,7 @@ class _Fit(NamedTuple):
     """Some centres, the sum of squared distances to the nearest, and the mean profile of each that is used."""
 
     centres: _Centres
-    squares: Decimal
+    squares: float
     means: dict[int, list[float]]
 
     def moved(self) -> _Centres:
@@ -67,7 +71,12 @@ def k_means(profiles: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, li
         return profiles.withColumn("cluster", F.lit(0)), {}
     fits = _settled(profiles, _fits(profiles, starts), ROUGH_GAIN)
     (best,) = _settled(profiles, [min(fits, key=lambda fit: fit.squares)], FINE_GAIN)
-    return _assigned(profiles, [best.centres]).select(*profiles.columns, "cluster"), best.means
+
+    @F.arrow_udf("int")
+    def nearest(profile: pa.Array) -> pa.Array:
+        return pa.array(_squares(_as_matrix(profile), best.centres).argmin(axis=0), pa.int32())
+
+    return profiles.withColumn("cluster", nearest("profile")), best.means
 
 
 def _spread_out(profiles: DataFrame, clusters: int) -> list[_Centres]:
@@ -77,16 +86,16 @@ def _spread_out(profiles: DataFrame, clusters: int) -> list[_Centres]:
     """
     tries: list[_Centres] = [[] for _ in range(TRIES)]
     for number in range(clusters):
-        uniform = (F.shiftrightunsigned(F.xxhash64(*profiles.columns, "try_no", F.lit(number)), 11) + 1) / 2.0**53
-        rate = F.coalesce("square", F.lit(1.0))
-        draw = F.struct(-F.log(uniform) / rate, "profile")
-        drawn = _assigned(profiles, tries).where(rate > 0).groupBy("try_no").agg(F.min(draw)["profile"])
-        for try_no, profile in drawn.collect():
+        hashes = F.array(*(F.xxhash64(*profiles.columns, F.lit(number * TRIES + try_no)) for try_no in range(TRIES)))
+        drawn = profiles.select("profile", hashes.alias("hashes")).mapInArrow(
+            partial(_draws, tries), "try_no bigint, variate double, profile array<double>"
+        )
+        for try_no, profile in drawn.groupBy("try_no").agg(F.min(F.struct("variate", "profile"))["profile"]).collect():
             tries[try_no].append(profile)
     return tries
 
 
-def _settled(profiles: DataFrame, fits: list[_Fit], least_gain: Decimal) -> list[_Fit]:
+def _settled(profiles: DataFrame, fits: list[_Fit], least_gain: float) -> list[_Fit]:
     """Lloyd's iterations. They end because every further one needs the sum of squares to have shrunk by a share."""
     settled: list[_Fit] = []
     while fits:
@@ -98,27 +107,54 @@ def _settled(profiles: DataFrame, fits: list[_Fit], least_gain: Decimal) -> list
 
 
 def _fits(profiles: DataFrame, tries: list[_Centres]) -> list[_Fit]:
-    mean = F.array(*(F.avg(F.get("profile", month).cast("decimal(16, 14)")) for month in range(12)))
-    groups = (
-        _assigned(profiles, tries)
-        .groupBy("try_no", "cluster")
-        .agg(mean.cast("array<double>").alias("mean"), F.sum(F.col("square").cast("decimal(18, 14)")).alias("squares"))
-        .collect()
+    parts = profiles.select("profile").mapInArrow(
+        partial(_partial_sums, tries), "try_no bigint, cluster bigint, size bigint, sums array<bigint>"
     )
-    by_try = [[group for group in groups if group.try_no == try_no] for try_no in range(len(tries))]
-    return [
-        _Fit(centres, sum(group.squares for group in own), {group.cluster: group.mean for group in own})
-        for centres, own in zip(tries, by_try, strict=True)
-    ]
-
-
-def _assigned(profiles: DataFrame, tries: list[_Centres]) -> DataFrame:
-    """Each profile once per `try_no`, with its nearest centre as `cluster` and the squared distance as `square`."""
-    known = F.from_json(F.lit(json.dumps(tries)), "array<array<array<double>>>")
-    paired = profiles.select("*", F.posexplode(known).alias("try_no", "centres"))
-    scored = computed_once(paired, squares=F.transform("centres", _squared_distance))
-    square = F.array_min("squares")
-    return scored.withColumns({"square": square, "cluster": F.array_position("squares", square).cast("int") - 1})
+    sums = F.array(*(F.sum(F.get("sums", place).cast("decimal(28, 0)")) for place in range(13)))
+    squares, means = [0.0] * len(tries), [{} for _ in tries]
+    for try_no, cluster, size, totals in sorted(parts.groupBy("try_no", "cluster").agg(F.sum("size"), sums).collect()):
+        *of_months, of_squares = (float(total) * _UNIT for total in totals)
+        squares[try_no] += of_squares
+        means[try_no][cluster] = [total / size for total in of_months]
+    return list(map(_Fit, tries, squares, means))
+
+
+def _draws(tries: list[_Centres], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's smallest variate for each try."""
+    for batch in batches:
+        points = _as_matrix(batch["profile"])
+        uniform = (_as_matrix(batch["hashes"]).view(np.uint64) + 1.0) / 2.0**64
+        for try_no, centres in enumerate(tries):
+            rates = _squares(points, centres).min(axis=0) if centres else np.ones(len(points))
+            if len(apart := np.flatnonzero(rates)):
+                variates = -np.log(uniform[apart, try_no]) / rates[apart]
+                profile = points[apart[variates.argmin()]]
+                yield pa.record_batch({"try_no": [try_no], "variate": [variates.min()], "profile": [profile]})
+
+
+def _partial_sums(tries: list[_Centres], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per try and cluster: its `size`, and the `sums` of the twelve months and of the squared distances."""
+    for batch in batches:
+        rows = []
+        for first in range(0, len(batch), _ROWS_AT_A_TIME):
+            points = _as_matrix(batch["profile"].slice(first, _ROWS_AT_A_TIME))
+            for try_no, centres in enumerate(tries):
+                squares = _squares(points, centres)
+                nearest = squares.argmin(axis=0)
+                units = np.rint(np.column_stack([points, squares.min(axis=0)]) / _UNIT).astype(np.int64)
+                for cluster in np.unique(nearest):
+                    own = units[nearest == cluster]
+                    rows.append({"try_no": try_no, "cluster": cluster, "size": len(own), "sums": own.sum(axis=0)})
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _as_matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _squares(points: np.ndarray, centres: _Centres) -> np.ndarray:
+    """The squared distances, by centre and point."""
+    return np.array([np.square(points - centre).sum(axis=1) for centre in centres])
 
 
 def _squared_distance(centre: Column) -> Column:
