@@ -66,9 +66,7 @@ def seasonal_profile_clusters(spark: SparkSession, input_dir: str, output_dir: s
 
 def k_means(profiles: DataFrame, clusters: int) -> tuple[DataFrame, dict[int, list[float]]]:
     """Add a `cluster` to rows with a `profile` of twelve numbers; also returns each cluster's mean."""
-    starts = _spread_out(profiles, clusters)
-    if not starts[0]:
-        return profiles.withColumn("cluster", F.lit(0)), {}
+    starts = [centres or [[0.0] * 12] for centres in _spread_out(profiles, clusters)]
     fits = _settled(profiles, _fits(profiles, starts), ROUGH_GAIN)
     (best,) = _settled(profiles, [min(fits, key=lambda fit: fit.squares)], FINE_GAIN)
 

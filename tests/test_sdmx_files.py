@@ -87,7 +87,8 @@ def test_markup_in_cdata_and_comments_is_none_wherever_a_split_falls(spark, tmp_
 
     def document(label: str, body: str) -> str:
         codes = f"<Code value='1'><Description>{label}</Description></Code><Code value='1'/>"
-        return message(f"<CodeList id='s_AREA'>{codes}</CodeList>{code_list_element('s_KIND', [('2', None, [])])}", body)
+        types = code_list_element("s_KIND", [("2", None, [])])
+        return message(f"<CodeList id='s_AREA'>{codes}</CodeList>{types}", body)
 
     # Some of these are damaged on purpose for the test.
     broken = one.replace("</Obs>", "")

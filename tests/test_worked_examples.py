@@ -1,11 +1,14 @@
 """Jobs on a few made-up rows, against results that were worked out by hand from what each job promises."""
 
-from datetime import date
+from datetime import date, datetime
+from itertools import product
+from math import log
 
 import pyarrow.parquet as pq
 import pytest
 
 from statloom.defaults import RUN_DATE
+from statloom.functions.dates import MONTH_NAMES
 from statloom.jobs import JOBS
 from tests.support import assert_same_rows, land, run_selected_jobs, utc
 
@@ -190,8 +193,100 @@ EXAMPLES = {
         [("A", 7, True, "renamed"), ("B", 1, False, None), ("C", 1, False, None), ("D", 0, True, None)],
     ),
     "code_label_history": ("code = 'A'", "label, valid_to", [("first", JULY), ("renamed", None)]),
+    "stream_rate_intervals": ("source_id = 1", "date_to, value", [(FEB_25, 5.5), (MAR, 7.5), (RUN_DATE, 7.5)]),
+    "stream_latest_observation": (
+        "region_code < 'C'",
+        "month_start, value, previous_month, previous_value",
+        [(APR, 130.0, FEB, 50.0), (JAN, 110.0, None, None)],
+    ),
+    "stream_arrival_windows": ("records > 1", "fetch_date, records, observations, bad_numbers", [(MAR, 7, 7, 1)]),
+    "stream_decode_join": (
+        "record_id IN (1, 6, 8)",
+        "region, type_indicator, status",
+        [("first", "index", "decoded"), (None, "index", "waiting"), ("renamed", None, "waiting")],
+    ),
 }
 
+# Three years of three regions, whose index is 100 except in January, when the base quote doubles.
+JANUARY_INDICES = {"A": "200", "B": "50", "C": "100"}
+YEARS = ("2020", "2021", "2022")
+LONGER_TABLES = {
+    "sdmx_series": [
+        (
+            *(record_id, 1, 1, MARCH),
+            [("s_AREA", region), ("s_KIND", "01"), ("s_GOODS", "tea")],
+            [("EI", "%"), ("PERIOD", month)],
+            [(year, JANUARY_INDICES[region] if month == "январь" else "100") for year in YEARS],
+        )
+        for record_id, (region, month) in enumerate(product(JANUARY_INDICES, MONTH_NAMES))
+    ],
+    "code_lists": [(1, 1, 1, MARCH, "s_GOODS", [("tea", "food", []), ("food", "gone", []), ("x", "x", [])])],
+    "source_catalog": [(1, "Rate", "rate", "", None, "base_quote"), (0, "Base", "quote", "", None, "base_quote")],
+    "rate_rows": [(key, 0, MARCH, f"01.01.{2019 + key}", None, str(2**key)) for key in range(4)],
+    "dimension_members": [("r_1", "region", "A", "Край"), ("m_1", "month", "январь", ""), ("y_1", "year", "2020", "")],
+    "selections": [(1, 1, '{"lineObjectIds":["y"],"columnObjectIds":["r"],"selectedFilterIds":["r_1","m_1","_"]}')],
+    "sheet_rows": [
+        (1, 2, 4, MARCH, None, ["01.01.2020", "01.02.2020"]),
+        (1, 3, 4, MARCH, "Край", ["10", "30"]),
+        (1, 4, 4, MARCH, "край", ["1", "2"]),
+    ],
+    "fetched_pages": [(1, 1, AUGUST, "a"), (2, 1, JULY, "b"), (3, 1, MARCH, "a"), (4, 1, JULY, "b"), (5, 9, JULY, "")],
+    "staged_csv": [
+        (1, 1, MARCH, "Дата,Ставка\n01.01.2024,1\n01.02.2024,2\n01.03.2024,3"),
+        (2, 1, JULY, "Дата,Ставка"),
+        (3, 1, AUGUST, "Дата,Ставка\n01.01.2024,9\n01.01.2024,1.0\n01.02.2024,x\n01.04.2025,4"),
+    ],
+    "events": [(key, day and datetime(2024, 1, day), 1, "", 0.0, "") for key, day in enumerate([5, 3, 3, None])],
+}
+LONGER_EXAMPLES = {
+    "year_over_year": ("year(month_start) = 2020", "yearly_index", [(200.0,), (50.0,), (100.0,)]),
+    "seasonal_adjustment": (
+        "value = 200",
+        "trend, factor, adjusted",
+        [(None, 24 / 13, 1300 / 12), *[(1300 / 12, 24 / 13, 1300 / 12)] * 2],
+    ),
+    "series_outliers": ("true", "value, median_value, mad", [(200.0, 100.0, 0.0), (50.0, 100.0, 0.0)] * 3),
+    "region_correlation": ("months = 36", "region_b, correlation", [("B", -1.0), ("C", None), ("C", None)]),
+    "quote_pass_through": ("region_code < 'C'", "slope, intercept", [(100 / log(2), 100.0), (-50 / log(2), 100.0)]),
+    "matrix_real_growth": ("true", "nominal_ratio, price_index, real_ratio", [(3.0, 200.0, 1.5), (2.0, None, None)]),
+    "code_hierarchy_closure": (
+        "true",
+        "code, ancestor_code, depth, meets_cycle",
+        [("tea", "tea", 0, False), ("tea", "food", 1, False), ("food", "food", 0, False), ("x", "x", 0, True)],
+    ),
+    "goods_hierarchy_rollup": (
+        "month_start = '2020-01-01'",
+        "group_code, observations, mean_value, min_value",
+        [("tea", 3, 350 / 3, 50.0), ("food", 3, 350 / 3, 50.0)],
+    ),
+    "selection_members": ("true", "dim_id, axis, code", [("r", "column", "A"), ("m", None, "январь"), (None,) * 3]),
+    "sdmx_selection_job": ("true", "record_id, obs_pos, value", [(0, 1, 200.0), (0, 2, 200.0), (0, 3, 200.0)]),
+    "selection_crosstab": ("true", "line_key, column_key, entries", [(year, "A", 1) for year in YEARS]),
+    "catalog_health": (
+        "true",
+        "source_id, catalogued, fetches, failed_fetches, age_days, versions, name_clash",
+        [(0, True, 0, 0, None, 0, True), (1, True, 4, 0, 153, 2, True), (9, False, 1, 1, None, 0, False)],
+    ),
+    "stream_page_changes": ("true", "version_no, fetch_id, fetches", [(1, 3, 1), (2, 2, 2), (3, 1, 1)]),
+    "staged_file_diff": (
+        "true",
+        "previous_file_id, change, old_value, new_value",
+        [(1, "changed", 2.0, None), (1, "removed", 3.0, None), (1, "added", None, 4.0)],
+    ),
+    "staged_panel_job": (
+        "true",
+        "value, date_to",
+        [(9.0, JAN), (1.0, FEB), (None, date(2025, 4, 1)), (4.0, RUN_DATE)],
+    ),
+    "panel_interval_audit": (
+        "true",
+        "panel_rows, regions, null_values, empty_intervals, reversed_intervals, repeated_keys",
+        [(0, 0, 0, 0, 0, 0), (4, 0, 1, 1, 1, 1)],
+    ),
+    "single_series_intervals": ("true", "event_id, day(valid_to)", [(1, 3), (2, 5), (0, None)]),
+}
+ALL_EXAMPLES = EXAMPLES | LONGER_EXAMPLES
+
 
 @pytest.fixture(scope="module")
 def example_dir(spark, tmp_path_factory):
@@ -199,17 +294,20 @@ def example_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def example_results(spark, example_dir, request):
+def example_results(spark, example_dir, tmp_path_factory, request):
+    longer_dir = land(tmp_path_factory.mktemp("longer"), **LONGER_TABLES)
+
     def run(name: str):
-        condition, columns, _ = EXAMPLES[name]
-        return JOBS[name](spark, example_dir).where(condition).selectExpr(*columns.split(", ")).toArrow()
+        condition, columns, _ = ALL_EXAMPLES[name]
+        result = JOBS[name](spark, example_dir if name in EXAMPLES else longer_dir)
+        return result.where(condition).selectExpr(*columns.split(", ")).toArrow()
 
     return run_selected_jobs(request, run)
 
 
-@pytest.mark.parametrize("name", EXAMPLES)
+@pytest.mark.parametrize("name", ALL_EXAMPLES)
 def test_job_gives_the_rows_worked_out_by_hand(example_results, name):
-    assert_same_rows(example_results[name].result(), EXAMPLES[name][2])
+    assert_same_rows(example_results[name].result(), ALL_EXAMPLES[name][2])
 
 
 def test_rejected_rate_rows_are_quarantined_with_their_raw_texts(spark, example_dir, tmp_path):
