@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, settings
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_text(encoding="utf-8")
 LIBRARY = Tokenizer.from_str(DEFINITION)
 ENCODER = WordEncoder(DEFINITION)
-FRAGMENTS = [*" \n\t\x0b\x1c\x85 .,!'&<|>1aJIΣß😀\0", "̌", "̇", "'S", "The", "<|endoftext|>", "ENDOFTEXT"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\u00a0.,!'&<|>1aJIΣß😀\0", "\u030c", "\u0307"]
+FRAGMENTS += ["'S", "The", "<|endoftext|>", "ENDOFTEXT"]
 
 
 def library_ids(text: str | None) -> list[int]:
@@ -48,7 +49,7 @@ def test_digests_of_the_sample_documents(spark, sample_dir):
 
 @pytest.mark.parametrize("frequent_words", [0, 300])
 def test_odd_rows_whichever_words_are_broadcast(spark, cluster_like, frequent_words):
-    texts = [None, "", "  \n ", "It's<|endoftext|>a  B\r\nJ̌ 😀😀", "x" * 5000 + " y", prose(1, 30_000), "the " * 99]
+    texts = [None, "", "  \n ", "It's<|endoftext|>a  B\r\nJ\u030c 😀😀", "x" * 5000 + " y", prose(1, 30_000), "the " * 99]
     rows = [*enumerate(texts), (3, texts[3]), (3, "other text"), (None, texts[3]), (None, "no id"), (0, "no id")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         encoded = encode(with_clashing_columns(documents(spark, rows), "tokens"), frequent_words=frequent_words)

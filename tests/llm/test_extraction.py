@@ -39,8 +39,8 @@ LAYOUTS = {
         "</div><div><article>{teaser}</article></div>"
     ),
     "wrapped": (
-        "<form><div class='page sidebar-left'><div id=post-{number} class=has-comments><h1>{title}</h1>{paragraphs}</div>"
-        "<div class=sidebar>{teaser}</div></div></form>"
+        "<form><div class='page sidebar-left'><div id=post-{number} class=has-comments><h1>{title}</h1>{paragraphs}"
+        "</div><div class=sidebar>{teaser}</div></div></form>"
     ),
 }
 
@@ -125,7 +125,7 @@ def test_tree_matching_pairs_the_most_nodes_in_order():
         ("<p>a <span class=ad>no</span><span hidden>no</span><i style='display: none'>no</i>b", "a b"),
         ("<article>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table></b></div>g", "a\nb\nc\nd\ne\nf\ng"),
         ("<nav>only a menu</nav>", ""),
-        (f"<p>&#{'9' * 5000};", "�"),
+        (f"<p>&#{'9' * 5000};", "\ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=range(8),

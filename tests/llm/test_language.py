@@ -10,7 +10,11 @@ from statloom.llm.queries import page_languages
 from tests.llm.support import assert_columns_survive, pages, prose, with_clashing_columns
 from tests.support import landed
 
-SYLLABLES = {"de": "sch ung ein ich keit ver".split(), "en": "th ing wh ed ly ou".split(), "fr": "eau oi ré qu é".split()}
+SYLLABLES = {
+    "de": "sch ung ein ich keit ver".split(),
+    "en": "th ing wh ed ly ou".split(),
+    "fr": "eau oi ré qu é".split(),
+}
 LABELLED = "text string, lang string"
 
 

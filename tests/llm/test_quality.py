@@ -35,7 +35,7 @@ def test_measures_of_the_sample_documents(spark, sample_dir):
 
 def test_measures_of_odd_rows(spark, cluster_like):
     twelve = prose(1, 12)
-    texts = [None, "", " \n\t", "a\n\na\n \n \na\r\na", "é 😀 #<>\x1c", "x " * 9, prose(2, 19), prose(2, 20)]
+    texts = [None, "", " \n\t", "a\n\na\n \n \na\r\na", "é\u00a0😀 #<>\x1c", "x " * 9, prose(2, 19), prose(2, 20)]
     texts += [f"{twelve} {prose(3, length)} {twelve}" for length in (55, 56)] + [f"{prose(4, 200_000)} {twelve}" * 2]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[7])]
     judged = judge_quality(with_clashing_columns(documents(spark, rows), "kept"), np.zeros(BUCKETS)).collect()

@@ -59,7 +59,8 @@ def test_many_rules_with_ties_and_colliding_prefixes(spark, cluster_like, prefix
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), rule[2] == "block", len(rule[0])), default=None)
         expected.append((f"http://{host}{path}", host, path, best and best[0] + best[1], best[2] if best else "block"))
     listed = spark.createDataFrame([*rules, (None, "/", "allow"), ("a", "/", None), ("", "", "allow")], RULE_SCHEMA)
-    assert_same_rows(judge_urls(addresses(spark, [row[0] for row in expected]), listed, "block", prefix_bytes), expected)
+    urls = addresses(spark, [row[0] for row in expected])
+    assert_same_rows(judge_urls(urls, listed, "block", prefix_bytes), expected)
 
 
 def test_empty_tables(spark):
