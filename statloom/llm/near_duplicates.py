@@ -5,7 +5,7 @@
 2. Documents enter inverted lists under their retained values. A value's list is subdivided by the two values that
    follow it in the sketch, or else a common shingle would bring unrelated documents together.
 3. A list's members are compared with its most promising member only, and afterwards with those that this has
-   left in another component. A group of near copies therefore costs one comparison per member.
+   left in another component. A group of near copies therefore costs a few comparisons per member.
 4. A comparison first estimates the similarity from the sketch of the union, and then computes it exactly.
 
 Lists that remain crowded, because of a shared passage or a large group, are neither paired up nor dropped. Their
@@ -136,7 +136,7 @@ class _Search:
     def _lists_by_rare_shingles(self, members: DataFrame) -> DataFrame:
         """Two sets overlap at most in their rarest common shingle and the more frequent ones of either."""
         texts = self.texts.join(broadcast_if_small(members), "doc_id", "left_semi").distinct()
-        hashed = per_row(lambda text: _shingle_hashes(self.shingle_words, text).view(np.int64), "array<bigint>")
+        hashed = per_row(partial(_shingle_keys, self.shingle_words), "array<bigint>")
         entries = computed_once(self.store(texts), keys=hashed("text")).select(
             "doc_id",
             F.hash("text").alias("variant"),
@@ -220,6 +220,10 @@ def _shingle_hashes(shingle_words: int, text: bytes) -> np.ndarray:
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
+def _shingle_keys(shingle_words: int, text: bytes) -> np.ndarray:
+    return _shingle_hashes(shingle_words, text).view(np.int64)
+
+
 def _sketch(shingle_words: int, text: bytes) -> tuple[int, bytes, np.ndarray]:
     """The set's size, its digest, and its smallest hashes cut to their leading 31 bits."""
     hashes = _shingle_hashes(shingle_words, text)
