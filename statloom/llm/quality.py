@@ -100,6 +100,8 @@ def _repeated_words(words: list[bytes]) -> int:
 
 def _features(text: bytes, buckets: int) -> np.ndarray:
     unigrams = word_hashes(_TOKEN.findall(text))
+    # All tokens that repeat the one before them count as one, since each single stutter is too rare to be learnt.
+    unigrams[1:][unigrams[1:] == unigrams[:-1]] = 1
     return (np.concatenate([unigrams, window_hashes(unigrams, 2)]) % np.uint64(buckets)).astype(np.int32)
 
 
