@@ -42,7 +42,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
 
     The first occurrence stays: that in the smallest `doc_id`, and there the leftmost. Only whole words are cut.
     `removed` lists the stretches by code point in the original text, ends excluded, and `removed_chars` sums
-    them up. A text that is repeated as a whole becomes empty, and its row stays.
+    them up. A text that is repeated as a whole becomes empty, and its row stays. One word that is said over and
+    over has no cuts in it, so that a text isn't found to repeat itself in this way.
 
     Null and empty texts stay as they are, as do rows without an id. Rows equal in id and text are one document
     and get the same result; different texts under one id are ordered by their hash. Other columns pass through,

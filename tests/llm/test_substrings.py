@@ -51,15 +51,18 @@ def test_planted_passages_go_exactly_and_their_first_occurrence_stays(spark):
 
 def test_sample_documents_lose_what_a_search_for_repeated_windows_finds(spark, sample_dir):
     cleaned = {row.doc_id: row.text for row in deduplicated_passages(spark, sample_dir).collect()}
-    seen = {3: set(), 50: set()}
+    earlier_passages, earlier_triples = set(), set()
     for key, text in sorted(sample_texts(sample_dir).items()):
         words = text.split()
-        repeated = {width: np.zeros(len(words), bool) for width in seen}
-        for width, windows in seen.items():
-            for start in range(len(words) - width + 1):
-                repeated[width][start : start + width] |= (window := tuple(words[start : start + width])) in windows
-                windows.add(window)
-        assert 0.9 * repeated[50].sum() <= len(words) - len(cleaned[key].split()) <= repeated[3].sum()
+        passages = [tuple(words[start : start + 50]) for start in range(len(words) - 49)]
+        must_go, may_go = np.zeros((2, len(words)), bool)
+        for start, passage in enumerate(passages):
+            must_go[start : start + 50] |= passage in earlier_passages
+        earlier_passages.update(passages)
+        for start, triple in enumerate(zip(words, words[1:], words[2:])):
+            may_go[start : start + 3] |= triple in earlier_triples
+            earlier_triples.add(triple)
+        assert 0.98 * must_go.sum() <= len(words) - len(cleaned[key].split()) <= may_go.sum()
 
 
 def test_odd_rows(spark, cluster_like):
