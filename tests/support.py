@@ -119,7 +119,7 @@ class Task(NamedTuple):
 @contextmanager
 def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
     """A list that is filled, from the session's event log, with the tasks that ran inside the block."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    (log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     events = spark.sparkContext._jsc.sc().listenerBus()
     tasks: list[Task] = []
     events.waitUntilEmpty()
