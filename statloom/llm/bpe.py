@@ -36,8 +36,8 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_wor
     """
     spark = documents.sparkSession
     words = F.split(F.replace(text_of("text"), F.lit("\n"), F.lit(" ")), " ").alias("words")
-    doc_key = F.coalesce("doc_id", F.lit(0)).alias("doc_key")
-    rows = boxed(documents, doc_key, F.xxhash64("text").alias("variant"), words, without=["text"])
+    doc_key = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_key")
+    rows = boxed(documents, doc_key, F.hash("text").alias("variant"), words, without=["text"])
     occurrences = rows.select(*_DOCUMENT, F.posexplode_outer("words").alias("position", "word"))
 
     with scratch(spark, "word-table") as store:
