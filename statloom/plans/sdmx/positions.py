@@ -68,7 +68,7 @@ def _range_totals(records: DataFrame) -> DataFrame:
             F.sum(F.col("size") * set_size()).alias("entries"),
         )
     )
-    totals = ordered_groups(ranges, ["delivery_id"], ["first_id"]).with_columns(
+    totals = ordered_groups(materialise(ranges, "id-ranges"), ["delivery_id"], ["first_id"]).with_columns(
         records_so_far=running_sum(F.bit_count("range_bits")), entries_so_far=running_sum(F.col("entries"))
     )
-    return materialise(totals.rows(), "id-ranges")
+    return totals.rows()
