@@ -43,7 +43,8 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_wor
     with scratch(spark, "word-table") as store:
         table = store(word_table(occurrences, share_tokenizer(spark, tokenizer_path)))
         frequent = _most_frequent(table, frequent_words)
-        placed = occurrences.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(table, "word")
+        # Storing this frees the join's two shuffles before the next one is written.
+        placed = store(occurrences.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(table, "word"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "tokens")))["tokens"]
         rare = materialise(placed.groupBy(*_DOCUMENT).agg(in_order.alias("rare_tokens")), "rare-words")
         by_rank = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
