@@ -21,7 +21,9 @@ TOKEN_BYTES = 4
 
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 64
-_PUNCTUATION = b".,;:!?*#$%&"
+_PUNCTUATION = ".,;:!?*#$%&"
+# Latin, Greek and Cyrillic letters, none of which combines with its neighbour in any normal form.
+_SIMPLE_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -59,20 +61,22 @@ class WordEncoder(dict[bytes, bytes]):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge_letters = self._tokenizer.model.tokenize
-        self._plain = _lowers_and_splits_at_punctuation(self._tokenizer)
+        self._spelling = _spelling_of_letters(self._tokenizer)
+        letters = "".join(map(chr, self._spelling))
+        self._simple_word = re.compile(f"([{letters}]+)([{_PUNCTUATION}]*)" if letters else "(?!)")
+        self._by_spelling: dict[str, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_PUNCTUATION)
-        if self._plain and word.isalpha():
-            lower = word.lower()
-            tokens = self._encode_letters(word) if word == lower else self[lower]
-        elif self._plain and stem != word and stem[-1:].isalpha():
-            tokens = self[stem] + self[word[len(stem) :]]
+        remember = len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED
+        if simple := self._simple_word.fullmatch(word.decode()):
+            spelt = simple[1].translate(self._spelling)
+            tokens = self._by_spelling.get(spelt) or as_tokens([token.id for token in self._merge_letters(spelt)])
+            if remember:
+                self._by_spelling[spelt] = tokens
+            tokens += self[simple[2].encode()]
         else:
             tokens = self.encode_whole(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
+        if remember:
             self[word] = tokens
         return tokens
 
@@ -84,16 +88,19 @@ class WordEncoder(dict[bytes, bytes]):
         """The `tokens` of a text, through all steps of the tokenizer."""
         return as_tokens(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
-    def _encode_letters(self, word: bytes) -> bytes:
-        return as_tokens([token.id for token in self._merge_letters(word.decode())])
 
-
-def _lowers_and_splits_at_punctuation(tokenizer: Tokenizer) -> bool:
-    """Whether ASCII letters and the punctuation after them may skip the steps before BPE, which cost the most."""
-    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
-        return False
-    if not all(re.fullmatch(r"<.*>", added.content) for added in tokenizer.get_added_tokens_decoder().values()):
-        return False
-    punctuation = _PUNCTUATION.decode()
-    parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"AbiZ{punctuation}"))
-    return [part for part, _ in parts] == ["abiz", punctuation]
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before BPE, which cost the most, make of each letter that stays inside its word.
+
+    A word of such letters can skip those steps, provided that they also split off the punctuation after it.
+    """
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer and all("<" in content for content in added)):
+        return {}
+    spelling = {}
+    for letter in _SIMPLE_LETTERS:
+        normal = tokenizer.normalizer.normalize_str(f"a{letter}a{_PUNCTUATION}")
+        word, *rest = (part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        if rest == [_PUNCTUATION] and word[0] == word[-1] == "a":
+            spelling[ord(letter)] = word[1:-1]
+    return spelling
