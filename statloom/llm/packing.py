@@ -12,11 +12,12 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.bin_packing import best_fit_decreasing, lower_bound
-from statloom.llm.frames import boxed, bytes_of, unboxed
+from statloom.llm.frames import boxed, text_of, unboxed
 from statloom.llm.tokenizer import TOKEN_BYTES, WordEncoder, as_tokens, share_tokenizer, token_count
 from statloom.operators.parsing import computed_once
 from statloom.sinks.workspace import materialise, scratch
@@ -41,10 +42,10 @@ def tokenise(documents: DataFrame, tokenizer_path: str | None = None, end_id: in
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(definition.value)
         for texts in batches:
-            yield pa.array([encoder.encode(text.as_py()) + end for text in texts], pa.binary())
+            yield pc.binary_join_element_wise(encoder.encode_batch(texts), end, b"")
 
     rows = boxed(documents, "text", without=["text"])
-    return unboxed(computed_once(rows, tokens=encoded(bytes_of("text"))), "tokens")
+    return unboxed(computed_once(rows, tokens=encoded(text_of("text"))), "tokens")
 
 
 def cut_pieces(tokenised: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

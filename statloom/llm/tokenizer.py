@@ -11,6 +11,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,14 @@ class WordEncoder(dict[bytes, bytes]):
 
     def encode(self, text: bytes) -> bytes:
         """The `tokens` of a text, word by word."""
-        return b"".join(map(self.__getitem__, text.split()))
+        return self.encode_batch(pa.array([text], pa.string()))[0].as_py()
+
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """The `tokens` of texts that aren't null. Only the distinct words of the batch become Python objects."""
+        words = pc.ascii_split_whitespace(texts)
+        distinct = words.flatten().cast(pa.binary()).dictionary_encode()
+        tokens = pa.array(list(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, tokens.take(distinct.indices)), b"")
 
     def encode_whole(self, text: bytes) -> bytes:
         """The `tokens` of a text, through all steps of the tokenizer."""
