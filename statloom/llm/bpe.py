@@ -26,6 +26,8 @@ LONGEST_FREQUENT_WORD = 32
 _DOCUMENT = ["doc_key", "variant"]
 # The number of a word that isn't among the frequent ones, which count from 1.
 _RARE = 0
+# Both joins count positions by it. Other white space stays inside the words, where the tokenizer drops it.
+_BLANK = " "
 
 
 def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
@@ -35,10 +37,10 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_wor
     pass through, except those of these names. Results don't depend on `frequent_words`, the most that are broadcast.
     """
     spark = documents.sparkSession
-    words = F.split(F.replace(text_of("text"), F.lit("\n"), F.lit(" ")), " ").alias("words")
+    line = F.replace(text_of("text"), F.lit("\n"), F.lit(_BLANK)).alias("line")
     doc_key = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_key")
-    rows = boxed(documents, doc_key, F.hash("text").alias("variant"), words, without=["text"])
-    occurrences = rows.select(*_DOCUMENT, F.posexplode_outer("words").alias("position", "word"))
+    rows = boxed(documents, doc_key, F.hash("text").alias("variant"), line, without=["text"])
+    occurrences = rows.select(*_DOCUMENT, F.posexplode_outer(F.split("line", _BLANK)).alias("position", "word"))
 
     with scratch(spark, "word-table") as store:
         table = store(word_table(occurrences, share_tokenizer(spark, tokenizer_path)))
@@ -53,15 +55,15 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_wor
     )
 
     @F.arrow_udf("binary")
-    def numbered(words: pa.Array) -> pa.Array:
-        return _number_words(words, frequent_texts.value)
+    def numbered(lines: pa.Array) -> pa.Array:
+        return _number_words(pc.split_pattern(lines, _BLANK), frequent_texts.value)
 
     @F.arrow_udf("ids array<int>, tokens binary")
     def assembled(numbers: pa.Array, rare_tokens: pa.Array) -> pa.Array:
         tokens = _assemble(numbers, rare_tokens, frequent_tokens.value)
         return pa.StructArray.from_arrays([unpacked(tokens), tokens], ["ids", "tokens"])
 
-    joined = rows.select("row", *_DOCUMENT, numbered("words").alias("numbers")).join(rare, _DOCUMENT, "left")
+    joined = rows.select("row", *_DOCUMENT, numbered("line").alias("numbers")).join(rare, _DOCUMENT, "left")
     return with_fields(joined, assembled("numbers", "rare_tokens"))
 
 
