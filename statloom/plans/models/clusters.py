@@ -28,8 +28,9 @@ TRIES = 12
 ROUGH_GAIN = 0.01
 FINE_GAIN = 0.001
 
-# Sums are taken in whole multiples of this, over so many rows at a time that they fit into 64 bits.
-_UNIT = 2.0**-38
+# Sums are taken in whole multiples of these, over so many rows at a time that they fit into 64 bits. The twelve
+# months lie between -5 and 5, which leaves room for a finer unit than a squared distance of up to 1,200 does.
+_UNITS = np.array([2.0**-46] * 12 + [2.0**-38])
 _ROWS_AT_A_TIME = 8192
 
 _Centres = list[list[float]]
@@ -111,7 +112,7 @@ def _fits(profiles: DataFrame, tries: list[_Centres]) -> list[_Fit]:
     sums = F.array(*(F.sum(F.get("sums", place).cast("decimal(28, 0)")) for place in range(13)))
     squares, means = [0.0] * len(tries), [{} for _ in tries]
     for try_no, cluster, size, totals in sorted(parts.groupBy("try_no", "cluster").agg(F.sum("size"), sums).collect()):
-        *of_months, of_squares = (float(total) * _UNIT for total in totals)
+        *of_months, of_squares = (np.array(totals, float) * _UNITS).tolist()
         squares[try_no] += of_squares
         means[try_no][cluster] = [total / size for total in of_months]
     return list(map(_Fit, tries, squares, means))
@@ -139,7 +140,7 @@ def _partial_sums(tries: list[_Centres], batches: Iterator[pa.RecordBatch]) -> I
             for try_no, centres in enumerate(tries):
                 squares = _squares(points, centres)
                 nearest = squares.argmin(axis=0)
-                units = np.rint(np.column_stack([points, squares.min(axis=0)]) / _UNIT).astype(np.int64)
+                units = np.rint(np.column_stack([points, squares.min(axis=0)]) / _UNITS).astype(np.int64)
                 for cluster in np.unique(nearest):
                     own = units[nearest == cluster]
                     rows.append({"try_no": try_no, "cluster": cluster, "size": len(own), "sums": own.sum(axis=0)})
