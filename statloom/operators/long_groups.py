@@ -25,6 +25,8 @@ DEFAULT_CHUNK_ROWS = 20_000
 # Chunks grow beyond that size so that there are at most about this many per shuffle partition. This
 # bounds both broadcasts below, whatever the size of the data.
 CHUNKS_PER_PARTITION = 4
+# Gaps between single random rows vary widely. A chunk spans this many of them, which evens out the sizes.
+CANDIDATES_PER_CUT = 8
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -182,14 +184,17 @@ def _with_chunk(rows: DataFrame, order: Sequence[str], levels: int) -> DataFrame
 def _cuts(drawn: DataFrame, most: int) -> DataFrame:
     """The sorted `_cuts` of each long group, `most` in all.
 
-    Rows with a high enough `draw` compete for that many places, so every row has the same chance.
+    Rows with a high enough `draw` compete for a bounded number of places, so every row has the same chance.
+    A group's cuts are taken from its sorted winners at equal steps.
     """
     chunk_rows = int(drawn.sparkSession.conf.get(CHUNK_ROWS_SETTING, str(DEFAULT_CHUNK_ROWS)))
+    step = min(CANDIDATES_PER_CUT, chunk_rows)
+    winners = F.sort_array(F.collect_list("winner.cut"))
     return (
-        drawn.where(f"draw >= {2**63 - 2**64 // chunk_rows}")
-        .groupBy(F.pmod("draw", most))
+        drawn.where(f"draw >= {2**63 - 2**64 * step // chunk_rows}")
+        .groupBy(F.pmod("draw", most * step))
         .agg(F.expr("max(struct(draw, _long_group, cut)) AS winner"))
         .groupBy("winner._long_group")
-        .agg(F.expr("sort_array(collect_list(winner.cut)) AS _cuts"))
+        .agg(F.filter(winners, lambda _, place: (place + 1) % step == 0).alias("_cuts"))
         .where("size(_cuts) > 1")
     )
