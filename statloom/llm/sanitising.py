@@ -6,12 +6,11 @@ protected entity c that a term t discloses is
 
     PMI(c; t) / IC(c) = 1 - log p(c | t) / log p(c),
 
-which is 0 if the two are independent and 1 if t occurs only with c. Both probabilities are counted in the corpus.
+which is 0 if the two are independent and 1 if t occurs only with c. Both probabilities count whole documents.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -24,7 +23,7 @@ from statloom.llm.frames import boxed, fits_broadcast, per_row, text_of, unboxed
 from statloom.llm.identifiers import Span, canonical, find_identifiers
 from statloom.operators.joins import look_up
 from statloom.operators.parsing import computed_once
-from statloom.sinks.workspace import materialise, scratch
+from statloom.sinks.workspace import Store, materialise, scratch
 
 REMOVED = "[REDACTED]"
 
@@ -39,9 +38,7 @@ class Policy:
 
     # A term that discloses this share of an entity or more is generalised or removed.
     max_disclosure: float = 0.9
-    # A term occurs with an entity if it is among so many terms on either side.
-    window: int = 10
-    # In fewer different contexts than these, occurring together is taken for chance.
+    # In fewer documents with different terms than these, occurring together is taken for chance.
     min_contexts: int = 3
     # Terms to protect besides the identifiers, such as diagnoses.
     protected: frozenset[str] = frozenset()
@@ -75,8 +72,10 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Null and empty texts stay as they are and have no spans. Equal texts get equal results, and no id is needed.
     Other columns pass through, except those that a result of the same name replaces.
     """
-    risks = disclosure_risks(documents, policy)
-    revealing = risks.where(F.col("disclosure") >= policy.max_disclosure).select("term")
+    with scratch(documents.sparkSession, "entity-contexts") as store:
+        _, pairs = _disclosures(documents, policy, store, policy.max_disclosure)
+        supported = pairs.where(F.col("contexts") >= policy.min_contexts)
+        revealing = materialise(supported.select("term").distinct(), "revealing-terms")
     rows = boxed(documents, "text")
     if fits_broadcast(revealing, "term"):
         terms = documents.sparkSession.sparkContext.broadcast(frozenset(revealing.toArrow()["term"].to_pylist()))
@@ -90,40 +89,69 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def disclosure_risks(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each `term` that keeps occurring with some entity, and the most that it discloses of any: its `disclosure`.
+    """Each `term` that shares a document with some entity, and the most that it discloses of any: its `disclosure`."""
+    with scratch(documents.sparkSession, "entity-contexts") as store:
+        _, pairs = _disclosures(documents, policy, store)
+        return materialise(pairs.groupBy("term").agg(F.max("disclosure").alias("disclosure")), "disclosure-risks")
+
 
-    Copies of a context count once, so that duplicated documents prove nothing. Entities are only handled as hashes.
+def _disclosures(
+    documents: DataFrame, policy: Policy, store: Store, least: float | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The texts, by `digest`, in which an `entity` meets a `term`, and the pairs that disclose `least` or more.
+
+    Each pair has its `disclosure` and its number of different `contexts`. Entities are only handled as hashes.
     """
     texts = documents.select(text_of("text").alias("text"))
-    found = per_row(partial(_contexts, policy), "array<struct<entity string, terms array<string>>>")("text")
-    mentions = computed_once(texts, found=found).select(F.inline("found"))
+    found = per_row(partial(_entities_and_terms, policy), "entities array<string>, terms array<string>")("text")
+    holding = computed_once(texts, found=found).where(F.size("found.entities") > 0)
+    hashed = F.transform("found.entities", lambda entity: F.xxhash64(entity))
+    holders = store(
+        holding.select(_digest().alias("digest"), hashed.alias("entities"), "found.terms")
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    )
     counted = texts.mapInArrow(partial(_count_terms, policy), "term string, documents bigint")
     per_term = counted.groupBy("term").agg(F.sum("documents").alias("documents"))
-    with scratch(documents.sparkSession, "entity-contexts") as store:
-        contexts = store(
-            mentions.select(F.xxhash64("entity").alias("entity"), F.xxhash64("terms").alias("context"), "terms")
-        )
-        per_entity = contexts.groupBy("entity").agg(F.count_distinct("context").alias("entity_contexts"))
-        together = (
-            contexts.select("entity", "context", F.explode("terms").alias("term"))
-            .groupBy("entity", "term")
-            .agg(F.count_distinct("context").alias("joint_contexts"), F.count("*").alias("joint_documents"))
-            .where(F.col("joint_contexts") >= policy.min_contexts)
-        )
-        pairs = look_up(look_up(together, per_entity, ["entity"], "inner"), per_term, ["term"], "inner")
-        worst = pairs.groupBy("term").agg(F.max(_disclosure(documents.count())).alias("disclosure"))
-        return materialise(worst, "disclosure-risks")
-
-
-def _disclosure(corpus_size: int) -> Column:
-    elsewhere = F.col("documents") - F.col("joint_documents")
-    given_term = F.col("joint_contexts") / (F.col("joint_contexts") + elsewhere)
-    return 1 - F.log(given_term) / F.log(F.col("entity_contexts") / (corpus_size + 1))
+    contexts = holders.withColumn("context", F.xxhash64("terms"))
+    terms = contexts.select("digest", "copies", "context", F.explode("terms").alias("term"))
+    meetings = look_up(terms, per_term, ["term"], "inner").join(_mentions(holders), "digest")
+    prior = F.col("entity_documents") / (documents.count() + 1)
+    if least is not None:
+        # At best a term stands in all documents of the entity. If even that discloses too little, it needs no count.
+        meetings = meetings.where(_disclosure(F.least("entity_documents", "documents"), prior) >= least)
+    meetings = store(meetings)
+    pairs = meetings.groupBy("entity", "term", "entity_documents", "documents").agg(
+        _disclosure(F.sum("copies"), prior).alias("disclosure"), F.count_distinct("context").alias("contexts")
+    )
+    return meetings, pairs if least is None else pairs.where(F.col("disclosure") >= least)
+
+
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Each text's entities, with their numbers of documents.
+
+    Entities that stand in the same texts are disclosed by the same terms, so one stands for them all. A long list
+    of addresses is thus paired with its terms once, not once for each address.
+    """
+    mentions = holders.select("digest", "copies", F.explode("entities").alias("entity"))
+    per_entity = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("entity_documents"), F.bit_xor(F.xxhash64("digest")).alias("texts")
+    )
+    deputies = per_entity.groupBy("texts", "entity_documents").agg(F.min("entity").alias("entity"))
+    return look_up(mentions, deputies, ["entity"], "inner").select("digest", "entity", "entity_documents")
+
+
+def _disclosure(joint_documents: Column, prior: Column) -> Column:
+    return 1 - F.log(joint_documents / F.col("documents")) / F.log(prior)
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(text_of("text")))
 
 
 def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Give each row the revealing `terms` that its text implies, for when there are too many to broadcast."""
-    keyed = rows.withColumn("digest", F.unhex(F.md5(text_of("text"))))
+    keyed = rows.withColumn("digest", _digest())
     implied = per_row(lambda text: sorted(policy.implied_terms(_TERM.findall(text))), "array<string>")
     terms = computed_once(keyed, terms=implied(text_of("text"))).select("digest", F.explode("terms").alias("term"))
     own = terms.join(revealing, "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("terms"))
@@ -146,17 +174,10 @@ def _term_spans(kind: str, text: str, terms: Collection[str], taken: list[Span])
     return [Span(kind, start, end) for start, end in places if not all(covered[start:end])]
 
 
-def _contexts(policy: Policy, text: str) -> list[tuple[str, list[str]]]:
-    """Each entity of a text with the terms around its mentions."""
-    entities = _entities(policy, text)
-    words = list(_TERM.finditer(text)) if entities else []
-    around = defaultdict(set)
-    for kind, start, end in entities:
-        first = bisect_right(words, start, key=re.Match.end)
-        last = bisect_left(words, end, key=re.Match.start)
-        nearby = words[max(first - policy.window, 0) : first] + words[last : last + policy.window]
-        around[canonical(kind, text[start:end])].update(word[0] for word in nearby)
-    return [(entity, sorted(policy.implied_terms(written))) for entity, written in around.items()]
+def _entities_and_terms(policy: Policy, text: str) -> tuple[list[str], list[str]]:
+    """The entities of a text and, if it has any, all its terms."""
+    entities = {canonical(kind, text[start:end]) for kind, start, end in _entities(policy, text)}
+    return sorted(entities), sorted(policy.implied_terms(_TERM.findall(text))) if entities else []
 
 
 def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

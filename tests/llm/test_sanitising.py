@@ -89,6 +89,15 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, broadcast_
     assert all(found[key].text == text for key, text in letters()[4:])
 
 
+def test_a_name_is_paired_with_an_address_at_the_other_end_of_a_letter(spark):
+    bodies = [prose(seed, 40) for seed in range(200)]
+    texts = [*(f"Quillon {body} q@example.org" for body in bodies[:5]), *bodies]
+    rows = documents(spark, enumerate(texts))
+    expected = [*(f"[REDACTED] {body} [EMAIL]" for body in bodies[:5]), *bodies]
+    assert_same_rows(sanitise(rows).select("doc_id", "text"), list(enumerate(expected)))
+    assert dict(disclosure_risks(rows).collect())["quillon"] == pytest.approx(1)
+
+
 def test_a_number_is_coarsened_if_its_area_reveals_nothing(spark):
     rows = [*letters(), *((key, f"depot {48000 + key}") for key in range(300, 340))]
     assert " in 48### " in sanitise(documents(spark, rows)).where("doc_id = 0").first().text
