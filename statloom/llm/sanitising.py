@@ -38,7 +38,8 @@ class Policy:
 
     # A term that discloses this share of an entity or more is generalised or removed.
     max_disclosure: float = 0.9
-    # In fewer documents with different terms than these, occurring together is taken for chance.
+    # In fewer documents with different terms than these, occurring together may be chance. The term then only goes
+    # from the documents that hold the entity.
     min_contexts: int = 3
     # Terms to protect besides the identifiers, such as diagnoses.
     protected: frozenset[str] = frozenset()
@@ -66,24 +67,30 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Rewrite each whole `text`, and list in `spans` what was replaced, by code point in the original.
 
     An identifier becomes the name of its kind, such as `[EMAIL]`, and a protected term `[PROTECTED]`. A revealing
-    term (kind `term`) becomes, in every document, its first generalisation that reveals nothing, or else
-    `[REDACTED]`. Spans are ordered by start and then by kind.
+    term (kind `term`) becomes its first generalisation that reveals nothing, or else `[REDACTED]`: in the documents
+    that hold the entity, and in all others too if the two meet in `min_contexts` different ones. Spans are ordered
+    by start and then by kind.
 
     Null and empty texts stay as they are and have no spans. Equal texts get equal results, and no id is needed.
     Other columns pass through, except those that a result of the same name replaces.
     """
     with scratch(documents.sparkSession, "entity-contexts") as store:
-        _, pairs = _disclosures(documents, policy, store, policy.max_disclosure)
-        supported = pairs.where(F.col("contexts") >= policy.min_contexts)
-        revealing = materialise(supported.select("term").distinct(), "revealing-terms")
-    rows = boxed(documents, "text")
+        meetings, pairs = _disclosures(documents, policy, store, policy.max_disclosure)
+        pairs, supported = store(pairs), F.col("contexts") >= policy.min_contexts
+        revealing = materialise(pairs.where(supported).select("term").distinct(), "revealing-terms")
+        beside_entity = meetings.join(pairs.where(~supported), ["entity", "term"], "left_semi")
+        local = materialise(beside_entity.groupBy("digest").agg(F.collect_set("term").alias("local")), "local-terms")
+    if fits_broadcast(local.select(F.to_json("local").alias("local")), "local"):
+        local = F.broadcast(local)
+    rows = look_up(boxed(documents, "text", _digest().alias("digest")), local, ["digest"])
     if fits_broadcast(revealing, "term"):
         terms = documents.sparkSession.sparkContext.broadcast(frozenset(revealing.toArrow()["term"].to_pylist()))
-        result = per_row(lambda text: _rewrite(policy, text, terms.value), _SANITISED)(text_of("text"))
+        rewrite = per_row(lambda text, local: _rewrite(policy, text, terms.value, local), _SANITISED)
+        result = rewrite(text_of("text"), "local")
     else:
         rows = _with_own_terms(rows, revealing, policy)
-        rewrite = per_row(lambda text, own: _rewrite(policy, text, frozenset(own or ())), _SANITISED)
-        result = rewrite(text_of("text"), "terms")
+        rewrite = per_row(lambda text, own, local: _rewrite(policy, text, frozenset(own or ()), local), _SANITISED)
+        result = rewrite(text_of("text"), "terms", "local")
     rewritten = computed_once(rows, result=result)
     return unboxed(rewritten, F.coalesce("result.text", "text").alias("text"), "result.spans")
 
@@ -151,11 +158,10 @@ def _digest() -> Column:
 
 def _with_own_terms(rows: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
     """Give each row the revealing `terms` that its text implies, for when there are too many to broadcast."""
-    keyed = rows.withColumn("digest", _digest())
     implied = per_row(lambda text: sorted(policy.implied_terms(_TERM.findall(text))), "array<string>")
-    terms = computed_once(keyed, terms=implied(text_of("text"))).select("digest", F.explode("terms").alias("term"))
+    terms = computed_once(rows, terms=implied(text_of("text"))).select("digest", F.explode("terms").alias("term"))
     own = terms.join(revealing, "term", "left_semi").groupBy("digest").agg(F.collect_set("term").alias("terms"))
-    return look_up(keyed, own, ["digest"])
+    return look_up(rows, own, ["digest"])
 
 
 def _entities(policy: Policy, text: str) -> list[Span]:
@@ -198,8 +204,12 @@ def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield flushed()
 
 
-def _rewrite(policy: Policy, text: str, revealing: frozenset[str]) -> tuple[str | None, list[Span]]:
-    """The sanitised text, or None if nothing changes, and its spans."""
+def _rewrite(
+    policy: Policy, text: str, revealing: frozenset[str], local: list[str] | None
+) -> tuple[str | None, list[Span]]:
+    """The sanitised text, or None if nothing changes, and its spans. `local` terms are revealing in this text only."""
+    if local:
+        revealing = (revealing & policy.implied_terms(_TERM.findall(text))).union(local)
     entities = _entities(policy, text)
     spans = sorted(entities + _term_spans("term", text, revealing, entities), key=lambda span: span.start)
     parts, done = [], 0

@@ -30,6 +30,12 @@ def edited(text: str, seed: int, changes: int) -> str:
     return " ".join(words)
 
 
+def redacted(text: str, others: Iterable[str]) -> str:
+    """A text with the words hidden that none of the `others` has."""
+    known = {word for other in others for word in other.split()}
+    return " ".join(word if word in known else "[REDACTED]" for word in text.split(" "))
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id bigint, text string")
 

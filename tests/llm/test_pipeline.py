@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from statloom.llm.corpus import CORPUS_SCHEMAS
-from tests.llm.support import edited, prose, with_clashing_columns
+from tests.llm.support import edited, prose, redacted, with_clashing_columns
 from tests.llm.test_bpe import library_ids
 
 
@@ -39,7 +39,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     stored = [spark.read.parquet(f"{tmp_path}/out/{name}").collect() for name, _ in STAGES[:-1]]
     kept = [sorted(row.doc_id for row in rows if row.doc_id in planted) for rows in stored]
     assert kept == [[53, 54, 55, 56, 57], [55, 56, 57], [55, 56], [55, 56]]
-    final = {**clean, 55: f"{own}\n", 56: f"{prose(101, 80)} [EMAIL]"}
+    final = {**clean, 55: f"{own}\n", 56: f"{redacted(prose(101, 80), [*clean.values(), own])} [EMAIL]"}
     assert {row.doc_id: (row.text, row.n_chars) for row in stored[-1]} == {k: (t, len(t)) for k, t in final.items()}
     assert {row.doc_id: row.length for row in pieces} == {key: len(library_ids(final[key])) + 1 for key in final}
 

@@ -13,7 +13,7 @@ from statloom.llm.frames import BROADCAST_BYTES_SETTING
 from statloom.llm.identifiers import KINDS, find_identifiers
 from statloom.llm.queries import personal_data
 from statloom.llm.sanitising import Policy, disclosure_risks, sanitise
-from tests.llm.support import assert_columns_survive, documents, prose, sample_texts, with_clashing_columns
+from tests.llm.support import assert_columns_survive, documents, prose, redacted, sample_texts, with_clashing_columns
 from tests.support import assert_same_rows, settings
 
 PATTERNS = {
@@ -83,8 +83,8 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark, broadcast_
     policy = Policy(taxonomy={"elmwick": "elmshire", "elmshire": "town"})
     with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
         found = {row.doc_id: row for row in sanitise(documents(spark, letters()), policy).collect()}
-    assert found[0].text == f"{prose(0, 3)} write to [REDACTED] in [REDACTED] town at [EMAIL]"
-    assert [span.kind for span in found[0].spans] == ["term", "term", "term", "email"]
+    assert found[0].text == f"{redacted(prose(0, 3), [])} write to [REDACTED] in [REDACTED] town at [EMAIL]"
+    assert [span.kind for span in found[0].spans] == ["term"] * 6 + ["email"]
     assert (found[3].text, list(map(tuple, found[3].spans))) == ("ask [REDACTED]", [("term", 4, 11)])
     assert all(found[key].text == text for key, text in letters()[4:])
 
@@ -103,12 +103,20 @@ def test_a_number_is_coarsened_if_its_area_reveals_nothing(spark):
     assert " in 48### " in sanitise(documents(spark, rows)).where("doc_id = 0").first().text
 
 
-def test_protected_terms_are_entities_and_copies_are_no_evidence(spark):
+def test_protected_terms_are_entities_and_a_name_goes_from_all_copies(spark):
     texts = [f"{prose(seed, 4)} takes Zorvex for Blue_Fever" for seed in range(3)]
     texts += ["Mira Stone, +1 (555) 010-0199"] * 20 + [f"it takes time for {prose(seed, 3)}" for seed in range(9, 60)]
     found = sanitise(documents(spark, enumerate(texts)), Policy(protected=frozenset({"blue_fever"}))).collect()
-    assert found[0].text == f"{prose(0, 4)} takes [REDACTED] for [PROTECTED]"
-    assert found[3].text == "Mira Stone, [PHONE]"
+    assert found[0].text == f"{redacted(prose(0, 4), texts[3:])} takes [REDACTED] for [PROTECTED]"
+    assert {row.text for row in found[3:23]} == {"[REDACTED] [REDACTED], [PHONE]"}
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_name_with_little_support_goes_only_where_its_entity_stands(spark, broadcast_bytes):
+    texts = ["call Mira Stone, +1 (555) 010-0199", "a stone", *["call a friend"] * 2000]
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        found = sanitise(documents(spark, enumerate(texts))).select("doc_id", "text")
+        assert_same_rows(found, list(enumerate(["call [REDACTED] [REDACTED], [PHONE]", *texts[1:]])))
 
 
 def test_odd_rows(spark, cluster_like):
@@ -117,12 +125,12 @@ def test_odd_rows(spark, cluster_like):
         (1, None, None),
         (2, "", ""),
         (None, "😀 10.0.0.1", "😀 [IP]"),
-        *[(3, "4111111111111111@10.0.0.1 x", "[EMAIL] x")] * 2,
-        (3, f"{long} 4111 1111 1111 1111", f"{long} [CARD]"),
+        *[(3, "4111111111111111@10.0.0.1 x", "[EMAIL] [REDACTED]")] * 2,
+        (3, f"{long} 4111 1111 1111 1111", f"{redacted(long, [])} [CARD]"),
     ]
     found = sanitise(with_clashing_columns(documents(spark, [row[:2] for row in rows_and_results]), "spans")).collect()
     assert_same_rows([row[:2] for row in found], [(key, result) for key, _, result in rows_and_results])
-    overlapping = [("email", 0, 25), ("card", 0, 16), ("ip", 17, 25)]
+    overlapping = [("email", 0, 25), ("card", 0, 16), ("ip", 17, 25), ("term", 26, 27)]
     assert [list(map(tuple, row.spans)) for row in found[:4]] == [[], [], [("ip", 2, 10)], overlapping]
     assert_columns_survive(found)
 
