@@ -5,6 +5,9 @@ A gear hash rolls over each text, which is cut wherever the hash is smaller than
 few dozen bytes only, so a passage falls into the same chunks wherever it stands and whatever is inserted before it.
 Chunks are deduplicated by digest. A run of repeated chunks is then extended, byte by byte against the text that
 it repeats, because a passage rarely begins or ends at a cut.
+
+Where a word or a short phrase is said over and over, the smallest hashes tie. Such a stretch is cut into equal
+chunks, and a match that reaches into it is extended to its ends.
 """
 
 import re
@@ -42,8 +45,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
 
     The first occurrence stays: that in the smallest `doc_id`, and there the leftmost. Only whole words are cut.
     `removed` lists the stretches by code point in the original text, ends excluded, and `removed_chars` sums
-    them up. A text that is repeated as a whole becomes empty, and its row stays. One word that is said over and
-    over has no cuts in it, so that a text isn't found to repeat itself in this way.
+    them up. A text that is repeated as a whole becomes empty, and its row stays. A word or phrase that is said
+    over and over is repeated text from its second time on, and as a whole if such a stretch has occurred before.
 
     Null and empty texts stay as they are, as do rows without an id. Rows equal in id and text are one document
     and get the same result; different texts under one id are ordered by their hash. Other columns pass through,
@@ -70,10 +73,21 @@ def chunk_bounds(text: bytes) -> np.ndarray:
     # Zeros around the text keep cuts away from its ends.
     margin = np.zeros(HORIZON, np.uint16)
     lowest = _sliding_minimum(np.concatenate([margin, hashes, margin]), HORIZON)
-    cuts = np.flatnonzero((hashes < lowest[: len(hashes)]) & (hashes <= lowest[HORIZON + 1 :]))
+    before, is_lowest_ahead = lowest[: len(hashes)], hashes <= lowest[HORIZON + 1 :]
+    cuts = np.flatnonzero((hashes <= before) & is_lowest_ahead)
+    if (tied := hashes[cuts] == before[cuts]).any():
+        cuts = np.fromiter(_spaced(cuts.tolist(), tied.tolist(), len(text)), np.int32)
     return np.concatenate([[0], cuts, [len(text)]]).astype(np.int32)
 
 
+def _spaced(minima: list[int], tied: list[bool], length: int) -> Iterator[int]:
+    """The minima that cut: one that ties with an earlier one must be `HORIZON` bytes away from the last cut."""
+    last = 0
+    for place, is_tied in zip(minima, tied, strict=True):
+        if not is_tied or last + HORIZON <= place < length - HORIZON:
+            yield (last := place)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -84,9 +98,14 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _chunks(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Digests and bounds. In a row of equal chunks the inner ones are joined, so that any length makes three."""
     bounds = chunk_bounds(text)
     places = bounds.tolist() if text else []
-    return word_hashes([text[start:end] for start, end in zip(places, places[1:])]).view(np.int64), bounds
+    digests = word_hashes([text[start:end] for start, end in zip(places, places[1:])]).view(np.int64)
+    if (same := digests[1:] == digests[:-1]).any():
+        inner = np.flatnonzero(same[:-2] & same[1:-1] & same[2:]) + 2
+        return np.delete(digests, inner), np.delete(bounds, inner)
+    return digests, bounds
 
 
 def _later_occurrences(texts: DataFrame, store: Store) -> DataFrame:
@@ -122,7 +141,10 @@ def _runs(occurrences: DataFrame) -> DataFrame:
 
 
 def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per document its `runs`, each with the bytes that stand `before` and `after` it in its source."""
+    """Per document its `runs`, each with the bytes that stand `before` and `after` it in its source.
+
+    If the source is the document itself, `lag` tells how many bytes earlier it stands.
+    """
     source = ["source_id", "source_variant"]
     needed = broadcast_if_small(runs.select(*source).distinct())
     sources = texts.toDF(*source, "text").join(needed, source, "left_semi").distinct()
@@ -130,7 +152,9 @@ def _with_surroundings(runs: DataFrame, texts: DataFrame) -> DataFrame:
     leading = F.least(first, F.lit(MAX_EXTENSION))
     before = F.substring("text", first - leading + 1, leading).alias("before")
     after = F.substring("text", last + 1, MAX_EXTENSION).alias("after")
-    surrounded = runs.join(sources, source).select(*_DOCUMENT, F.struct("start", "end", before, after).alias("run"))
+    is_own = (F.col("source_id") == F.col("doc_id")) & (F.col("source_variant") == F.col("variant"))
+    run = F.struct("start", "end", before, after, F.when(is_own, -F.col("shift")).alias("lag"))
+    surrounded = runs.join(sources, source).select(*_DOCUMENT, run.alias("run"))
     return surrounded.groupBy(*_DOCUMENT).agg(F.collect_list("run").alias("runs"))
 
 
@@ -150,9 +174,27 @@ def _without_repeats(min_words: int, text: bytes | None, runs: Sequence[dict] |
     return remaining, removed, sum(end - start for start, end in removed)
 
 
-def _extended(text: bytes, start: int, end: int, before: bytes, after: bytes) -> tuple[int, int]:
-    backwards = commonprefix([text[max(start - len(before), 0) : start][::-1], before[::-1]])
-    return start - len(backwards), end + len(commonprefix([text[end : end + len(after)], after]))
+def _extended(text: bytes, start: int, end: int, before: bytes, after: bytes, lag: int | None) -> tuple[int, int]:
+    """Extend a run against its source, and on over a periodic stretch, which may be longer here than there."""
+    start -= len(commonprefix([text[max(start - len(before), 0) : start][::-1], before[::-1]]))
+    end += len(commonprefix([text[end : end + len(after)], after]))
+    if end - start < HORIZON:
+        return start, end
+    if period := _period(text[max(end - 2 * HORIZON, 0) : end][::-1]):
+        while end < len(text) and text[end] == text[end - period]:
+            end += 1
+    if period := _period(text[start : start + 2 * HORIZON]):
+        first = start
+        while first and text[first - 1] == text[first - 1 + period]:
+            first -= 1
+        repeats_itself = lag is not None and start - lag >= first
+        start = first + period if repeats_itself else first
+    return start, end
+
+
+def _period(text: bytes) -> int:
+    """After how many bytes the first `HORIZON` bytes come again, or 0 if they don't."""
+    return max(text.find(text[:HORIZON], 1), 0)
 
 
 def _merged(spans: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:

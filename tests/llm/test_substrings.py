@@ -16,18 +16,21 @@ def chunks(text: bytes) -> list[bytes]:
     return [text[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-@given(st.binary(max_size=400) | st.integers(0, 99).map(lambda seed: prose(seed, 80).encode()))
+@given(
+    st.binary(max_size=400)
+    | st.integers(0, 99).map(lambda seed: prose(seed, 80).encode())
+    | st.binary(max_size=HORIZON).map(lambda unit: unit * 100)
+)
 def test_cuts_are_the_local_minima_of_a_rolling_gear_hash(text):
     hashes, state = [], 0
     for byte in text:
         hashes.append(state := ((state << 1) + int(_GEAR[byte])) % 2**16)
-    cuts = [
-        place
-        for place in range(HORIZON, len(text) - HORIZON)
-        if hashes[place] < min(hashes[place - HORIZON : place])
-        and hashes[place] <= min(hashes[place + 1 : place + HORIZON + 1])
-    ]
-    assert chunk_bounds(text).tolist() == [0, *cuts, len(text)]
+    cuts = [0]
+    for place in range(HORIZON, len(text) - HORIZON):
+        before, ahead = min(hashes[place - HORIZON : place]), min(hashes[place + 1 : place + HORIZON + 1])
+        if hashes[place] <= min(before, ahead) and (hashes[place] < before or place - cuts[-1] >= HORIZON):
+            cuts.append(place)
+    assert chunk_bounds(text).tolist() == [*cuts, len(text)]
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
@@ -49,6 +52,17 @@ def test_planted_passages_go_exactly_and_their_first_occurrence_stays(spark):
     assert_same_rows([(*row[:2], list(map(tuple, row.removed)), row.removed_chars) for row in found], expected)
 
 
+def test_a_phrase_said_over_and_over_goes_whatever_the_lengths(spark):
+    rows = []
+    for unit in ["a", "spam", "ñu", "buy it now", "one two three four five", *(prose(seed, 1) for seed in range(40))]:
+        for copy, words in enumerate([90, 51, 137, 5000]):
+            key, stretch = len(rows), " ".join([unit] * -(-words // len(unit.split())))
+            before, after = f"{prose(1000 + key, 9)}{key}", f"{key}{prose(2000 + key, 9)}"
+            rows.append((key, f"{before} {stretch} {after}", f"{before}{'' if copy else ' ' + unit}  {after}"))
+    found = remove_repeated_passages(documents(spark, [row[:2] for row in rows]))
+    assert_same_rows(found.select("doc_id", "text"), [(key, result) for key, _, result in rows])
+
+
 def test_sample_documents_lose_what_a_search_for_repeated_windows_finds(spark, sample_dir):
     cleaned = {row.doc_id: row.text for row in deduplicated_passages(spark, sample_dir).collect()}
     earlier_passages, earlier_triples = set(), set()
