@@ -6,10 +6,11 @@ markup itself calls furniture.
 """
 
 from collections import defaultdict
+from collections.abc import Collection
 from itertools import dropwhile, takewhile
 
 from statloom.llm.dom import Block, Element, joined, parse_page
-from statloom.llm.templates import Alignment, Slot, align, text_key
+from statloom.llm.templates import Alignment, Slot, Tally, align, pooled_children, text_key
 
 # A slot is constant if nearly all of its text recurs on this share of its pages.
 RECURRING_SHARE = 0.6
@@ -61,15 +62,20 @@ class _Reading:
             return []
         return body if own_headline else opening + body
 
-    def _weigh(self, element: Element, slot: Slot | None, pairs: Alignment) -> None:
+    def _weigh(self, element: Element, slot: Slot | None, pairs: Alignment, lines: Collection[int] = ()) -> None:
+        """`lines` are the texts that are constant among the element and its siblings, wherever they stand."""
         constant = _constant_texts(slot) if slot else {}
-        varying = [block for block in element.blocks if not constant or text_key(block.text) not in constant]
+        varying = element.blocks
+        if constant or lines:
+            varying = [block for block in varying if (key := text_key(block.text)) not in constant and key not in lines]
         own_weight = sum(block.plain_chars for block in varying)
         if slot and own_weight:
-            own_weight = max(slot.plain_chars - sum(constant.values()), own_weight) / slot.pages
+            own_weight = max(slot.own.plain_chars - sum(constant.values()), own_weight) / slot.pages
         matched = {place: (slot.children[theirs], below) for place, theirs, below in pairs}
+        pooled = set(pooled_children(element))
+        pooled_lines = _constant_lines(slot.pooled, slot.pages) if slot and pooled else ()
         for place, child in enumerate(element.children):
-            self._weigh(child, *matched.get(place, (None, [])))
+            self._weigh(child, *matched.get(place, (None, [])), pooled_lines if child in pooled else ())
         self._varying[element] = varying
         self._own_weight[element] = own_weight
         self._weight[element] = own_weight + sum(self._weight[child] for child in element.children)
@@ -130,16 +136,20 @@ class _Reading:
 
 def _constant_texts(slot: Slot) -> dict[int, int]:
     """The texts of a slot that belong to the template, each with its characters on all pages together."""
+    recurring = _on_pages(slot.own, max(2, RECURRING_SHARE * slot.pages))
+    if not recurring or sum(recurring.values()) >= NEARLY_ALL * slot.own.plain_chars:
+        return recurring
+    return _constant_lines(slot.own, slot.pages)
 
-    def on_pages(least: float) -> dict[int, int]:
-        return {key: count * chars for key, (count, chars) in slot.texts.items() if count >= least}
 
-    recurring = on_pages(max(2, RECURRING_SHARE * slot.pages))
-    if not recurring or sum(recurring.values()) >= NEARLY_ALL * slot.plain_chars:
-        return recurring
-    # If such lines make up much of a varying slot, the pages are versions of one article.
-    lines = on_pages(max(PAGES_FOR_CONSTANT_LINE, NEARLY_ALL * slot.pages))
-    return lines if sum(lines.values()) < slot.plain_chars / 4 else {}
+def _constant_lines(tally: Tally, pages: int) -> dict[int, int]:
+    """The constant lines among varying text. If they make up much of it, the pages are versions of one article."""
+    lines = _on_pages(tally, max(PAGES_FOR_CONSTANT_LINE, NEARLY_ALL * pages))
+    return lines if sum(lines.values()) < tally.plain_chars / 4 else {}
+
+
+def _on_pages(tally: Tally, least: float) -> dict[int, int]:
+    return {key: count * chars for key, (count, chars) in tally.texts.items() if count >= least}
 
 
 def _drop_furniture(element: Element, page_chars: int) -> None:

@@ -1,6 +1,6 @@
 """Extracting the main text of web pages with a wrapper that is induced from all pages of their host."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.addresses import host_of
-from statloom.llm.articles import main_text
+from statloom.llm.articles import RECURRING_SHARE, main_text
 from statloom.llm.dom import parse_page
 from statloom.llm.frames import boxed, broadcast_if_small, per_row, text_of, unboxed
-from statloom.llm.templates import Slot, dumps, loads, merge, template_of
+from statloom.llm.templates import Alignment, Slot, align, dumps, loads, merge, template_of
+from statloom.operators.joins import look_up
 from statloom.operators.parsing import computed_once
-from statloom.sinks.workspace import materialise
+from statloom.sinks.workspace import materialise, scratch
 
 # The partial templates of a host are merged in so many groups first, so that a large host keeps many tasks busy.
 MERGE_GROUPS = 256
 
 _TEMPLATES = "host string, template string"
+# A row without a key stands for all texts of its place together.
+_SIGHTINGS = "array<struct<slot int, pooled boolean, key bigint, chars bigint>>"
+_PLACE = ["host", "slot", "pooled"]
 _HOSTS_IN_MEMORY = 256
 
 
@@ -34,27 +38,94 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Null or empty html, and a page without an article, give the empty text. Repeated rows all stay. Other columns
     pass through, except an earlier `text`.
     """
-    wrappers = materialise(induce_wrappers(pages), "wrappers") if wrappers is None else wrappers
+    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     rows = boxed(pages, host_of("url").alias("host"), "html", without=["html"])
     paired = rows.join(broadcast_if_small(wrappers.select("host", "template"), "host", "template"), "host", "left")
-    loaded: dict[str, Slot] = {}
+    load = _remembering(loads)
 
     def extract(html: str, template: str | None) -> str:
-        if template and template not in loaded:
-            if len(loaded) >= _HOSTS_IN_MEMORY:
-                loaded.clear()
-            loaded[template] = loads(template)
-        return main_text(html, loaded.get(template))
+        return main_text(html, load(template) if template else None)
 
     return unboxed(computed_once(paired, text=per_row(extract, "string")(text_of("html"), "template")), "text")
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Per `host`, the `template` of all its pages as JSON. Pages are aligned where they are read, and never moved."""
+    """Per `host`, the `template` of all its pages as JSON, with every text that recurs often enough to be constant.
+
+    The pages' layouts are merged first. Each page is then aligned with the result and its texts are counted in
+    Spark, so that no task holds all texts of a host. The html is parsed where it is read, and never moved.
+    """
     hosted = pages.select(host_of("url").alias("host"), text_of("html").alias("html"))
-    partial = hosted.where((F.col("host") != "") & (F.col("html") != "")).mapInArrow(_align_pages, _TEMPLATES)
-    grouped = partial.withColumn("group", F.pmod(F.xxhash64("template"), F.lit(MERGE_GROUPS)))
-    return _merge_by(_merge_by(grouped, "host", "group"), "host")
+    hosted = hosted.where((F.col("host") != "") & (F.col("html") != ""))
+    outline = per_row(lambda html: dumps(template_of(parse_page(html)[0])), "string")
+    with scratch(pages.sparkSession, "page-outlines") as store:
+        outlines = store(hosted.select("host", outline("html").alias("outline")))
+        partial = outlines.mapInArrow(_align_pages, _TEMPLATES)
+        grouped = partial.withColumn("group", F.pmod(F.xxhash64("template"), F.lit(MERGE_GROUPS)))
+        layouts = store(_merge_by(_merge_by(grouped, "host", "group"), "host"))
+        counts = store(_count_texts(outlines, layouts))
+        totals = counts.where(F.col("key").isNull()).select(*_PLACE, F.col("pages").alias("slot_pages"))
+        repeated = look_up(counts.where(F.col("key").isNull() | (F.col("pages") > 1)), totals, _PLACE, "inner")
+        recurring = repeated.where(F.col("pages") >= RECURRING_SHARE * F.col("slot_pages"))
+        count = F.struct("slot", "pooled", "key", "pages", "chars")
+        counted = layouts.join(recurring.groupBy("host").agg(F.collect_list(count).alias("counts")), "host")
+        template = per_row(_filled, "string")("template", "counts")
+        return materialise(counted.select("host", template.alias("template")), "wrappers")
+
+
+def _count_texts(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """On how many `pages` each text stands in each place of its host's layout, and its `chars`."""
+
+    @_remembering
+    def load(template: str) -> tuple[Slot, dict[Slot, int]]:
+        layout = loads(template)
+        return layout, {slot: number for number, slot in enumerate(layout.descendants())}
+
+    def sight(outline: str, template: str) -> list[tuple]:
+        page, (layout, numbers) = loads(outline), load(template)
+        return list(_sightings(page, layout, align(page, layout)[1], numbers))
+
+    paired = outlines.join(broadcast_if_small(layouts, "host", "template"), "host")
+    seen = computed_once(paired, seen=per_row(sight, _SIGHTINGS)("outline", "template"))
+    chars = F.when(F.col("key").isNull(), F.sum("chars")).otherwise(F.max("chars")).alias("chars")
+    return seen.select("host", F.inline("seen")).groupBy(*_PLACE, "key").agg(F.count("*").alias("pages"), chars)
+
+
+def _sightings(page: Slot, slot: Slot, pairs: Alignment, numbers: dict[Slot, int]) -> Iterator[tuple]:
+    for pooled, tally in ((False, page.own), (True, page.pooled)):
+        if tally.texts or not pooled:
+            yield numbers[slot], pooled, None, tally.plain_chars
+        for key, (_, chars) in tally.texts.items():
+            yield numbers[slot], pooled, key, chars
+    for mine, theirs, below in pairs:
+        yield from _sightings(page.children[mine], slot.children[theirs], below, numbers)
+
+
+def _filled(layout: str, counts: list[dict]) -> str:
+    slots = list(loads(layout).descendants())
+    for count in counts:
+        slot = slots[count["slot"]]
+        tally = slot.pooled if count["pooled"] else slot.own
+        if count["key"] is not None:
+            tally.texts[count["key"]] = (count["pages"], count["chars"])
+        else:
+            tally.plain_chars = count["chars"]
+            slot.pages = slot.pages if count["pooled"] else count["pages"]
+    return dumps(slots[0])
+
+
+def _remembering(load: Callable) -> Callable:
+    """Load a template once for many pages. Unlike `lru_cache`, the result can be sent to executors."""
+    loaded = {}
+
+    def remembered(template: str) -> object:
+        if template not in loaded:
+            if len(loaded) >= _HOSTS_IN_MEMORY:
+                loaded.clear()
+            loaded[template] = load(template)
+        return loaded[template]
+
+    return remembered
 
 
 def _merge_by(partial: DataFrame, *keys: str) -> DataFrame:
@@ -64,8 +135,8 @@ def _merge_by(partial: DataFrame, *keys: str) -> DataFrame:
 
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_host: dict[str, Slot] = {}
-    for host, html in _rows(batches):
-        own = template_of(parse_page(html)[0])
+    for host, outline in _rows(batches):
+        own = loads(outline, with_texts=False)
         by_host[host] = merge(by_host[host], own) if host in by_host else own
         if len(by_host) >= _HOSTS_IN_MEMORY:
             yield from _as_batches(by_host.items())

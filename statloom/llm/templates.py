@@ -6,77 +6,82 @@ merging two templates gives another, so a host's pages can be summed up in any n
 """
 
 import json
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from heapq import heappop, heappush, nlargest
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from statloom.llm.dom import Element
+from statloom.llm.dom import Block, Element
 
-# These bound a template's size and the time to align it, not the text that is extracted: an element that finds no
-# slot is judged by its own page alone.
-MAX_SLOTS = 2000
-MAX_CHILDREN = 100
-MAX_TEXTS = 32
+
+@dataclass
+class Tally:
+    """The texts that stood in one place, and their characters outside links on all pages together."""
+
+    plain_chars: int
+    # By the hash of a block's text: on how many pages it stood here, and its characters outside links.
+    texts: dict[int, tuple[int, int]]
+
+    def add(self, other: "Tally") -> None:
+        """Count the pages of `other` too."""
+        self.plain_chars += other.plain_chars
+        for key, (count, chars) in other.texts.items():
+            own_count, own_chars = self.texts.get(key, (0, 0))
+            self.texts[key] = (own_count + count, max(own_chars, chars))
 
 
 @dataclass(eq=False)
 class Slot:
-    """Aligned elements: on how many `pages`, with how many characters outside links, and their commonest texts."""
+    """Aligned elements: on how many `pages`, and with which texts."""
 
     label: str
     pages: int
-    plain_chars: int
-    # By the hash of a block's text: on how many pages it stood here, and its characters outside links.
-    texts: dict[int, tuple[int, int]]
+    own: Tally
+    # The texts of all children that have a sibling of their label, since a line may stand anywhere among those.
+    pooled: Tally
     children: list["Slot"]
 
+    def descendants(self) -> Iterator["Slot"]:
+        """The slot and all inside it."""
+        yield self
+        for child in self.children:
+            yield from child.descendants()
+
 
 # For two matched nodes: the places of their matched children, and the same for each of those.
 Alignment = list[tuple[int, int, "Alignment"]]
 
 
 def text_key(text: str) -> int:
-    """The hash by which slots count a block's text."""
-    return xxh3_64_intdigest(text.encode())
+    """The hash by which slots count a block's text, as a signed number of 64 bits."""
+    return xxh3_64_intdigest(text.encode()) - 2**63
+
+
+def pooled_children(element: Element) -> list[Element]:
+    """The children that have a sibling of their label."""
+    if len(element.children) < 2:
+        return []
+    labels = Counter(child.label for child in element.children)
+    return [child for child in element.children if labels[child.label] > 1]
 
 
 def template_of(element: Element) -> Slot:
     """The template of a single page."""
-    texts = {text_key(block.text): (1, block.plain_chars) for block in element.blocks}
-    children = [template_of(child) for child in element.children[:MAX_CHILDREN]]
-    return Slot(element.label, 1, sum(chars for _, chars in texts.values()), texts, children)
+    pooled = _tally(block for child in pooled_children(element) for block in child.blocks)
+    return Slot(element.label, 1, _tally(element.blocks), pooled, [template_of(child) for child in element.children])
 
 
 def align(left: Slot | Element, right: Slot | Element) -> tuple[int, Alignment]:
     """Match two trees whose roots correspond: how many nodes are paired, and which."""
-    mine, theirs = left.children[:MAX_CHILDREN], right.children[:MAX_CHILDREN]
-    if not mine or not theirs:
-        return 1, []
-    best = [[0] * (len(theirs) + 1) for _ in range(len(mine) + 1)]
-    below = {}
-    for i in reversed(range(len(mine))):
-        for j in reversed(range(len(theirs))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1])
-            if mine[i].label == theirs[j].label:
-                below[i, j] = align(mine[i], theirs[j])
-                best[i][j] = max(best[i][j], best[i + 1][j + 1] + below[i, j][0])
-    pairs, i, j = [], 0, 0
-    while best[i][j]:
-        if (i, j) in below and best[i][j] == best[i + 1][j + 1] + below[i, j][0]:
-            pairs.append((i, j, below[i, j][1]))
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-    return best[0][0] + 1, pairs
+    shapes = _Shapes()
+    return shapes.match(shapes.number(left), shapes.number(right))
 
 
 def merge(template: Slot, other: Slot) -> Slot:
     """Add `other` to `template`, which is changed and returned. Its unmatched slots are put in where they stood."""
-    if _absorb(template, other, align(template, other)[1]):
-        _keep_commonest_slots(template)
+    _absorb(template, other, align(template, other)[1])
     return template
 
 
@@ -84,53 +89,100 @@ def dumps(template: Slot) -> str:
     """A template as JSON."""
 
     def plain(slot: Slot) -> list:
-        texts = [[key, *counts] for key, counts in _commonest_texts(slot).items()]
-        return [slot.label, slot.pages, slot.plain_chars, texts, [plain(child) for child in slot.children]]
+        tallies = ([tally.plain_chars, list(tally.texts.items())] for tally in (slot.own, slot.pooled))
+        return [slot.label, slot.pages, *tallies, [plain(child) for child in slot.children]]
 
-    _keep_commonest_slots(template)
     return json.dumps(plain(template), separators=(",", ":"))
 
 
-def loads(text: str) -> Slot:
-    """The template that `dumps` wrote."""
+def loads(text: str, with_texts: bool = True) -> Slot:
+    """The template that `dumps` wrote, or only its layout."""
+
+    def tally(plain_chars: int, texts: list) -> Tally:
+        return Tally(plain_chars, {key: tuple(counts) for key, counts in texts}) if with_texts else Tally(0, {})
 
-    def slot(label: str, pages: int, plain_chars: int, texts: list, children: list) -> Slot:
-        counts = {key: (count, chars) for key, count, chars in texts}
-        return Slot(label, pages, plain_chars, counts, [slot(*child) for child in children])
+    def slot(label: str, pages: int, own: list, pooled: list, children: list) -> Slot:
+        return Slot(label, pages, tally(*own), tally(*pooled), [slot(*child) for child in children])
 
     return slot(*json.loads(text))
 
 
-def _absorb(slot: Slot, other: Slot, pairs: Alignment) -> bool:
-    """Add up two matched slots, and tell whether the template has grown."""
+class _Shapes:
+    """Numbers for subtrees, equal for those that differ in text only, so that alike siblings are matched once."""
+
+    def __init__(self) -> None:
+        self._numbers: dict[tuple, int] = {}
+        self._labels: list[str] = []
+        self._children: list[tuple[int, ...]] = []
+        self._matches: dict[tuple[int, int], tuple[int, Alignment]] = {}
+
+    def number(self, node: Slot | Element) -> int:
+        children = tuple(map(self.number, node.children))
+        number = self._numbers.setdefault((node.label, children), len(self._labels))
+        if number == len(self._labels):
+            self._labels.append(node.label)
+            self._children.append(children)
+        return number
+
+    def match(self, left: int, right: int) -> tuple[int, Alignment]:
+        mine, theirs = self._children[left], self._children[right]
+        if not mine or not theirs:
+            return 1, []
+        if (left, right) not in self._matches:
+            below = [(i, j, *self.match(mine[i], theirs[j])) for i, j in _heaviest_pairs(mine, theirs, self._weight)]
+            self._matches[left, right] = 1 + sum(pair[2] for pair in below), [(i, j, pairs) for i, j, _, pairs in below]
+        return self._matches[left, right]
+
+    def _weight(self, left: int, right: int) -> int:
+        return self.match(left, right)[0] if self._labels[left] == self._labels[right] else 0
+
+
+def _heaviest_pairs(
+    mine: Sequence[int], theirs: Sequence[int], weight: Callable[[int, int], int]
+) -> Iterator[tuple[int, int]]:
+    """The places of the matching of two rows of shapes that keeps their order and weighs most."""
+    # No partner is better than an equal one, so a common beginning needs no search.
+    common = 0
+    while common < min(len(mine), len(theirs)) and mine[common] == theirs[common]:
+        yield common, common
+        common += 1
+    mine, backwards = mine[common:], theirs[common:][::-1]
+    if not mine or not backwards:
+        return
+    kinds = {shape: kind for kind, shape in enumerate(dict.fromkeys(backwards))}
+    kind_at = np.array([kinds[shape] for shape in backwards])
+    # The table is filled from the ends. Of each cell two bits stay: whether to pair, and whether to pass over mine.
+    best, choices, previous = np.zeros(len(backwards) + 1, np.int32), [], None
+    for shape in reversed(mine):
+        if shape != previous:
+            weights, previous = np.array([weight(shape, other) for other in kinds], np.int32)[kind_at], shape
+        paired = best[:-1] + weights
+        row = np.maximum.accumulate(np.maximum(paired, best[1:]))
+        choices.append(np.packbits([(row == paired) & (weights > 0), row == best[1:]], axis=1))
+        best[1:] = row
+    j = len(backwards) - 1
+    for i, choice in enumerate(reversed(choices), common):
+        pair, pass_over = np.unpackbits(choice, axis=1)
+        while j >= 0 and not pair[j] and not pass_over[j]:
+            j -= 1
+        if j >= 0 and pair[j]:
+            yield i, len(theirs) - 1 - j
+            j -= 1
+
+
+def _tally(blocks: Iterable[Block]) -> Tally:
+    texts = {text_key(block.text): (1, block.plain_chars) for block in blocks}
+    return Tally(sum(chars for _, chars in texts.values()), texts)
+
+
+def _absorb(slot: Slot, other: Slot, pairs: Alignment) -> None:
+    """Add up two matched slots."""
     slot.pages += other.pages
-    slot.plain_chars += other.plain_chars
-    for key, (count, chars) in other.texts.items():
-        slot.texts[key] = (slot.texts[key][0] + count if key in slot.texts else count, chars)
-    if len(slot.texts) > 16 * MAX_TEXTS:
-        slot.texts = _commonest_texts(slot)
-    grown = len(pairs) < len(other.children)
+    slot.own.add(other.own)
+    slot.pooled.add(other.pooled)
     children, mine, theirs = [], 0, 0
     for i, j, below in pairs:
-        grown |= _absorb(slot.children[i], other.children[j], below)
+        _absorb(slot.children[i], other.children[j], below)
         children += [*slot.children[mine:i], *other.children[theirs:j], slot.children[i]]
         mine, theirs = i + 1, j + 1
     slot.children = children + slot.children[mine:] + other.children[theirs:]
-    return grown
-
-
-def _commonest_texts(slot: Slot) -> dict[int, tuple[int, int]]:
-    return dict(nlargest(MAX_TEXTS, slot.texts.items(), key=lambda text: (text[1][0], text[0])))
-
-
-def _keep_commonest_slots(template: Slot) -> None:
-    """Visit slots from the root on, those of most pages first, and cut off what isn't reached in `MAX_SLOTS` steps."""
-    reached: dict[Slot, None] = {}
-    waiting = [(0, 0, 0, template)]
-    while waiting and len(reached) < MAX_SLOTS:
-        slot = heappop(waiting)[-1]
-        reached[slot] = None
-        for place, child in enumerate(nlargest(MAX_CHILDREN, slot.children, key=lambda child: child.pages)):
-            heappush(waiting, (-child.pages, len(reached), place, child))
-    for slot in reached:
-        slot.children = [child for child in slot.children if child in reached]

@@ -96,6 +96,25 @@ def test_only_the_template_tells_a_long_notice_from_a_short_article():
     assert read_through_template(headless) == [article.partition("\n")[2] for article in articles]
 
 
+def test_constant_text_goes_from_pages_of_any_length(spark):
+    notice = "".join(f"<p>{prose(9000 + line, 30)}" for line in range(60))
+    layouts = {
+        "long-notice": (3, "<p>{}", f"<div class=a>{{}}</div><div class=b>{notice}</div>"),
+        "many-paragraphs": (200, "<p>{}", "<article>{}<p>Thanks for reading.</article>"),
+        "many-children": (2100, "<div>{}</div>", "<article>{}<div class=b>Tell a friend</div></article>"),
+        "alike-children": (150, "<div>{}</div>", "<article>{}<div>Tell a friend</div></article>"),
+    }
+    crawl = []
+    for host, (length, line_html, html) in layouts.items():
+        for number in range(10):
+            lines = [prose(10_000 * (number + 1) + line, 6) for line in range(length + number)]
+            body = "".join(map(line_html.format, lines))
+            crawl.append((len(crawl), f"http://{host}.example/", html.format(body), "\n".join(lines)))
+    found = extract_main_text(pages(spark, [row[:3] for row in crawl]).repartition(7)).collect()
+    assert len(found) == len(crawl)
+    assert {row.url for row in found if row.text != crawl[row.page_id][3]} == set()
+
+
 def test_a_host_may_mix_layouts():
     htmls, articles = zip(*(page for layout in LAYOUTS for page in site(layout, 10)))
     assert read_through_template(htmls) == list(articles)
