@@ -21,12 +21,14 @@ from statloom.sinks.workspace import materialise, scratch
 
 FREQUENT_WORDS = 1 << 19
 LONGEST_FREQUENT_WORD = 32
+# Spark bounds a batch by its compressed bytes, so the words that are unpacked at a time need a bound of their own.
+WORDS_AT_ONCE = 1 << 17
 
 # `variant` tells apart different texts under one id.
 _DOCUMENT = ["doc_key", "variant"]
 # The number of a word that isn't among the frequent ones, which count from 1.
 _RARE = 0
-# Both joins count positions by it. Other white space stays inside the words, where the tokenizer drops it.
+# Both joins divide texts by it. Other white space stays inside the words, where the tokenizer drops it.
 _BLANK = " "
 
 
@@ -40,35 +42,47 @@ def encode(documents: DataFrame, tokenizer_path: str | None = None, frequent_wor
     line = F.replace(text_of("text"), F.lit("\n"), F.lit(_BLANK)).alias("line")
     doc_key = F.coalesce("doc_id", F.xxhash64("text")).alias("doc_key")
     rows = boxed(documents, doc_key, F.hash("text").alias("variant"), line, without=["text"])
-    occurrences = rows.select(*_DOCUMENT, F.posexplode_outer(F.split("line", _BLANK)).alias("position", "word"))
 
     with scratch(spark, "word-table") as store:
-        table = store(word_table(occurrences, share_tokenizer(spark, tokenizer_path)))
+        table = store(word_table(rows.select("line"), share_tokenizer(spark, tokenizer_path)))
         frequent = _most_frequent(table, frequent_words)
+        by_rank = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        frequent_texts, frequent_tokens = (
+            spark.sparkContext.broadcast(by_rank[name].combine_chunks()) for name in ("word", "tokens")
+        )
+
+        @F.arrow_udf("array<string>")
+        def rare_words(lines: pa.Array) -> pa.Array:
+            return _rare_words(pc.split_pattern(lines, _BLANK), frequent_texts.value)
+
+        occurrences = rows.select(*_DOCUMENT, F.posexplode(rare_words("line")).alias("position", "word"))
         # Storing this frees the join's two shuffles before the next one is written.
-        placed = store(occurrences.join(F.broadcast(frequent.select("word")), "word", "left_anti").join(table, "word"))
+        placed = store(occurrences.join(table, "word").select(*_DOCUMENT, "position", "tokens"))
         in_order = F.sort_array(F.collect_set(F.struct("position", "tokens")))["tokens"]
         rare = materialise(placed.groupBy(*_DOCUMENT).agg(in_order.alias("rare_tokens")), "rare-words")
-        by_rank = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    frequent_texts, frequent_tokens = (
-        spark.sparkContext.broadcast(by_rank[name].combine_chunks()) for name in ("word", "tokens")
-    )
 
     @F.arrow_udf("binary")
     def numbered(lines: pa.Array) -> pa.Array:
         return _number_words(pc.split_pattern(lines, _BLANK), frequent_texts.value)
 
     @F.arrow_udf("ids array<int>, tokens binary")
-    def assembled(numbers: pa.Array, rare_tokens: pa.Array) -> pa.Array:
-        tokens = _assemble(numbers, rare_tokens, frequent_tokens.value)
-        return pa.StructArray.from_arrays([unpacked(tokens), tokens], ["ids", "tokens"])
+    def assembled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for numbers, rare_tokens in batches:
+            for some in _few_texts(numbers):
+                tokens = _assemble(numbers[some], rare_tokens[some], frequent_tokens.value)
+                yield pa.StructArray.from_arrays([unpacked(tokens), tokens], ["ids", "tokens"])
 
     joined = rows.select("row", *_DOCUMENT, numbered("line").alias("numbers")).join(rare, _DOCUMENT, "left")
     return with_fields(joined, assembled("numbers", "rare_tokens"))
 
 
-def word_table(occurrences: DataFrame, definition: Broadcast) -> DataFrame:
-    """Each distinct `word` with its `count` and its `tokens`."""
+def word_table(lines: DataFrame, definition: Broadcast) -> DataFrame:
+    """Each distinct `word` of the column `line`, with its `count` and its `tokens`."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pc.split_pattern(batch["line"], _BLANK).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "count"])
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -76,7 +90,8 @@ def word_table(occurrences: DataFrame, definition: Broadcast) -> DataFrame:
         for words in batches:
             yield pa.array([encoder[word] for word in words.to_pylist()], pa.binary())
 
-    return occurrences.groupBy("word").count().withColumn("tokens", encoded(F.col("word").cast("binary")))
+    words = lines.mapInArrow(counted, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+    return words.withColumn("tokens", encoded(F.col("word").cast("binary")))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -121,17 +136,43 @@ def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
     return short
 
 
+def _ranks(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """Each word's number among the `frequent` ones. The hash table holds the batch's words, which are far fewer."""
+    distinct = words.dictionary_encode()
+    places = pc.index_in(frequent, distinct.dictionary)
+    ranks = np.full(len(distinct.dictionary), _RARE, "<u4")
+    ranks[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid()) + 1
+    return ranks[distinct.indices.to_numpy()]
+
+
+def _rare_words(words: pa.ListArray, frequent: pa.Array) -> pa.ListArray:
+    """The words of each text that aren't `frequent`, in their order."""
+    places = np.flatnonzero(_ranks(words.flatten(), frequent) == _RARE)
+    offsets = np.searchsorted(places, words.offsets).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, words.flatten().take(places))
+
+
 def _number_words(words: pa.ListArray, frequent: pa.Array) -> pa.Array:
     """Each text as the ranks of its words, compressed. So it is shuffled in about two bytes per word."""
-    distinct = words.flatten().dictionary_encode()
-    ranks = pc.index_in(distinct.dictionary, frequent).fill_null(_RARE - 1).to_numpy() + 1
-    numbers = ranks.astype("<u4")[distinct.indices.to_numpy()]
+    numbers = _ranks(words.flatten(), frequent)
     compress = zstandard.ZstdCompressor(level=1).compress
     texts = np.split(numbers, np.cumsum(words.value_lengths().to_numpy())[:-1])
     # Bytes of the same significance compress better side by side.
     return pa.array([compress(text.view(np.uint8).reshape(-1, 4).T.tobytes()) for text in texts], pa.binary())
 
 
+def _few_texts(compressed: pa.Array) -> Iterator[slice]:
+    """Divide a batch into runs of texts with at most `WORDS_AT_ONCE` words. A longer text is a run of its own."""
+    first = words = 0
+    for index, value in enumerate(compressed.to_pylist()):
+        length = zstandard.frame_content_size(value) // 4
+        if words and words + length > WORDS_AT_ONCE:
+            yield slice(first, index)
+            first, words = index, 0
+        words += length
+    yield slice(first, None)
+
+
 def _assemble(compressed: pa.Array, rare_tokens: pa.ListArray, frequent_tokens: pa.Array) -> pa.Array:
     """Put the tokens of frequent and rare words back into the order of each text."""
     decompress = zstandard.ZstdDecompressor().decompress

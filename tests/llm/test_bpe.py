@@ -4,13 +4,14 @@ import os
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, decoders
 
-from statloom.llm.bpe import decode, encode
+from statloom.llm.bpe import WORDS_AT_ONCE, _assemble, _few_texts, _number_words, _rare_words, decode, encode
 from statloom.llm.queries import token_round_trip
 from statloom.llm.tokenizer import DEFAULT_VOCABULARY, WordEncoder, as_tokens, share_tokenizer
 from tests.llm.support import assert_columns_survive, documents, prose, sample_texts, with_clashing_columns
@@ -61,6 +62,24 @@ def test_odd_rows_whichever_words_are_broadcast(spark, cluster_like, frequent_wo
     assert_columns_survive(decoded)
 
 
+def test_a_batch_of_few_bytes_and_many_words_is_unpacked_in_bounded_runs():
+    lengths = [2 * WORDS_AT_ONCE, *[WORDS_AT_ONCE // 4] * 9, 1]
+    words = pa.array([["the"] * (length - 1) + [f"rare{index}"] for index, length in enumerate(lengths)])
+    numbers = _number_words(words, pa.array(["the"]))
+    rare_tokens = _rare_words(words, pa.array(["the"])).cast(pa.list_(pa.binary()))
+    runs = list(_few_texts(numbers))
+    assert numbers.nbytes < 10_000
+    assert [lengths[run] for run in runs] == [lengths[:1], lengths[1:5], lengths[5:9], lengths[9:]]
+    found = [text.as_py() for run in runs for text in _assemble(numbers[run], rare_tokens[run], pa.array([b"the"]))]
+    assert found == ["".join(text).encode() for text in words.to_pylist()]
+
+
+def test_texts_that_are_unpacked_in_several_runs_keep_their_rows(spark):
+    rows = [(key, f"{prose(key, 3)} {'a ' * (WORDS_AT_ONCE // 3)}{prose(-key, 3)}") for key in range(1, 6)]
+    encoded = encode(documents(spark, rows).coalesce(1), frequent_words=1).select("doc_id", "tokens")
+    assert_same_rows(encoded, [(key, as_tokens(library_ids(text))) for key, text in rows])
+
+
 def test_unknown_ids_are_skipped_and_a_decoder_is_applied(spark, cluster_like, tmp_path):
     with_decoder = Tokenizer.from_str(DEFINITION)
     with_decoder.decoder = decoders.BPEDecoder()
