@@ -48,7 +48,7 @@ def scan_dataset_files(spark: SparkSession, input_dir: str) -> DataFrame:
     files = read_sdmx_files(spark, input_dir)
     if broken := files.statuses().where(F.col("status") != "ok").first():
         raise ValueError(f"{broken.file_path} can't be read: {broken.status}")
-    records = files.series().withColumn("dataset_id", number_in(F.col("file_path"), "/dataset_id={id}/"))
+    records = files.series(number_in(F.col("file_path"), "/dataset_id={id}/").alias("dataset_id"))
     return typed_entries(records).select(*OBSERVATION_KEY, "value")
 
 

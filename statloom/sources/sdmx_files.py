@@ -4,10 +4,15 @@ Spark's XML reader gives a whole file to one task. Here files are split like any
 parses the runs of whole Series and Codes in its part, and leaves a placeholder for each run in the little text that
 remains. Only these frames are shuffled, and each file's is parsed as one message. That checks that the file is
 well-formed, mends the elements that a split went through, and shows where each placeholder stands.
+
+A scan takes its time per row, so files are divided at their Series tags. A file that this doesn't give back to the
+last byte, such as one with a very long run of other elements, is read again and divided at every tag.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, groupby
 from uuid import uuid4
 
@@ -19,22 +24,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.operators.joins import look_up
+from statloom.session import preferring
 from statloom.sinks.workspace import materialise
 from statloom.sources.folders import listed_files
+from statloom.sources.plain_series import SERIES_RECORD, take_plain_series
 from statloom.sources.sdmx_messages import is_readable, read_messages
 from statloom.sources.xml_passages import cut_passages
 
 STRETCH_BYTES = 8 << 20
 # A file with more text than this outside its Series and Codes is reported as 'oversized_frame'.
 MAX_FRAME_BYTES = 256 << 20
+# A file with more text than this between two Series tags is divided at every tag.
+MAX_PIECE_BYTES = 32 << 20
 
+_SERIES_TAG_END = "Series>"
+_TAG_START = "<"
+# With this option the text reader passes over longer pieces instead of holding them in memory.
+_MAX_PIECE_OPTION = "mapreduce.input.linerecordreader.line.maxlength"
 _PART_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
         "position": pa.string(),
         "frame": pa.binary(),
         "element": pa.string(),
-        "passage": pa.binary(),
+        "has_dashes": pa.bool_(),
+        "size": pa.int64(),
+        "file_size": pa.int64(),
+        "plain_series": pa.list_(SERIES_RECORD),
+        "other_elements": pa.binary(),
     }
 )
 _PART = ["file_path", "position"]
@@ -59,16 +76,18 @@ class SdmxFiles:
         found = self._listed.join(self._frames.select("file_path", "status"), "file_path", "left")
         return found.fillna({"status": "missing"})
 
-    def series(self) -> DataFrame:
-        """One row per Series: `file_path`, `series_key`, `attrs` and `obs`."""
-        framed = self._frames.select("file_path", F.inline("series"))
+    def series(self, *of_file: Column) -> DataFrame:
+        """One row per Series: `file_path`, the columns `of_file` made from it, `series_key`, `attrs` and `obs`."""
+        framed = self._frames.select("*", *of_file).drop("status", "code_lists")
+        carried = framed.drop("series").columns
+        framed = framed.select(*carried, F.inline("series"))
         first_entry = F.get("series_key", 0)
         is_placeholder = first_entry["concept"].eqNullSafe(self._mark)
         placed = framed.where(is_placeholder).select("file_path", first_entry["code"].alias("position"))
         passages = self._parts.where(F.col("element") == "Series")
         # Few passages are void, so Spark can mostly broadcast their list and leave the others where they are.
         void = materialise(passages.select(*_PART).join(placed, _PART, "left_anti"), "void-passages")
-        live = passages.join(void, _PART, "left_anti").select("file_path", F.inline("series"))
+        live = passages.join(void, _PART, "left_anti").select("*", *of_file).select(*carried, F.inline("series"))
         return live.unionByName(framed.where(~is_placeholder))
 
     def code_lists(self) -> DataFrame:
@@ -89,22 +108,49 @@ class SdmxFiles:
 def read_sdmx_files(spark: SparkSession, folder: str) -> SdmxFiles:
     """Read every file in and below `folder`. A file that isn't well-formed GenericData doesn't stop the others."""
     mark = uuid4().hex
-    # Markup begins with `<` and never contains one, so no split goes through a tag.
-    pieces = spark.read.text(folder, lineSep="<", recursiveFileLookup=True)
-    located = pieces.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    cut = located.mapInArrow(_cut_splits, from_arrow_schema(_PART_SCHEMA))
+    # By default, each of many small files takes a task to list and counts as 4 MB of a task that reads.
+    for_small_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    with preferring(spark, for_small_files):
+        bounded = spark.read.option(_MAX_PIECE_OPTION, MAX_PIECE_BYTES)
+        pieces = bounded.text(folder, lineSep=_SERIES_TAG_END, recursiveFileLookup=True)
+        listed, parts = listed_files(pieces), _read_parts(pieces, _SERIES_TAG_END, mark)
+        if incomplete := _incomplete_files(listed, parts):
+            tags = spark.read.text(folder, lineSep=_TAG_START, recursiveFileLookup=True)
+            again = _read_parts(tags.where(F.col("_metadata.file_path").isin(incomplete)), _TAG_START, mark)
+            parts = parts.where(~F.col("file_path").isin(incomplete)).unionByName(again)
+    return SdmxFiles(listed, parts, materialise(_read_frames(parts), "xml-frames"), mark)
+
+
+def _read_parts(pieces: DataFrame, separator: str, mark: str) -> DataFrame:
+    """Parse and store the passages of files that were divided into `pieces` at each `separator`."""
+    located = pieces.select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", F.col("value").cast("binary")
+    )
+    cut = located.mapInArrow(partial(_cut_splits, separator=separator.encode()), from_arrow_schema(_PART_SCHEMA))
     is_series = F.col("element") == "Series"
     start, end = (F.when(is_series, series).otherwise(code) for series, code in zip(*_ENVELOPES.values(), strict=True))
-    enveloped = cut.select(
+    parsed = read_messages(cut.withColumn("xml_text", F.concat(start, _as_xml("other_elements"), end)))
+    parts = parsed.select(
         *_PART,
-        "frame",
+        F.concat(_as_xml("frame"), _placeholder(mark)).alias("frame"),
         "element",
-        F.concat(start, _as_xml("passage"), end).alias("xml_text"),
-        F.contains("passage", F.lit(b"--")).alias("has_dashes"),
+        F.concat("plain_series", "series").alias("series"),
+        "code_lists",
+        "size",
+        "file_size",
     )
-    parsed = read_messages(enveloped).withColumn("frame", F.concat(_as_xml("frame"), _placeholder(mark)))
-    parts = materialise(parsed.select(*_PART, "frame", "element", "series", "code_lists"), "xml-passages")
-    return SdmxFiles(listed_files(pieces), parts, materialise(_read_frames(parts), "xml-frames"), mark)
+    return materialise(parts, "xml-passages")
+
+
+def _incomplete_files(listed: DataFrame, parts: DataFrame) -> list[str]:
+    """The files whose parts don't add up to their size, but for the byte order mark that the text reader drops."""
+    unread = parts.groupBy("file_path").agg((F.max("file_size") - F.sum("size")).alias("unread"))
+    complete = unread.where(F.col("unread").isin(0, len(BOM_UTF8)))
+    # A part of the listing, which Spark holds in this process anyway.
+    return [path for (path,) in listed.join(complete, "file_path", "left_anti").collect()]
 
 
 def _as_xml(column: str) -> Column:
@@ -136,27 +182,41 @@ def _read_frames(parts: DataFrame) -> DataFrame:
     return read_messages(frames).select("file_path", status.alias("status"), "series", "code_lists")
 
 
-def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_splits(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
     """The passages of each split with the frame before them. Their `position` sorts in the order of the file."""
-    for (path, split_start), texts in groupby(_texts(batches), key=lambda text: text[:2]):
+    parts, held_bytes = [], 0
+    for (path, file_size, split_start), texts in groupby(_texts(batches, separator), key=lambda text: text[:3]):
         positions = (f"{split_start:016x}{number:08x}" for number in count())
-        # Every piece had a `<` before it, except the first of a file.
-        skipped = int(split_start == 0)
+        # Every piece had a separator before it, except the first of a file.
+        skipped = 0 if split_start else len(separator)
         for stretch in _stretches(text for *_, text in texts):
-            parts = [(path, next(positions), *part) for part in cut_passages(stretch[skipped:])]
-            yield pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PART_SCHEMA)))
+            for frame, name, elements in cut_passages(stretch[skipped:]):
+                passage = b"".join(elements)
+                size = len(frame) + len(passage)
+                parts.append((path, next(positions), frame, name, b"--" in passage, size, file_size, elements))
             skipped = 0
+            held_bytes += len(stretch)
+            if held_bytes >= STRETCH_BYTES:
+                yield _as_batch(parts)
+                parts, held_bytes = [], 0
+    if parts:
+        yield _as_batch(parts)
+
+
+def _as_batch(parts: list[tuple]) -> pa.RecordBatch:
+    *columns, passages = zip(*parts, strict=True)
+    return pa.record_batch([*columns, *take_plain_series(passages)], schema=_PART_SCHEMA)
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+def _texts(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[tuple[str, int, int, bytes]]:
     """Join again the consecutive pieces of a batch that are from the same split of the same file."""
     for batch in batches:
-        paths, starts, pieces = batch.columns
+        paths, sizes, starts, pieces = batch.columns
         changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
         firsts = np.append(0, np.flatnonzero(changes) + 1)
-        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(pieces)), pieces), b"<")
+        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(pieces)), pieces), separator)
         for first, text in zip(firsts, joined, strict=True):
-            yield paths[first].as_py(), starts[first].as_py(), b"<" + text.as_py()
+            yield paths[first].as_py(), sizes[first].as_py(), starts[first].as_py(), separator + text.as_py()
 
 
 def _stretches(texts: Iterator[bytes]) -> Iterator[bytes]:

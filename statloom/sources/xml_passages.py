@@ -28,18 +28,38 @@ _FIRST = re.compile(rb"%b|(?:<!--|<!\[CDATA\[|<\?).*|%b" % (_OPAQUE, _ELEMENT),
 _NEXT = re.compile(rb"(?:[ \t\r\n]++|%b)*+(?:%b)" % (_COMMENT, _ELEMENT), re.DOTALL)
 
 
-def cut_passages(stretch: bytes) -> Iterator[tuple[bytes, str | None, bytes | None]]:
-    """Each passage as the frame text before it, its element's name and its text; last, the remaining frame text."""
-    done, searched = 0, _after_stray_ends(stretch)
+def cut_passages(stretch: bytes) -> Iterator[tuple[bytes, str | None, list[bytes]]]:
+    """Each passage as the frame text before it, its elements' name and their texts; last, the remaining frame text."""
+    done, searched, is_long_run = 0, _after_stray_ends(stretch), False
     while first := _FIRST.search(stretch, searched):
         searched = first.end()
-        if first.lastgroup:
-            limit = first.start() + PASSAGE_BYTES
-            while searched < limit and (more := _NEXT.match(stretch, searched)) and more.lastgroup == first.lastgroup:
+        if name := first.lastgroup:
+            elements, limit = [first[0]], first.start() + PASSAGE_BYTES
+            # Looking so far ahead only pays in a run that has already filled a passage.
+            if is_long_run:
+                elements += _like_elements(first[0], stretch[searched:limit], name.encode())
+                searched = first.start() + sum(map(len, elements))
+            while searched < limit and (more := _NEXT.match(stretch, searched)) and more.lastgroup == name:
+                elements.append(more[0])
                 searched = more.end()
-            yield stretch[done : first.start()], first.lastgroup, stretch[first.start() : searched]
-            done = searched
-    yield stretch[done:], None, None
+            yield stretch[done : first.start()], name, elements
+            done, is_long_run = searched, searched >= limit
+    yield stretch[done:], None, []
+
+
+def _like_elements(first: bytes, following: bytes, name: bytes) -> list[bytes]:
+    """The next elements, found without a pattern. None unless all have the tags of the `first`, and no comment."""
+    end_tag = first[first.rfind(b"<") :]
+    start_tag = b"<" + end_tag[2:]
+    *texts, rest = following.split(end_tag)
+    length = len(following) - len(rest)
+    are_alike = (
+        first.startswith(start_tag)
+        and following.count(name, 0, length) == 2 * len(texts)
+        and all(text.lstrip(b" \t\r\n").startswith(start_tag) for text in texts)
+        and not any(sign in following and b"<" + sign in following for sign in (b"!", b"?"))
+    )
+    return [text + end_tag for text in texts] if are_alike else []
 
 
 def _after_stray_ends(stretch: bytes) -> int:

@@ -1,11 +1,13 @@
 """Scanning SDMX documents that are split across tasks."""
 
+import gzip
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from statloom.plans.sdmx import scan_dataset_files, sdmx_file_panel_job
+from statloom.sources import sdmx_files
 from statloom.sources.xml_passages import PASSAGE_BYTES
 from tests.brute_force import Reply
 from tests.documents import code_list_element, message, series_element
@@ -51,6 +53,33 @@ def test_a_long_file_is_read_once_and_its_text_is_not_shuffled(spark, tmp_path,
     assert sum(task.shuffled_bytes for task in tasks) < 10_000
 
 
+def test_a_scan_takes_a_few_rows_per_series_instead_of_one_per_tag(spark, tmp_path):
+    write(tmp_path, 1, message("", "".join(map(series, range(1000)))))
+    with recorded_tasks(spark) as tasks:
+        assert_same_rows(scan_dataset_files(spark, str(tmp_path)), [row(1, number) for number in range(1000)])
+    assert sum(task.scanned_rows for task in tasks) < 3 * 1000
+
+
+def test_files_with_long_runs_of_other_elements_and_compressed_files_are_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sdmx_files, "MAX_PIECE_BYTES", 1000)
+    folder = tmp_path / "my files"
+    (folder / "dataset_id=3").mkdir(parents=True)
+    body = "".join(map(series, range(20)))
+    write(folder, 1, message(code_list_element("s_AREA", [(str(code), None, ["a"]) for code in range(200)]), body))
+    write(folder, 2, message("", body))
+    (folder / "dataset_id=3" / "reply.xml.gz").write_bytes(gzip.compress(message("", body).encode()))
+    with settings(spark, SMALL_SPLITS):
+        scanned = scan_dataset_files(spark, str(folder))
+    assert_same_rows(scanned, [row(key, number) for key in (1, 2, 3) for number in range(20)])
+
+
+def test_comments_and_groups_deep_in_a_long_run_still_hide_their_series(spark, tmp_path):
+    numbers = range(3 * PASSAGE_BYTES // len(series(1)))
+    run = "\n".join(map(series, numbers))
+    write(tmp_path, 1, message("", f"{run}<!--{series(1)}-->{run}<Group>{series(2)}</Group>{run}<Series/>"))
+    assert_same_rows(scan_dataset_files(spark, str(tmp_path)), [row(1, number) for number in numbers] * 3)
+
+
 def test_commented_out_series_are_skipped_even_across_splits(spark, cluster_like, tmp_path):
     hidden = "".join(series(number) for number in range(100, 140))
     body = f"{series(1)}<!-- {hidden} -->{series(2)}<!--{series(9)}--><!--{hidden}-->{series(3)}"
